@@ -1,0 +1,50 @@
+"""Working space that outlives any executor: the shared folder named in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks see the same disk and memory as the program."""
+    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, not yet created folder that every executor can reach."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"{(shared or _local_folder()).rstrip('/')}/cardsieve/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that back.
+
+    This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it runs the plan
+    only once, and later steps get column pruning and size statistics.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. Whatever is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cardsieve-")
