@@ -7,10 +7,13 @@ only if it is written exactly as an export would write it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The types that a column may be inferred to have, narrowest first, and how their values are written.
+# The types other than text that a column may be inferred to have, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
+
+# How the values of each type are written.
 _WHOLE_NUMBER = r"[+-]?\d+"
 _DATE = r"\d{4}-\d\d-\d\d"
-WRITTEN_AS = {
+_WRITTEN_AS = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?|NaN",
@@ -38,4 +41,31 @@ def read_as(text: Column, type_name: str) -> Column:
     if type_name == "string":
         return text
     zoned = F.concat(text, F.lit("Z")) if type_name == "timestamp" else text
-    return F.when(text.rlike(rf"\A(?:{WRITTEN_AS[type_name]})\z"), zoned.try_cast(type_name))
+    return F.when(_looks_like(text, type_name), zoned.try_cast(type_name))
+
+
+def fitting_types(text: Column) -> Column:
+    """The `INFERRED_TYPES` that the text has a value in, as a bit for each, the first being the lowest."""
+
+    def bits(*type_names: str) -> int:
+        return sum(1 << INFERRED_TYPES.index(name) for name in type_names)
+
+    whole = text.try_cast("bigint")
+    by_size = (
+        F.when(whole.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(whole.isNotNull(), bits("bigint", "double"))
+        .otherwise(bits("double"))
+    )
+    # Words, which sort after all digits, are spared the patterns.
+    return (
+        F.when((text >= "A") & (text != "NaN"), 0)
+        .when(_looks_like(text, "bigint"), by_size)
+        .when(_looks_like(text, "double"), bits("double"))
+        .when(read_as(text, "date").isNotNull(), bits("date"))
+        .when(read_as(text, "timestamp").isNotNull(), bits("timestamp"))
+        .otherwise(0)
+    )
+
+
+def _looks_like(text: Column, type_name: str) -> Column:
+    return text.rlike(rf"\A(?:{_WRITTEN_AS[type_name]})\z")

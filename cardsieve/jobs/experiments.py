@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import instant
@@ -16,7 +16,7 @@ from cardsieve.operators.scoring import PipelineScorer, predict
 from cardsieve.operators.training import fit_balanced, random_forest
 from cardsieve.operators.training_data import ROW_KEY, SEED, ClassCounts, class_counts, label_counts, usable
 from cardsieve.schemas import FEATURES, TIME
-from cardsieve.sources.models import save_model
+from cardsieve.sources.models import save_and_compile, save_model
 
 DEPTHS = (3, 5, 8)
 FOLDS = 3
@@ -75,16 +75,16 @@ def backtest(history: DataFrame, dates: Sequence[date], models_path: str, seed:
     """
     rows = usable(history).select(*ROW_KEY, TIME, *FEATURES, "is_fraud")
 
-    def before(day: date):
+    def before(day: date) -> Column:
         return F.col(TIME) < instant(datetime.combine(day, time.min))
 
     def retrain(day: date, next_day: date | None) -> DataFrame:
         known = rows.filter(before(day))
         counts = class_counts(known)
         model = fit_balanced(known, seed=seed, counts=counts)
-        save_model(history.sparkSession, model, f"{models_path}/{day.isoformat()}")
+        scorer = save_and_compile(history.sparkSession, model, f"{models_path}/{day.isoformat()}")
         served = rows.filter(~before(day) & before(next_day) if next_day else ~before(day))
-        return predict(served, PipelineScorer(model)).select(
+        return predict(served, scorer).select(
             *ROW_KEY,
             "is_fraud",
             F.lit(day).alias("model_date"),

@@ -14,7 +14,7 @@ from cardsieve.operators.scoring import PipelineScorer, predict
 from cardsieve.operators.training import fit_balanced
 from cardsieve.operators.training_data import SEED, ClassCounts, balance_classes, class_counts, is_usable, usable
 from cardsieve.schemas import FEATURES
-from cardsieve.sources.models import load_scorer, save_model, save_nodes
+from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
 from cardsieve.sources.scratch import materialize, scratch_folder
 from cardsieve.sources.store import Store
 
@@ -80,9 +80,7 @@ def publish_node_table(history: DataFrame, model_path: str, seed: int = SEED) ->
     spark = history.sparkSession
     counts = class_counts(usable(history))
     model = fit_balanced(history, seed=seed, counts=counts)
-    pipeline_path = scratch_folder(spark, "pipeline")
-    save_model(spark, model, pipeline_path)
-    nodes = load_scorer(spark, pipeline_path).to_table(spark)
+    nodes = save_and_compile(spark, model, scratch_folder(spark, "pipeline")).to_table(spark)
 
     training_set = balance_classes(usable(history), seed, counts=counts).select(*FEATURES)
     both = Forest.from_table(nodes).score(PipelineScorer(model).score(training_set, "fitted"), "exported")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.csv_fields import WRITTEN_AS, read_as, split_fields, unquote
+from cardsieve.functions.csv_fields import INFERRED_TYPES, fitting_types, split_fields, unquote
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -15,14 +15,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     column = ["file_name", "width", "column_index"]
     text = F.col("text")
     header = _fields(lines.filter(F.col("line_no") == 1))
-    fits = (F.count(read_as(text, type_name)).alias(type_name) for type_name in WRITTEN_AS)
     values = (
         _fields(lines.filter(F.col("line_no") > 1))
-        .filter(text != "")
+        .filter(~F.col("field").isin("", '""'))
         .groupBy(*column)
-        .agg(F.count("*").alias("filled_rows"), *fits)
+        .agg(F.count("*").alias("filled_rows"), F.bit_and(fitting_types(text)).alias("fit_all"))
     )
-    candidates = (F.when(F.col(type_name) == F.col("filled_rows"), type_name) for type_name in WRITTEN_AS)
+    candidates = (F.when(F.getbit("fit_all", F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES))
     return header.join(values, column, "left").select(
         "file_name",
         "column_index",

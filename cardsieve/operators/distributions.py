@@ -1,14 +1,13 @@
 """Column profiles, quantiles and drift."""
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, TimestampType
 
 from cardsieve.functions.numbers import is_finite
+from cardsieve.operators.features import feature_array
 from cardsieve.operators.frames import blank_row, union_all, union_labelled
 from cardsieve.operators.ordered import running, sum_of
 from cardsieve.schemas import FEATURES, columns_of_type
@@ -21,15 +20,6 @@ DRIFT_BINS = 10
 _SKETCH_ACCURACY = 10_000
 
 
-@dataclass(frozen=True)
-class Spread:
-    """The extent of a feature's finite values, and the cuts that part them into equally full bins."""
-
-    least: float
-    greatest: float
-    cuts: list[float]
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column: its nulls, values that are not finite, exact distinct values, blanks and longest text.
 
@@ -37,7 +27,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     cells = [cell for field in rows.schema for cell in (F.lit(field.name), *_typed_slots(field))]
     values = rows.select(F.stack(F.lit(len(rows.columns)), *cells)).toDF("column_name", "text", "real", "whole")
-    every_column = _names(rows, "column_name", rows.columns).withColumn("count", F.lit(0))
+    every_column = _listed(rows, "column_name", rows.columns).withColumn("count", F.lit(0))
     counts = union_all([values.groupBy(*values.columns).count(), every_column])
 
     is_null = F.col("text").isNull() & F.col("real").isNull() & F.col("whole").isNull()
@@ -68,57 +58,68 @@ def quantiles_by_label(history: DataFrame, percents: Sequence[int] = PERCENTS) -
     )
 
 
-def exact_spreads(rows: DataFrame, features: Sequence[str] = FEATURES, bins: int = DRIFT_BINS) -> dict[str, Spread]:
-    """The `Spread` of each feature that has finite values. Cut k is the value of rank ceil(k * n / bins).
+def equal_frequency_cuts(rows: DataFrame, features: Sequence[str] = FEATURES, bins: int = DRIFT_BINS) -> DataFrame:
+    """For each feature, by its `index`: the `least` and `greatest` finite value and the `cuts` between bins.
 
-    The cuts are exact, yet nothing large is sorted. A sketch first brackets each cut. Values between the
-    brackets are then lumped together, which keeps all ranks and leaves only a sliver to be put in order.
+    Cut k is exactly the value of rank ceil(k * n / bins), yet nothing large is sorted. A sketch first brackets
+    each cut. Values between the brackets are then lumped together, which keeps all ranks and leaves only a
+    sliver of the values to be put in order.
     """
-    margin = 3 / _SKETCH_ACCURACY
+    value, margin = F.col("value"), 3 / _SKETCH_ACCURACY
     shares = [k / bins + side for k in range(1, bins) for side in (-margin, margin)]
-    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("brackets")
-    extent = [F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest")]
-    values = _finite_values(rows, {name: F.col(name) for name in features})
-    summaries = {row.feature: row for row in values.groupBy("feature").agg(sketch, *extent).collect()}
-    if not summaries:
-        return {}
-
-    lumped = _finite_values(rows, {name: _lump(F.col(name), row.brackets) for name, row in summaries.items()})
-    counts = materialize(lumped.groupBy("feature", "value").count(), "value-counts")
-    ranked = running(counts, ["feature"], "value", before={"below": sum_of("count")})
-    ranks = {name: [-(-k * row.n // bins) for k in range(1, bins)] for name, row in summaries.items()}
-    wanted = F.coalesce(*(F.when(F.col("feature") == name, F.lit(ranks[name])) for name in ranks))
-    held = F.filter(wanted, lambda rank: (rank - F.col("below")).between(1, F.col("count")))
-    cuts = ranked.select("feature", "value", F.explode(held)).collect()
-    return {
-        name: Spread(row.least, row.greatest, sorted(cut.value for cut in cuts if cut.feature == name))
-        for name, row in summaries.items()
-    }
+    values = _finite_values(rows, features)
+    sketches = values.groupBy("index").agg(
+        F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("brackets"),
+        F.count("*").alias("n"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    )
+    # One row per feature.
+    sketches = F.broadcast(materialize(sketches, "brackets"))
+
+    brackets = [(F.col("brackets")[low], F.col("brackets")[low + 1]) for low in range(0, len(shares), 2)]
+    lumped = F.coalesce(*(F.when(value >= low, F.least(value, high)) for low, high in reversed(brackets)), "least")
+    counts = values.join(sketches, "index").groupBy("index", lumped.alias("value")).count()
+    ranked = running(materialize(counts, "value-counts"), ["index"], "value", before={"below": sum_of("count")})
+
+    def cuts_up_to(rank: str) -> Column:
+        return F.expr(f"least(({rank}) * {bins} DIV n, {bins - 1})")
+
+    cuts_here = F.array_repeat(value, (cuts_up_to("below + count") - cuts_up_to("below")).cast("int"))
+    return (
+        ranked.join(sketches, "index")
+        .withColumn("cut", F.explode(cuts_here))
+        .groupBy("index", "least", "greatest")
+        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    )
 
 
 def feature_drift(base: DataFrame, live: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's population stability index over the base's deciles, and the live share out of range."""
-    spreads = exact_spreads(base, features)
-    bins = {name: _bin(F.col(name), spreads[name]) if name in spreads else F.lit(0) for name in features}
-    sides = union_labelled("side", base=_finite_values(base, bins), live=_finite_values(live, bins))
-    every_bin = _names(base, "feature", features).withColumn("value", F.explode(F.lit(list(range(DRIFT_BINS)))))
-    counts = union_all([sides.groupBy("feature", "value", "side").count(), every_bin])
-
-    # Values out of range are told apart by a bin number beyond the ends, but count toward the end bins.
-    end_bin = F.least(F.greatest("value", F.lit(0)), F.lit(DRIFT_BINS - 1))
-    histogram = counts.groupBy("feature", end_bin.alias("bin")).agg(
-        _rows_where(F.col("side") == "base").alias("base"),
-        _rows_where(F.col("side") == "live").alias("live"),
-        _rows_where(F.col("value") != end_bin).alias("outside"),
+    value = F.col("value")
+    cuts_below = sum((value > F.col("cuts")[cut]).cast("int") for cut in range(DRIFT_BINS - 1))
+    outside = ~value.between(F.col("least"), F.col("greatest"))
+    counts = (
+        union_labelled("side", base=_finite_values(base, features), live=_finite_values(live, features))
+        # One row per feature.
+        .join(F.broadcast(materialize(equal_frequency_cuts(base, features), "cuts")), "index", "left")
+        .groupBy("index", "side", F.zeroifnull(cuts_below).alias("bin"), outside.alias("outside"))
+        .count()
+    )
+    every_bin = _listed(base, "index", range(len(features))).withColumn("bin", F.explode(F.lit([*range(DRIFT_BINS)])))
+    histogram = union_all([counts, every_bin]).groupBy("index", "bin")
+    histogram = histogram.agg(
+        *(_rows_where(F.col("side") == side).alias(side) for side in ("base", "live")),
+        _rows_where(F.col("outside")).alias("outside"),
     )
     base_share, live_share = (
-        (F.col(side) + 0.5) / (F.sum(side).over(Window.partitionBy("feature")) + 0.5 * DRIFT_BINS)
+        (F.col(side) + 0.5) / (F.sum(side).over(Window.partitionBy("index")) + 0.5 * DRIFT_BINS)
         for side in ("base", "live")
     )
     comparable = (F.sum("base") > 0) & (F.sum("live") > 0)
     return (
         histogram.withColumn("term", (live_share - base_share) * F.ln(live_share / base_share))
-        .groupBy("feature")
+        .groupBy(F.get(F.lit(list(features)), "index").alias("feature"))
         .agg(
             F.sum("base").alias("base_rows"),
             F.sum("live").alias("live_rows"),
@@ -149,25 +150,9 @@ def _typed_slots(field: StructField) -> list[Column]:
     return [text.cast("string"), real.cast("double"), whole.cast("bigint")]
 
 
-def _names(like: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    return blank_row(like).select(F.explode(F.lit(list(names))).alias(column))
-
-
-def _finite_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """One (feature, value) row for each finite feature of each row; `values` says what to record of it."""
-    wide = rows.select(*(F.when(is_finite(name), value.cast("double")).alias(name) for name, value in values.items()))
-    return wide.unpivot([], list(values), "feature", "value").dropna(subset="value")
-
-
-def _lump(value: Column, brackets: Sequence[float]) -> Column:
-    """The value itself inside a bracket, and the top of the bracket below it elsewhere."""
-    lumped, floor = F.when(F.lit(False), value), -math.inf
-    for low, high in zip(brackets[::2], brackets[1::2], strict=True):
-        lumped, floor = lumped.when(value < low, floor).when(value <= high, value), high
-    return lumped.otherwise(floor)
+def _listed(like: DataFrame, column: str, values: Iterable) -> DataFrame:
+    return blank_row(like).select(F.explode(F.lit(list(values))).alias(column))
 
 
-def _bin(value: Column, spread: Spread) -> Column:
-    """The number of cuts strictly below the value; one beyond the first or last bin if it is out of range."""
-    above = [value >= spread.least, *(value > cut for cut in spread.cuts), value > spread.greatest]
-    return sum((test.cast("int") for test in above), F.lit(-1))
+def _finite_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.select(F.posexplode(feature_array(features)).alias("index", "value")).filter(is_finite("value"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType
 
 from cardsieve.operators.skew import fingerprint, has_fingerprint, shuffle_width
 
@@ -67,12 +67,14 @@ def running(
     ranged = _split_into_ranges(rows, keys, [order])
     within = Window.partitionBy(*keys, "_range", "_salt")
     frame = within.rangeBetween if rows.schema[order].dataType == LongType() else within.rowsBetween
-    within = frame(Window.unboundedPreceding, -1)
-    results = [
-        fold.merge(fold.aggregate(fold.column).over(within.orderBy(way(order))), F.col(name)).alias(name)
-        for name, fold, way in folds
-    ]
-    return _with_other_ranges(ranged, keys, folds).select(*rows.columns, *results)
+    earlier = frame(Window.unboundedPreceding, -1)
+    own_range = {f"_{name}": fold.aggregate(fold.column).over(earlier.orderBy(way(order))) for name, fold, way in folds}
+    return (
+        _salt_ties(ranged)
+        .withColumns(own_range)
+        .join(_other_ranges(ranged, keys, folds), [*keys, "_range"], "left")
+        .select(*rows.columns, *(fold.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, fold, _ in folds))
+    )
 
 
 def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -81,24 +83,29 @@ def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     Returns the keys and the structs `previous` and `current`, which hold the order columns. A filter on the
     result is pushed below its final de-duplication, so only the pairs that pass are shuffled again.
     """
-    ranged = _split_into_ranges(rows, keys, order).withColumn("current", F.struct(*order))
+    ranged = _split_into_ranges(rows, keys, order)
+    current = F.struct(*order)
     within = Window.partitionBy(*keys, "_range", "_salt").orderBy(*order)
-    previous = F.coalesce(F.lag("current").over(within), F.col("_last"))
+    lagged = F.struct(*(F.lag(name).over(within).alias(name) for name in order))
+    carried = _other_ranges(ranged.withColumn("current", current), keys, [("_last", max_of("current"), F.asc)])
+    previous = F.when(F.col("_lagged")[order[0]].isNotNull(), F.col("_lagged")).otherwise(F.col("_last"))
     return (
-        _with_other_ranges(ranged, keys, [("_last", max_of("current"), F.asc)])
-        .select(*keys, previous.alias("previous"), "current")
+        _salt_ties(ranged)
+        .withColumn("_lagged", lagged)
+        .join(carried, [*keys, "_range"], "left")
+        .select(*keys, previous.alias("previous"), current.alias("current"))
         .filter(F.col("previous") != F.col("current"))
         .distinct()
     )
 
 
-def _with_other_ranges(
+def _other_ranges(
     ranged: DataFrame, keys: Sequence[str], folds: Sequence[tuple[str, Fold, Callable[[str], Column]]]
 ) -> DataFrame:
-    """Add each fold's value over the key's ranges that lie before the row's own, in the fold's direction."""
+    """For each range of a split key, each fold's value over the ranges before it in the fold's direction."""
     across = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        ranged.filter(F.col("_range") >= 0)
+        ranged.filter("_is_split")
         .groupBy(*keys, "_range")
         .agg(*(fold.aggregate(fold.column).alias(name) for name, fold, _ in folds))
     )
@@ -106,16 +113,19 @@ def _with_other_ranges(
         {name: fold.aggregate(name).over(across.orderBy(way("_range"))) for name, fold, way in folds}
     )
     # Only split keys have summaries, at most three for each of the MAX_RANGES cut points.
-    return ranged.join(F.broadcast(carried), [*keys, "_range"], "left")
+    return F.broadcast(carried)
 
 
 def _split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_range`, which rises with the order and is -1 for a key left whole, and the `_salt` of ties."""
+    """Add whether the row's key `_is_split`, and its `_range`: rising with the order, and odd at a cut point."""
     place = F.struct(fingerprint(keys).alias("_key"), *order)
-    cuts, cut_keys = _cut_points(rows.select(place.alias("place")))
+    place_type = rows.select(place).schema[0].dataType.simpleString()
+    placed = rows.withColumn("_place", place.cast(place_type))
+    cuts_json, cut_keys = _cut_points(placed.select("_place"))
     if not cut_keys:
-        return rows.withColumns({"_range": F.lit(-1), "_salt": F.lit(0)})
+        return rows.withColumns({"_is_split": F.lit(False), "_range": F.lit(0), "_salt": F.lit(0)})
 
+    place, cuts = F.col("_place"), F.sort_array(F.from_json(F.lit(cuts_json), f"array<{place_type}>"))
     strides = F.lit([2**power for power in reversed(range(len(cut_keys).bit_length()))])
     binary_search = F.aggregate(
         strides,
@@ -124,23 +134,26 @@ def _split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str
         lambda below: 2 * below + F.get(cuts, below).eqNullSafe(place).cast("int"),
     )
     is_split = has_fingerprint(keys, sorted(set(cut_keys)))
-    ranged = rows.withColumn("_range", F.when(is_split, binary_search).otherwise(-1))
+    return placed.withColumns({"_is_split": is_split, "_range": F.when(is_split, binary_search).otherwise(0)})
+
+
+def _salt_ties(ranged: DataFrame) -> DataFrame:
+    """Spread the ranges of ties by input partition, which stays the same when a lost task runs again."""
     return ranged.withColumn("_salt", F.when(F.col("_range") % 2 == 1, F.spark_partition_id()).otherwise(0))
 
 
-def _cut_points(places: DataFrame) -> tuple[Column | None, list[int]]:
-    """Evenly spaced places as a sorted constant array, with the key fingerprint of each.
+def _cut_points(places: DataFrame) -> tuple[str, list[int]]:
+    """Evenly spaced places as a JSON array, and the key fingerprint of each.
 
     Any cut points give the same results; sampling only decides how even the ranges are.
     """
     count = places.count()
     ranges = min(count // MIN_RANGE_ROWS, _RANGES_PER_TASK * shuffle_width(places), MAX_RANGES)
     if ranges < 2:
-        return None, []
+        return "[]", []
 
     spacing = min(_SAMPLES_PER_RANGE, count // ranges)
     sample = places.sample(fraction=spacing * ranges / count, seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % spacing == 0)
-    cuts = F.array_distinct(F.slice(spaced, 1, MAX_RANGES))
-    as_json, cut_keys = sample.agg(F.to_json(cuts), cuts["_key"]).first()
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))), cut_keys
+    spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % spacing == 0)
+    cuts = F.slice(spaced, 1, MAX_RANGES)
+    return tuple(sample.agg(F.to_json(cuts), cuts["_key"]).first())

@@ -30,7 +30,7 @@ RIDGE_PENALTY = 0.01
 
 # Every partition ships statistics for every tree node, so partitions should be few and large. A small
 # training set is still split a few ways, as long as that leaves each part something to do.
-_PARTITION_ROWS = 250_000
+_PARTITION_ROWS = 100_000
 _SMALL_SET_PARTITIONS = 8
 _SMALL_SET_PARTITION_ROWS = 1_000
 

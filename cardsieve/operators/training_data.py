@@ -125,4 +125,5 @@ def with_class_weight(history: DataFrame, counts: ClassCounts) -> DataFrame:
 
 def preview(rows: DataFrame, count: int, key: Sequence[str] = ROW_KEY) -> DataFrame:
     """The first rows by key, for a check by eye."""
-    return rows.orderBy(*key).limit(count)
+    # The coalesce keeps later steps above the limit. Pushed below it, they would turn a top-k into a full sort.
+    return rows.orderBy(*key).limit(count).coalesce(1)

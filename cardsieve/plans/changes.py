@@ -92,15 +92,14 @@ WITH fields AS (
     SELECT msg_time, doc, unnest(list_distinct(json_keys(doc, '$.payload.after') || {WIRE.names})) AS field_name
     FROM {sql.DECODED} WHERE has_after
 ), typed AS (
-    SELECT *, json_type(doc, '$.payload.after."' || field_name || '"') AS sent FROM fields
+    SELECT *, json_type(doc, '$.payload.after."' || field_name || '"') AS sent,
+           if(field_name IN {list(text_limits(WIRE))}, ['VARCHAR'], ['BIGINT', 'UBIGINT', 'DOUBLE']) AS expected,
+           CASE WHEN field_name NOT IN {WIRE.names} THEN 'unknown' WHEN sent IS NULL THEN 'absent'
+                WHEN sent <> 'NULL' AND sent NOT IN expected THEN 'wrong_type' END AS issue
+    FROM fields
 )
-SELECT field_name,
-       CASE WHEN field_name NOT IN {WIRE.names} THEN 'unknown'
-            WHEN sent IS NULL THEN 'absent'
-            WHEN field_name IN {list(text_limits(WIRE))} THEN if(sent IN ('NULL', 'VARCHAR'), NULL, 'wrong_type')
-            WHEN sent NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'wrong_type' END AS issue,
-       count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
-FROM typed GROUP BY ALL HAVING issue IS NOT NULL
+SELECT field_name, issue, count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM typed WHERE issue IS NOT NULL GROUP BY field_name, issue
 """
 
 

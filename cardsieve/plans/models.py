@@ -14,9 +14,9 @@ from cardsieve.operators.evaluation import quality_measures
 from cardsieve.operators.scoring import PipelineScorer, predict
 from cardsieve.operators.training_data import SEED, class_counts, usable, with_class_weight
 from cardsieve.plans.workspace import new_store
-from cardsieve.sources.csv_history import restore_files, restored_pattern
+from cardsieve.sources.csv_history import restore_set
 from cardsieve.sources.dataset import Dataset
-from cardsieve.sources.models import load_model, save_model, save_nodes
+from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
 from cardsieve.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -28,10 +28,8 @@ _PREDICTION_COLUMNS = ("row_id", "is_fraud", "fraud_probability", "prediction")
 
 def forest_from_csv(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Restore the archived CSV files, run the training job on them and return its test predictions."""
-    store = new_store(spark)
-    files = store.path("csv")
-    restore_files(Dataset(spark, sf_dir).csv_archive, files)
-    train_files, test_files = restored_pattern(files, "train-*"), restored_pattern(files, "test-*")
+    archive, store = Dataset(spark, sf_dir).csv_archive, new_store(spark)
+    train_files, test_files = (restore_set(archive, store.path("csv"), name) for name in ("train", "test"))
     return train_from_csv(train_files, test_files, store.path("model"), store, seed).predictions
 
 
@@ -39,9 +37,11 @@ def reloaded_forest(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataF
     """Fit the forest, save it over a copy of the deployed one, and score with it as fitted and as reloaded."""
     data, model_path = Dataset(spark, sf_dir), scratch_folder(spark, "model")
     save_nodes(data.read("forest_nodes"), model_path)
-    predictions = _save_and_test(data, training.fit_balanced(data.train, seed=seed), model_path)
-    reloaded = PipelineScorer(load_model(spark, model_path))
-    return reloaded.score(predictions, "reloaded_probability").select(*_PREDICTION_COLUMNS, "reloaded_probability")
+    fitted = training.fit_balanced(data.train, seed=seed)
+    save_model(spark, fitted, model_path)
+    predictions = predict(usable(data.test), PipelineScorer(fitted))
+    compared = load_scorer(spark, model_path).score(predictions, "reloaded_probability")
+    return compared.select(*_PREDICTION_COLUMNS, "reloaded_probability")
 
 
 def forest_nodes(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
@@ -95,6 +95,5 @@ def retraining_backtest(spark: SparkSession, sf_dir: str, dates: Sequence[date]
     return experiments.backtest(Dataset(spark, sf_dir).train, dates, scratch_folder(spark, "models"))
 
 
-def _save_and_test(data: Dataset, model: PipelineModel, model_path: str | None = None) -> DataFrame:
-    save_model(data.spark, model, model_path or scratch_folder(data.spark, "model"))
-    return predict(usable(data.test), PipelineScorer(model))
+def _save_and_test(data: Dataset, model: PipelineModel) -> DataFrame:
+    return predict(usable(data.test), save_and_compile(data.spark, model, scratch_folder(data.spark, "model")))

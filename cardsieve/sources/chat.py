@@ -2,11 +2,11 @@
 
 import json
 import sys
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from http import HTTPStatus
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -47,7 +47,7 @@ class Webhook:
         request = Request(self.url, form, {"Idempotency-Key": alert_id})
         pause = 0.0
         for attempt in range(self.attempts):
-            time.sleep(pause)
+            sleep(pause)
             pause = self.first_pause_seconds * 2**attempt
             try:
                 with urlopen(request, timeout=self.timeout_seconds):

@@ -65,9 +65,11 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
 
 
-def restored_pattern(folder: str, name_pattern: str) -> str:
-    """The path pattern of the files restored under `folder` whose names match `name_pattern`."""
-    return f"{folder}/file_name={name_pattern}"
+def restore_set(archive: DataFrame, folder: str, name: str) -> str:
+    """Restore the files of one set, which are named ``NAME-*``, under `folder` and return their path."""
+    path = f"{folder}/{name}"
+    restore_files(archive.filter(F.col("file_name").startswith(f"{name}-")), path)
+    return path
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -25,6 +25,12 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
         model.save(folder.path)
 
 
+def save_and_compile(spark: SparkSession, model: PipelineModel, path: str) -> Scorer:
+    """Save a pipeline and return what `load_scorer` would, without loading the pipeline again."""
+    save_model(spark, model, path)
+    return _fastest_scorer(model, Versions(spark, path).current())
+
+
 def save_nodes(nodes: DataFrame, path: str) -> DataFrame:
     """Save a node table in place of whatever model is at `path`, and read it back."""
     table = Snapshot(nodes.sparkSession, path, FOREST_NODES)
@@ -64,10 +70,13 @@ def _in_force(spark: SparkSession, path: str) -> tuple[int | None, Location]:
 
 
 def _load(folder: Location) -> Scorer:
+    if "metadata" in folder.children():
+        return _fastest_scorer(PipelineModel.load(folder.path), folder)
+    return Forest.from_table(folder.spark.read.schema(FOREST_NODES).parquet(folder.path))
+
+
+def _fastest_scorer(model: PipelineModel, folder: Location) -> Scorer:
     """A plain random forest becomes a `Forest`, which scores several times as fast as MLlib does."""
-    if "metadata" not in folder.children():
-        return Forest.from_table(folder.spark.read.schema(FOREST_NODES).parquet(folder.path))
-    model = PipelineModel.load(folder.path)
     match model.stages:
         case [VectorAssembler() as packer, RandomForestClassificationModel() as trees]:
             if trees.totalNumNodes <= MAX_NODES:

@@ -44,20 +44,27 @@ class AppendTable:
             raise ValueError(f"{self._root.path} holds a table with other columns: {recorded}")
         return self
 
-    def append(self, rows: DataFrame, batch_id: str) -> bool:
-        """Add a batch, or return False if the table has it. Columns that `rows` lack are stored as null."""
+    def append(self, rows: DataFrame, batch_id: str, *, in_time_order: bool = False) -> bool:
+        """Add a batch, or return False if the table has it. Columns that `rows` lack are stored as null.
+
+        Rows that come roughly `in_time_order` give each task few dates as they are, and are not shuffled.
+        """
         finished = self._root / "_finished" / _checked(batch_id)
         if finished.exists():
             return False
-        writer = self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._versions.current().path)
+        folder = self._versions.current()
+        if self._by_date:
+            writer = self._writer(rows, batch_id, regroup=not in_time_order)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
+        else:
+            conform(rows, self.schema).write.parquet((folder / f"batch_id={batch_id}").path, mode="overwrite")
         finished.touch()
         return True
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by `rows`, which may be read from this table. It switches over at the end."""
         with self._versions.publish() as folder:
-            self._writer(rows, "rewritten").parquet(folder.path)
+            self._writer(rows, "rewritten", regroup=True).parquet(folder.path)
             (folder / _SCHEMA_FILE).write_text(self.schema.toDDL())
 
     def read(self) -> DataFrame:
@@ -76,11 +83,11 @@ class AppendTable:
         reader = self.spark.readStream.schema(struct_of(self.schema, self._partitions))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._versions.current().path)
 
-    def _writer(self, rows: DataFrame, batch_id: str) -> DataFrameWriter:
-        rows = conform(rows, self.schema)
-        for date, time in self._by_date.items():
+    def _writer(self, rows: DataFrame, batch_id: str, *, regroup: bool) -> DataFrameWriter:
+        rows = conform(rows, self.schema).withColumns({date: utc_date(time) for date, time in self._by_date.items()})
+        if regroup:
             # Rebalancing gives a quiet date one file and still splits a busy date over many tasks.
-            rows = rows.withColumn(date, utc_date(time)).hint("rebalance", date)
+            rows = rows.hint("rebalance", *self._by_date)
         return rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*self._partitions.names)
 
 
