@@ -1,36 +1,28 @@
 """Train a fraud model, score a change feed with it, deliver the alerts and keep the dashboard current."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from cardsieve import plans
-from cardsieve.jobs import loading, upkeep
-from cardsieve.jobs.training import train_from_csv
+from cardsieve import commands
 from cardsieve.operators.training_data import SEED
-from cardsieve.schemas import RAW
+from cardsieve.plans.catalogue import named_queries
 from cardsieve.session import build_session
-from cardsieve.sources.chat import DropFolder, Webhook
-from cardsieve.sources.database import Database, DatabaseTable
-from cardsieve.sources.feed import StartingPoint, file_feed_from, kafka_feed
-from cardsieve.sources.models import load_scorer
-from cardsieve.sources.store import Store
-from cardsieve.streaming.alerting import start_delivery
-from cardsieve.streaming.runner import Run
-from cardsieve.streaming.scoring import start_scoring
+from cardsieve.sources.feed import StartingPoint
 
-# Secrets come from the environment, so that they show neither in the process list nor in Spark's logs.
-DATABASE_PASSWORD_VARIABLE = "CARDSIEVE_DATABASE_PASSWORD"
-CHAT_URL_VARIABLE = "CARDSIEVE_CHAT_URL"
-
-_SHOWN_ROWS = 50
+_LOCATIONS = {
+    "store": "root folder of the tables that the jobs write",
+    "model": "location of the model",
+    "progress": "folder in which the job keeps its progress; one for each job",
+    "train": "labelled CSV files to learn from",
+    "test": "labelled CSV files to test on",
+    "source": "Parquet files with the 21 transaction columns",
+    "data": "folder with one NAME.parquet for each input table",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,142 +32,77 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of `cardsieve.plans` that takes a session and a data folder, as ``module.function``."""
-    queries = {}
-    for module in pkgutil.iter_modules(plans.__path__):
-        members = inspect.getmembers(importlib.import_module(f"{plans.__name__}.{module.name}"), inspect.isfunction)
-        for name, function in members:
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]:
-                queries[f"{module.name}.{name}"] = function
-    return queries
-
-
-def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Fit the forest on labelled CSV files, publish it and report how it does on the test files."""
-    train_from_csv(arguments.train, arguments.test, arguments.model, Store(spark, arguments.store), arguments.seed)
-
-
-def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Append submitted transactions to the raw table."""
-    transactions = spark.read.schema(RAW).parquet(arguments.source)
-    loading.ingest_transactions(transactions, Store(spark, arguments.store), arguments.load_id)
-
-
-def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Score the change feed into the scored table and the outbox."""
-    store, run = Store(spark, arguments.store), Run(arguments.progress, arguments.every)
-    if arguments.kafka:
-        feed = kafka_feed(spark, *arguments.kafka, arguments.start or "latest", dict(arguments.kafka_option))
-    else:
-        feed = file_feed_from(spark, arguments.files, arguments.start or "earliest", run.starting_offsets)
-
-    mirrors = []
-    if arguments.database:
-        database = Database(arguments.database, arguments.database_user, os.environ.get(DATABASE_PASSWORD_VARIABLE))
-        table = DatabaseTable(spark, database)
-        mirrors.append(lambda rows, batch_id: loading.export_scored(rows, table, store, batch_id))
-
-    options = {"only_fraud": arguments.only_fraud, "follow_model": arguments.follow_model, "after_storing": mirrors}
-    start_scoring(feed, arguments.model, store, run, **options).awaitTermination()
-
-
-def deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Send the outbox's messages to the chat service."""
-    if arguments.drop_folder:
-        transport = DropFolder(arguments.drop_folder)
-    elif CHAT_URL_VARIABLE in os.environ:
-        transport = Webhook(os.environ[CHAT_URL_VARIABLE], arguments.chat_id)
-    else:
-        raise SystemExit(f"set {CHAT_URL_VARIABLE} to the address that messages are posted to")
-    run = Run(arguments.progress, arguments.every)
-    start_delivery(Store(spark, arguments.store), transport, run, senders=arguments.senders).awaitTermination()
-
-
-def dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Refresh the four dashboard panels and show them."""
-    panels = upkeep.refresh_dashboard(Store(spark, arguments.store), arguments.as_of)
-    panels.orderBy("panel", "txn_time").show(_SHOWN_ROWS, truncate=False)
-
-
-def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Score the raw table's transactions that the scored table lacks."""
-    store = Store(spark, arguments.store)
-    added = upkeep.backfill(store.raw.read(), load_scorer(spark, arguments.model), store, arguments.load_id)
-    print(f"added {added.count()} scored rows")
-
-
-def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite the scored table into few files, without exact copies."""
-    upkeep.compact_scored(Store(spark, arguments.store))
-
-
-def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    result = named_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(_SHOWN_ROWS)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardsieve", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    locations = {
-        "store": "root folder of the tables that the jobs write",
-        "model": "location of the model",
-        "progress": "folder in which the job keeps its progress; one for each job",
-        "train": "labelled CSV files to learn from",
-        "test": "labelled CSV files to test on",
-        "source": "Parquet files with the 21 transaction columns",
-        "data": "folder with one NAME.parquet for each input table",
-    }
-
-    def add(command: Callable, *required: str, **settings) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, **settings)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *locations: str, **settings) -> argparse.ArgumentParser:
+        options = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, **settings)
         options.set_defaults(command=command)
-        for name in required:
-            options.add_argument(f"--{name}", required=True, metavar="PATH", help=locations[name])
-        if "progress" in required:
-            options.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds'")
+        for name in locations:
+            options.add_argument(f"--{name}", required=True, metavar="PATH", help=_LOCATIONS[name])
+        if "progress" in locations:
+            options.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '10 seconds'")
         return options
 
-    add(train, "train", "test", "model", "store").add_argument("--seed", type=int, default=SEED)
-    add(ingest, "source", "store").add_argument("--load-id", required=True, help="a load is taken only once")
+    options = add(commands.train, "train", "test", "model", "store")
+    options.add_argument("--seed", type=int, default=SEED, help="for balancing and for the forest")
 
-    options = add(score, "model", "store", "progress")
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read this topic")
-    source.add_argument("--files", metavar="PATH", help="read a Parquet archive of the topic")
-    options.add_argument("--kafka-option", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
-    options.add_argument(
-        "--start",
-        type=_starting_point,
-        help="where the first start begins: earliest (default for files), latest (default for Kafka) or a UTC time",
-    )
+    options = add(commands.ingest, "source", "store")
+    options.add_argument("--load-id", required=True, help="a load is taken only once under each id")
+
+    options = add(commands.score, "model", "store", "progress")
+    _add_feed_options(options, required=True)
     options.add_argument("--only-fraud", action="store_true", help="write no success notices")
     options.add_argument("--follow-model", action="store_true", help="switch to a newly published model")
     options.add_argument("--database", metavar="JDBC_URL", help="also append the scored rows to this database")
-    options.add_argument("--database-user", help=f"the password is read from {DATABASE_PASSWORD_VARIABLE}")
+    options.add_argument("--database-user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
+    _add_passed_options(options, "--database-option", "for Spark's JDBC source")
 
-    options = add(deliver, "store", "progress")
+    options = add(commands.deliver, "store", "progress")
     target = options.add_mutually_exclusive_group(required=True)
-    target.add_argument("--chat-id", help=f"post to this chat, at the address in {CHAT_URL_VARIABLE}")
+    target.add_argument("--chat-id", help=f"post to this chat, at the address in {commands.CHAT_URL_VARIABLE}")
     target.add_argument("--drop-folder", metavar="PATH", help="leave the messages here for a relay")
     options.add_argument("--senders", type=int, default=8, help="tasks that send at once")
 
-    add(dashboard, "store").add_argument("--as-of", type=datetime.fromisoformat, help="UTC time; default is now")
-    add(backfill, "store", "model").add_argument("--load-id", help="repeat it to complete a run that broke off")
-    add(compact, "store")
+    options = add(commands.track, "store", "progress")
+    options.add_argument("job", choices=commands.TRACKED)
+    _add_feed_options(options, required=False)
+    options.add_argument("--model", metavar="PATH", help="for the jobs that score messages")
+    options.add_argument("--history", metavar="PATH", help="labelled Parquet history, for enriched_feed")
+
+    options = add(commands.dashboard, "store")
+    options.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time; the default is now")
+
+    options = add(commands.backfill, "store", "model")
+    options.add_argument("--load-id", help="repeat it to complete a run that broke off")
+
+    add(commands.compact, "store")
+    add(commands.sql, "store").add_argument("statement")
 
     queries = named_queries()
-    catalogue = "\n".join(f"  {name:36}{inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
-    options = add(query, "data", epilog=f"queries:\n{catalogue}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    listing = "".join(f"\n  {name:36}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
+    options = add(commands.query, "data", epilog=f"queries:{listing}", formatter_class=argparse.RawTextHelpFormatter)
     options.add_argument("name", choices=queries, metavar="NAME")
     options.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of showing it")
     return parser
 
 
+def _add_feed_options(options: argparse.ArgumentParser, *, required: bool) -> None:
+    source = options.add_mutually_exclusive_group(required=required)
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read this change topic")
+    source.add_argument("--files", metavar="PATH", help="read a Parquet archive of the change topic")
+    _add_passed_options(options, "--kafka-option", "for Spark's Kafka source")
+    options.add_argument(
+        "--start",
+        type=_starting_point,
+        help="where the first start begins: earliest (default for files), latest (default for Kafka) or a UTC time",
+    )
+
+
+def _add_passed_options(options: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    options.add_argument(flag, nargs=2, metavar=("NAME", "VALUE"), action="append", default=[], help=purpose)
+
+
 def _starting_point(text: str) -> StartingPoint:
     return text if text in ("earliest", "latest") else datetime.fromisoformat(text)

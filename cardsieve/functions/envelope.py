@@ -49,14 +49,19 @@ def parse_envelope(fields: Sequence[str]) -> Column:
     doubtful = " OR ".join(_doubt_sql(name, row) for name, row in images.items())
     strict_images = ", ".join(f"{_strict_sql(name, row)} AS {name}" for name, row in images.items())
     strict = f"struct(struct(json.message.payload.op, json.message.payload.source, {strict_images}) AS payload)"
+    return _with_json(parsed, f"IF({valid}, IF({doubtful}, {strict}, json.message), NULL)")
 
-    # Passing the result through a lambda lets it be looked at many times while it is parsed only once.
-    return F.expr(f"transform(array({parsed}), json -> IF({valid}, IF({doubtful}, {strict}, json.message), NULL))[0]")
 
+def after_image_types() -> Column:
+    """Each name sent in the after-image, mapped to the SQL name of its value's type; null without one."""
+    image = "try_variant_get(json, '$.message.payload.after', 'map<string, variant>')"
+    types = f"transform_values({image}, (name, sent) -> substring_index(schema_of_variant(sent), '(', 1))"
+    return _with_json(f"try_parse_json({_WRAPPED})", f"IF(try_variant_get(json, '$.ended', 'boolean'), {types}, NULL)")
 
-def after_image_values() -> Column:
-    """The after-image as a map from each name sent to its untyped value; null if the message has none."""
-    return F.expr(f"try_variant_get(try_parse_json({_WRAPPED}), '$.message.payload.after', 'map<string, variant>')")
+
+def _with_json(parsed: str, result: str) -> Column:
+    """`result`, in which `json` stands for `parsed`. As a lambda's argument, it is evaluated only once."""
+    return F.expr(f"transform(array({parsed}), json -> {result})[0]")
 
 
 def _doubt_sql(image: str, row: StructType) -> str:

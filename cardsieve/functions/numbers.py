@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,17 +9,17 @@ from pyspark.sql import functions as F
 
 def is_finite(name: str) -> Column:
     """Whether the value is neither null, NaN nor infinite. Never null itself."""
-    return F.col(name).isNotNull() & (F.abs(F.col(name).cast("double")) < math.inf)
+    return all_finite([name])
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """Whether all the columns are finite."""
-    return reduce(and_, map(is_finite, names))
+    return _for_all(names, "`{0}` IS NOT NULL AND abs(double(`{0}`)) < double('Infinity')")
 
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null or NaN. Infinite values count as present."""
-    return reduce(and_, (F.col(name).isNotNull() & ~F.isnan(name) for name in names))
+    return _for_all(names, "`{0}` IS NOT NULL AND NOT isnan(`{0}`)")
 
 
 def purchase_amount() -> Column:
@@ -45,3 +43,7 @@ def uniform_draw(seed: int, key: Iterable[str]) -> Column:
     Unlike ``rand``, it is the same however rows are ordered or split, and when a lost task runs again.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
+
+
+def _for_all(names: Iterable[str], test_sql: str) -> Column:
+    return F.expr(" AND ".join(map(test_sql.format, names)))

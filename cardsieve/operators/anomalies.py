@@ -52,7 +52,8 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         name: _surprise(F.col(name), {cell.bin: cell["count"] for cell in cells if cell.signal == name})
         for name in signals
     }
-    strongest = F.greatest(*(F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    named = (F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items())
+    strongest = F.greatest(*named)
     scored = binned.select(
         "trans_num",
         "cc_num",

@@ -66,6 +66,12 @@ def with_reject_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("bad_features", bad_features())
 
 
+def checked_transactions(messages: DataFrame) -> DataFrame:
+    """One normalized row per message. One that cannot be scored has a `reason` and keeps its `value`."""
+    checked = with_reject_reason(parse_messages(messages))
+    return normalize(to_table_types(checked)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def accepted_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The messages that can be scored, with the scoring fields and any further `fields`."""
     return parse_messages(messages, [*SCORING_FIELDS, *fields]).filter(unscorable_reason().isNull())
@@ -76,7 +82,7 @@ def keyed_changes(parsed: DataFrame) -> DataFrame:
 
     A delete takes its `trans_num` from the before-image and has no other fields.
     """
-    deleted = F.col("op").eqNullSafe(DELETE)
+    deleted = F.col("op").eqNullSafe(DELETE) & F.col("before_trans_num").isNotNull()
     fields = {name: F.when(~deleted, F.col(name)) for name in parsed.columns if name in WIRE.names}
     fields["trans_num"] = fields["trans_num"].otherwise(F.col("before_trans_num"))
     return parsed.withColumns({**fields, "deleted": deleted}).dropna(subset=["lsn", "trans_num"])
@@ -84,4 +90,5 @@ def keyed_changes(parsed: DataFrame) -> DataFrame:
 
 def table_changes(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The inserts, updates, snapshot reads and deletes that the source table went through."""
-    return keyed_changes(parse_messages(messages, fields)).filter(F.col("op").isin(*OPERATIONS))
+    known = F.col("deleted") | F.col("op").isin(INSERT, UPDATE, SNAPSHOT_READ)
+    return keyed_changes(parse_messages(messages, fields)).filter(known)

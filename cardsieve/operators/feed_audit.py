@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardsieve.functions.clock import hour_bucket
-from cardsieve.functions.envelope import after_image_values
+from cardsieve.functions.envelope import after_image_types
 from cardsieve.operators.changes import (
     DELETE,
     INSERT,
@@ -80,21 +80,19 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     Messages are first counted by shape, that is by their field names and the JSON type of each. There are few
     shapes, and only those are compared with the schema.
     """
-    images = messages.select("msg_time", F.explode(F.array(after_image_values())).alias("image")).dropna()
-    # A JSON value's first character tells its type. All numbers get the same one.
-    first_characters = F.array_join(F.transform(F.map_values("image"), lambda v: F.left(F.to_json(v), F.lit(1))), "")
-    shapes = images.groupBy(
-        F.map_keys("image").alias("names"), F.translate(first_characters, "-123456789", "0" * 10).alias("types")
-    ).agg(F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+    images = messages.select("msg_time", F.explode(F.array(after_image_types())).alias("image")).dropna()
+    shapes = images.groupBy(F.map_keys("image").alias("names"), F.map_values("image").alias("types")).agg(
+        F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
+    )
 
     name = F.col("field_name")
-    place = F.array_position("names", name)
-    sent = F.substring("types", place.cast("int"), F.lit(1))
-    expected = F.when(name.isin(columns_of_type(WIRE, StringType)), '"').otherwise("0")
+    sent = F.try_element_at(F.map_from_arrays("names", "types"), name)
+    is_text = name.isin(columns_of_type(WIRE, StringType))
+    fits = F.when(is_text, sent == "STRING").otherwise(sent.isin("BIGINT", "DECIMAL", "DOUBLE"))
     issue = (
         F.when(~name.isin(WIRE.names), "unknown")
-        .when(place == 0, "absent")
-        .when((sent != expected) & (sent != "n"), "wrong_type")
+        .when(sent.isNull(), "absent")
+        .when(~fits & (sent != "VOID"), "wrong_type")
     )
     return (
         shapes.withColumn("field_name", F.explode(F.array_union("names", F.lit(WIRE.names))))

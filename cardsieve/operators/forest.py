@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.schemas import FEATURES, FOREST_NODES
 
-# Room for 100 full trees of depth 9. A larger forest is scored as a saved MLlib pipeline instead.
-MAX_NODES = 110_000
+# Room for 100 full trees of depth 8. A larger forest is scored as a saved MLlib pipeline instead.
+MAX_NODES = 55_000
 
 
 @dataclass(frozen=True)

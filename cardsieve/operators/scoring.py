@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import all_finite
 from cardsieve.functions.verdicts import is_fraud, verdict
-from cardsieve.operators.changes import (
-    accepted_messages,
-    normalize,
-    parse_messages,
-    to_table_types,
-    with_reject_reason,
-)
+from cardsieve.operators.changes import accepted_messages, normalize
 from cardsieve.operators.features import ENGINEERED_FEATURES, with_engineered_inputs
 from cardsieve.operators.forest import Forest
 from cardsieve.operators.validation import split_scorable
@@ -69,13 +63,6 @@ def score_transactions(transactions: DataFrame, scorer: Scorer) -> DataFrame:
     return predict(normalize(transactions), scorer, "is_fraud")
 
 
-def score_messages(messages: DataFrame, scorer: Scorer) -> DataFrame:
-    """One row per message: a scored-table row if its `reason` is null, else a reject with its `value`."""
-    checked = with_reject_reason(parse_messages(messages))
-    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return score_transactions(to_table_types(checked), scorer)
-
-
 def message_verdicts(messages: DataFrame, scorer: Scorer, fields: Sequence[str] = ()) -> DataFrame:
     """The accepted messages with `is_fraud`. Only the scoring fields and `fields` are decoded."""
     return predict(accepted_messages(messages, fields), scorer, "is_fraud")

@@ -114,7 +114,7 @@ SELECT changed_id AS trans_num, row_number() OVER versions AS version, lsn, op,
        epoch_ms(ts_ms) AS valid_from, epoch_ms(lead(ts_ms) OVER versions) AS valid_to,
        op <> 'd' AND lead(lsn) OVER versions IS NULL AS is_current
 FROM (
-    FROM {sql.KEYED_MESSAGES} WHERE op IN ('c', 'u', 'r', 'd')
+    FROM {sql.KEYED_MESSAGES} WHERE deleted OR op IN ('c', 'u', 'r')
     QUALIFY row_number() OVER (PARTITION BY changed_id, lsn ORDER BY msg_partition, msg_offset) = 1
 )
 WINDOW versions AS (PARTITION BY changed_id ORDER BY lsn)

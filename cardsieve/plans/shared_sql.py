@@ -118,7 +118,8 @@ SCORED_MESSAGES = with_scores(f"(FROM {AFTER_IMAGES} WHERE {SCORABLE})")
 
 # The messages that have an lsn and name a transaction, as `changed_id`.
 KEYED_MESSAGES = f"""(
-    SELECT *, if(op = 'd', before_trans_num, trans_num) AS changed_id
+    SELECT *, op IS NOT DISTINCT FROM 'd' AND before_trans_num IS NOT NULL AS deleted,
+           if(deleted, before_trans_num, trans_num) AS changed_id
     FROM {AFTER_IMAGES}
     WHERE lsn IS NOT NULL AND changed_id IS NOT NULL
 )"""

@@ -3,22 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.jobs import drills
 from cardsieve.jobs.upkeep import refresh_dashboard
 from cardsieve.operators.training import fit_balanced
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.workspace import new_run, new_store
-from cardsieve.schemas import POSITION, RAW, SCORED
+from cardsieve.schemas import POSITION, SCORED
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed import StartingPoint, file_feed_from
 from cardsieve.sources.models import save_model, save_nodes
 from cardsieve.sources.scratch import scratch_folder
-from cardsieve.streaming.alerting import CancellationFollowUp, start_single_alerts
+from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts
 from cardsieve.streaming.enrichment import CardEnrichment
 from cardsieve.streaming.heavy_hitters import BusiestKeys
-from cardsieve.streaming.replicas import replica_table, start_current_verdicts, start_source_replica
+from cardsieve.streaming.replicas import CurrentVerdicts, SourceReplica
 from cardsieve.streaming.scoring import start_scoring
 from cardsieve.streaming.totals import CardTotals, HourlyChart, SlidingFraudRate
 
@@ -85,7 +84,8 @@ WITH stored AS MATERIALIZED (
 SELECT 'cases' AS panel, NULL::TIMESTAMP AS txn_time, NULL::TEXT AS trans_num, ({sql.FRAUD_CASES})::DOUBLE AS value
 FROM stored WHERE t > start
 UNION ALL SELECT 'rate', NULL, NULL, avg(if(is_fraud = 1, 100, 0)) FROM stored WHERE t > start
-UNION ALL SELECT 'hourly', date_trunc('hour', t), NULL, count(*) FROM stored WHERE is_fraud = 1 AND t >= start GROUP BY 2
+UNION ALL SELECT 'hourly', date_trunc('hour', t), NULL, count(*)
+FROM stored WHERE is_fraud = 1 AND t >= start GROUP BY 2
 UNION ALL (SELECT 'latest', t, trans_num, NULL FROM stored WHERE is_fraud = 1 ORDER BY t DESC NULLS FIRST, 3 LIMIT 10)
 """
 
@@ -109,14 +109,14 @@ def scored_across_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change feed into a stored copy of the source table, and return the copy."""
     data = Dataset(spark, sf_dir)
-    replica = replica_table(spark, scratch_folder(spark, "replica"), RAW).create(data.raw)
-    start_source_replica(data.feed, replica, new_run(spark)).awaitTermination()
-    return replica.read().select(*RAW.names)
+    replica = SourceReplica(spark, scratch_folder(spark, "replica"), initial=data.raw)
+    replica.start(data.feed, new_run(spark)).awaitTermination()
+    return replica.read()
 
 
 SOURCE_REPLICA_SQL = f"""
-WITH winners AS (FROM {sql.KEYED_MESSAGES} WHERE op IN ('c', 'u', 'r', 'd') QUALIFY {_NEWEST_CHANGE_SQL})
-SELECT {sql.RAW_COLUMNS} FROM winners WHERE op <> 'd'
+WITH winners AS (FROM {sql.KEYED_MESSAGES} WHERE deleted OR op IN ('c', 'u', 'r') QUALIFY {_NEWEST_CHANGE_SQL})
+SELECT {sql.RAW_COLUMNS} FROM winners WHERE NOT deleted
 UNION ALL
 FROM raw_transactions r ANTI JOIN winners ON changed_id = r.trans_num
 """
@@ -125,16 +125,15 @@ FROM raw_transactions r ANTI JOIN winners ON changed_id = r.trans_num
 def current_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rescore changed transactions in place in a stored copy of the scored table, and return the copy."""
     data = Dataset(spark, sf_dir)
-    verdicts = replica_table(spark, scratch_folder(spark, "verdicts"), SCORED).create(data.scored)
-    start_current_verdicts(data.feed, data.load_forest(), verdicts, new_run(spark)).awaitTermination()
-    origin = F.when(F.col("lsn").isNull(), "stored").otherwise("feed").alias("origin")
-    return verdicts.read().select("trans_num", "cc_num", "amt", "is_fraud", origin)
+    verdicts = CurrentVerdicts(spark, scratch_folder(spark, "verdicts"), initial=data.scored)
+    verdicts.start(data.feed, data.load_forest(), new_run(spark)).awaitTermination()
+    return verdicts.read().select("trans_num", "cc_num", "amt", "is_fraud", "origin")
 
 
 CURRENT_VERDICTS_SQL = f"""
-WITH winners AS (FROM {sql.KEYED_MESSAGES} WHERE op = 'd' OR {sql.SCORABLE} QUALIFY {_NEWEST_CHANGE_SQL})
+WITH winners AS (FROM {sql.KEYED_MESSAGES} WHERE deleted OR {sql.SCORABLE} QUALIFY {_NEWEST_CHANGE_SQL})
 SELECT trans_num, cc_num, amt, flagged AS is_fraud, 'feed' AS origin
-FROM {sql.with_scores("(FROM winners WHERE op IS DISTINCT FROM 'd')")}
+FROM {sql.with_scores("(FROM winners WHERE NOT deleted)")}
 UNION ALL
 SELECT trans_num, cc_num, amt, is_fraud, 'stored'
 FROM processed_transactions p ANTI JOIN winners ON changed_id = p.trans_num
@@ -191,9 +190,9 @@ WHERE cc_num IS NOT NULL GROUP BY cc_num
 
 def single_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request each flagged transaction's cancellation once, and return the outbox."""
-    data, outbox = Dataset(spark, sf_dir), new_store(spark).outbox
-    start_single_alerts(data.feed, data.load_forest(), outbox, new_run(spark)).awaitTermination()
-    return outbox.read().select("trans_num", "short_id", "message")
+    data, alerts = Dataset(spark, sf_dir), SingleAlerts(new_store(spark).outbox)
+    alerts.start(data.feed, data.load_forest(), new_run(spark)).awaitTermination()
+    return alerts.read()
 
 
 SINGLE_ALERTS_SQL = f"""

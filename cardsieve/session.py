@@ -9,6 +9,13 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96 encoding, this one has statistics by which Parquet skips row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State per card or per alerted id outgrows the heap. RocksDB keeps it on disk and saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression delays each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

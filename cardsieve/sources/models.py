@@ -12,12 +12,15 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators.forest import MAX_NODES, Forest, Node
+from cardsieve.operators.forest import Forest, Node
 from cardsieve.operators.scoring import PipelineScorer, Scorer
 from cardsieve.schemas import FOREST_NODES
 from cardsieve.sources.files import Location, Versions
 from cardsieve.sources.tables import Snapshot
 
+# Beyond about 100 full trees of depth 6, compiling a forest for each job costs more time than it saves.
+_MAX_COMPILED_NODES = 13_000
+
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a pipeline, with its feature order, in place of whatever model is at `path`."""
@@ -79,7 +82,7 @@ def _fastest_scorer(model: PipelineModel, folder: Location) -> Scorer:
     """A plain random forest becomes a `Forest`, which scores several times as fast as MLlib does."""
     match model.stages:
         case [VectorAssembler() as packer, RandomForestClassificationModel() as trees]:
-            if trees.totalNumNodes <= MAX_NODES:
+            if trees.totalNumNodes <= _MAX_COMPILED_NODES:
                 return Forest(_saved_nodes(folder / "stages" / f"1_{trees.uid}" / "data"), packer.getInputCols())
     return PipelineScorer(model)
 

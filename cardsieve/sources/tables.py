@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructType
 
 from cardsieve.functions.clock import utc_date
 from cardsieve.operators.frames import conform, no_rows
@@ -16,6 +16,9 @@ from cardsieve.sources.files import Location, Versions
 
 _SCHEMA_FILE = "_schema.ddl"
 
+# The batch id of rewritten rows. No appended batch can have it.
+_REWRITTEN = "-rewritten"
+
 
 class AppendTable:
     """An append-only table that takes each named batch exactly once.
@@ -64,7 +67,7 @@ class AppendTable:
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by `rows`, which may be read from this table. It switches over at the end."""
         with self._versions.publish() as folder:
-            self._writer(rows, "rewritten", regroup=True).parquet(folder.path)
+            self._writer(rows, _REWRITTEN, regroup=True).parquet(folder.path)
             (folder / _SCHEMA_FILE).write_text(self.schema.toDDL())
 
     def read(self) -> DataFrame:
@@ -78,10 +81,11 @@ class AppendTable:
         folders = next(filter(None, (version.matches(pattern) for version in self._versions.published())), None)
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The rows as a stream, in the order in which their batches were appended."""
-        reader = self.spark.readStream.schema(struct_of(self.schema, self._partitions))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._versions.current().path)
+    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The rows as a stream, as they were appended. A rewrite does not make them come again."""
+        schema = struct_of(self.schema, struct_of(version=IntegerType()), self._partitions)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._root.path).filter(F.col("batch_id") != _REWRITTEN).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame, batch_id: str, *, regroup: bool) -> DataFrameWriter:
         rows = conform(rows, self.schema).withColumns({date: utc_date(time) for date, time in self._by_date.items()})

@@ -17,29 +17,11 @@ from cardsieve.operators.skew import lookup
 from cardsieve.schemas import POSITION, struct_of
 from cardsieve.sources.chat import Transport, sender
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.store import ALERTS, RECEIPTS, Store
+from cardsieve.sources.store import RECEIPTS, Store
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.streaming.runner import Run, fan_out
 
 
-def start_single_alerts(feed: DataFrame, scorer: Scorer, outbox: AppendTable, run: Run) -> StreamingQuery:
-    """Put one cancel request per flagged id into the outbox, in the batch that first flags it.
-
-    The state holds the first and the last batch that flagged each id; an id is new where they are the same.
-    Unlike ``dropDuplicates``, such an aggregate merges an id's redeliveries before they are shuffled.
-    """
-    first_flags = (
-        message_verdicts(feed, scorer)
-        .filter(is_fraud())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("trans_num")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .filter("is_new")
-        .withColumns({"is_fraud": F.lit(1), "alert_id": F.sha2("trans_num", 256)})
-    )
-    return fan_out(with_alerts(first_flags), [outbox.append], run, mode="update")
-
-
 def start_delivery(
     store: Store, transport: Transport, run: Run, *, senders: int = 8, files_per_batch: int = 64
 ) -> StreamingQuery:
@@ -51,12 +33,38 @@ def start_delivery(
     receipts = store.receipts
 
     def deliver(batch: DataFrame, batch_id: str) -> None:
-        alerts = batch.select(*ALERTS.names).repartition(senders, "alert_id").sortWithinPartitions("alert_id")
+        alerts = batch.repartition(senders, "alert_id").sortWithinPartitions("alert_id")
         receipts.append(alerts.mapInArrow(sender(transport), RECEIPTS), batch_id)
 
     return fan_out(store.outbox.stream(files_per_batch), [deliver], run)
 
 
+class SingleAlerts:
+    """One cancel request per flagged id, put into an outbox in the batch that first flags it.
+
+    The state holds the first and the last batch that flagged each id; an id is new where they are the same.
+    Unlike ``dropDuplicates``, such an aggregate merges an id's redeliveries before they are shuffled.
+    """
+
+    def __init__(self, outbox: AppendTable):
+        self._outbox = outbox
+
+    def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
+        first_flags = (
+            message_verdicts(feed, scorer)
+            .filter(is_fraud())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("trans_num")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .filter("is_new")
+            .withColumns({"is_fraud": F.lit(1), "alert_id": F.sha2("trans_num", 256)})
+        )
+        return fan_out(with_alerts(first_flags), [self._outbox.append], run, mode="update")
+
+    def read(self) -> DataFrame:
+        return self._outbox.read().select("trans_num", "short_id", "message")
+
+
 class CancellationFollowUp:
     """Each cancel request with the first delete of its transaction that came within the next 24 hours.
 

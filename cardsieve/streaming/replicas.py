@@ -8,26 +8,46 @@ from pyspark.sql.types import LongType, StructType
 from cardsieve.operators.changes import keyed_changes, parse_messages, table_changes, to_table_types
 from cardsieve.operators.scoring import Scorer, score_transactions
 from cardsieve.operators.validation import unscorable_reason
-from cardsieve.schemas import POSITION, struct_of
+from cardsieve.schemas import POSITION, RAW, SCORED, struct_of
 from cardsieve.sources.tables import KeyedTable
 from cardsieve.streaming.runner import Run, fan_out
 
 # The source's log sequence number orders changes; a message's position only breaks ties.
-CHANGE_ORDER = struct_of(struct_of(lsn=LongType()), POSITION)
+_CHANGE_ORDER = struct_of(struct_of(lsn=LongType()), POSITION)
 
 
-def replica_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-    """A table of `schema` keyed by `trans_num`. Its `lsn` is null in the rows that no change has touched."""
-    return KeyedTable(spark, path, struct_of(schema, CHANGE_ORDER), keys=["trans_num"], order=CHANGE_ORDER.names)
+class SourceReplica:
+    """A copy of the source table, which starts as `initial` and takes the feed's inserts, updates and deletes."""
 
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self.table = _by_transaction(spark, path, RAW).create(initial)
 
-def start_source_replica(feed: DataFrame, replica: KeyedTable, run: Run) -> StreamingQuery:
-    """Merge the feed's inserts, updates and deletes into a copy of the source table."""
-    return fan_out(to_table_types(table_changes(feed)).drop("value"), [replica.merge], run)
+    def start(self, feed: DataFrame, run: Run) -> StreamingQuery:
+        return fan_out(to_table_types(table_changes(feed)).drop("value"), [self.table.merge], run)
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*RAW.names)
 
-def start_current_verdicts(feed: DataFrame, scorer: Scorer, verdicts: KeyedTable, run: Run) -> StreamingQuery:
-    """Keep one scored row per changed transaction. A version that cannot be scored leaves the last verdict."""
-    changes = keyed_changes(parse_messages(feed)).drop("value")
-    effective = changes.filter(F.col("deleted") | unscorable_reason().isNull())
-    return fan_out(score_transactions(to_table_types(effective), scorer), [verdicts.merge], run)
+
+class CurrentVerdicts:
+    """A scored table, starting as `initial`, in which a changed transaction is rescored in place.
+
+    A version that cannot be scored leaves the last verdict standing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self.table = _by_transaction(spark, path, SCORED).create(initial)
+
+    def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
+        changes = keyed_changes(parse_messages(feed)).drop("value")
+        effective = changes.filter(F.col("deleted") | unscorable_reason().isNull())
+        return fan_out(score_transactions(to_table_types(effective), scorer), [self.table.merge], run)
+
+    def read(self) -> DataFrame:
+        """The current rows. Their `origin` is 'stored' if they are initial ones, else 'feed'."""
+        origin = F.when(F.col("lsn").isNull(), "stored").otherwise("feed")
+        return self.table.read().select(*SCORED.names, origin.alias("origin"))
+
+
+def _by_transaction(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    return KeyedTable(spark, path, struct_of(schema, _CHANGE_ORDER), keys=["trans_num"], order=_CHANGE_ORDER.names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from cardsieve.functions.clock import HOUR, hour_bucket, micros_to_timestamp
+from cardsieve.functions.clock import DAY, HOUR, floor_to, hour_bucket, micros_to_timestamp
 from cardsieve.functions.numbers import purchase_amount, total
 from cardsieve.functions.text import canonical_category
 from cardsieve.functions.verdicts import case_counts, case_rate, is_fraud
@@ -111,12 +111,17 @@ class SlidingFraudRate:
     def _update_windows(self, changed: DataFrame, batch_id: str) -> None:
         touched = changed.select("hour", "category", F.lit(True).alias("touched"))
         starts = F.sequence(F.col("hour") - (WINDOW_HOURS - 1) * HOUR, "hour", F.lit(HOUR))
+        day = floor_to(F.col("hour"), DAY)
+        adjoining_days = changed.select(F.explode(F.array(day - DAY, day, day + DAY)).alias("day")).distinct()
+        sums = (F.sum(name).alias(name) for name in ("row_count", "fraud_cases"))
         windows = (
             self._hours.read()
+            .withColumn("day", day)
+            .join(adjoining_days, "day", "left_semi")
             .unionByName(touched, allowMissingColumns=True)
             .withColumn("start", F.explode(starts))
             .groupBy(F.timestamp_micros("start").alias("window_start"), "category")
-            .agg(*(F.sum(name).alias(name) for name in ("row_count", "fraud_cases")), F.max("touched").alias("touched"))
+            .agg(*sums, F.max("touched").alias("touched"))
         )
         self._windows.merge(windows.filter("touched"), batch_id)
 

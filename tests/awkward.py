@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 
 from cardsieve.schemas import HISTORY, TIME
 from cardsieve.sources.dataset import TABLES
-from tests.builders import NODES, arrow_table, change, on_the_wire, transaction
+from tests.builders import CSV_HEADER, NODES, arrow_table, change, on_the_wire, transaction
 
 _FILES_PER_TABLE = 3
 
@@ -35,7 +35,8 @@ _ODD_TIMES = [
     datetime(2024, 2, 6),
 ]
 _MISTYPED = ["12.50", "+INF", True, 1.5, 7, 2**40, [1], {"amt": 1}]
-_BAD_FIELDS = ["n/a", " 1.5", "1.5d", "Infinity", "1e3", "+7", "2023-02-30", "2023-1-1", "2023-01-01 24:00:00", "9" * 20]
+_BAD_NUMBERS = ["n/a", " 1.5", "1.5d", "Infinity", "1e3", "+7", "9" * 20]
+_BAD_DATES = ["2023-02-30", "2023-1-1", "2023-01-01 24:00:00"]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -154,9 +155,9 @@ def _csv_lines(random: Random, file_name: str, rows: list[dict]) -> list[dict]:
         values = (row | {TIME: row[TIME] and row[TIME].replace(microsecond=0)}).get
         fields = ["NaN" if str(values(name)) == "nan" else values(name) for name in HISTORY.names]
         if random.random() < 0.1:
-            fields[random.choice([0, 1, 5, 15, 17])] = random.choice(_BAD_FIELDS)
-        return random.choices([written(fields), written(fields[:9]), written([*fields, ""]), "", header], [96, 1, 1, 1, 1])[0]
+            fields[random.choice([0, 1, 5, 15, 17])] = random.choice(_BAD_NUMBERS + _BAD_DATES)
+        misshapen = [written(fields[:9]), written([*fields, ""]), "", CSV_HEADER]
+        return written(fields) if random.random() < 0.95 else random.choice(misshapen)
 
-    header = written(["", *HISTORY.names[1:]])
-    lines = [header, *map(line, _labelled(random, rows))]
+    lines = [CSV_HEADER, *map(line, _labelled(random, rows))]
     return [{"file_name": file_name, "line_no": number, "line": text} for number, text in enumerate(lines, 1)]

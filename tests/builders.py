@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.clock import epoch_micros
 from cardsieve.operators.forest import Forest, Node
-from cardsieve.schemas import MESSAGES
+from cardsieve.schemas import HISTORY, MESSAGES
 
 # Three trees: by amount, by amount and place, and one that is a single leaf. Amounts above 100 are flagged.
 NODES = (
@@ -28,6 +28,8 @@ NODES = (
 )
 SMALL_FOREST = Forest(NODES)
 
+CSV_HEADER = ",".join(["", *HISTORY.names[1:]])
+
 
 def transaction(**overrides) -> dict:
     """An ordinary, unflagged transaction."""
@@ -56,6 +58,12 @@ def transaction(**overrides) -> dict:
     } | overrides
 
 
+def csv_line(**overrides) -> str:
+    """An ordinary transaction as a line of a labelled export. Values are written as they are, without quotes."""
+    row = transaction(row_id=7, is_fraud=0) | overrides
+    return ",".join(str(row[name]) for name in HISTORY.names)
+
+
 def on_the_wire(row: Mapping) -> dict:
     """A row's values as a change message spells them."""
 

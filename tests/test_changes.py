@@ -4,8 +4,15 @@ import json
 import math
 from datetime import date, datetime
 
-from cardsieve.operators.changes import decode_changes, parse_messages, table_changes, with_reject_reason
-from cardsieve.operators.scoring import score_messages
+from cardsieve.functions.envelope import message_text
+from cardsieve.operators.changes import (
+    checked_transactions,
+    decode_changes,
+    parse_messages,
+    table_changes,
+    with_reject_reason,
+)
+from cardsieve.operators.scoring import predict
 from cardsieve.schemas import SCORED, TIME
 from cardsieve.sources.feed import from_kafka_records, kafka_options
 from tests.builders import SMALL_FOREST, change, delete, messages, on_the_wire, transaction
@@ -14,6 +21,10 @@ from tests.comparison import assert_same_rows, rows_of
 GOOD = change(transaction())
 
 
+def test_a_message_reads_as_utf8_text(spark):
+    assert rows_of(messages(spark, "東京".encode(), None).select(message_text())) == [("東京",), (None,)]
+
+
 def test_decoding_returns_what_was_encoded(spark):
     row = transaction(merchant='Café "東京" \\ 😀\n', street="12 Main St.", job="true", city="[x]", zip="1.50")
     spaced = json.dumps({"schema": {"payload": 1}, **json.loads(change(row))}, indent=2, ensure_ascii=False)
@@ -38,10 +49,8 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
         ("zip", ["4696"], None),
     ]
     decoded = decode_changes(messages(spark, *(change(transaction(**{name: sent})) for name, sent, _ in cases)))
-    expected = [
-        (0, offset, *(on_the_wire(transaction()) | {name: value}).values()) for offset, (name, _, value) in enumerate(cases)
-    ]
-    assert_same_rows(rows_of(decoded), expected)
+    expected = [on_the_wire(transaction()) | {name: value} for name, _, value in cases]
+    assert_same_rows(rows_of(decoded), [(0, offset, *row.values()) for offset, row in enumerate(expected)])
 
 
 def test_each_reject_has_the_first_reason_that_applies(spark):
@@ -73,7 +82,8 @@ def test_each_reject_has_the_first_reason_that_applies(spark):
 
 def test_a_scored_message_is_a_row_of_the_scored_table(spark):
     sent = transaction(amt=100.01, first=None, dob=date(1969, 12, 31), **{TIME: datetime(2039, 1, 2, 3, 4, 5, 999999)})
-    scored = score_messages(messages(spark, change(sent, op="u")), SMALL_FOREST).select(*SCORED.names)
+    checked = checked_transactions(messages(spark, change(sent, op="u")))
+    scored = predict(checked, SMALL_FOREST, "is_fraud").select(*SCORED.names)
     stored = sent | {TIME: datetime(2039, 1, 2, 3, 4, 5), "full_name": "Example", "is_fraud": 1}
     assert scored.schema.simpleString() == SCORED.simpleString()
     assert rows_of(scored) == [tuple(stored[name] for name in SCORED.names)]

@@ -70,7 +70,8 @@ def test_delivery_resumes_after_an_outage_without_repeating_itself(spark, store,
         queue_alerts(frame(spark, ({"trans_num": id_, "is_fraud": 1} for id_ in ids), SCORED), store, load_id)
 
     def deliver(folder: Path) -> list[str]:
-        start_delivery(store, chat.DropFolder(str(folder)), Run(str(tmp_path / "progress")), senders=2).awaitTermination()
+        run = Run(str(tmp_path / "progress"))
+        start_delivery(store, chat.DropFolder(str(folder)), run, senders=2).awaitTermination()
         lines = [line for file in folder.glob("*.jsonl") for line in file.read_text().splitlines()]
         return sorted(json.loads(line)["text"].split("#")[1][0] for line in lines)
 

@@ -1,12 +1,15 @@
 import json
 from datetime import datetime
 
-from cardsieve.cli import main, named_queries
+import pytest
+
+from cardsieve.cli import main
+from cardsieve.commands import TRACKED
+from cardsieve.plans.catalogue import named_queries
 from cardsieve.sources.database import DatabaseTable, embedded_database
 from tests import awkward
-from tests.builders import change, message_rows, transaction
+from tests.builders import CSV_HEADER, change, csv_line, message_rows, transaction
 from tests.comparison import assert_same_rows, rows_of
-from tests.test_csv_history import HEADER, line
 
 
 def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
@@ -14,17 +17,19 @@ def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
         paths = [text for name, folder in folders.items() for text in (f"--{name}", str(tmp_path / folder))]
         main([command, "--store", store.root, *paths, *more])
 
-    labelled = [f"{n}{line(amt=amount)[1:-1]}{int(amount > 500)}" for n, amount in enumerate([10, 20, 900, 950] * 10)]
-    (tmp_path / "history.csv").write_text("\n".join([HEADER, *labelled]))
+    labelled = [csv_line(row_id=n, amt=amt, is_fraud=int(amt > 500)) for n, amt in enumerate([10, 20, 900, 950] * 10)]
+    (tmp_path / "history.csv").write_text("\n".join([CSV_HEADER, *labelled]))
     run("train", train="history.csv", test="history.csv", model="model")
 
-    small, large, missed = (transaction(trans_num=id_, amt=amt) for id_, amt in (("s", 15.0), ("l", 920.0), ("m", 930.0)))
+    amounts = {"s": 15.0, "l": 920.0, "m": 930.0}
+    small, large, missed = (transaction(trans_num=id_, amt=amount) for id_, amount in amounts.items())
     awkward.add_file(tmp_path / "submitted", "raw_transactions", [small, large, missed])
     awkward.add_file(tmp_path / "topic", "change_messages", message_rows([change(small), change(large), None]))
     run("ingest", "--load-id", "monday", source="submitted")
     with embedded_database(spark) as database:
         run("score", "--database", database.url, "--only-fraud", files="topic", model="model", progress="scoring")
-        assert_same_rows(rows_of(DatabaseTable(spark, database).read().select("trans_num", "is_fraud")), [("s", 0), ("l", 1)])
+        mirrored = DatabaseTable(spark, database).read().select("trans_num", "is_fraud")
+        assert_same_rows(rows_of(mirrored), [("s", 0), ("l", 1)])
 
     run("deliver", "--drop-folder", str(tmp_path / "chat"), progress="delivery")
     (sent,) = (json.loads(file.read_text()) for file in (tmp_path / "chat").iterdir())
@@ -34,6 +39,8 @@ def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
     run("compact")
     run("dashboard", "--as-of", "2024-01-31")
     assert "added 1 scored rows" in capsys.readouterr().out
+    run("sql", "SELECT concat(count(*) FILTER (WHERE is_fraud = 1), ' of ', count(*)) FROM processed_transactions")
+    assert "2 of 3" in capsys.readouterr().out
     assert_same_rows(
         rows_of(store.panels.read()),
         [
@@ -50,3 +57,13 @@ def test_a_named_query_can_be_written_out(spark, awkward_dir, tmp_path):
     main(["query", "dashboard.fraud_rate", "--data", awkward_dir, "--output", str(tmp_path / "rate")])
     expected = named_queries()["dashboard.fraud_rate"](spark, awkward_dir)
     assert rows_of(spark.read.parquet(str(tmp_path / "rate"))) == rows_of(expected)
+
+
+@pytest.mark.parametrize("job", TRACKED)
+def test_every_tracking_job_can_be_started(awkward_data, store, tmp_path, capsys, job):
+    store.scored.append(awkward_data.scored, "existing")
+    tables = {"--files": "change_messages", "--model": "forest_nodes", "--history": "history_train"}
+    inputs = [text for flag, table in tables.items() for text in (flag, awkward_data.path(table))]
+    main(["track", job, "--store", store.root, "--progress", str(tmp_path / "progress"), *inputs])
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(shown) > 10

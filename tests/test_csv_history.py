@@ -1,21 +1,14 @@
 """Reading CSV exports. The malformed lines in here are made up, and corrupted on purpose."""
 
 from cardsieve.jobs.loading import load_history_files
-from cardsieve.schemas import HISTORY
 from cardsieve.sources.csv_history import read_history, read_unfamiliar_csv, restore_files
-from tests.builders import transaction
+from tests.builders import CSV_HEADER, csv_line, transaction
 from tests.comparison import assert_same_rows, rows_of
 
-HEADER = ",".join(["", *HISTORY.names[1:]])
-
-
-def line(**overrides) -> str:
-    return ",".join(map(str, [7, *transaction(**overrides).values(), 0]))
-
 
 def test_malformed_lines_are_quarantined_with_their_file(store, tmp_path):
-    bad_values, too_long = line(amt='"12,5"', dob="1965-02-30", city=" a "), line() + ",checked"
-    lines = [HEADER, line(merchant='" A, ""B"" \\"', job='""'), "", bad_values, too_long, "7,short"]
+    bad_values, too_long = csv_line(amt='"12,5"', dob="1965-02-30", city=" a "), csv_line() + ",checked"
+    lines = [CSV_HEADER, csv_line(merchant='" A, ""B"" \\"', job='""'), "", bad_values, too_long, "7,short"]
     (tmp_path / "export 1+2.csv").write_text("\r\n".join(lines))
 
     loaded = load_history_files(str(tmp_path / "*.csv"), store, "export")
@@ -40,6 +33,6 @@ def test_a_file_restored_in_parts_reads_as_it_does_whole(spark, awkward_data, tm
 
 
 def test_types_of_an_unfamiliar_export_are_inferred(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(f"{HEADER}\n{line()}\n")
+    (tmp_path / "export.csv").write_text(f"{CSV_HEADER}\n{csv_line()}\n")
     types = dict(read_unfamiliar_csv(spark, str(tmp_path)).dtypes)
-    assert [types[name] for name in ("_c0", "cc_num", "amt", "dob", "zip")] == ["int", "bigint", "double", "date", "int"]
+    assert types.items() >= {"_c0": "int", "cc_num": "bigint", "amt": "double", "dob": "date", "zip": "int"}.items()

@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from cardsieve.operators.changes import accepted_messages, checked_transactions
 from cardsieve.operators.dashboard import fraud_cases
-from cardsieve.operators.scoring import message_verdicts, score_messages
+from cardsieve.operators.scoring import predict
 from cardsieve.plans import dashboard, history, investigation, quality
 from tests.builders import SMALL_FOREST
 
@@ -25,9 +26,9 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("score", [score_messages, message_verdicts])
-def test_scoring_parses_and_walks_once_in_the_jvm_without_a_shuffle(awkward_data, plan_of, score):
-    plan = plan_of(score(awkward_data.messages, SMALL_FOREST).filter("is_fraud = 1 AND trans_num > 'a'"))
+@pytest.mark.parametrize("decode", [checked_transactions, accepted_messages])
+def test_scoring_parses_and_walks_once_in_the_jvm_without_a_shuffle(awkward_data, plan_of, decode):
+    plan = plan_of(predict(decode(awkward_data.messages), SMALL_FOREST).filter("prediction = 1 AND trans_num > 'a'"))
     assert plan.count("from_json(") == 1
     assert plan.count("<= 40.5") == 1
     assert operators(plan, "Exchange") == operators(plan, "Python") == 0

@@ -51,7 +51,8 @@ def test_a_zoned_datetime_keeps_its_instant():
 
 
 @pytest.mark.parametrize(
-    ("on", "expected"), [(date(2023, 2, 28), 22), (date(2023, 3, 1), 23), (date(2000, 2, 29), 0), (date(2000, 2, 28), None)]
+    ("on", "expected"),
+    [(date(2023, 2, 28), 22), (date(2023, 3, 1), 23), (date(2000, 2, 29), 0), (date(2000, 2, 28), None)],
 )
 def test_age_of_someone_born_on_a_leap_day(value_of, on, expected):
     assert value_of(clock.age_years(F.lit(date(2000, 2, 29)), F.lit(on))) == expected
@@ -99,7 +100,12 @@ def test_kinds_of_numbers(spark):
 
 @pytest.mark.parametrize(
     ("places", "expected"),
-    [((0, 0, 0, 180), math.pi * 6371), ((90, 0, 0, 17), math.pi * 6371 / 2), ((91, 0, 0, 0), None), ((math.nan, 0, 0, 0), None)],
+    [
+        ((0, 0, 0, 180), math.pi * 6371),
+        ((90, 0, 0, 17), math.pi * 6371 / 2),
+        ((91, 0, 0, 0), None),
+        ((math.nan, 0, 0, 0), None),
+    ],
 )
 def test_great_circle(value_of, places, expected):
     assert value_of(great_circle_km(*map(F.lit, places))) == pytest.approx(expected)

@@ -1,5 +1,6 @@
 """The operators that cope with hot keys: the same results as brute force, and no task with the whole key."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -17,10 +18,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def skewed_rows(seed: int) -> list[tuple]:
     """(key, position, amount), where half the rows share a key and half of those a position."""
     random = Random(seed)
-    return [
-        (random.choice([0, random.randrange(9)]), random.choice([5, random.randrange(-40, 40)]), random.choice([None, 1, 7]))
-        for _ in range(300)
-    ]
+    choose, pick = random.choice, random.randrange
+    return [(choose([0, pick(9)]), choose([5, pick(-40, 40)]), choose([None, 1, 7])) for _ in range(300)]
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -39,9 +38,8 @@ def uncoalesced(spark):
 def test_running_aggregates_exclude_ties(spark, keys):
     rows = skewed_rows(1)
     table = spark.createDataFrame(rows, "key int, position bigint, amount int")
-    result = running(
-        table, keys, "position", before={"total": sum_of("amount"), "last": max_of("position")}, after={"least": min_of("amount")}
-    )
+    earlier = {"total": sum_of("amount"), "last": max_of("position")}
+    result = running(table, keys, "position", before=earlier, after={"least": min_of("amount")})
 
     def expected(key: int, position: int, amount: int | None) -> tuple:
         peers = [row for row in rows if row[0] == key or not keys]
@@ -58,7 +56,7 @@ def test_neighbours_pair_each_distinct_place_once(spark):
     table = spark.createDataFrame(rows, "key int, position bigint, name string")
     pairs = neighbours(table, ["key"], ["position", "name"])
     places = sorted(set(rows))
-    expected = [(a[0], a[1:], b[1:]) for a, b in zip(places, places[1:], strict=False) if a[0] == b[0]]
+    expected = [(a[0], a[1:], b[1:]) for a, b in pairwise(places) if a[0] == b[0]]
     assert sorted(pairs.collect()) == expected
 
 
@@ -87,6 +85,6 @@ def test_components_of_a_long_path_a_hub_and_loners(spark):
     random = Random(4)
     nodes = random.sample(range(-1000, 1000), 700)
     path, spokes, loners = nodes[:400], nodes[400:690], nodes[690:]
-    links = [*zip(path, path[1:], strict=False), *((node, spokes[7]) for node in spokes * 2), *zip(loners, loners, strict=True)]
+    links = [*pairwise(path), *((node, spokes[7]) for node in spokes * 2), *zip(loners, loners, strict=True)]
     expected = [(node, min(group)) for group in (path, spokes, *([loner] for loner in loners)) for node in group]
     assert_same_rows(rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint"))), expected)

@@ -71,7 +71,8 @@ def test_logistic_baseline_reaches_the_optimum(spark, request, data):
     (_, train, labels), (row_ids, test, _) = (usable_rows(folder, name) for name in ("history_train", "history_test"))
     rows = models.logistic_baseline(spark, folder).toPandas().sort_values("row_id")
     assert list(rows.row_id) == list(row_ids)
-    assert rows.fraud_probability.to_numpy() == pytest.approx(logistic_probabilities(train, labels, test, 0.01), abs=1e-3)
+    optimum = logistic_probabilities(train, labels, test, penalty=0.01)
+    assert rows.fraud_probability.to_numpy() == pytest.approx(optimum, abs=1e-3)
 
 
 def test_published_nodes_form_whole_trees_that_predict_well(spark, medium_dir):
@@ -88,7 +89,8 @@ def test_published_nodes_form_whole_trees_that_predict_well(spark, medium_dir):
         if node.is_leaf:
             assert left is right is node
         else:
-            assert (left.tree_id, left.node_depth) == (right.tree_id, right.node_depth) == (node.tree_id, node.node_depth + 1)
+            assert left.tree_id == right.tree_id == node.tree_id
+            assert left.node_depth == right.node_depth == node.node_depth + 1
             assert left.legit_count + right.legit_count == node.legit_count
             assert left.fraud_count + right.fraud_count == node.fraud_count
     assert all(len({n.threshold for n in inner if n.feature_index == index}) <= 31 for index in range(7))
@@ -105,7 +107,7 @@ def test_training_from_csv_reports_what_it_did(spark, medium_dir, store):
         "GROUP BY file_name[:4], is_fraud ORDER BY file_name[:4], is_fraud",
         medium_dir,
     )
-    assert counts == [(report.test.legitimate,), (report.test.frauds,), (report.train.legitimate,), (report.train.frauds,)]
+    assert counts == [(n,) for found in (report.test, report.train) for n in (found.legitimate, found.frauds)]
     assert report.balanced.frauds == report.train.frauds == pytest.approx(report.balanced.legitimate, rel=0.2)
     assert (report.confusion[1, 1] / report.test.frauds + report.confusion[0, 0] / report.test.legitimate) / 2 > 0.8
 
@@ -121,7 +123,8 @@ def test_training_from_csv_reports_what_it_did(spark, medium_dir, store):
 
 def test_training_from_awkward_csv_predicts_every_usable_test_line(spark, awkward_dir):
     expected = f"""
-        SELECT file_name, row_id, is_fraud FROM ({history.CSV_RECORDS_SQL}) WHERE file_name LIKE 'test-%' AND {sql.USABLE}
+        SELECT file_name, row_id, is_fraud FROM ({history.CSV_RECORDS_SQL})
+        WHERE file_name LIKE 'test-%' AND {sql.USABLE}
     """
     predictions = models.forest_from_csv(spark, awkward_dir).dropna(subset="prediction")
     assert_matches_sql(predictions.select("file_name", "row_id", "is_fraud"), expected, awkward_dir)
@@ -167,21 +170,22 @@ def test_backtest_knows_nothing_of_later_labels(awkward_data, tmp_path):
     def predictions(rows, name: str) -> list[tuple]:
         return rows_of(backtest(rows, [date(2023, 10, 1)], str(tmp_path / name)).drop("is_fraud"))
 
-    later = F.col(TIME) >= "2023-10-01 00:00:00Z"
-    flipped = awkward_data.train.withColumn("is_fraud", F.when(later, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    later, label = F.col(TIME) >= "2023-10-01 00:00:00Z", F.col("is_fraud")
+    flipped = awkward_data.train.withColumn("is_fraud", F.when(later, 1 - label).otherwise(label))
     assert_same_rows(predictions(flipped, "flipped"), predictions(awkward_data.train, "true"))
     assert Path(tmp_path, "true", "2023-10-01").is_dir()
 
 
 def test_a_newly_trained_model_largely_agrees_with_the_deployed_one(spark, medium_dir):
-    deployed = sql_rows(f"SELECT msg_partition, msg_offset, flagged FROM {sql.SCORED_MESSAGES} ORDER BY ALL", medium_dir)
+    deployed = sorted(sql_rows(f"SELECT msg_partition, msg_offset, flagged FROM {sql.SCORED_MESSAGES}", medium_dir))
     rows = sorted(streams.scored_by_new_model(spark, medium_dir).collect())
     assert [row[:2] for row in rows] == [row[:2] for row in deployed]
     assert mean_recall([row[2] for row in deployed], [row.is_fraud for row in rows]) > 0.85
 
 
 def test_a_running_job_switches_models_and_says_which_scored_what(spark, small_dir):
-    deployed = sql_rows(f"SELECT msg_partition, msg_offset, score FROM {sql.SCORED_MESSAGES} ORDER BY msg_time", small_dir)
+    by_arrival = f"SELECT msg_partition, msg_offset, score FROM {sql.SCORED_MESSAGES} ORDER BY msg_time"
+    deployed = sql_rows(by_arrival, small_dir)
     stored = streams.scored_across_model_swap(spark, small_dir).collect()
     rows = {row[:2]: row for row in stored}
     assert len(stored) == len(rows) == len(deployed)
@@ -242,7 +246,8 @@ def test_the_feature_array_is_the_assembled_vector(awkward_data):
 
 
 def test_a_value_at_the_threshold_goes_left_and_a_missing_one_has_no_score(spark):
-    rows = frame(spark, (transaction(row_id=n, amt=amt) for n, amt in enumerate([100.0, 100.01, None, math.nan])), HISTORY)
+    amounts = [100.0, 100.01, None, math.nan]
+    rows = frame(spark, (transaction(row_id=n, amt=amount) for n, amount in enumerate(amounts)), HISTORY)
     assert_same_rows(scores_of(SMALL_FOREST, rows), [(0, 1.1 / 3), (1, 1.9 / 3), (2, None), (3, None)])
 
 

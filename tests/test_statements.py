@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from cardsieve.cli import named_queries
+from cardsieve.plans.catalogue import named_queries
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -13,7 +13,12 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None))
 }
-ORDERED = {"dashboard.fraud_per_hour", "dashboard.latest_fraud", "quality.confusion_matrix", "quality.first_predictions"}
+ORDERED = {
+    "dashboard.fraud_per_hour",
+    "dashboard.latest_fraud",
+    "quality.confusion_matrix",
+    "quality.first_predictions",
+}
 
 
 def check(spark, name: str, folder: str) -> None:

@@ -12,6 +12,7 @@ from cardsieve.schemas import RAW, SCORED, TIME, struct_of
 from cardsieve.sources.files import Location
 from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import AppendTable, KeyedTable, Snapshot
+from cardsieve.streaming.runner import Run, fan_out
 from tests.builders import SMALL_FOREST, frame, transaction
 from tests.comparison import assert_same_rows, rows_of
 
@@ -20,7 +21,7 @@ ENTRIES = struct_of(key=StringType(), version=LongType(), text=StringType())
 
 
 def scored_rows(spark, *rows: tuple):
-    return frame(spark, (transaction(trans_num=trans_num, is_fraud=0, **{TIME: time}) for trans_num, time in rows), SCORED)
+    return frame(spark, (transaction(trans_num=id_, is_fraud=0, **{TIME: time}) for id_, time in rows), SCORED)
 
 
 def entries(spark, *rows: tuple):
@@ -82,6 +83,20 @@ def test_compaction_counts_copies_across_rewrites(spark, store):
     assert store.scored.read_batch("1").count() == 3
 
 
+def test_a_stream_gets_each_appended_row_once_whatever_is_rewritten(spark, store, tmp_path):
+    seen = []
+    run = Run(str(tmp_path / "progress"), every="100 milliseconds")
+    job = fan_out(store.scored.stream(), [lambda batch, _: seen.extend(rows_of(batch.select("trans_num")))], run)
+    try:
+        for name in "ab":
+            store.scored.append(scored_rows(spark, (name, MONDAY)), name)
+            upkeep.compact_scored(store)
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert seen == [("a",), ("b",)]
+
+
 def test_a_failed_rewrite_leaves_the_old_table(spark, store):
     store.scored.append(scored_rows(spark, ("a", MONDAY)), "1")
     with pytest.raises(Exception, match="made-up failure"):
@@ -132,7 +147,8 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         conf = {f"spark.{name.replace('_', '.')}": value for name, value in settings.items()}
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
 
-    assert scratch_folder(session(master="yarn", checkpoint_dir="hdfs:///shared/"), "x").startswith("hdfs:///shared/card")
+    on_cluster = scratch_folder(session(master="yarn", checkpoint_dir="hdfs:///shared/"), "x")
+    assert on_cluster.startswith("hdfs:///shared/cardsieve/x-")
     assert Path(scratch_folder(session(master="local[2]"), "x")).is_absolute()
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
