@@ -6,17 +6,27 @@ from datetime import date, datetime, time
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import instant
 from cardsieve.operators.evaluation import ranking_quality
 from cardsieve.operators.frames import union_all
-from cardsieve.operators.scoring import PipelineScorer, predict
-from cardsieve.operators.training import fit_balanced, random_forest
-from cardsieve.operators.training_data import ROW_KEY, SEED, ClassCounts, class_counts, label_counts, usable
+from cardsieve.operators.scoring import PipelineScorer, Scorer, predict
+from cardsieve.operators.training import fit_as_is, fit_balanced, random_forest
+from cardsieve.operators.training_data import (
+    ROW_KEY,
+    SEED,
+    ClassCounts,
+    balance_classes,
+    class_counts,
+    label_counts,
+    usable,
+)
 from cardsieve.schemas import FEATURES, TIME
 from cardsieve.sources.models import save_and_compile, save_model
+from cardsieve.sources.scratch import materialize, scratch_folder
 
 DEPTHS = (3, 5, 8)
 FOLDS = 3
@@ -24,6 +34,9 @@ FOLDS = 3
 # One fit is a long chain of short Spark jobs. A few fits side by side keep the executors busy.
 _CONCURRENT_FITS = 4
 
+# From this many rows on, a trial's forest scores them sooner if it is first saved and compiled.
+_WORTH_COMPILING_ROWS = 500_000
+
 _VALIDATION_REPORT = (
     "max_depth int, fold int, validation_rows bigint, validation_frauds bigint, roc_area double, is_best boolean"
 )
@@ -45,16 +58,26 @@ def choose_depth(
     overall = sum(held_out.values(), ClassCounts(0, 0))
     overall.require_both()
 
-    def validate(depth: int, number: int) -> DataFrame:
-        others = rows.filter(F.col("fold") != number)
-        model = fit_balanced(others, random_forest(seed, depth), seed=seed, counts=overall - held_out[number])
-        scores = PipelineScorer(model).score(rows.filter(F.col("fold") == number))
-        return scores.select(F.lit(depth).alias("max_depth"), "fold", "is_fraud", "fraud_probability")
+    def scorer_of(model: PipelineModel) -> Scorer:
+        if overall.total < _WORTH_COMPILING_ROWS:
+            return PipelineScorer(model)
+        return save_and_compile(spark, model, scratch_folder(spark, "trial"))
+
+    def validate(number: int) -> DataFrame:
+        """The fold's scores at every depth. The history is read once to train and once to score."""
+        counts = overall - held_out[number]
+        balanced = materialize(balance_classes(rows.filter(F.col("fold") != number), seed, counts=counts), "balanced")
+        scores = rows.filter(F.col("fold") == number)
+        for depth in depths:
+            model = fit_as_is(balanced, counts.balanced_total, random_forest(seed, depth))
+            scores = scorer_of(model).score(scores, str(depth))
+        scores = scores.unpivot(["fold", "is_fraud"], list(map(str, depths)), "max_depth", "fraud_probability")
+        return scores.withColumn("max_depth", F.col("max_depth").cast("int"))
 
     testable = [n for n, counts in held_out.items() if counts.has_both and (overall - counts).has_both]
     areas, best = {}, min(depths)
     if testable:
-        scores = _concurrently(spark, validate, [(depth, number) for depth in depths for number in testable])
+        scores = _concurrently(spark, validate, [(number,) for number in testable])
         results = ranking_quality(union_all(scores), ["max_depth", "fold"]).collect()
         areas = {(row.max_depth, row.fold): row.roc_area for row in results}
         best = max(sorted(depths), key=lambda depth: fmean(areas[depth, number] for number in testable))

@@ -12,7 +12,15 @@ from cardsieve.operators.evaluation import confusion_matrix
 from cardsieve.operators.forest import Forest
 from cardsieve.operators.scoring import PipelineScorer, predict
 from cardsieve.operators.training import fit_balanced
-from cardsieve.operators.training_data import SEED, ClassCounts, balance_classes, class_counts, is_usable, usable
+from cardsieve.operators.training_data import (
+    SEED,
+    ClassCounts,
+    balance_classes,
+    class_counts,
+    is_usable,
+    usable,
+    with_row_ids,
+)
 from cardsieve.schemas import FEATURES
 from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
 from cardsieve.sources.scratch import materialize, scratch_folder
@@ -55,8 +63,9 @@ def train_from_csv(train_path: str, test_path: str, model_path: str, store: Stor
     The files are parsed once, into the store's typed history. Lines that are of no use are quarantined there.
     """
     train, test = (_usable_rows(path, store) for path in (train_path, test_path))
+    train = with_row_ids(train, _FILE_ROW_KEY)
     counts = class_counts(train)
-    save_model(store.spark, fit_balanced(train, seed=seed, key=_FILE_ROW_KEY, counts=counts), model_path)
+    save_model(store.spark, fit_balanced(train, seed=seed, counts=counts), model_path)
 
     predictions = predict(test, load_scorer(store.spark, model_path))
     predictions = predictions.select(*_FILE_ROW_KEY, "is_fraud", "fraud_probability", "prediction")
@@ -64,7 +73,7 @@ def train_from_csv(train_path: str, test_path: str, model_path: str, store: Stor
     report = TrainingReport(
         train=counts,
         test=class_counts(predictions),
-        balanced=class_counts(balance_classes(train, seed, _FILE_ROW_KEY, counts)),
+        balanced=class_counts(balance_classes(train, seed, counts=counts)),
         confusion={(label, guess): rows for label, guess, rows in confusion_matrix(predictions).collect()},
         predictions=predictions,
     )

@@ -17,6 +17,7 @@ from cardsieve.operators.frames import conform, union_all, union_labelled
 from cardsieve.schemas import TIME, struct_of
 
 LOOKBACK = timedelta(hours=24)
+LATEST_ROWS = 10
 LATEST_COLUMNS = ("trans_num", "cc_num", "amt", "category", "city", "state")
 PANELS = struct_of(panel=StringType(), txn_time=TimestampType(), trans_num=StringType(), value=DoubleType())
 
@@ -52,21 +53,27 @@ def fraud_per_hour(scored: DataFrame, as_of: datetime | None = None) -> DataFram
     )
 
 
-def latest_fraud(scored: DataFrame, count: int = 10, columns: Sequence[str] = LATEST_COLUMNS) -> DataFrame:
+def latest_fraud(scored: DataFrame, count: int = LATEST_ROWS, columns: Sequence[str] = LATEST_COLUMNS) -> DataFrame:
     """The newest flagged transactions of all time. Those without a time come first, so they get noticed."""
     newest_first = [F.desc_nulls_first(TIME), *map(F.asc_nulls_last, columns)]
     return scored.filter(is_fraud()).select(*columns, TIME).orderBy(*newest_first).limit(count)
 
 
 def all_panels(scored: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The four panels in one table, all for the same moment and over the same files."""
+    """The four panels in one table, all for the same moment and over the same files.
+
+    The latest cases are those of all time, but older dates are searched only if the window has too few.
+    """
     as_of = as_of or datetime.now(UTC)
+    undated = F.col("txn_date" if "txn_date" in scored.columns else TIME).isNull()
+    recent = scored.filter(undated).unionByName(trailing(scored, as_of))
+    has_enough = recent.filter(is_fraud()).limit(LATEST_ROWS).count() == LATEST_ROWS
     panels = union_labelled(
         "panel",
         cases=fraud_cases(scored, as_of).toDF("value"),
         rate=fraud_rate(scored, as_of).toDF("value"),
         hourly=fraud_per_hour(scored, as_of).toDF("txn_time", "value"),
-        latest=latest_fraud(scored, columns=["trans_num"]).withColumnRenamed(TIME, "txn_time"),
+        latest=latest_fraud(recent if has_enough else scored, columns=["trans_num"]).toDF("trans_num", "txn_time"),
     )
     return conform(panels, PANELS)
 

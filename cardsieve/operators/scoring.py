@@ -42,7 +42,9 @@ class PipelineScorer:
 
     def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud as column `name`; null for a row whose features are not all finite."""
-        inputs = rows.withColumn("_row", F.struct(*(column for column in rows.columns if column != name)))
+        # The rows' own values are put aside, as the pipeline's inputs and outputs may have the same names.
+        kept = {column: f"_own_{column}" for column in rows.columns if column != name}
+        inputs = rows.withColumns({copy: F.col(column) for column, copy in kept.items()})
         if self.features == list(ENGINEERED_FEATURES):
             inputs = with_engineered_inputs(inputs)
 
@@ -50,7 +52,8 @@ class PipelineScorer:
         numbers = [feature for feature in self.features if feature in inputs.columns]
         inputs = inputs.withColumn("_finite", all_finite(numbers)).fillna(0, numbers)
         predicted = self.model.transform(inputs.drop("features", "prediction"))
-        return predicted.select("_row.*", F.when(F.col("_finite"), vector_to_array("probability")[1]).alias(name))
+        probability = F.when(F.col("_finite"), vector_to_array("probability")[1])
+        return predicted.select(*kept.values(), probability).toDF(*kept, name)
 
 
 def predict(rows: DataFrame, scorer: Scorer, name: str = "prediction") -> DataFrame:

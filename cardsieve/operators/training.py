@@ -1,4 +1,4 @@
-"""Fitting models. Every function takes labelled history as it is and picks the usable rows itself."""
+"""Fitting models. A function that takes labelled `history` picks the usable rows itself."""
 
 import math
 from collections.abc import Sequence
@@ -56,7 +56,6 @@ def fit_balanced(
     *,
     features: Sequence[str] = FEATURES,
     seed: int = SEED,
-    key: Sequence[str] = ROW_KEY,
     counts: ClassCounts | None = None,
 ) -> PipelineModel:
     """Fit a classifier, by default the forest, on all frauds and about as many legitimate rows.
@@ -65,8 +64,15 @@ def fit_balanced(
     """
     rows = usable(history)
     counts = counts or class_counts(rows)
-    balanced = balance_classes(rows, seed, key, counts).select(*key, *features, "is_fraud")
-    return _fit([assembler(features), classifier or random_forest(seed)], balanced, counts.balanced_total)
+    balanced = balance_classes(rows, seed, counts=counts)
+    return fit_as_is(balanced, counts.balanced_total, classifier or random_forest(seed), features)
+
+
+def fit_as_is(
+    training_set: DataFrame, row_count: int, classifier: Estimator, features: Sequence[str] = FEATURES
+) -> PipelineModel:
+    """Fit a classifier on a prepared training set of about `row_count` rows."""
+    return _fit([assembler(features), classifier], training_set.select(*ROW_KEY, *features, "is_fraud"), row_count)
 
 
 def fit_weighted_forest(history: DataFrame, counts: ClassCounts, seed: int = SEED) -> PipelineModel:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import all_finite, all_present, uniform_draw
 from cardsieve.functions.verdicts import is_fraud
+from cardsieve.operators.skew import fingerprint, has_fingerprint, hot_keys
 from cardsieve.schemas import FEATURES
 
 SEED = 42
 ROW_KEY = ("row_id",)
 
+_FLOOD_ROWS = 1_000
+
 
 class EmptyClassError(ValueError):
     """The history lacks frauds or legitimate rows, so nothing can be learned from it."""
@@ -75,6 +78,18 @@ def usable(history: DataFrame) -> DataFrame:
     return history.filter(is_usable())
 
 
+def with_row_ids(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give stored rows the `row_id` by which they are drawn and laid out, from a `key` that may repeat.
+
+    A few copies of a row share their id, which keeps draws the same in any layout. A flood of copies is told
+    apart by position, or it would be drawn all or none and then end up in one task.
+    """
+    suspects = rows.filter(has_fingerprint(key, hot_keys(rows, key))).groupBy(fingerprint(key)).count()
+    floods = [row[0] for row in suspects.filter(F.col("count") >= _FLOOD_ROWS).collect()]
+    position = F.when(has_fingerprint(key, floods), F.monotonically_increasing_id())
+    return rows.withColumn("row_id", F.xxhash64(*key, position))
+
+
 def class_distribution(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per label, and their `share` within each group of `by`."""
     counts = history.groupBy(*by, "is_fraud").agg(F.count("*").alias("row_count"))

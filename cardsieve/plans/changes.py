@@ -69,7 +69,7 @@ GROUP BY feed_hour
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lost offsets that the scoring job passes over."""
-    return feed_audit.offset_gaps(Dataset(spark, sf_dir).messages)
+    return feed_audit.offset_gaps(Dataset(spark, sf_dir).read("change_messages"))
 
 
 OFFSET_GAPS_SQL = """

@@ -16,6 +16,7 @@ from cardsieve.plans.workspace import new_store
 from cardsieve.schemas import FEATURES, HISTORY
 from cardsieve.sources.csv_history import restore_files
 from cardsieve.sources.dataset import Dataset
+from cardsieve.sources.splits import spread
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ WHERE line_no > 1 AND len(fields) = 23 AND {" AND ".join(_reads_as_sql(text, kin
 
 def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column of each CSV file would be inferred to have."""
-    return infer_column_types(Dataset(spark, sf_dir).csv_archive)
+    return infer_column_types(spread(Dataset(spark, sf_dir).csv_archive))
 
 
 CSV_COLUMN_TYPES_SQL = f"""

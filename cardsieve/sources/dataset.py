@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.operators.forest import Forest
-from cardsieve.sources.feed import stream_table
+from cardsieve.sources.feed import file_feed, stream_table
+from cardsieve.sources.splits import spread
 
 TABLES = {
     "raw_transactions": schemas.RAW,
@@ -47,13 +48,13 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        """The source table's change topic."""
-        return self.read("change_messages")
+        """The source table's change topic, ready to be decoded on all cores."""
+        return spread(self.read("change_messages"))
 
     @property
     def feed(self) -> DataFrame:
         """The same messages as a stream."""
-        return self.stream("change_messages")
+        return file_feed(self.spark, self.path("change_messages"))
 
     @property
     def train(self) -> DataFrame:

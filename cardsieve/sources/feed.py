@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from cardsieve.functions.clock import epoch_micros, instant
 from cardsieve.schemas import MESSAGES, struct_of
 from cardsieve.sources.files import Location
+from cardsieve.sources.splits import spread
 from cardsieve.sources.tables import Snapshot
 
 # Where a job begins on its very first start. After that its saved progress decides.
@@ -50,7 +51,9 @@ def kafka_feed(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a topic. Needs Spark's Kafka connector; `options` are passed on to it."""
-    settings = {**kafka_options(servers, topic, start), **(options or {})}
+    # Without a minimum there is one task per topic partition, however busy that partition is.
+    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {**kafka_options(servers, topic, start), **tasks, **(options or {})}
     return from_kafka_records(spark.readStream.load(format="kafka", **settings))
 
 
@@ -66,7 +69,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def file_feed(spark: SparkSession, path: str) -> DataFrame:
     """An archive of the topic, kept as Parquet, from its first message on."""
-    return stream_table(spark, path, MESSAGES)
+    return spread(stream_table(spark, path, MESSAGES), spark.read.schema(MESSAGES).parquet(path))
 
 
 def file_feed_from(spark: SparkSession, path: str, start: StartingPoint, offsets_path: str) -> DataFrame:

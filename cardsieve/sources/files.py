@@ -28,6 +28,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The names directly inside the folder; none if it is absent."""
         file_system, path = self._resolve()

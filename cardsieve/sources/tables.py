@@ -1,7 +1,8 @@
 """Parquet tables that stay right when a write is repeated or breaks off. Each expects one writer at a time."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +20,9 @@ _SCHEMA_FILE = "_schema.ddl"
 # The batch id of rewritten rows. No appended batch can have it.
 _REWRITTEN = "-rewritten"
 
+# A keyed table is rewritten only for changes of at least this share of its size, which bounds the cost per change.
+_FOLDED_SHARE = 0.1
+
 
 class AppendTable:
     """An append-only table that takes each named batch exactly once.
@@ -77,9 +81,15 @@ class AppendTable:
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows of one batch, as appended. The files of other batches are not even listed."""
-        pattern = "".join(f"{date}=*/" for date in self._by_date) + f"batch_id={_checked(batch_id)}"
-        folders = next(filter(None, (version.matches(pattern) for version in self._versions.published())), None)
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+        pattern = "".join(f"{column}=*/" for column in self._by_date) + f"batch_id={_checked(batch_id)}"
+        matches = (version.matches(pattern) for version in self._versions.published())
+        return self._read_folders(next(filter(None, matches), []))
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The rows of some dates. The files of other dates are not even listed."""
+        (column,), version = self._by_date, self._versions.current()
+        folders = [folder.path for day in dates if (folder := version / f"{column}={day.isoformat()}").exists()]
+        return self._read_folders(folders)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The rows as a stream, as they were appended. A rewrite does not make them come again."""
@@ -87,8 +97,13 @@ class AppendTable:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self._root.path).filter(F.col("batch_id") != _REWRITTEN).select(*self.schema.names)
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _writer(self, rows: DataFrame, batch_id: str, *, regroup: bool) -> DataFrameWriter:
-        rows = conform(rows, self.schema).withColumns({date: utc_date(time) for date, time in self._by_date.items()})
+        rows = conform(rows, self.schema).withColumns({name: utc_date(time) for name, time in self._by_date.items()})
         if regroup:
             # Rebalancing gives a quiet date one file and still splits a busy date over many tasks.
             rows = rows.hint("rebalance", *self._by_date)
@@ -102,8 +117,8 @@ class KeyedTable:
     remembered, so a late older change revives nothing, and merging the same changes twice has no effect.
 
     Keys are scattered over all files, so rewriting the files that a batch touches would rewrite the table.
-    A merge therefore stores just the batch's winners and readers apply them. After `fold_after` batches they
-    are folded into the main files.
+    A merge therefore stores just the batch's winners, and readers apply them. Every `tidy_after` batches these
+    are combined into one, or folded into the main files if they have grown to a fair share of those.
     """
 
     def __init__(
@@ -114,14 +129,14 @@ class KeyedTable:
         *,
         keys: Sequence[str],
         order: Sequence[str],
-        fold_after: int = 100,
+        tidy_after: int = 100,
     ):
         self.spark = spark
         self.schema = schema
         self._stored_schema = struct_of(schema, deleted=BooleanType())
         self._keys = list(keys)
         self._order = list(order)
-        self._fold_after = fold_after
+        self._tidy_after = tidy_after
         self._versions = Versions(spark, path)
 
     def create(self, initial: DataFrame | None = None) -> Self:
@@ -136,11 +151,21 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, batch_id: str) -> None:
         """Merge a batch of changes. Their first order column must not be null."""
-        merged = self._versions.current() / "merged"
+        main, pending = self._parts()
+        if pending.latest() is None:
+            with pending.publish() as folder:
+                folder.mkdir()
+        batches = pending.current()
         winners = self._winners(conform(changes, self._stored_schema))
-        winners.write.mode("overwrite").parquet((merged / _checked(batch_id)).path)
-        if len(merged.children()) >= self._fold_after:
+        winners.write.parquet((batches / _checked(batch_id)).path, mode="overwrite")
+
+        if len(batches.children()) <= self._tidy_after:
+            return
+        if batches.size() >= _FOLDED_SHARE * main.size():
             self.fold()
+        else:
+            with pending.publish() as folder:
+                self._winners(self._scan(batches)).write.parquet((folder / _REWRITTEN).path)
 
     def fold(self) -> None:
         """Apply the merged batches to the main files, after which reading is a plain scan again."""
@@ -152,13 +177,18 @@ class KeyedTable:
         """The current rows."""
         return self._resolved().filter(~F.col("deleted").eqNullSafe(True)).drop("deleted")
 
-    def _resolved(self) -> DataFrame:
+    def _parts(self) -> tuple[Location, Versions]:
+        """The main files, and the merged batches that have yet to be applied to them."""
         folder = self._versions.current()
-        rows = self._scan(folder / "rows")
-        if not (folder / "merged").exists():
+        return folder / "rows", Versions(self.spark, (folder / "pending").path)
+
+    def _resolved(self) -> DataFrame:
+        main, pending = self._parts()
+        rows = self._scan(main)
+        if pending.latest() is None:
             return rows
-        changes = self._scan(folder / "merged")
-        if not (folder / "rows").children():
+        changes = self._scan(pending.current())
+        if not main.children():
             return self._winners(changes)
         # Within a struct, null equals null, so a key may have null parts.
         keyed = rows.withColumn("_key", F.struct(*self._keys))

@@ -94,8 +94,7 @@ class CancellationFollowUp:
 
     def _match(self, batch: DataFrame, batch_id: str) -> None:
         dates = batch.agg(F.collect_set(utc_date("msg_time"))).first()[0]
-        adjoining = sorted({date + timedelta(days=step) for date in dates for step in (-1, 0, 1)})
-        nearby = self._events.read().filter(F.col("msg_date").isin(adjoining))
+        nearby = self._events.read_dates({date + timedelta(days=step) for date in dates for step in (-1, 0, 1)})
         related = lookup(nearby, batch.select("trans_num").distinct(), ["trans_num"], "left_semi")
 
         # A delete is placed just after the requests of the same instant, which it answers too.

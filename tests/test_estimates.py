@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.anomalies import anomaly_scores
 from cardsieve.operators.evaluation import ranking_quality
-from cardsieve.operators.training_data import EmptyClassError, balance_classes, sample_rows
+from cardsieve.operators.training_data import EmptyClassError, balance_classes, sample_rows, with_row_ids
 from cardsieve.plans import dashboard, history, investigation, quality, streams
 from cardsieve.plans import shared_sql as sql
 from cardsieve.schemas import FEATURES, HISTORY, RAW
@@ -87,6 +87,11 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(awkward_data):
         assert set(rows_of(draw(rows, 2))) != set(rows_of(draw(rows, 1)))
 
 
+def test_a_flood_of_copies_is_drawn_from_like_any_other_rows(spark):
+    rows = with_row_ids(spark.range(9000).selectExpr("IF(id < 3000, -1, id) AS line"), ["line"])
+    assert sample_rows(rows, 0.5).filter("line = -1").count() == pytest.approx(1500, rel=0.1)
+
+
 def test_balanced_set_has_every_fraud_and_about_as_many_others(spark, folder):
     complete = sql_rows(f"SELECT * EXCLUDE (dataset) FROM ({history.CLEAN_ROWS_SQL}) WHERE dataset = 'train'", folder)
     frauds, legitimate = ({row for row in complete if row[-1] == label} for label in (1, 0))

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsieve.operators.changes import accepted_messages, checked_transactions
-from cardsieve.operators.dashboard import fraud_cases
-from cardsieve.operators.scoring import predict
+from cardsieve.operators.dashboard import all_panels, fraud_cases, latest_fraud
+from cardsieve.operators.scoring import PipelineScorer, predict
+from cardsieve.operators.training import fit_balanced, random_forest
 from cardsieve.plans import dashboard, history, investigation, quality
+from cardsieve.schemas import TIME
 from tests.builders import SMALL_FOREST
+from tests.comparison import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -46,6 +49,21 @@ def test_a_panel_skips_the_older_dates_of_a_stored_table(awkward_data, store, pl
     assert re.search(r"PartitionFilters: .*txn_date#\d+ >= 2024-01-30", plan)
 
 
+def test_a_refresh_reads_no_old_dates_when_the_window_has_enough_cases(awkward_data, store, plan_of):
+    store.scored.append(awkward_data.scored, "existing")
+    panels = all_panels(store.scored.read(), datetime(2024, 1, 31))
+    plan = plan_of(panels)
+    assert operators(plan, "Scan") == len(re.findall(r"PartitionFilters: .*txn_date", plan))
+    expected = latest_fraud(awkward_data.scored).select(TIME, "trans_num")
+    assert_same_rows(rows_of(panels.filter("panel = 'latest'").select("txn_time", "trans_num")), rows_of(expected))
+
+
+def test_a_pipeline_reads_only_the_columns_that_are_needed(awkward_data, plan_of):
+    model = fit_balanced(awkward_data.train, random_forest(trees=1), features=["amt"])
+    plan = plan_of(predict(awkward_data.test, PipelineScorer(model)).select("row_id", "prediction"))
+    assert "ReadSchema: struct<row_id:bigint,amt:double>" in plan
+
+
 @pytest.mark.parametrize("query", [dashboard.latest_fraud, quality.first_predictions])
 def test_top_rows_are_found_without_sorting_the_table(spark, awkward_dir, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))

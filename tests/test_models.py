@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from cardsieve.jobs import experiments
 from cardsieve.jobs.experiments import backtest, choose_depth
 from cardsieve.jobs.training import train_from_csv
 from cardsieve.operators import forest, training
@@ -143,6 +144,15 @@ def test_depth_is_chosen_on_folds_of_whole_cards(spark, medium_dir):
     assert all(row.roc_area > 0.8 and row.is_best == (row.max_depth == best) for row in rows)
 
 
+def test_trials_come_out_the_same_with_compiled_forests(awkward_data, tmp_path, monkeypatch):
+    def trials() -> list[tuple]:
+        return rows_of(choose_depth(awkward_data.train, str(tmp_path), depths=[1, 2], folds=2))
+
+    by_mllib = trials()
+    monkeypatch.setattr(experiments, "_WORTH_COMPILING_ROWS", 0)
+    assert_same_rows(trials(), by_mllib)
+
+
 def test_a_fold_without_both_classes_has_no_area(spark, tmp_path):
     cards_and_labels = [(None, 0), (3, 0), (-2, 1), (1, 0), (2, 1), (2, 0)]
     rows = [transaction(row_id=n, cc_num=card, is_fraud=label) for n, (card, label) in enumerate(cards_and_labels)]

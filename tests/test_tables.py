@@ -11,6 +11,7 @@ from cardsieve.jobs import loading, upkeep
 from cardsieve.schemas import RAW, SCORED, TIME, struct_of
 from cardsieve.sources.files import Location
 from cardsieve.sources.scratch import scratch_folder
+from cardsieve.sources.splits import spread
 from cardsieve.sources.tables import AppendTable, KeyedTable, Snapshot
 from cardsieve.streaming.runner import Run, fan_out
 from tests.builders import SMALL_FOREST, frame, transaction
@@ -127,21 +128,40 @@ def test_a_second_backfill_adds_nothing(spark, store):
     assert_same_rows(rows_of(quarantined), [("no_trans_num", None), ("bad_feature", "lat")])
 
 
-@pytest.mark.parametrize(("order", "fold_after"), [*zip(permutations(range(3)), [1, 2, 9] * 2, strict=True)])
-def test_the_newest_change_wins_in_any_order(spark, tmp_path, order, fold_after):
+@pytest.mark.parametrize(("order", "tidy_after"), [*zip(permutations(range(3)), [1, 2, 9] * 2, strict=True)])
+def test_the_newest_change_wins_in_any_order(spark, tmp_path, order, tidy_after):
     initial = [("kept", None, "x", None)] * 2 + [("updated", None, "x", None)] * 2 + [("deleted", None, "x", None)]
     batches = [
         [("updated", 1, "old", False), ("deleted", 1, "old", False), ("back", 1, None, True), (None, 1, "old", False)],
         [("updated", 3, "new", False), ("deleted", 2, None, True)],
         [("updated", 2, "mid", False), ("back", 2, "new", False), (None, 2, "new", False)],
     ]
-    table = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], order=["version"], fold_after=fold_after)
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], order=["version"], tidy_after=tidy_after)
     for number in (*order, order[0]):
         table.create(entries(spark, *initial)).merge(entries(spark, *batches[number]), str(number))
     expected = [("kept", None, "x")] * 2 + [("updated", 3, "new"), ("back", 2, "new"), (None, 2, "new")]
     assert_same_rows(rows_of(table.read()), expected)
 
 
+def test_small_changes_to_a_large_table_are_combined_without_rewriting_it(spark, tmp_path):
+    initial = spark.range(20_000).selectExpr("string(id) AS key", "md5(string(id)) AS text")
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], order=["version"], tidy_after=2).create(initial)
+    main_files = set(table.read().inputFiles())
+    for version in (4, 1, 3, 2):
+        table.merge(entries(spark, ("7", version, "changed", False), (str(version), 1, None, True)), str(version))
+    assert len(set(table.read().inputFiles()) ^ main_files) == 1
+    assert table.read().count() == 20_000 - 4
+    assert rows_of(table.read().filter("key = '7'")) == [("7", 4, "changed")]
+
+
+def test_only_a_large_lone_file_is_spread_over_the_cores(spark, tmp_path):
+    def tasks(rows: int) -> int:
+        spark.range(0, rows, 1, 1).write.parquet(str(tmp_path / str(rows)))
+        return spread(spark.read.parquet(str(tmp_path / str(rows)))).select(F.spark_partition_id()).distinct().count()
+
+    assert (tasks(1_000), tasks(100_000)) == (1, spark.sparkContext.defaultParallelism)
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def session(**settings: str) -> SimpleNamespace:
         conf = {f"spark.{name.replace('_', '.')}": value for name, value in settings.items()}
