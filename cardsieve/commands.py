@@ -13,6 +13,7 @@ from cardsieve.schemas import HISTORY, RAW
 from cardsieve.sources.chat import DropFolder, Webhook
 from cardsieve.sources.database import Database, DatabaseTable
 from cardsieve.sources.feed import file_feed_from, kafka_feed
+from cardsieve.sources.files import Location
 from cardsieve.sources.models import load_scorer
 from cardsieve.sources.store import Store
 from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts, start_delivery
@@ -69,7 +70,7 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
 def deliver(spark: SparkSession, arguments: Namespace) -> None:
     """Send the outbox's messages to the chat service."""
     if arguments.drop_folder:
-        transport = DropFolder(arguments.drop_folder)
+        transport = DropFolder(Location(spark, arguments.drop_folder).uri())
     elif CHAT_URL_VARIABLE in os.environ:
         transport = Webhook(os.environ[CHAT_URL_VARIABLE], arguments.chat_id)
     else:

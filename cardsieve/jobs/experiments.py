@@ -25,8 +25,8 @@ from cardsieve.operators.training_data import (
     usable,
 )
 from cardsieve.schemas import FEATURES, TIME
+from cardsieve.scratch import materialize, scratch_folder
 from cardsieve.sources.models import save_and_compile, save_model
-from cardsieve.sources.scratch import materialize, scratch_folder
 
 DEPTHS = (3, 5, 8)
 FOLDS = 3

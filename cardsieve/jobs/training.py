@@ -22,8 +22,8 @@ from cardsieve.operators.training_data import (
     with_row_ids,
 )
 from cardsieve.schemas import FEATURES
+from cardsieve.scratch import materialize, scratch_folder
 from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
-from cardsieve.sources.scratch import materialize, scratch_folder
 from cardsieve.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from cardsieve.functions.numbers import purchase_amount
 from cardsieve.operators.ordered import running, sum_of
 from cardsieve.operators.skew import lookup
 from cardsieve.schemas import TIME
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 # Every signal is binned into 0 to 63, which bounds the histograms whatever the data.
 _BINS = 64

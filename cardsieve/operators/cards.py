@@ -17,7 +17,7 @@ from cardsieve.operators.frames import union_all
 from cardsieve.operators.ordered import max_of, neighbours, running, sum_of
 from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.schemas import TIME
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 EPISODE_GAP = timedelta(minutes=60)
 MIN_TRAVEL_KM = 200.0

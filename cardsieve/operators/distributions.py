@@ -11,7 +11,7 @@ from cardsieve.operators.features import feature_array
 from cardsieve.operators.frames import blank_row, union_all, union_labelled
 from cardsieve.operators.ordered import running, sum_of
 from cardsieve.schemas import FEATURES, columns_of_type
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 DRIFT_BINS = 10

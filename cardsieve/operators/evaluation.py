@@ -14,7 +14,7 @@ from cardsieve.operators.ordered import running, sum_of
 from cardsieve.operators.scoring import Scorer, predict
 from cardsieve.operators.training_data import ROW_KEY, SEED, label_counts
 from cardsieve.schemas import FEATURES
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 # Scores are compared to nine decimals, so that the order in which trees were added cannot break a tie.
 _SCORE_UNITS = 10**9

@@ -17,7 +17,7 @@ from cardsieve.operators.changes import (
 )
 from cardsieve.operators.ordered import max_of, min_of, running, sum_of
 from cardsieve.schemas import POSITION, WIRE, columns_of_type
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def hourly_health(messages: DataFrame) -> DataFrame:

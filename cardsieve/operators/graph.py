@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import lookup
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

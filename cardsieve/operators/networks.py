@@ -10,7 +10,7 @@ from cardsieve.operators.frames import union_all
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.schemas import TIME
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 CELLS_PER_DEGREE = 4
 HOT_CELL_SHARE = 0.25

@@ -123,7 +123,7 @@ def _split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     placed = rows.withColumn("_place", place.cast(place_type))
     cuts_json, cut_keys = _cut_points(placed.select("_place"))
     if not cut_keys:
-        return rows.withColumns({"_is_split": F.lit(False), "_range": F.lit(0), "_salt": F.lit(0)})
+        return rows.withColumns({"_is_split": F.lit(False), "_range": F.lit(0)})
 
     place, cuts = F.col("_place"), F.sort_array(F.from_json(F.lit(cuts_json), f"array<{place_type}>"))
     strides = F.lit([2**power for power in reversed(range(len(cut_keys).bit_length()))])

@@ -13,7 +13,7 @@ from cardsieve.operators.ordered import running, sum_of
 from cardsieve.operators.skew import lookup
 from cardsieve.operators.training_data import with_label
 from cardsieve.schemas import TIME
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def missed_rows(raw: DataFrame, scored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cardsieve.operators.training_data import (
     with_class_weight,
 )
 from cardsieve.schemas import FEATURES
-from cardsieve.sources.scratch import cached
+from cardsieve.scratch import cached
 
 TREES = 100
 MAX_DEPTH = 5

@@ -8,6 +8,7 @@ from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.workspace import in_loads, new_run, new_store
 from cardsieve.sources.chat import DropFolder, Transport
 from cardsieve.sources.dataset import Dataset
+from cardsieve.sources.files import Location
 from cardsieve.streaming.alerting import start_delivery
 
 
@@ -32,7 +33,7 @@ def receipts(spark: SparkSession, sf_dir: str, transport: Transport | None = Non
     given, messages go to a drop folder and so never leave the cluster.
     """
     store, run = new_store(spark), new_run(spark)
-    transport = transport or DropFolder(store.path("chat"))
+    transport = transport or DropFolder(Location(spark, store.path("chat")).uri())
     for load_id, load in in_loads(Dataset(spark, sf_dir).scored, 2).items():
         queue_alerts(load, store, load_id)
         start_delivery(store, transport, run, senders=spark.sparkContext.defaultParallelism).awaitTermination()

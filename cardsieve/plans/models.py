@@ -14,10 +14,10 @@ from cardsieve.operators.evaluation import quality_measures
 from cardsieve.operators.scoring import PipelineScorer, predict
 from cardsieve.operators.training_data import SEED, class_counts, usable, with_class_weight
 from cardsieve.plans.workspace import new_store
+from cardsieve.scratch import materialize, scratch_folder
 from cardsieve.sources.csv_history import restore_set
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
-from cardsieve.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 

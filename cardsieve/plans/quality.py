@@ -7,8 +7,8 @@ from cardsieve.operators.features import feature_array
 from cardsieve.operators.scoring import predict
 from cardsieve.operators.training_data import SEED, preview, usable
 from cardsieve.plans import shared_sql as sql
+from cardsieve.scratch import scratch_folder
 from cardsieve.sources.dataset import Dataset
-from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.tables import Snapshot
 
 _TEST_SCORES_SQL = sql.with_scores(f"(FROM history_test WHERE {sql.USABLE})")

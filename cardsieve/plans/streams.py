@@ -10,10 +10,10 @@ from cardsieve.operators.training import fit_balanced
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.workspace import new_run, new_store
 from cardsieve.schemas import POSITION, SCORED
+from cardsieve.scratch import scratch_folder
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed import StartingPoint, file_feed_from
 from cardsieve.sources.models import save_model, save_nodes
-from cardsieve.sources.scratch import scratch_folder
 from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts
 from cardsieve.streaming.enrichment import CardEnrichment
 from cardsieve.streaming.heavy_hitters import BusiestKeys

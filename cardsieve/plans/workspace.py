@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import uniform_draw
 from cardsieve.schemas import TIME
-from cardsieve.sources.scratch import scratch_folder
+from cardsieve.scratch import scratch_folder
 from cardsieve.sources.store import Store
 from cardsieve.streaming.runner import Run
 

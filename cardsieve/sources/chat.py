@@ -10,6 +10,7 @@ from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -68,18 +69,20 @@ class Webhook:
 class DropFolder:
     """Leaves the messages as JSON lines in a shared folder, for a relay that may reach the service.
 
-    This serves clusters without a way out to the internet. A file is named after the alerts in it, so
-    handing over the same ones again does not add a second.
+    This serves clusters without a way out to the internet. A file appears only when it is complete, and is
+    named after the alerts in it, so handing over the same ones again does not add a second.
     """
 
-    folder: str
+    uri: str
 
     def __call__(self, messages: Sequence[tuple[str, str]]) -> list[str]:
         lines = "".join(json.dumps({"alert_id": alert_id, "text": text}) + "\n" for alert_id, text in messages).encode()
-        file_system, folder = FileSystem.from_uri(self.folder)
+        file_system, folder = FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         file_system.create_dir(folder)
-        with file_system.open_output_stream(f"{folder}/{sha256(lines).hexdigest()}.jsonl") as file:
+        unfinished = f"{folder}/.{uuid4().hex}"
+        with file_system.open_output_stream(unfinished) as file:
             file.write(lines)
+        file_system.move(unfinished, f"{folder}/{sha256(lines).hexdigest()}.jsonl")
         return [DELIVERED] * len(messages)
 
 

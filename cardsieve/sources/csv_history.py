@@ -10,7 +10,8 @@ from cardsieve.schemas import HISTORY, columns_of_type, struct_of
 
 LINES_PER_PART = 500_000
 
-_AS_TEXT = struct_of(**dict.fromkeys(HISTORY.names, StringType()), _corrupt_record=StringType())
+# The header leaves the first column unnamed.
+_AS_TEXT = struct_of(**dict.fromkeys(["", *HISTORY.names[1:]], StringType()), _corrupt_record=StringType())
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +21,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     These three are null for a well-formed one. Blank lines are no records.
     """
     # With column pruning, Spark would not notice a line that has too few or too many fields.
-    records = _reader(spark).option("columnPruning", False).schema(_AS_TEXT).csv(path)
+    records = _reader(spark).option("columnPruning", False).schema(_AS_TEXT).csv(path).withColumnRenamed("", "row_id")
     values = (read_as(F.col(field.name), field.dataType.simpleString()).alias(field.name) for field in HISTORY)
     typed = records.select(
         _file_name().alias("file_name"), *values, F.struct(*HISTORY.names).alias("texts"), "_corrupt_record"

@@ -6,9 +6,13 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -20,54 +24,60 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same in any process and working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.isFile(path)
+        return self._file_system.isFile(self._hadoop_path)
 
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def children(self) -> list[str]:
-        """The names directly inside the folder; none if it is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        """The names directly inside the folder, without the markers that Spark hides too; none if it is absent."""
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def matches(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob pattern."""
-        file_system, path = (self / pattern)._resolve()
-        return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+        statuses = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return [status.getPath().toString() for status in statuses or []]
 
     def mkdir(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-
-    def touch(self) -> None:
-        """Create an empty marker file, unless it is there."""
-        file_system, path = self._resolve()
-        file_system.createNewFile(path)
+        self._file_system.mkdirs(self._hadoop_path)
 
     def write_text(self, text: str) -> None:
         """Create a small text file. An existing one is an error."""
-        file_system, path = self._resolve()
-        with closing(file_system.create(path, False)) as stream:
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(text.encode())
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        with closing(file_system.open(path)) as stream:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def move_data_into(self, target: Location) -> None:
+        """Move the folder's content to the same places below `target`, replacing nothing. It can be resumed."""
+        for name in self.children():
+            source, destination = self / name, target / name
+            if not destination.exists():
+                if not self._file_system.rename(source._hadoop_path, destination._hadoop_path):
+                    raise OSError(f"could not move {source.path} to {destination.path}")
+            elif not source.is_file():
+                source.move_data_into(destination)
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, _HADOOP_PATH_CLASS)(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class Versions:
@@ -106,7 +116,7 @@ class Versions:
         """Give a new folder to write into, and put it in force if the block ends without an error."""
         folder = self.folder(max(self._started(), default=0) + 1)
         yield folder
-        (folder / self._MARKER).touch()
+        (folder / self._MARKER).write_text("")
 
     def _is_complete(self, version: int) -> bool:
         return (self.folder(version) / self._MARKER).exists()

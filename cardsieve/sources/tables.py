@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructType
 
@@ -27,9 +27,9 @@ _FOLDED_SHARE = 0.1
 class AppendTable:
     """An append-only table that takes each named batch exactly once.
 
-    Every batch has its own ``batch_id`` partitions, below those of the date if there are any, so late
-    rows join their date without displacing anything. A batch that broke off is overwritten when it comes
-    again. One that finished is noted and skipped from then on, also after the table has been rewritten.
+    Every batch has its own ``batch_id`` partitions, below those of the date if there are any, so late rows
+    join their date without displacing anything. A batch is first written aside and then moved in. If it comes
+    again after that write, only the move is completed, so a file that readers have seen never changes.
 
     `by_date` maps the name of the date partition to the time column that it is taken from.
     """
@@ -56,22 +56,18 @@ class AppendTable:
 
         Rows that come roughly `in_time_order` give each task few dates as they are, and are not shuffled.
         """
-        finished = self._root / "_finished" / _checked(batch_id)
-        if finished.exists():
-            return False
-        folder = self._versions.current()
-        if self._by_date:
-            writer = self._writer(rows, batch_id, regroup=not in_time_order)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
-        else:
-            conform(rows, self.schema).write.parquet((folder / f"batch_id={batch_id}").path, mode="overwrite")
-        finished.touch()
-        return True
+        aside = Versions(self.spark, (self._root / "_batches" / _checked(batch_id)).path)
+        is_new = aside.latest() is None
+        if is_new:
+            with aside.publish() as folder:
+                self._write(rows, batch_id, folder, regroup=bool(self._by_date) and not in_time_order)
+        aside.current().move_data_into(self._versions.current())
+        return is_new
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by `rows`, which may be read from this table. It switches over at the end."""
         with self._versions.publish() as folder:
-            self._writer(rows, _REWRITTEN, regroup=True).parquet(folder.path)
+            self._write(rows, _REWRITTEN, folder, regroup=True)
             (folder / _SCHEMA_FILE).write_text(self.schema.toDDL())
 
     def read(self) -> DataFrame:
@@ -82,8 +78,7 @@ class AppendTable:
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows of one batch, as appended. The files of other batches are not even listed."""
         pattern = "".join(f"{column}=*/" for column in self._by_date) + f"batch_id={_checked(batch_id)}"
-        matches = (version.matches(pattern) for version in self._versions.published())
-        return self._read_folders(next(filter(None, matches), []))
+        return self._read_folders([path for version in self._versions.published() for path in version.matches(pattern)])
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates. The files of other dates are not even listed."""
@@ -102,12 +97,15 @@ class AppendTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _writer(self, rows: DataFrame, batch_id: str, *, regroup: bool) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, batch_id: str, folder: Location, *, regroup: bool) -> None:
         rows = conform(rows, self.schema).withColumns({name: utc_date(time) for name, time in self._by_date.items()})
         if regroup:
             # Rebalancing gives a quiet date one file and still splits a busy date over many tasks.
             rows = rows.hint("rebalance", *self._by_date)
-        return rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*self._partitions.names)
+        if self._by_date:
+            rows.withColumn("batch_id", F.lit(batch_id)).write.parquet(folder.path, partitionBy=self._partitions.names)
+        else:
+            rows.write.parquet((folder / f"batch_id={batch_id}").path)
 
 
 class KeyedTable:
@@ -157,9 +155,9 @@ class KeyedTable:
                 folder.mkdir()
         batches = pending.current()
         winners = self._winners(conform(changes, self._stored_schema))
-        winners.write.parquet((batches / _checked(batch_id)).path, mode="overwrite")
+        winners.write.parquet((batches / _checked(batch_id)).path, mode="append")
 
-        if len(batches.children()) <= self._tidy_after:
+        if len(batches.children()) < self._tidy_after:
             return
         if batches.size() >= _FOLDED_SHARE * main.size():
             self.fold()

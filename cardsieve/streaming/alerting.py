@@ -15,8 +15,8 @@ from cardsieve.operators.ordered import min_of, running
 from cardsieve.operators.scoring import Scorer, message_verdicts, predict
 from cardsieve.operators.skew import lookup
 from cardsieve.schemas import POSITION, struct_of
+from cardsieve.scratch import materialize
 from cardsieve.sources.chat import Transport, sender
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.store import RECEIPTS, Store
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.streaming.runner import Run, fan_out

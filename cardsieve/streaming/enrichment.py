@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from cardsieve.operators.cards import card_profiles, with_card_profile
 from cardsieve.operators.changes import accepted_messages
 from cardsieve.schemas import POSITION, struct_of
-from cardsieve.sources.scratch import cached, materialize
+from cardsieve.scratch import cached, materialize
 from cardsieve.sources.tables import AppendTable
 from cardsieve.streaming.runner import Run, fan_out
 

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.sources.scratch import cached
+from cardsieve.scratch import cached
 
 # Writes a micro-batch under its id. It may be given the same batch again, and must then add nothing.
 Sink = Callable[[DataFrame, str], None]

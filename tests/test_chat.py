@@ -71,7 +71,7 @@ def test_delivery_resumes_after_an_outage_without_repeating_itself(spark, store,
 
     def deliver(folder: Path) -> list[str]:
         run = Run(str(tmp_path / "progress"))
-        start_delivery(store, chat.DropFolder(str(folder)), run, senders=2).awaitTermination()
+        start_delivery(store, chat.DropFolder(folder.as_uri()), run, senders=2).awaitTermination()
         lines = [line for file in folder.glob("*.jsonl") for line in file.read_text().splitlines()]
         return sorted(json.loads(line)["text"].split("#")[1][0] for line in lines)
 

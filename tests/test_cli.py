@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -31,8 +32,8 @@ def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
         mirrored = DatabaseTable(spark, database).read().select("trans_num", "is_fraud")
         assert_same_rows(rows_of(mirrored), [("s", 0), ("l", 1)])
 
-    run("deliver", "--drop-folder", str(tmp_path / "chat"), progress="delivery")
-    (sent,) = (json.loads(file.read_text()) for file in (tmp_path / "chat").iterdir())
+    run("deliver", "--drop-folder", os.path.relpath(tmp_path / "chat box"), progress="delivery")
+    (sent,) = (json.loads(file.read_text()) for file in (tmp_path / "chat box").iterdir())
     assert sent == {"alert_id": "0:1", "text": "🔻 Please cancel this transaction #l because it is fraud."}
 
     run("backfill", model="model")

@@ -9,8 +9,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 
 from cardsieve.jobs import loading, upkeep
 from cardsieve.schemas import RAW, SCORED, TIME, struct_of
+from cardsieve.scratch import scratch_folder
 from cardsieve.sources.files import Location
-from cardsieve.sources.scratch import scratch_folder
 from cardsieve.sources.splits import spread
 from cardsieve.sources.tables import AppendTable, KeyedTable, Snapshot
 from cardsieve.streaming.runner import Run, fan_out
@@ -45,16 +45,31 @@ def test_late_rows_join_their_date_and_a_replay_adds_nothing(spark, store):
 
 
 @pytest.mark.parametrize("name", ["scored", "unaddressed"], ids=["by date", "flat"])
-def test_a_batch_that_broke_off_before_it_was_noted_is_overwritten(spark, store, monkeypatch, name):
+def test_a_batch_that_broke_off_is_completed_when_it_comes_again(spark, store, monkeypatch, name):
+    def crash(*_):
+        raise OSError("made-up failure")
+
     table, batch = getattr(store, name), scored_rows(spark, ("a", MONDAY), ("b", TUESDAY))
     table.append(batch, "earlier")
-    with monkeypatch.context() as crash:
-        crash.setattr(Location, "touch", lambda _: None)
-        table.append(batch, "broken")
-    assert table.append(batch, "broken")
+    for step in ("write_text", "move_data_into"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+            patch.setattr(Location, step, crash)
+            table.append(batch, "broken")
+        assert table.read().count() == 2
+    table.append(batch, "broken")
     assert table.read().count() == 4
 
 
+def test_a_move_that_stopped_halfway_is_resumed(spark, tmp_path):
+    files = ["aside/day=1/b/1", "aside/day=1/b/2", "aside/day=2/b/3", "aside/_marker", "table/day=1/b/1"]
+    for file in map(tmp_path.joinpath, files):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.touch()
+    Location(spark, str(tmp_path / "aside")).move_data_into(Location(spark, str(tmp_path / "table")))
+    moved = (file.relative_to(tmp_path / "table") for file in (tmp_path / "table").rglob("*") if file.is_file())
+    assert sorted(map(str, moved)) == ["day=1/b/1", "day=1/b/2", "day=2/b/3"]
+
+
 def test_a_table_rejects_other_columns_and_unsafe_batch_ids(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCORED).create()
     with pytest.raises(ValueError, match="other columns"):
