@@ -16,7 +16,8 @@ from cardsieve.sources.feed import file_feed_from, kafka_feed
 from cardsieve.sources.files import Location
 from cardsieve.sources.models import load_scorer
 from cardsieve.sources.store import Store
-from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts, start_delivery
+from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts
+from cardsieve.streaming.delivery import start_delivery
 from cardsieve.streaming.enrichment import CardEnrichment
 from cardsieve.streaming.heavy_hitters import BusiestKeys
 from cardsieve.streaming.replicas import CurrentVerdicts, SourceReplica
@@ -100,7 +101,7 @@ def track(spark: SparkSession, arguments: Namespace) -> None:
             job, inputs = CardEnrichment(spark, path), [_feed(spark, arguments), _history(spark, arguments)]
         case "busiest_keys":
             job, inputs = BusiestKeys(spark, path), [_feed(spark, arguments)]
-        case _:
+        case "sliding_rates":
             job, inputs = SlidingFraudRate(spark, path), [store.scored.stream()]
     job.start(*inputs, _run(arguments)).awaitTermination()
     job.read().show(_SHOWN_ROWS)

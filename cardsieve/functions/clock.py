@@ -14,6 +14,7 @@ HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EARLIEST = -(2**63)
 
 
 def span_micros(span: timedelta) -> int:
@@ -37,12 +38,13 @@ def window_start(as_of: datetime | None, lookback: timedelta) -> Column:
 
 
 def floor_to(micros: Column, step: int) -> Column:
-    """`micros` lowered to a multiple of `step`, also before 1970."""
-    return micros - F.pmod(micros, F.lit(step))
+    """`micros` lowered to a multiple of `step`, also before 1970, but never below the earliest time there is."""
+    return F.coalesce(F.try_subtract(micros, F.pmod(micros, F.lit(step))), F.lit(_EARLIEST))
 
 
-def micros_to_timestamp(micros: Column) -> Column:
-    """Epoch microseconds as a timestamp of whole seconds, cut toward 1970 and safe beyond 2038."""
+def whole_seconds(time: Column | str) -> Column:
+    """The time without its fraction of a second, cut toward 1970 and safe beyond 2038."""
+    micros = F.unix_micros(time)
     return F.timestamp_micros(micros - micros % SECOND)
 
 

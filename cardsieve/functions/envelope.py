@@ -1,8 +1,8 @@
 """The JSON envelope of a change: ``{"payload": {"op": ..., "source": {...}, "before": row, "after": row}}``.
 
-``from_json`` is fast but lenient: it ignores text after the first value, salvages some broken documents and
-takes any JSON value for a string. So each message is parsed by it once, and only the few results that leave
-a doubt are checked by a second, stricter parser.
+``from_json`` is fast but lenient: it ignores text after the first value, salvages some broken documents, reads a
+bare NaN as a number and takes any JSON value for a string. So each message is parsed by it once, and only the few
+results that leave a doubt are checked by a second, stricter parser.
 """
 
 from collections.abc import Sequence
@@ -40,12 +40,14 @@ def parse_envelope(fields: Sequence[str]) -> Column:
 
     An absent or mistyped field is null and spoils no other.
     """
-    images = {"before": struct_of(trans_num=StringType()), "after": StructType([WIRE[name] for name in fields])}
+    after = StructType([field for field in WIRE if field.name in fields])
+    images = {"before": struct_of(trans_num=StringType()), "after": after}
     payload = struct_of(op=StringType(), source=struct_of(lsn=LongType(), ts_ms=LongType()), **images)
     wrapper = struct_of(message=struct_of(payload=payload), ended=BooleanType(), _corrupt_record=StringType())
 
     parsed = f"from_json({_WRAPPED}, '{wrapper.simpleString()}', map('allowSingleQuotes', 'false'))"
-    valid = f"json.ended AND (json._corrupt_record IS NULL OR json_object_keys({_WRAPPED}) IS NOT NULL)"
+    plainly_valid = f"json._corrupt_record IS NULL AND {_TEXT} NOT LIKE ALL ('%NaN%', '%Inf%', '%INF%')"
+    valid = f"json.ended AND ({plainly_valid} OR json_object_keys({_WRAPPED}) IS NOT NULL)"
     doubtful = " OR ".join(_doubt_sql(name, row) for name, row in images.items())
     strict_images = ", ".join(f"{_strict_sql(name, row)} AS {name}" for name, row in images.items())
     strict = f"struct(struct(json.message.payload.op, json.message.payload.source, {strict_images}) AS payload)"

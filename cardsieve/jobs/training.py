@@ -17,7 +17,7 @@ from cardsieve.operators.training_data import (
     ClassCounts,
     balance_classes,
     class_counts,
-    is_usable,
+    unusable,
     usable,
     with_row_ids,
 )
@@ -102,5 +102,5 @@ def publish_node_table(history: DataFrame, model_path: str, seed: int = SEED) ->
 def _usable_rows(path: str, store: Store) -> DataFrame:
     load_id = f"training-{uuid.uuid4().hex}"
     loaded = load_history_files(path, store, load_id)
-    store.unusable_history.append(loaded.filter(~is_usable()), load_id)
+    store.unusable_history.append(unusable(loaded), load_id)
     return usable(loaded)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import days_to_date, micros_to_timestamp
+from cardsieve.functions.clock import days_to_date, whole_seconds
 from cardsieve.functions.envelope import parse_envelope
 from cardsieve.functions.text import full_name
 from cardsieve.operators.validation import bad_features, unscorable_reason
@@ -43,16 +43,15 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 
 def to_table_types(decoded: DataFrame) -> DataFrame:
-    """Turn the wire's microseconds and days into the source table's timestamp and date."""
-    return decoded.withColumns({TIME: F.timestamp_micros(TIME), "dob": days_to_date(F.col("dob"))})
+    """Turn the wire's microseconds and days, where they were decoded, into the source table's timestamp and date."""
+    converted = {TIME: F.timestamp_micros(TIME), "dob": days_to_date(F.col("dob"))}
+    return decoded.withColumns({name: value for name, value in converted.items() if name in decoded.columns})
 
 
 def normalize(transactions: DataFrame) -> DataFrame:
     """Give source-table rows the scored table's shape: one `full_name`, and times in whole seconds."""
     renamed = transactions.withColumnRenamed("first", "full_name")
-    return renamed.withColumns(
-        {TIME: micros_to_timestamp(F.unix_micros(TIME)), "full_name": full_name("full_name", "last")}
-    ).drop("last")
+    return renamed.withColumns({TIME: whole_seconds(TIME), "full_name": full_name("full_name", "last")}).drop("last")
 
 
 def with_reject_reason(parsed: DataFrame) -> DataFrame:
@@ -73,8 +72,8 @@ def checked_transactions(messages: DataFrame) -> DataFrame:
 
 
 def accepted_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The messages that can be scored, with the scoring fields and any further `fields`."""
-    return parse_messages(messages, [*SCORING_FIELDS, *fields]).filter(unscorable_reason().isNull())
+    """The messages that can be scored, with the scoring fields and any further `fields` in table types."""
+    return to_table_types(parse_messages(messages, [*SCORING_FIELDS, *fields])).filter(unscorable_reason().isNull())
 
 
 def keyed_changes(parsed: DataFrame) -> DataFrame:

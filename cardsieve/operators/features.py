@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import age_years, day_of_week, hour_of_day, utc_date
+from cardsieve.functions.clock import age_years, day_of_week, hour_of_day, utc_date, whole_seconds
 from cardsieve.functions.geo import distance_from_home_km
 from cardsieve.functions.numbers import all_present
 from cardsieve.functions.text import canonical_category, names_where
@@ -14,6 +14,7 @@ from cardsieve.schemas import FEATURES, TIME
 
 # Inputs that mean the same next year and in another town, which raw time and coordinates don't.
 ENGINEERED_FEATURES = ("amt", "city_pop", "category_code", "hour_of_day", "age_years", "distance_km")
+ENGINEERED_FROM = (TIME, "category", "amt", "lat", "long", "city_pop", "dob", "merch_lat", "merch_long")
 
 # Stands for an unknown hour, age or distance. It lies below all real values, so a tree can split it off.
 _UNKNOWN = -1
@@ -30,8 +31,8 @@ def feature_array(features: Sequence[str] = FEATURES) -> Column:
 
 
 def split_by_missing_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
-    """The rows with all features, packed as `features`, and the others with their `missing_features`."""
-    missing = names_where({name: ~all_present([name]) for name in features}).alias("missing_features")
+    """The rows with all features, packed as `features`, and the others with their `bad_columns`."""
+    missing = names_where({name: ~all_present([name]) for name in features}).alias("bad_columns")
     complete = all_present(features)
     return rows.filter(complete).select("*", feature_array(features)), rows.filter(~complete).select("*", missing)
 
@@ -50,5 +51,6 @@ def with_derived_features(rows: DataFrame) -> DataFrame:
 
 def with_engineered_inputs(rows: DataFrame) -> DataFrame:
     """Add what the engineered model reads. Training and scoring both come through here; no row is dropped."""
-    derived = with_derived_features(rows).withColumn("category_name", canonical_category())
-    return derived.fillna(_UNKNOWN, ["hour_of_day", "age_years", "distance_km"])
+    # With the time cut as it is for storing, a transaction gets the same inputs before and after it is stored.
+    tidied = rows.withColumns({TIME: whole_seconds(TIME), "category_name": canonical_category()})
+    return with_derived_features(tidied).fillna(_UNKNOWN, ["hour_of_day", "age_years", "distance_km"])

@@ -49,7 +49,7 @@ class Forest:
     """A row's score is the mean fraud share of the leaves that it reaches."""
 
     def __init__(self, nodes: Iterable[Node], features: Sequence[str] = FEATURES):
-        self.features = tuple(features)
+        self.inputs = tuple(features)
         self._nodes = {node.node_id: node for node in nodes}
         self._roots = sorted((n for n in self._nodes.values() if n.node_depth == 0), key=lambda n: n.tree_id)
         if not self._roots:
@@ -66,7 +66,7 @@ class Forest:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The forest as a node table. That has no place for other features or for class weights."""
         counts = [count for node in self._nodes.values() for count in (node.legit_count, node.fraud_count)]
-        if self.features != FEATURES or any(count % 1 for count in counts):
+        if self.inputs != FEATURES or any(count % 1 for count in counts):
             raise ValueError("only an unweighted forest on the seven standard features fits a node table")
         columns = pa.Table.from_pylist([vars(node) for node in self._nodes.values()])
         return spark.createDataFrame(columns, FOREST_NODES)
@@ -89,7 +89,7 @@ class Forest:
         """
         credits = {
             f"from_{feature}": _sum_sql([self._credit_sql(root, index, 0.0) for root in self._roots])
-            for index, feature in enumerate(self.features)
+            for index, feature in enumerate(self.inputs)
         }
         return self._with_means(rows.withColumn("baseline", F.lit(self.baseline)), credits)
 
@@ -101,7 +101,7 @@ class Forest:
         # Inputs that are doubles and never null spare every split a cast and a null check.
         inputs = {
             _input(index): F.coalesce(F.col(feature).cast("double"), F.lit(math.nan))
-            for index, feature in enumerate(self.features)
+            for index, feature in enumerate(self.inputs)
         }
         # The lambda also keeps this projection out of whole-stage code generation, which would put all trees
         # into one method, too large for the JVM to compile. On its own it is split into small methods.

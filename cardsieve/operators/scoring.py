@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numbers import all_finite
 from cardsieve.functions.verdicts import is_fraud, verdict
 from cardsieve.operators.changes import accepted_messages, normalize
-from cardsieve.operators.features import ENGINEERED_FEATURES, with_engineered_inputs
+from cardsieve.operators.features import ENGINEERED_FEATURES, ENGINEERED_FROM, with_engineered_inputs
 from cardsieve.operators.forest import Forest
 from cardsieve.operators.validation import split_scorable
 from cardsieve.schemas import FEATURES, TIME
@@ -25,6 +25,10 @@ from cardsieve.schemas import FEATURES, TIME
 class Scorer(Protocol):
     """What the jobs need of a model. `Forest` and `PipelineScorer` provide it."""
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        """The columns of a transaction that the model reads."""
+
     def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud as column `name`; null for a row whose features are not all finite."""
 
@@ -40,12 +44,21 @@ class PipelineScorer:
         """The columns of the model's feature vector, in order."""
         return next(stage for stage in self.model.stages if isinstance(stage, VectorAssembler)).getInputCols()
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        """The columns of a transaction that the model reads."""
+        return ENGINEERED_FROM if self._is_engineered else self.features
+
+    @property
+    def _is_engineered(self) -> bool:
+        return self.features == list(ENGINEERED_FEATURES)
+
     def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud as column `name`; null for a row whose features are not all finite."""
         # The rows' own values are put aside, as the pipeline's inputs and outputs may have the same names.
         kept = {column: f"_own_{column}" for column in rows.columns if column != name}
         inputs = rows.withColumns({copy: F.col(column) for column, copy in kept.items()})
-        if self.features == list(ENGINEERED_FEATURES):
+        if self._is_engineered:
             inputs = with_engineered_inputs(inputs)
 
         # MLlib fails on a missing feature, so such a row passes through it with zeros and loses its score.
@@ -67,8 +80,8 @@ def score_transactions(transactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def message_verdicts(messages: DataFrame, scorer: Scorer, fields: Sequence[str] = ()) -> DataFrame:
-    """The accepted messages with `is_fraud`. Only the scoring fields and `fields` are decoded."""
-    return predict(accepted_messages(messages, fields), scorer, "is_fraud")
+    """The accepted messages with `is_fraud`. Only `fields` and what the scoring needs are decoded."""
+    return predict(accepted_messages(messages, [*scorer.inputs, *fields]), scorer, "is_fraud")
 
 
 def changed_verdicts(scored: DataFrame, scorer: Scorer) -> DataFrame:
@@ -83,6 +96,6 @@ def changed_verdicts(scored: DataFrame, scorer: Scorer) -> DataFrame:
 
 def explain_flagged(transactions: DataFrame, forest: Forest) -> DataFrame:
     """The flagged transactions, each with its score split into the baseline and one part per feature."""
-    scorable, _ = split_scorable(transactions.select("trans_num", *forest.features))
+    scorable, _ = split_scorable(transactions.select("trans_num", *forest.inputs))
     flagged = predict(scorable, forest, "is_fraud").filter(is_fraud())
-    return forest.explain(flagged).drop("is_fraud", *forest.features)
+    return forest.explain(flagged).drop("is_fraud", *forest.inputs)

@@ -97,7 +97,8 @@ def fit_logistic(history: DataFrame) -> PipelineModel:
         maxIter=500,
         tol=1e-8,
     )
-    return _fit([assembler(), scaler, regression], _weighted(history, counts), counts.total)
+    # There is only one optimum, so the rows can stay where they are.
+    return Pipeline(stages=[assembler(), scaler, regression]).fit(_weighted(history, counts))
 
 
 def fit_engineered_forest(history: DataFrame, seed: int = SEED) -> PipelineModel:

@@ -7,7 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numbers import all_finite, all_present, uniform_draw
+from cardsieve.functions.numbers import all_finite, all_present, is_finite, uniform_draw
+from cardsieve.functions.text import names_where
 from cardsieve.functions.verdicts import is_fraud
 from cardsieve.operators.skew import fingerprint, has_fingerprint, hot_keys
 from cardsieve.schemas import FEATURES
@@ -68,14 +69,16 @@ def with_label(history: DataFrame, *labels: int) -> DataFrame:
     return history.filter(F.col("is_fraud").isin(*labels))
 
 
-def is_usable() -> Column:
-    """Whether a model can learn from the row or be tested on it: label 0 or 1, finite features."""
-    return F.col("is_fraud").isNotNull() & F.col("is_fraud").isin(0, 1) & all_finite(FEATURES)
+def usable(history: DataFrame) -> DataFrame:
+    """The rows that a model can learn from or be tested on: label 0 or 1, and finite features."""
+    return with_label(history, 0, 1).filter(all_finite(FEATURES))
 
 
-def usable(history: DataFrame) -> DataFrame:
-    """The rows that a model can learn from or be tested on."""
-    return history.filter(is_usable())
+def unusable(history: DataFrame) -> DataFrame:
+    """All other rows, with the `bad_columns` that make them so."""
+    faults = {name: ~is_finite(name) for name in FEATURES}
+    faults["is_fraud"] = F.col("is_fraud").isNull() | ~F.col("is_fraud").isin(0, 1)
+    return history.withColumn("bad_columns", names_where(faults)).dropna(subset="bad_columns")
 
 
 def with_row_ids(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from cardsieve.plans.workspace import in_loads, new_run, new_store
 from cardsieve.sources.chat import DropFolder, Transport
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.files import Location
-from cardsieve.streaming.alerting import start_delivery
+from cardsieve.streaming.delivery import start_delivery
 
 
 def outbox(spark: SparkSession, sf_dir: str, only_fraud: bool = False) -> DataFrame:

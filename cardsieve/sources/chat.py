@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from http import HTTPStatus
@@ -21,9 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELIVERED = "delivered"
 REFUSED = "refused"
+INTERRUPTED = "interrupted"
 
-# Takes (alert id, text) pairs and gives each a status. Raising means that the service is out of reach.
-Transport = Callable[[Sequence[tuple[str, str]]], list[str]]
+# Takes (alert id, text) pairs and gives the status of each in turn. An OSError means that it cannot go on.
+Transport = Callable[[Sequence[tuple[str, str]]], Iterable[str]]
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class Webhook:
     first_pause_seconds: float = 1.0
     timeout_seconds: float = 30.0
 
-    def __call__(self, messages: Sequence[tuple[str, str]]) -> list[str]:
-        return [self._post(alert_id, text) for alert_id, text in messages]
+    def __call__(self, messages: Sequence[tuple[str, str]]) -> Iterator[str]:
+        return (self._post(alert_id, text) for alert_id, text in messages)
 
     def _post(self, alert_id: str, text: str) -> str:
         form = urlencode({"chat_id": self.chat_id, "text": text}).encode()
@@ -87,11 +88,26 @@ class DropFolder:
 
 
 def sender(transport: Transport) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``mapInArrow`` that sends each row's `message` and adds its `status`."""
+    """A function for ``mapInArrow`` that sends each row's `message` and adds its `status`.
+
+    When the service fails, the task ends normally, so the receipts up to there are kept. The message that
+    failed is marked as interrupted, with the reason, and the task's remaining rows get no receipt.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             messages = list(zip(batch["alert_id"].to_pylist(), batch["message"].to_pylist(), strict=True))
-            yield batch.append_column("status", pa.array(transport(messages), pa.string()))
+            statuses = []
+            try:
+                for status in transport(messages):
+                    statuses.append(status)
+            except OSError as error:
+                yield _with_statuses(batch, [*statuses, f"{INTERRUPTED}: {error}"])
+                return
+            yield _with_statuses(batch, statuses)
 
     return send
+
+
+def _with_statuses(batch: pa.RecordBatch, statuses: Sequence[str]) -> pa.RecordBatch:
+    return batch.slice(0, len(statuses)).append_column("status", pa.array(statuses, pa.string()))

@@ -10,6 +10,9 @@ from cardsieve.schemas import HISTORY, columns_of_type, struct_of
 
 LINES_PER_PART = 500_000
 
+# A quote is escaped by another and by nothing else. Left at its default, the second option swallows NUL characters.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # The header leaves the first column unnamed.
 _AS_TEXT = struct_of(**dict.fromkeys(["", *HISTORY.names[1:]], StringType()), _corrupt_record=StringType())
 
@@ -30,7 +33,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     unreadable = names_where({name: F.col(name).isNull() & F.col("texts")[name].isNotNull() for name in converted})
     misshapen = F.col("_corrupt_record").isNotNull()
     mistyped = F.col("bad_columns").isNotNull()
-    untrimmed = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    untrimmed = {**_DOUBLED_QUOTES, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return (
         typed.withColumn("bad_columns", F.when(~misshapen, unreadable))
         .withColumn("reason", F.when(misshapen, "field_count").when(mistyped, "bad_value"))
@@ -74,7 +77,7 @@ def restore_set(archive: DataFrame, folder: str, name: str) -> str:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', recursiveFileLookup=True)
+    return spark.read.options(header=True, recursiveFileLookup=True, **_DOUBLED_QUOTES)
 
 
 def _file_name() -> Column:

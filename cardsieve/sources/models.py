@@ -5,12 +5,12 @@ same moment never sees half of one. A version is an MLlib pipeline or a node tab
 holds either, as other tools write them, can be loaded too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cardsieve.operators.forest import Forest, Node
 from cardsieve.operators.scoring import PipelineScorer, Scorer
@@ -79,17 +79,19 @@ def _load(folder: Location) -> Scorer:
 
 
 def _fastest_scorer(model: PipelineModel, folder: Location) -> Scorer:
-    """A plain random forest becomes a `Forest`, which scores several times as fast as MLlib does."""
+    """A forest on plain numbers becomes a `Forest`, which scores several times as fast as MLlib does."""
     match model.stages:
         case [VectorAssembler() as packer, RandomForestClassificationModel() as trees]:
-            if trees.totalNumNodes <= _MAX_COMPILED_NODES:
-                return Forest(_saved_nodes(folder / "stages" / f"1_{trees.uid}" / "data"), packer.getInputCols())
+            if trees.numClasses == 2 and trees.totalNumNodes <= _MAX_COMPILED_NODES:
+                data = folder / "stages" / f"1_{trees.uid}" / "data"
+                saved = folder.spark.read.parquet(data.path).select("treeID", "nodeData.*").collect()
+                if all(node.split.numCategories < 0 for node in saved):
+                    return Forest(_as_nodes(saved), packer.getInputCols())
     return PipelineScorer(model)
 
 
-def _saved_nodes(data: Location) -> Iterator[Node]:
-    """The nodes of a forest as MLlib saves them, which unlike its Python API includes their class counts."""
-    rows = data.spark.read.parquet(data.path).select("treeID", "nodeData.*").collect()
+def _as_nodes(rows: Sequence[Row]) -> Iterator[Node]:
+    """The nodes from the rows that MLlib saves, which unlike its Python API give their class counts."""
     saved = {(row.treeID, row.id): row for row in rows}
     numbers = {key: number for number, key in enumerate(sorted(saved))}
 

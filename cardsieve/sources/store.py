@@ -103,7 +103,7 @@ class Store:
     @property
     def unusable_history(self) -> AppendTable:
         """Well-formed labelled rows that training left out for want of a label or a finite feature."""
-        return self._table("quarantine/unusable_history", LOADED_HISTORY)
+        return self._table("quarantine/unusable_history", struct_of(LOADED_HISTORY, bad_columns=StringType()))
 
     def _table(self, name: str, schema: StructType, **by_date: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema, by_date).create()

@@ -1,4 +1,4 @@
-"""Cancel requests over time: sent only once, delivered, and followed up."""
+"""Cancel requests over time: sent only once, and followed up."""
 
 from datetime import timedelta
 
@@ -10,35 +10,17 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 from cardsieve.functions.clock import DAY, utc_date
 from cardsieve.functions.verdicts import is_fraud
 from cardsieve.operators.alerts import with_alerts
-from cardsieve.operators.changes import DELETE, SCORING_FIELDS, parse_messages
+from cardsieve.operators.changes import DELETE, SCORING_FIELDS, parse_messages, to_table_types
 from cardsieve.operators.ordered import min_of, running
 from cardsieve.operators.scoring import Scorer, message_verdicts, predict
 from cardsieve.operators.skew import lookup
+from cardsieve.operators.validation import unscorable_reason
 from cardsieve.schemas import POSITION, struct_of
 from cardsieve.scratch import materialize
-from cardsieve.sources.chat import Transport, sender
-from cardsieve.sources.store import RECEIPTS, Store
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.streaming.runner import Run, fan_out
 
 
-def start_delivery(
-    store: Store, transport: Transport, run: Run, *, senders: int = 8, files_per_batch: int = 64
-) -> StreamingQuery:
-    """Send the outbox's messages from `senders` tasks at once, and keep one receipt for each.
-
-    A restart goes on after the last finished batch. The batch that was under way is sent again, so a message
-    may arrive twice; it then carries the same alert id, by which a receiver can drop it.
-    """
-    receipts = store.receipts
-
-    def deliver(batch: DataFrame, batch_id: str) -> None:
-        alerts = batch.repartition(senders, "alert_id").sortWithinPartitions("alert_id")
-        receipts.append(alerts.mapInArrow(sender(transport), RECEIPTS), batch_id)
-
-    return fan_out(store.outbox.stream(files_per_batch), [deliver], run)
-
-
 class SingleAlerts:
     """One cancel request per flagged id, put into an outbox in the batch that first flags it.
 
@@ -82,10 +64,10 @@ class CancellationFollowUp:
         self._requests.create()
 
     def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
-        requested = F.when(is_fraud(), F.col("trans_num"))
+        requested = F.when(is_fraud() & unscorable_reason().isNull(), F.col("trans_num"))
         deleted = F.when(F.col("op") == DELETE, F.col("before_trans_num"))
         either = F.stack(F.lit(2), requested, F.lit(False), deleted, F.lit(True)).alias("trans_num", "is_delete")
-        scored = predict(parse_messages(feed, SCORING_FIELDS), scorer, "is_fraud")
+        scored = predict(to_table_types(parse_messages(feed, [*SCORING_FIELDS, *scorer.inputs])), scorer, "is_fraud")
         events = scored.select(*POSITION.names, "msg_time", either).dropna(subset="trans_num")
         return fan_out(events, [self._events.append, self._match], run)
 

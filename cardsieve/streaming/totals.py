@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from cardsieve.functions.clock import DAY, HOUR, floor_to, hour_bucket, micros_to_timestamp
+from cardsieve.functions.clock import DAY, HOUR, hour_bucket, whole_seconds
 from cardsieve.functions.numbers import purchase_amount, total
 from cardsieve.functions.text import canonical_category
 from cardsieve.functions.verdicts import case_counts, case_rate, is_fraud
@@ -36,7 +36,7 @@ class HourlyChart:
         hours = (
             message_verdicts(feed, scorer, [TIME])
             .dropna(subset=TIME)
-            .groupBy(hour_bucket(micros_to_timestamp(F.col(TIME))).alias("txn_hour"))
+            .groupBy(hour_bucket(whole_seconds(TIME)).alias("txn_hour"))
             .agg(F.count("*").alias("row_count"), F.count_if(is_fraud()).alias("fraud_count"))
         )
         return fan_out(hours, [self._hours.merge], run, mode="update")
@@ -61,9 +61,7 @@ class CardTotals:
         self._cards = _totals_table(spark, path, self.SCHEMA, "cc_num")
 
     def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
-        flag = F.struct(
-            F.timestamp_micros(TIME).alias("last_flagged_time"), F.col("trans_num").alias("last_flagged_trans_num")
-        )
+        flag = F.struct(F.col(TIME).alias("last_flagged_time"), F.col("trans_num").alias("last_flagged_trans_num"))
         cards = (
             message_verdicts(feed, scorer, [TIME, "cc_num"])
             .dropna(subset="cc_num")
@@ -110,9 +108,9 @@ class SlidingFraudRate:
 
     def _update_windows(self, changed: DataFrame, batch_id: str) -> None:
         touched = changed.select("hour", "category", F.lit(True).alias("touched"))
-        starts = F.sequence(F.col("hour") - (WINDOW_HOURS - 1) * HOUR, "hour", F.lit(HOUR))
-        day = floor_to(F.col("hour"), DAY)
-        adjoining_days = changed.select(F.explode(F.array(day - DAY, day, day + DAY)).alias("day")).distinct()
+        starts = F.sequence(F.try_subtract("hour", F.lit((WINDOW_HOURS - 1) * HOUR)), "hour", F.lit(HOUR))
+        day = F.floor(F.col("hour") / DAY)
+        adjoining_days = changed.select(F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
         sums = (F.sum(name).alias(name) for name in ("row_count", "fraud_cases"))
         windows = (
             self._hours.read()

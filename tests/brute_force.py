@@ -1,14 +1,39 @@
-"""Plain NumPy versions of what the library computes on Spark."""
+"""Plain Python and NumPy versions of what the library computes on Spark."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
 from cardsieve.operators.forest import Node
 from cardsieve.plans import shared_sql as sql
+from cardsieve.schemas import WIRE
 from tests.comparison import sql_rows
 
 
+def after_image(value: bytes) -> dict:
+    """The wire fields of a change message, by Python's JSON parser; null where unreadable, absent or mistyped."""
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def typed(sent, type_name: str):
+        is_whole = type(sent) is int
+        if type_name == "string":
+            return str(sent) if is_whole or isinstance(sent, str) else None
+        if type_name == "double":
+            is_number = is_whole or isinstance(sent, float) or sent in ("NaN", "Infinity", "-Infinity")
+            return float(sent) if is_number else None
+        limit = 2**31 if type_name == "int" else 2**63
+        return sent if is_whole and -limit <= sent < limit else None
+
+    try:
+        sent = json.loads(value.decode(errors="replace"), parse_constant=refuse)["payload"]["after"].get
+    except (ValueError, LookupError, TypeError, AttributeError):
+        return dict.fromkeys(WIRE.names)
+    return {field.name: typed(sent(field.name), field.dataType.simpleString()) for field in WIRE}
+
+
 def usable_rows(folder: str, table: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row ids, features and labels of a labelled table's usable rows, by row id."""
     rows = sql_rows(f"SELECT row_id, {sql.FEATURE_ARRAY}, is_fraud FROM {table} WHERE {sql.USABLE} ORDER BY 1", folder)

@@ -2,7 +2,9 @@
 
 import json
 import math
+import re
 from datetime import date, datetime
+from random import Random
 
 from cardsieve.functions.envelope import message_text
 from cardsieve.operators.changes import (
@@ -15,6 +17,7 @@ from cardsieve.operators.changes import (
 from cardsieve.operators.scoring import predict
 from cardsieve.schemas import SCORED, TIME
 from cardsieve.sources.feed import from_kafka_records, kafka_options
+from tests.brute_force import after_image
 from tests.builders import SMALL_FOREST, change, delete, messages, on_the_wire, transaction
 from tests.comparison import assert_same_rows, rows_of
 
@@ -53,6 +56,22 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     assert_same_rows(rows_of(decoded), [(0, offset, *row.values()) for offset, row in enumerate(expected)])
 
 
+def test_randomly_damaged_messages_decode_as_by_a_strict_parser(spark):
+    random = Random(5)
+    pieces = [*(bytes([byte]) for byte in b'{}[]":,\\\'-.e0 \t\n\xff'), b"", b"null", b"true", b"NaN", b"[{}]", b'"x"']
+    tokens = re.findall(rb'"[^"]*"|[-.\w]+|.', GOOD)
+
+    def damaged() -> bytes:
+        parts = list(tokens) if random.random() < 0.5 else [bytes([byte]) for byte in GOOD]
+        for _ in range(random.randint(1, 2)):
+            parts[random.randrange(len(parts))] = random.choice(pieces)
+        return b"".join(parts)
+
+    values = [damaged() for _ in range(5000)]
+    expected = [(0, offset, *after_image(value).values()) for offset, value in enumerate(values)]
+    assert_same_rows(rows_of(decode_changes(messages(spark, *values))), expected)
+
+
 def test_each_reject_has_the_first_reason_that_applies(spark):
     cases = [
         (GOOD, None, None),

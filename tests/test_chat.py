@@ -2,7 +2,6 @@
 
 import json
 from contextlib import nullcontext
-from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs
 
@@ -12,10 +11,9 @@ from pyspark.errors import StreamingQueryException
 from cardsieve.jobs.loading import queue_alerts
 from cardsieve.schemas import SCORED
 from cardsieve.sources import chat
-from cardsieve.streaming.alerting import start_delivery
+from cardsieve.streaming.delivery import start_delivery
 from cardsieve.streaming.runner import Run
 from tests.builders import frame
-from tests.comparison import assert_same_rows, rows_of
 
 WEBHOOK = chat.Webhook("https://chat.invalid/made-up-token/send", "42", attempts=4)
 
@@ -41,51 +39,63 @@ def status(code: int, headers: dict | None = None) -> HTTPError:
 
 def test_a_message_is_posted_as_a_form_with_its_id(monkeypatch):
     service = FakeService(monkeypatch)
-    assert WEBHOOK([("0:7", "🔻 a & b")]) == ["delivered"]
+    assert list(WEBHOOK([("0:7", "🔻 a & b")])) == ["delivered"]
     assert parse_qs(service.requests[0].data.decode()) == {"chat_id": ["42"], "text": ["🔻 a & b"]}
     assert service.requests[0].get_header("Idempotency-key") == "0:7"
 
 
 def test_throttling_and_outages_are_waited_out(monkeypatch):
     service = FakeService(monkeypatch, status(429, {"Retry-After": "9"}), status(503), URLError("unreachable"))
-    assert WEBHOOK([("1", "text")]) == ["delivered"]
+    assert list(WEBHOOK([("1", "text")])) == ["delivered"]
     assert service.pauses == [0, 9, 2, 4]
 
 
 def test_an_invalid_message_does_not_hold_up_the_next(monkeypatch):
     FakeService(monkeypatch, status(400))
-    assert WEBHOOK([("1", "bad"), ("2", "good")]) == ["refused", "delivered"]
+    assert list(WEBHOOK([("1", "bad"), ("2", "good")])) == ["refused", "delivered"]
 
 
 @pytest.mark.parametrize("failures", [[status(401)], [status(500)] * 4], ids=["bad token", "lasting outage"])
 def test_delivery_stops_without_showing_the_token(monkeypatch, failures):
     FakeService(monkeypatch, *failures)
     with pytest.raises(ConnectionError) as error:
-        WEBHOOK([("1", "text")])
+        list(WEBHOOK([("1", "text")]))
     assert "made-up-token" not in f"{error.value} {WEBHOOK}"
 
 
-def test_delivery_resumes_after_an_outage_without_repeating_itself(spark, store, tmp_path):
+def test_delivery_resumes_after_outages_without_repeating_itself(spark, store, tmp_path):
+    sent = tmp_path / "sent.txt"
+
     def queue(load_id: str, *ids: str | None) -> None:
         queue_alerts(frame(spark, ({"trans_num": id_, "is_fraud": 1} for id_ in ids), SCORED), store, load_id)
 
-    def deliver(folder: Path) -> list[str]:
-        run = Run(str(tmp_path / "progress"))
-        start_delivery(store, chat.DropFolder(folder.as_uri()), run, senders=2).awaitTermination()
-        lines = [line for file in folder.glob("*.jsonl") for line in file.read_text().splitlines()]
-        return sorted(json.loads(line)["text"].split("#")[1][0] for line in lines)
-
-    queue("first", "a", "a", None)
-    assert deliver(tmp_path / "before") == ["a", "a"]
-
-    queue("second", "b")
-    (tmp_path / "not-a-folder").touch()
-    with pytest.raises(StreamingQueryException):
-        deliver(tmp_path / "not-a-folder" / "down")
-
-    queue("third", "c")
-    assert deliver(tmp_path / "after") == ["b", "c"]
-    receipts = store.receipts.read()
-    assert_same_rows(rows_of(receipts.select("trans_num", "status")), [(id_, "delivered") for id_ in "aabc"])
-    assert receipts.select("alert_id").distinct().count() == 4
+    def deliver(until_outage: int | None = None) -> None:
+        def transport(messages):
+            for number, (_, text) in enumerate(messages):
+                if number == until_outage:
+                    raise ConnectionError("made-up outage")
+                with sent.open("a") as log:
+                    log.write(text.split("#")[1][0])
+                yield "delivered"
+
+        start_delivery(store, transport, Run(str(tmp_path / "progress")), senders=1).awaitTermination()
+
+    queue("first", "a", "a", None, "b", "c", "d")
+    for sent_by_then in ("aa", "aabc"):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            deliver(until_outage=2)
+        assert sent.read_text() == sent_by_then
+
+    queue("second", "e")
+    deliver()
+    deliver()
+    assert sent.read_text() == "aabcde"
+    delivered = store.receipts.read().filter("status = 'delivered'")
+    assert delivered.count() == delivered.select("alert_id").distinct().count() == 6
     assert store.unaddressed.read().count() == 1
+
+
+def test_a_drop_folder_holds_the_same_messages_once(tmp_path):
+    for _ in range(2):
+        assert chat.DropFolder(tmp_path.as_uri())([("0:7", "🔻 text")]) == ["delivered"]
+    assert [json.loads(file.read_text()) for file in tmp_path.iterdir()] == [{"alert_id": "0:7", "text": "🔻 text"}]

@@ -1,5 +1,8 @@
 """Reading CSV exports. The malformed lines in here are made up, and corrupted on purpose."""
 
+import csv
+from random import Random
+
 from cardsieve.jobs.loading import load_history_files
 from cardsieve.sources.csv_history import read_history, read_unfamiliar_csv, restore_files
 from tests.builders import CSV_HEADER, csv_line, transaction
@@ -23,6 +26,18 @@ def test_malformed_lines_are_quarantined_with_their_file(store, tmp_path):
     )
 
 
+def test_any_text_comes_back_as_it_was_written(spark, tmp_path):
+    random = Random(6)
+    pieces = [*'"",, \t\\#\'a東😀\x00\x1f\x85\u2028\ufeff', "NULL", "\\N"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(5000)]
+    with (tmp_path / "export.csv").open("w", newline="") as file:
+        file.write(CSV_HEADER + "\n")
+        rows = ([number, *transaction(merchant=text, job=text).values(), 0] for number, text in enumerate(texts))
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    loaded = read_history(spark, str(tmp_path)).select("row_id", "merchant", "job", "reason")
+    assert_same_rows(rows_of(loaded), [(number, text, text, None) for number, text in enumerate(texts)])
+
+
 def test_a_file_restored_in_parts_reads_as_it_does_whole(spark, awkward_data, tmp_path):
     def records(name: str, lines_per_part: int) -> list[tuple]:
         restore_files(awkward_data.csv_archive, str(tmp_path / name), lines_per_part)

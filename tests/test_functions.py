@@ -30,7 +30,7 @@ def value_of(spark):
     ],
 )
 def test_wire_times_are_cut_toward_1970(value_of, micros, expected):
-    assert value_of(clock.micros_to_timestamp(F.lit(micros))) == expected
+    assert value_of(clock.whole_seconds(F.timestamp_micros(F.lit(micros)))) == expected
 
 
 @pytest.mark.parametrize(("days", "expected"), [(-1, date(1969, 12, 31)), (7305, date(1990, 1, 1)), (2**40, None)])

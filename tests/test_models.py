@@ -112,6 +112,9 @@ def test_training_from_csv_reports_what_it_did(spark, medium_dir, store):
     assert report.balanced.frauds == report.train.frauds == pytest.approx(report.balanced.legitimate, rel=0.2)
     assert (report.confusion[1, 1] / report.test.frauds + report.confusion[0, 0] / report.test.legitimate) / 2 > 0.8
 
+    set_aside = store.unusable_history.read().filter("bad_columns IS NOT NULL").count()
+    assert report.train.total + report.test.total + set_aside == store.history.read().count()
+
     as_doubles = report.predictions.withColumn("prediction", F.col("prediction").cast("double"))
     by_mllib = MulticlassClassificationEvaluator(labelCol="is_fraud", metricName="accuracy").evaluate(as_doubles)
     assert report.accuracy == pytest.approx(by_mllib)
@@ -223,6 +226,14 @@ def test_a_saved_pipeline_scores_the_same_when_compiled(spark, awkward_data, tmp
         compiled.to_table(spark)
 
 
+def test_a_forest_with_categorical_splits_is_left_to_mllib(spark, tmp_path):
+    rows = frame(spark, (transaction(row_id=n, city_pop=n % 3, is_fraud=n % 3 % 2) for n in range(60)), HISTORY)
+    coded = rows.withMetadata("city_pop", {"ml_attr": {"type": "nominal", "num_vals": 3}})
+    save_model(spark, training.fit_balanced(coded, training.random_forest(trees=1)), str(tmp_path))
+    scores = scores_of(load_scorer(spark, str(tmp_path)), rows)
+    assert_same_rows(scores, [(n, float(n % 3 % 2)) for n in range(60)])
+
+
 @pytest.mark.parametrize("categories", [[None], [f"kind {n}" for n in range(50)]], ids=["none", "more than bins"])
 def test_an_engineered_model_takes_any_category_and_drops_no_row(spark, awkward_data, tmp_path, categories):
     rows = [transaction(row_id=n, category=categories[n % len(categories)], is_fraud=n % 2) for n in range(100)]
