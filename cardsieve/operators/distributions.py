@@ -18,6 +18,7 @@ DRIFT_BINS = 10
 
 # A quantile sketch misses the wanted rank by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
+_SKETCHES_PER_CORE = 2
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def quantiles_by_label(history: DataFrame, percents: Sequence[int] = PERCENTS) -
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
     return (
-        history.groupBy("is_fraud")
+        _in_few_tasks(history)
+        .groupBy("is_fraud")
         .agg(F.count("*").alias("row_count"), *sketches)
         .unpivot(["is_fraud", "row_count"], list(FEATURES), "feature", "estimates")
         .select("*", by_percent)
@@ -68,7 +70,7 @@ def equal_frequency_cuts(rows: DataFrame, features: Sequence[str] = FEATURES, bi
     value, margin = F.col("value"), 3 / _SKETCH_ACCURACY
     shares = [k / bins + side for k in range(1, bins) for side in (-margin, margin)]
     values = _finite_values(rows, features)
-    sketches = values.groupBy("index").agg(
+    sketches = _in_few_tasks(values).groupBy("index").agg(
         F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("brackets"),
         F.count("*").alias("n"),
         F.min(value).alias("least"),
@@ -129,6 +131,11 @@ def feature_drift(base: DataFrame, live: DataFrame, features: Sequence[str] = FE
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task leaves a sketch for one task to merge. This makes their number follow the cores, not the data."""
+    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 

@@ -6,9 +6,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The smallest share of the rows that Spark's frequent-items summary can watch for.
+# A group with fewer rows is never worth splitting.
+MIN_HOT_ROWS = 500
+
+# No key with less than this share of the rows is salted, which bounds the number of hot keys.
 _MIN_HOT_SHARE = 1e-4
 
+# A key that is just hot is expected this often in the sample, and taken for hot if it is there half as often.
+_EXPECTED_HITS = 50
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -28,12 +34,18 @@ def has_fingerprint(keys: Sequence[str], fingerprints: Sequence[int]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The fingerprints of all keys with more rows than half a shuffle task should get, and of a few others.
+    """The fingerprints of the keys that would each fill more than half a shuffle task.
 
-    Takes one pass over the key columns and no shuffle. The list has at most 10,000 entries.
+    They are found in a sample whose size does not depend on the table's. The answer only steers how work is
+    spread, never what comes of it.
     """
-    share = max(_MIN_HOT_SHARE, 0.5 / shuffle_width(rows))
-    return rows.select(fingerprint(keys).alias("key")).freqItems(["key"], share).first()[0]
+    count = rows.count()
+    hot_rows = max(MIN_HOT_ROWS, count * max(_MIN_HOT_SHARE, 0.5 / shuffle_width(rows)))
+    if count < hot_rows:
+        return []
+    fraction = min(1.0, _EXPECTED_HITS / hot_rows)
+    hits = rows.select(fingerprint(keys).alias("key")).sample(fraction=fraction, seed=0).groupBy("key").count()
+    return [row.key for row in hits.filter(F.col("count") >= fraction * hot_rows / 2).collect()]
 
 
 def lookup(
@@ -49,12 +61,15 @@ def lookup(
     to each. The salt is the row's input partition, which stays the same when a lost task runs again. The key
     columns must have the same types on both sides. Pass `hot` to reuse an earlier result of `hot_keys`.
     """
-    is_hot = has_fingerprint(keys, hot_keys(rows, keys) if hot is None else hot)
-    salts = shuffle_width(rows)
+    added = [name for name in table.columns if name not in keys] if how in ("inner", "left") else []
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(keys), how).select(*rows.columns, *added)
+
+    is_hot, salts = has_fingerprint(keys, hot), shuffle_width(rows)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    added = [name for name in table.columns if name not in keys] if how in ("inner", "left") else []
     return salted.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 

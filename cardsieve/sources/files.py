@@ -92,6 +92,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
+        self._known: list[int] = []
 
     def latest(self) -> int | None:
         """The version in force, if any."""
@@ -122,5 +123,11 @@ class Versions:
         return (self.folder(version) / self._MARKER).exists()
 
     def _started(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in self._root.children())
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        """The versions that have a folder, newest first. After one listing, only newer ones are looked for."""
+        if self._known and self.folder(self._known[0]).exists():
+            while self.folder(self._known[0] + 1).exists():
+                self._known = [self._known[0] + 1, *self._known]
+        else:
+            matches = (re.fullmatch(r"version=(\d+)", name) for name in self._root.children())
+            self._known = sorted((int(match[1]) for match in matches if match), reverse=True)
+        return self._known

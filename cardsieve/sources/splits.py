@@ -11,11 +11,11 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """`rows`, dealt out over all cores if their files would occupy only a few; for costly work on each row.
 
     One task reads a whole Parquet row group, and some writers put a million rows into one. A table of any
-    real size has enough files and is not shuffled. For a stream, `scan` is a batch read of the same files.
+    real size has enough splits and is not shuffled. For a stream, `scan` is a batch read of the same files.
     """
     scan = rows if scan is None else scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    if scan.rdd.getNumPartitions() > cores:
         return rows
     by_task = scan.groupBy(F.spark_partition_id()).count()
     tasks, most_rows = by_task.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()

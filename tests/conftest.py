@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cardsieve.operators import ordered
+from cardsieve.operators import ordered, skew
 from cardsieve.session import build_session
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.store import Store
@@ -64,8 +64,9 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: shuffled joins, and keys split into ranges."""
+    """Make small inputs take the paths of large ones: shuffled joins, and hot keys salted or split."""
     monkeypatch.setattr(ordered, "MIN_RANGE_ROWS", 4)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
