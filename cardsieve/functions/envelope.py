@@ -1,15 +1,15 @@
 """The JSON envelope of a change: ``{"payload": {"op": ..., "source": {...}, "before": row, "after": row}}``.
 
-``from_json`` is fast but lenient: it ignores text after the first value, salvages some broken documents, reads a
-bare NaN as a number and takes any JSON value for a string. So each message is parsed by it once, and only the few
-results that leave a doubt are checked by a second, stricter parser.
+``from_json`` is fast but lenient: it ignores text after the first value, salvages some broken documents and takes
+any JSON value for a string. So each message is parsed by it once, and only the few results that leave a doubt are
+checked against a second parse, into a variant, which keeps the type that each value was sent with.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from cardsieve.schemas import WIRE, columns_of_type, struct_of
 
@@ -17,17 +17,11 @@ _TEXT = "CAST(value AS STRING)"
 
 # Inside a wrapper, text that trails the message is either an error or hides the end marker.
 _WRAPPED = f"""concat('{{"message":', {_TEXT}, ',"ended":true}}')"""
+_AS_VARIANT = f"try_parse_json({_WRAPPED})"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# For each column type: when a parsed value `x` may have been made out of another JSON type, and the JSON that
-# the column does take. Text takes strings and whole numbers; a double takes numbers and three spellings.
-_DOUBTFUL = {
-    StringType: "x LIKE '{%' OR x LIKE '[%' OR x IN ('true', 'false') OR x LIKE '%.%' AND x RLIKE '^[-.0-9E]+$'",
-    DoubleType: "abs(x) = double('Infinity')",
-}
-_ACCEPTED = {
-    StringType: '^"|^-?[0-9]+$',
-    DoubleType: '^[^"]|^"(NaN|-?Infinity)"$',
-}
+# Whether the text `x` may have been made out of an object, an array, a boolean or a fraction.
+_LOOKS_COERCED = "x LIKE '{%' OR x LIKE '[%' OR x IN ('true', 'false') OR x LIKE '%.%' AND x RLIKE '^[-.0-9E]+$'"
 
 
 def message_text() -> Column:
@@ -45,44 +39,45 @@ def parse_envelope(fields: Sequence[str]) -> Column:
     payload = struct_of(op=StringType(), source=struct_of(lsn=LongType(), ts_ms=LongType()), **images)
     wrapper = struct_of(message=struct_of(payload=payload), ended=BooleanType(), _corrupt_record=StringType())
 
-    parsed = f"from_json({_WRAPPED}, '{wrapper.simpleString()}', map('allowSingleQuotes', 'false'))"
-    plainly_valid = f"json._corrupt_record IS NULL AND {_TEXT} NOT LIKE ALL ('%NaN%', '%Inf%', '%INF%')"
-    valid = f"json.ended AND ({plainly_valid} OR json_object_keys({_WRAPPED}) IS NOT NULL)"
-    doubtful = " OR ".join(_doubt_sql(name, row) for name, row in images.items())
-    strict_images = ", ".join(f"{_strict_sql(name, row)} AS {name}" for name, row in images.items())
-    strict = f"struct(struct(json.message.payload.op, json.message.payload.source, {strict_images}) AS payload)"
-    return _with_json(parsed, f"IF({valid}, IF({doubtful}, {strict}, json.message), NULL)")
+    texts = [_parsed(image, name) for image, row in images.items() for name in columns_of_type(row, StringType)]
+    checked = [_parsed("op"), _parsed("source"), *(_checked_image(image, row) for image, row in images.items())]
+    envelope = f"""CASE
+        WHEN json.ended IS NULL OR json.message IS NULL THEN NULL
+        WHEN json._corrupt_record IS NULL AND exists(array({", ".join(texts)}), x -> {_LOOKS_COERCED}) IS NOT TRUE
+            THEN json.message
+        WHEN json_object_keys({_WRAPPED}) IS NOT NULL
+            THEN {_let("sent", _AS_VARIANT, f"struct(struct({', '.join(checked)}) AS payload)")}
+    END"""
+    return F.expr(_let("json", f"from_json({_WRAPPED}, '{wrapper.simpleString()}', {_STANDARD_JSON})", envelope))
 
 
 def after_image_types() -> Column:
     """Each name sent in the after-image, mapped to the SQL name of its value's type; null without one."""
-    image = "try_variant_get(json, '$.message.payload.after', 'map<string, variant>')"
-    types = f"transform_values({image}, (name, sent) -> substring_index(schema_of_variant(sent), '(', 1))"
-    return _with_json(f"try_parse_json({_WRAPPED})", f"IF(try_variant_get(json, '$.ended', 'boolean'), {types}, NULL)")
-
-
-def _with_json(parsed: str, result: str) -> Column:
-    """`result`, in which `json` stands for `parsed`. As a lambda's argument, it is evaluated only once."""
-    return F.expr(f"transform(array({parsed}), json -> {result})[0]")
-
-
-def _doubt_sql(image: str, row: StructType) -> str:
-    """Whether any value of the image needs a second look."""
-    tests = []
-    for kind, test in _DOUBTFUL.items():
-        values = ", ".join(f"json.message.payload.{image}.{name}" for name in columns_of_type(row, kind))
-        tests.append(f"exists(array({values}), x -> {test})" if values else "false")
-    return " OR ".join(tests)
-
-
-def _strict_sql(image: str, row: StructType) -> str:
-    """The image without the values whose JSON type their column does not take."""
-    lenient = f"json.message.payload.{image}"
-    values = []
-    for field in row:
-        value = f"{lenient}.{field.name}"
-        if accepted := _ACCEPTED.get(type(field.dataType)):
-            as_sent = f"to_json(try_variant_get(try_parse_json({_TEXT}), '$.payload.{image}.{field.name}'))"
-            value = f"IF({as_sent} NOT RLIKE '{accepted}', NULL, {value})"
-        values.append(f"{value} AS {field.name}")
-    return f"IF({lenient} IS NULL, NULL, struct({', '.join(values)}))"
+    image = "try_variant_get(sent, '$.message.payload.after', 'map<string, variant>')"
+    types = f"transform_values({image}, (name, x) -> substring_index(schema_of_variant(x), '(', 1))"
+    return F.expr(_let("sent", _AS_VARIANT, f"IF(try_variant_get(sent, '$.ended', 'boolean'), {types}, NULL)"))
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for `value`. As a lambda's argument, that is evaluated only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _parsed(*path: str) -> str:
+    return ".".join(["json.message.payload", *path])
+
+
+def _checked_image(image: str, row: StructType) -> str:
+    values = ", ".join(f"{_checked_value(image, field)} AS {field.name}" for field in row)
+    return f"IF({_parsed(image)} IS NULL, NULL, struct({values})) AS {image}"
+
+
+def _checked_value(image: str, field: StructField) -> str:
+    """Text takes strings and whole numbers. A double takes numbers and the three strings for what is not finite."""
+    parsed, path = _parsed(image, field.name), f"'$.message.payload.{image}.{field.name}'"
+    if field.dataType == StringType():
+        return f"""IF(to_json(try_variant_get(sent, {path})) NOT RLIKE '^"|^-?[0-9]+$', NULL, {parsed})"""
+    if field.dataType == DoubleType():
+        spelled = f"try_variant_get(sent, {path}, 'string')"
+        return f"IF({spelled} IN ('NaN', 'Infinity', '-Infinity'), double({spelled}), {parsed})"
+    return parsed

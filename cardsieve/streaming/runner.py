@@ -1,5 +1,6 @@
 """Running a stream into one or more sinks."""
 
+import json
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.scratch import cached
+from cardsieve.sources.files import Location
 
 # Writes a micro-batch under its id. It may be given the same batch again, and must then add nothing.
 Sink = Callable[[DataFrame, str], None]
@@ -43,9 +45,10 @@ def fan_out(
     A batch is computed once however many sinks there are. Its id includes that of the checkpoint, so a job
     that is given a new progress folder cannot mistake its batches for those of an earlier one.
     """
+    checkpoint = Location(stream.sparkSession, run.progress) / "checkpoint"
 
     def write(batch: DataFrame, number: int) -> None:
-        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        checkpoint_id = json.loads((checkpoint / "metadata").read_text())["id"]
         rows = prepare(batch) if prepare else batch
         with cached(rows) if len(sinks) > 1 or mode == "update" else nullcontext():
             if mode == "update":
@@ -56,4 +59,4 @@ def fan_out(
 
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{run.progress}/checkpoint")
+    return writer.start(checkpointLocation=checkpoint.path)
