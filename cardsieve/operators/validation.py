@@ -1,5 +1,8 @@
 """Why a transaction cannot be scored or stored."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +31,9 @@ def split_scorable(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_by_text_limits(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows whose texts fit the declared lengths, and the others with their `overlong_columns`."""
-    overlong = names_where({name: F.length(name) > limit for name, limit in text_limits(schema).items()})
-    refused = rows.filter(overlong.isNotNull()).withColumn("overlong_columns", overlong)
-    return rows.filter(overlong.isNull()), refused
+    # A text's bytes are known at once, so its code points are counted only if there are too many of those.
+    overlong = {
+        name: (F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in text_limits(schema).items()
+    }
+    is_refused = reduce(or_, overlong.values()).eqNullSafe(True)
+    return rows.filter(~is_refused), rows.filter(is_refused).withColumn("overlong_columns", names_where(overlong))

@@ -194,6 +194,7 @@ def test_a_newly_trained_model_largely_agrees_with_the_deployed_one(spark, mediu
     rows = sorted(streams.scored_by_new_model(spark, medium_dir).collect())
     assert [row[:2] for row in rows] == [row[:2] for row in deployed]
     assert mean_recall([row[2] for row in deployed], [row.is_fraud for row in rows]) > 0.85
+    assert fmean(new.is_fraud for new, old in zip(rows, deployed, strict=True) if not old[2]) < 0.15
 
 
 def test_a_running_job_switches_models_and_says_which_scored_what(spark, small_dir):
