@@ -2,10 +2,11 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, datetime
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +96,17 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> D
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed all of them on."""
+
+    def die_at_the_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    return rows.mapInArrow(die_at_the_end, rows.schema)
+
+
 def message_rows(values: Iterable[bytes | None], first_offset: int = 0, **position) -> list[dict]:
     defaults = {"msg_partition": 0, "msg_time": datetime(2024, 2, 1)}
     return [defaults | position | {"msg_offset": n, "value": value} for n, value in enumerate(values, first_offset)]

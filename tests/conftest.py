@@ -15,10 +15,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session whose zone is half an hour off whole hours, to show that no result depends on it."""
+    """A local session that gives a task two attempts, as a cluster would.
+
+    Its zone is half an hour off whole hours, to show that no result depends on it.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -9,12 +9,12 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 
 from cardsieve.jobs import loading, upkeep
 from cardsieve.schemas import RAW, SCORED, TIME, struct_of
-from cardsieve.scratch import scratch_folder
+from cardsieve.scratch import materialize, scratch_folder
 from cardsieve.sources.files import Location
 from cardsieve.sources.splits import spread
 from cardsieve.sources.tables import AppendTable, KeyedTable, Snapshot
 from cardsieve.streaming.runner import Run, fan_out
-from tests.builders import SMALL_FOREST, frame, transaction
+from tests.builders import SMALL_FOREST, dying_once, frame, transaction
 from tests.comparison import assert_same_rows, rows_of
 
 MONDAY, TUESDAY = datetime(2024, 1, 29, 0, 10), datetime(2024, 1, 30, 23, 50)
@@ -60,6 +60,13 @@ def test_a_batch_that_broke_off_is_completed_when_it_comes_again(spark, store, m
     assert table.read().count() == 4
 
 
+def test_tasks_that_die_in_mid_write_leave_nothing_behind(awkward_data, store):
+    rows = awkward_data.scored
+    store.scored.append(dying_once(rows), "1", in_time_order=True)
+    assert_same_rows(rows_of(store.scored.read().select(*SCORED.names)), rows_of(rows))
+    assert_same_rows(rows_of(materialize(dying_once(rows), "test")), rows_of(rows))
+
+
 def test_a_move_that_stopped_halfway_is_resumed(spark, tmp_path):
     files = ["aside/day=1/b/1", "aside/day=1/b/2", "aside/day=2/b/3", "aside/_marker", "table/day=1/b/1"]
     for file in map(tmp_path.joinpath, files):
