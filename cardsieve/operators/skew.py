@@ -15,6 +15,10 @@ _MIN_HOT_SHARE = 1e-4
 # A key that is just hot is expected this often in the sample, and taken for hot if it is there half as often.
 _EXPECTED_HITS = 50
 
+MAX_BROADCAST_BYTES = 128 << 20
+
+_COPIES_PER_STRETCH = 10_000
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -73,5 +77,24 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough to be copied to every executor. Its rows are measured as JSON."""
+    size = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return size <= MAX_BROADCAST_BYTES
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """`rows` with `copy`, which counts equal rows from 0 and so tells them apart, the same in any layout.
+
+    Equal rows are counted and then written out again in stretches, so a flood of them is never in one task.
+    """
+    last, first = F.col("copy") - 1, F.col("_first")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copy"))
+    stretches = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_STRETCH))))
+    dealt = stretches.filter(first == 0).union(stretches.filter(first > 0).repartition(shuffle_width(rows), first))
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_STRETCH - 1, last))
+    return dealt.select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def _fingerprint_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
