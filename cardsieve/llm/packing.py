@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import has_fingerprint, hot_keys
+from cardsieve.operators.skew import number_copies
 from cardsieve.scratch import materialize
 
 _PLACED = "bin_id long, bin_offset int, doc_id long, piece int, doc_offset long, n_tokens int, source string"
@@ -29,7 +29,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2_048, shard_size: int = 8_1
     Repeated rows and rows without an id are packed like any other. Among equally long pieces the smaller id goes
     first, and among equally tight bins the older one is taken.
 
-    Pieces are dealt by id to shards of about `shard_size`, each packed on its own. A large source or cluster is so
+    Pieces are dealt by a hash to shards of about `shard_size`, each packed on its own. A large source or cluster is so
     spread over all shards, where it finds other pieces to share bins with.
     """
     if capacity < 1:
@@ -43,7 +43,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2_048, shard_size: int = 8_1
         length.alias("n_tokens"),
         F.posexplode(offsets).alias("piece", "doc_offset"),
     ).withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("doc_offset"), F.lit(capacity)).cast("int"))
-    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = materialize(pieces, "pieces")
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster_id")]
@@ -55,8 +55,8 @@ def pack_sequences(docs: DataFrame, capacity: int = 2_048, shard_size: int = 8_1
         return placed.add_column(0, "bin_id", pa.array((key[0].as_py() << 32) + np.array(bins), mask=sizes == 0))
 
     shards = max(1, -(-pieces.count() // shard_size))
-    salt = F.when(has_fingerprint(["doc_id", "piece"], hot_keys(pieces, ["doc_id", "piece"])), F.col("row"))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", salt), F.lit(shards))).drop("row")
+    dealt = number_copies(pieces)
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*dealt.columns), F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED)
 
 
