@@ -2,23 +2,39 @@
 
 ``from_json`` is fast but lenient: it ignores text after the first value, salvages some broken documents and takes
 any JSON value for a string. So each message is parsed by it once, and only the few results that leave a doubt are
-checked against a second parse, into a variant, which keeps the type that each value was sent with.
+checked against a second parse, of each wanted field into a variant, which keeps the type that it was sent with.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from cardsieve.schemas import WIRE, columns_of_type, struct_of
 
 _TEXT = "CAST(value AS STRING)"
 
-# Inside a wrapper, text that trails the message is either an error or hides the end marker.
-_WRAPPED = f"""concat('{{"message":', {_TEXT}, ',"ended":true}}')"""
-_AS_VARIANT = f"try_parse_json({_WRAPPED})"
+# The message is parsed as the middle one of three items, between two that hold its own hash. No message can contain
+# that, so if the three come out like this, it was exactly one JSON value.
+_MARK = "xxhash64(value)"
+_WRAPPED = f"""concat('{{"items":[{{"mark":', {_MARK}, '}},', {_TEXT}, ',{{"mark":', {_MARK}, '}}]}}')"""
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_IS_ONE_OBJECT = f"""size(json.items) = 3 AND get(json.items, 1) IS NOT NULL
+    AND get(json.items, 0).mark = get(json.items, 2).mark AND get(json.items, 0).mark = {_MARK}"""
+_IS_VALID = f"json_object_keys({_WRAPPED}) IS NOT NULL"
+
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Whether the text `x` may have been made out of an object, an array, a boolean or a fraction.
 _LOOKS_COERCED = "x LIKE '{%' OR x LIKE '[%' OR x IN ('true', 'false') OR x LIKE '%.%' AND x RLIKE '^[-.0-9E]+$'"
@@ -37,25 +53,59 @@ def parse_envelope(fields: Sequence[str]) -> Column:
     after = StructType([field for field in WIRE if field.name in fields])
     images = {"before": struct_of(trans_num=StringType()), "after": after}
     payload = struct_of(op=StringType(), source=struct_of(lsn=LongType(), ts_ms=LongType()), **images)
-    wrapper = struct_of(message=struct_of(payload=payload), ended=BooleanType(), _corrupt_record=StringType())
-
     texts = [_parsed(image, name) for image, row in images.items() for name in columns_of_type(row, StringType)]
     checked = [_parsed("op"), _parsed("source"), *(_checked_image(image, row) for image, row in images.items())]
+    as_sent = _from_json(struct_of(**{image: _all_as(VariantType(), row.names) for image, row in images.items()}))
     envelope = f"""CASE
-        WHEN json.ended IS NULL OR json.message IS NULL THEN NULL
+        WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN NULL
         WHEN json._corrupt_record IS NULL AND exists(array({", ".join(texts)}), x -> {_LOOKS_COERCED}) IS NOT TRUE
-            THEN json.message
-        WHEN json_object_keys({_WRAPPED}) IS NOT NULL
-            THEN {_let("sent", _AS_VARIANT, f"struct(struct({', '.join(checked)}) AS payload)")}
+            THEN struct({_parsed()})
+        WHEN {_IS_VALID}
+            THEN {_let("sent", as_sent, f"struct(struct({', '.join(checked)}) AS payload)")}
     END"""
-    return F.expr(_let("json", f"from_json({_WRAPPED}, '{wrapper.simpleString()}', {_STANDARD_JSON})", envelope))
+    return F.expr(_let("json", _from_json(payload), envelope))
 
 
 def after_image_types() -> Column:
-    """Each name sent in the after-image, mapped to the SQL name of its value's type; null without one."""
-    image = "try_variant_get(sent, '$.message.payload.after', 'map<string, variant>')"
-    types = f"transform_values({image}, (name, x) -> substring_index(schema_of_variant(x), '(', 1))"
-    return F.expr(_let("sent", _AS_VARIANT, f"IF(try_variant_get(sent, '$.ended', 'boolean'), {types}, NULL)"))
+    """Each name sent in the after-image, mapped to the SQL name of its value's type; null without one.
+
+    A null, and any value under a name that is no column, has the type VOID.
+    """
+    known = (f"'{name}', schema_of_variant({_parsed('after', name, of='sent')})" for name in WIRE.names)
+    type_names = "transform(names, name -> coalesce(substring_index(try_element_at(known, name), '(', 1), 'VOID'))"
+    types = _let("names", f"array_distinct(map_keys({_parsed('after')}))", f"map_from_arrays(names, {type_names})")
+    as_sent = _from_json(struct_of(after=_all_as(VariantType(), WIRE.names)))
+    types = _let("sent", as_sent, _let("known", f"map({', '.join(known)})", types))
+    is_readable = f"{_IS_ONE_OBJECT} AND (json._corrupt_record IS NULL OR {_IS_VALID})"
+    names = _from_json(struct_of(after=MapType(StringType(), StringType())))
+    return F.expr(_let("json", names, f"IF({is_readable}, {types}, NULL)"))
+
+
+def with_payload_wrapper() -> Column:
+    """The message's value, taken for the payload itself if it is a JSON object without one."""
+    is_bare = ~F.array_contains(F.json_object_keys(message_text()), "payload") & parse_envelope(["amt"]).isNotNull()
+    return F.when(is_bare, F.concat(F.lit(b'{"payload":'), "value", F.lit(b"}"))).otherwise(F.col("value"))
+
+
+def unquoted_numbers() -> Column:
+    """A struct of the after-image's number fields, in which text that is exactly a JSON number reads as one."""
+    numbers = [field for field in WIRE if field.dataType != StringType()]
+    values = (
+        f"try_cast(regexp_substr({_parsed('after', name)}, r'{_JSON_NUMBER}') AS {kind}) AS {name}"
+        for name, kind in ((field.name, field.dataType.simpleString()) for field in numbers)
+    )
+    texts = _from_json(struct_of(after=_all_as(StringType(), [field.name for field in numbers])))
+    return F.expr(_let("json", texts, f"struct({', '.join(values)})"))
+
+
+def _from_json(payload: StructType) -> str:
+    items = ArrayType(struct_of(mark=LongType(), payload=payload))
+    schema = struct_of(items=items, _corrupt_record=StringType())
+    return f"from_json({_WRAPPED}, '{schema.simpleString()}', {_STANDARD_JSON})"
+
+
+def _all_as(kind: DataType, names: Sequence[str]) -> StructType:
+    return struct_of(**dict.fromkeys(names, kind))
 
 
 def _let(name: str, value: str, result: str) -> str:
@@ -63,8 +113,8 @@ def _let(name: str, value: str, result: str) -> str:
     return f"transform(array({value}), {name} -> {result})[0]"
 
 
-def _parsed(*path: str) -> str:
-    return ".".join(["json.message.payload", *path])
+def _parsed(*path: str, of: str = "json") -> str:
+    return ".".join([f"get({of}.items, 1).payload", *path])
 
 
 def _checked_image(image: str, row: StructType) -> str:
@@ -74,10 +124,12 @@ def _checked_image(image: str, row: StructType) -> str:
 
 def _checked_value(image: str, field: StructField) -> str:
     """Text takes strings and whole numbers. A double takes numbers and the three strings for what is not finite."""
-    parsed, path = _parsed(image, field.name), f"'$.message.payload.{image}.{field.name}'"
+    parsed, sent = _parsed(image, field.name), _parsed(image, field.name, of="sent")
     if field.dataType == StringType():
-        return f"""IF(to_json(try_variant_get(sent, {path})) NOT RLIKE '^"|^-?[0-9]+$', NULL, {parsed})"""
+        # An object with a repeated key has no variant. Without one, a text is judged by its looks.
+        is_text = f"""coalesce(to_json({sent}) RLIKE '^"|^-?[0-9]+$', NOT {_let("x", parsed, _LOOKS_COERCED)})"""
+        return f"IF({is_text}, {parsed}, NULL)"
     if field.dataType == DoubleType():
-        spelled = f"try_variant_get(sent, {path}, 'string')"
+        spelled = f"try_variant_get({sent}, '$', 'string')"
         return f"IF({spelled} IN ('NaN', 'Infinity', '-Infinity'), double({spelled}), {parsed})"
     return parsed

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import days_to_date, whole_seconds
-from cardsieve.functions.envelope import parse_envelope
+from cardsieve.functions.envelope import parse_envelope, unquoted_numbers, with_payload_wrapper
 from cardsieve.functions.text import full_name
-from cardsieve.operators.validation import bad_features, unscorable_reason
-from cardsieve.schemas import FEATURES, POSITION, TIME, WIRE
+from cardsieve.operators.validation import bad_features, has_overlong_text, unscorable_reason
+from cardsieve.schemas import FEATURES, NORMALIZED, POSITION, TIME, WIRE
 
 INSERT, UPDATE, SNAPSHOT_READ, DELETE = "c", "u", "r", "d"
 OPERATIONS = (INSERT, UPDATE, SNAPSHOT_READ, DELETE)
@@ -65,10 +65,24 @@ def with_reject_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("bad_features", bad_features())
 
 
-def checked_transactions(messages: DataFrame) -> DataFrame:
-    """One normalized row per message. One that cannot be scored has a `reason` and keeps its `value`."""
-    checked = with_reject_reason(parse_messages(messages))
-    return normalize(to_table_types(checked)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+def checked_transactions(messages: DataFrame, *, check_lengths: bool = False) -> DataFrame:
+    """One normalized row per message. One that cannot be scored has a `reason` and keeps its `value`.
+
+    With `check_lengths`, so does one with a text that is longer than the scored table declares.
+    """
+    checked = normalize(to_table_types(with_reject_reason(parse_messages(messages))))
+    if check_lengths:
+        overlong = F.when(has_overlong_text(NORMALIZED), "overlong_text")
+        checked = checked.withColumn("reason", F.coalesce("reason", overlong))
+    return checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def mended_transactions(messages: DataFrame) -> DataFrame:
+    """The messages that can be scored if a missing payload wrapper and quoted numbers are forgiven, in table types."""
+    wrapped = messages.withColumn("value", F.explode(F.array(with_payload_wrapper())))
+    parsed = parse_messages(wrapped).withColumn("_numbers", F.explode(F.array(unquoted_numbers())))
+    numbers = {name: F.coalesce(name, f"_numbers.{name}") for name in parsed.schema["_numbers"].dataType.names}
+    return to_table_types(parsed.withColumns(numbers).drop("_numbers")).filter(unscorable_reason().isNull())
 
 
 def accepted_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -29,11 +29,18 @@ def split_scorable(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return transactions.filter(reason.isNull()), rejected.withColumn("bad_features", bad_features())
 
 
+def has_overlong_text(schema: StructType) -> Column:
+    """Whether any text of the row is longer than declared. Never null itself."""
+    return reduce(or_, _overlong(schema).values()).eqNullSafe(True)
+
+
 def split_by_text_limits(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows whose texts fit the declared lengths, and the others with their `overlong_columns`."""
+    is_refused, names = has_overlong_text(schema), names_where(_overlong(schema))
+    return rows.filter(~is_refused), rows.filter(is_refused).withColumn("overlong_columns", names)
+
+
+def _overlong(schema: StructType) -> dict[str, Column]:
     # A text's bytes are known at once, so its code points are counted only if there are too many of those.
-    overlong = {
-        name: (F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in text_limits(schema).items()
-    }
-    is_refused = reduce(or_, overlong.values()).eqNullSafe(True)
-    return rows.filter(~is_refused), rows.filter(is_refused).withColumn("overlong_columns", names_where(overlong))
+    limits = text_limits(schema).items()
+    return {name: (F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in limits}

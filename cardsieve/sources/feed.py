@@ -19,14 +19,27 @@ StartingPoint = Literal["earliest", "latest"] | datetime
 
 # A backlog of files is worked off in micro-batches of about this many bytes for each core.
 BATCH_BYTES_PER_CORE = 128 << 20
+# A backlog in Kafka is worked off in micro-batches of at most this many messages for each core.
+BATCH_MESSAGES_PER_CORE = 100_000
+
+# By default Spark passes over files that are a week older than the newest. Copied files keep their old times.
+_NO_FILE_TOO_OLD = "36500000d"
 
 STARTING_OFFSETS = struct_of(msg_partition=LongType(), last_skipped=LongType())
 _MAX_BROADCAST_PARTITIONS = 1_000_000
+_MAX_PUSHED_PARTITIONS = 256
 
 
-def kafka_options(servers: str, topic: str, start: StartingPoint = "latest") -> dict[str, str]:
+def kafka_options(servers: str, topic: str, start: StartingPoint = "latest", cores: int = 1) -> dict[str, str]:
     """Reader options for one topic. Offsets that the broker no longer has are passed over."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "failOnDataLoss": "false"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "failOnDataLoss": "false",
+        # Without a minimum there is one task per topic partition, however busy that partition is.
+        "minPartitions": str(cores),
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
+    }
     if not isinstance(start, datetime):
         return {**options, "startingOffsets": start}
     start_millis = str(epoch_micros(start) // 1000)
@@ -51,9 +64,7 @@ def kafka_feed(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a topic. Needs Spark's Kafka connector; `options` are passed on to it."""
-    # Without a minimum there is one task per topic partition, however busy that partition is.
-    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-    settings = {**kafka_options(servers, topic, start), **tasks, **(options or {})}
+    settings = {**kafka_options(servers, topic, start, spark.sparkContext.defaultParallelism), **(options or {})}
     return from_kafka_records(spark.readStream.load(format="kafka", **settings))
 
 
@@ -64,7 +75,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NO_FILE_TOO_OLD)
+    return reader.parquet(path)
 
 
 def file_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +101,11 @@ def file_feed_from(spark: SparkSession, path: str, start: StartingPoint, offsets
             skipped = skipped.filter(F.col("msg_time") < instant(start))
         recorded.replace(skipped.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_skipped")))
 
+    # As filters, the offsets let the scan pass over skipped row groups. The join covers any further partitions.
     offsets = recorded.read()
+    longest = offsets.orderBy(F.desc("last_skipped")).take(_MAX_PUSHED_PARTITIONS)
+    conditions = [f"(msg_partition != {partition} OR msg_offset > {offset})" for partition, offset in longest]
+    feed = feed.filter(" AND ".join(conditions) or "true")
     if offsets.count() <= _MAX_BROADCAST_PARTITIONS:
         offsets = F.broadcast(offsets)
     is_new = F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped"))

@@ -14,6 +14,7 @@ from cardsieve.operators.changes import (
     table_changes,
     with_reject_reason,
 )
+from cardsieve.operators.feed_audit import schema_drift
 from cardsieve.operators.scoring import predict
 from cardsieve.schemas import SCORED, TIME
 from cardsieve.sources.feed import from_kafka_records, kafka_options
@@ -56,6 +57,17 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     assert_same_rows(rows_of(decoded), [(0, offset, *row.values()) for offset, row in enumerate(expected)])
 
 
+def test_a_repeated_key_outside_the_columns_changes_nothing(spark):
+    plain = change(transaction(amt="NaN", zip=True, extra={"b": 1}))
+    repeated = (b'{"schema":{"a":1,"a":2},' + plain[1:]).replace(b'"b": 1', b'"b": 1, "b": 2')
+    for read in (decode_changes, schema_drift):
+        assert_same_rows(rows_of(read(messages(spark, repeated))), rows_of(read(messages(spark, plain))))
+    assert schema_drift(messages(spark, repeated)).count() == 3
+    within = plain.replace(b'"F"', b'{"b": 1, "b": 2}')
+    decoded = decode_changes(messages(spark, within))
+    assert rows_of(decoded.select("gender", "zip", "city")) == [(None, None, "Testville")]
+
+
 def test_randomly_damaged_messages_decode_as_by_a_strict_parser(spark):
     random = Random(5)
     pieces = [*(bytes([byte]) for byte in b'{}[]":,\\\'-.e0 \t\n\xff'), b"", b"null", b"true", b"NaN", b"[{}]", b'"x"']
@@ -85,6 +97,11 @@ def test_each_reject_has_the_first_reason_that_applies(spark):
         (GOOD + b" x", "bad_json", None),
         (GOOD + b"}", "bad_json", None),
         (GOOD + GOOD, "bad_json", None),
+        (GOOD + b"," + GOOD, "bad_json", None),
+        (GOOD + b',"x":1', "bad_json", None),
+        (b'1,"message":' + GOOD, "bad_json", None),
+        (GOOD + b',{"mark":0}],"x":[1', "bad_json", None),
+        (b'{}],"items":[{"mark":0},' + GOOD, "bad_json", None),
         (GOOD.replace(b'"', b"'"), "bad_json", None),
         (GOOD.replace(b"12.5", b"12x"), "bad_json", None),
         (b"{}", "no_after", None),
@@ -123,10 +140,12 @@ def test_a_change_needs_an_lsn_an_operation_and_an_id(spark):
 
 def test_kafka_is_read_from_the_end_and_past_lost_offsets():
     # The broker's address is made up.
-    assert kafka_options("broker.invalid:9092", "changes") == {
+    assert kafka_options("broker.invalid:9092", "changes", cores=4) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "changes",
         "failOnDataLoss": "false",
+        "minPartitions": "4",
+        "maxOffsetsPerTrigger": "400000",
         "startingOffsets": "latest",
     }
     assert kafka_options("", "", datetime(1970, 1, 1, 0, 0, 2))["startingTimestamp"] == "2000"
