@@ -1,19 +1,17 @@
 """Experiments that fit many forests: choosing the depth, and replaying a retraining schedule."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import date, datetime, time
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import instant
+from cardsieve.jobs.threads import concurrently
 from cardsieve.operators.evaluation import ranking_quality
 from cardsieve.operators.frames import union_all
-from cardsieve.operators.scoring import PipelineScorer, Scorer, predict
+from cardsieve.operators.scoring import predict
 from cardsieve.operators.training import fit_as_is, fit_balanced, random_forest
 from cardsieve.operators.training_data import (
     ROW_KEY,
@@ -31,12 +29,6 @@ from cardsieve.sources.models import save_and_compile, save_model
 DEPTHS = (3, 5, 8)
 FOLDS = 3
 
-# One fit is a long chain of short Spark jobs. A few fits side by side keep the executors busy.
-_CONCURRENT_FITS = 4
-
-# From this many rows on, a trial's forest scores them sooner if it is first saved and compiled.
-_WORTH_COMPILING_ROWS = 500_000
-
 _VALIDATION_REPORT = (
     "max_depth int, fold int, validation_rows bigint, validation_frauds bigint, roc_area double, is_best boolean"
 )
@@ -58,11 +50,6 @@ def choose_depth(
     overall = sum(held_out.values(), ClassCounts(0, 0))
     overall.require_both()
 
-    def scorer_of(model: PipelineModel) -> Scorer:
-        if overall.total < _WORTH_COMPILING_ROWS:
-            return PipelineScorer(model)
-        return save_and_compile(spark, model, scratch_folder(spark, "trial"))
-
     def validate(number: int) -> DataFrame:
         """The fold's scores at every depth. The history is read once to train and once to score."""
         counts = overall - held_out[number]
@@ -70,14 +57,14 @@ def choose_depth(
         scores = rows.filter(F.col("fold") == number)
         for depth in depths:
             model = fit_as_is(balanced, counts.balanced_total, random_forest(seed, depth))
-            scores = scorer_of(model).score(scores, str(depth))
+            scores = save_and_compile(spark, model, scratch_folder(spark, "trial")).score(scores, str(depth))
         scores = scores.unpivot(["fold", "is_fraud"], list(map(str, depths)), "max_depth", "fraud_probability")
         return scores.withColumn("max_depth", F.col("max_depth").cast("int"))
 
     testable = [n for n, counts in held_out.items() if counts.has_both and (overall - counts).has_both]
     areas, best = {}, min(depths)
     if testable:
-        scores = _concurrently(spark, validate, [(number,) for number in testable])
+        scores = concurrently(spark, validate, [(number,) for number in testable])
         results = ranking_quality(union_all(scores), ["max_depth", "fold"]).collect()
         areas = {(row.max_depth, row.fold): row.roc_area for row in results}
         best = max(sorted(depths), key=lambda depth: fmean(areas[depth, number] for number in testable))
@@ -117,11 +104,4 @@ def backtest(history: DataFrame, dates: Sequence[date], models_path: str, seed:
         )
 
     days = sorted(set(dates))
-    return union_all(_concurrently(history.sparkSession, retrain, zip(days, [*days[1:], None], strict=True)))
-
-
-def _concurrently(spark: SparkSession, work: Callable[..., DataFrame], calls: Iterable[tuple]) -> list[DataFrame]:
-    """Call `work` with each tuple of arguments, in threads that keep the caller's job group and tags."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), *arguments) for arguments in calls]
-        return [call.result() for call in pending]
+    return union_all(concurrently(history.sparkSession, retrain, zip(days, [*days[1:], None], strict=True)))

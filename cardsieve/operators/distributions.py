@@ -16,9 +16,12 @@ from cardsieve.scratch import materialize
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 DRIFT_BINS = 10
 
-# A quantile sketch misses the wanted rank by at most one part in this many.
-_SKETCH_ACCURACY = 10_000
-_SKETCHES_PER_CORE = 2
+# A KLL sketch of this size misses the wanted rank by less than `_SKETCH_ERROR` of the rows, but for rare bad luck.
+_SKETCH_SIZE = 16_384
+_SKETCH_ERROR = 0.0005
+
+# Tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+_SKETCH_GROUPS = 512
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -45,19 +48,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def quantiles_by_label(history: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated quantiles of every feature within each label, from sketches that are merged across tasks."""
-    shares = [percent / 100 for percent in percents]
-    sketches = (
-        F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias(name) for name in FEATURES
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
-    return (
-        _in_few_tasks(history)
-        .groupBy("is_fraud")
-        .agg(F.count("*").alias("row_count"), *sketches)
-        .unpivot(["is_fraud", "row_count"], list(FEATURES), "feature", "estimates")
-        .select("*", by_percent)
-        .select("feature", "is_fraud", "pct", "row_count", "estimate")
-    )
+    values = history.select("is_fraud", F.posexplode(feature_array()).alias("index", "value"))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("pct", "estimate")
+    feature = F.get(F.lit(list(FEATURES)), "index").alias("feature")
+    sketched = _sketched(values, ["is_fraud", "index"], [percent / 100 for percent in percents]).select("*", by_percent)
+    return sketched.select(feature, "is_fraud", "pct", F.col("n").alias("row_count"), "estimate")
 
 
 def equal_frequency_cuts(rows: DataFrame, features: Sequence[str] = FEATURES, bins: int = DRIFT_BINS) -> DataFrame:
@@ -65,35 +60,14 @@ def equal_frequency_cuts(rows: DataFrame, features: Sequence[str] = FEATURES, bi
 
     Cut k is exactly the value of rank ceil(k * n / bins), yet nothing large is sorted. A sketch first brackets
     each cut. Values between the brackets are then lumped together, which keeps all ranks and leaves only a
-    sliver of the values to be put in order.
+    sliver of the values to be put in order. Should a cut turn out to lie in a lump, the brackets are widened.
     """
-    value, margin = F.col("value"), 3 / _SKETCH_ACCURACY
-    shares = [k / bins + side for k in range(1, bins) for side in (-margin, margin)]
-    values = _finite_values(rows, features)
-    sketches = _in_few_tasks(values).groupBy("index").agg(
-        F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("brackets"),
-        F.count("*").alias("n"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    )
-    # One row per feature.
-    sketches = F.broadcast(materialize(sketches, "brackets"))
-
-    brackets = [(F.col("brackets")[low], F.col("brackets")[low + 1]) for low in range(0, len(shares), 2)]
-    lumped = F.coalesce(*(F.when(value >= low, F.least(value, high)) for low, high in reversed(brackets)), "least")
-    counts = values.join(sketches, "index").groupBy("index", lumped.alias("value")).count()
-    ranked = running(materialize(counts, "value-counts"), ["index"], "value", before={"below": sum_of("count")})
-
-    def cuts_up_to(rank: str) -> Column:
-        return F.expr(f"least(({rank}) * {bins} DIV n, {bins - 1})")
-
-    cuts_here = F.array_repeat(value, (cuts_up_to("below + count") - cuts_up_to("below")).cast("int"))
-    return (
-        ranked.join(sketches, "index")
-        .withColumn("cut", F.explode(cuts_here))
-        .groupBy("index", "least", "greatest")
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    )
+    values, margin = _finite_values(rows, features), _SKETCH_ERROR
+    while True:
+        cuts = materialize(_bracketed_cuts(values, bins, margin), "cuts")
+        if cuts.filter("in_lump").isEmpty():
+            return cuts.drop("in_lump")
+        margin = 4 * abs(margin)
 
 
 def feature_drift(base: DataFrame, live: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -104,7 +78,7 @@ def feature_drift(base: DataFrame, live: DataFrame, features: Sequence[str] = FE
     counts = (
         union_labelled("side", base=_finite_values(base, features), live=_finite_values(live, features))
         # One row per feature.
-        .join(F.broadcast(materialize(equal_frequency_cuts(base, features), "cuts")), "index", "left")
+        .join(F.broadcast(equal_frequency_cuts(base, features)), "index", "left")
         .groupBy("index", "side", F.zeroifnull(cuts_below).alias("bin"), outside.alias("outside"))
         .count()
     )
@@ -131,9 +105,43 @@ def feature_drift(base: DataFrame, live: DataFrame, features: Sequence[str] = FE
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task leaves a sketch for one task to merge. This makes their number follow the cores, not the data."""
-    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+def _sketched(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """For each key: the number `n` of its values, the `least`, the `greatest` and the estimated `quantiles`."""
+    value, totals = F.col("value"), (F.sum("n"), F.min("least"), F.max("greatest"))
+    grouped = values.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy(*keys, "group")
+    partial = grouped.agg(
+        F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
+        F.count("*").alias("n"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    )
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", _SKETCH_SIZE), F.lit(list(shares)))
+    return partial.groupBy(*keys).agg(quantiles, *totals).toDF(*keys, "quantiles", "n", "least", "greatest")
+
+
+def _bracketed_cuts(values: DataFrame, bins: int, margin: float) -> DataFrame:
+    value = F.col("value")
+    shares = [min(1.0, max(0.0, k / bins + side)) for k in range(1, bins) for side in (-margin, margin)]
+    # One row per feature.
+    sketches = F.broadcast(materialize(_sketched(values, ["index"], shares), "brackets"))
+
+    brackets = [(F.col("quantiles")[low], F.col("quantiles")[low + 1]) for low in range(0, len(shares), 2)]
+    # A lump is named by the bracket's end below it, and stands apart from that value itself.
+    nearest = F.coalesce(*(F.when(value >= low, F.least(value, high)) for low, high in reversed(brackets)), "least")
+    lumps = values.join(sketches, "index").groupBy("index", nearest.alias("nearest"), (value > nearest).alias("beyond"))
+    counts = lumps.agg(F.min(value).alias("value"), F.count("*").alias("count"), F.max(value).alias("last"))
+    ranked = running(materialize(counts, "value-counts"), ["index"], "value", before={"below": sum_of("count")})
+
+    def cuts_up_to(rank: str) -> Column:
+        return F.expr(f"least(({rank}) * {bins} DIV n, {bins - 1})")
+
+    cuts_here = F.array_repeat(value, (cuts_up_to("below + count") - cuts_up_to("below")).cast("int"))
+    return (
+        ranked.join(sketches, "index")
+        .withColumn("cut", F.explode(cuts_here))
+        .groupBy("index", "least", "greatest")
+        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.bool_or(F.col("last") > value).alias("in_lump"))
+    )
 
 
 def _rows_where(condition: Column) -> Column:

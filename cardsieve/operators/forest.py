@@ -1,11 +1,13 @@
 """A random forest given as a node table, scored by a Spark SQL expression.
 
-Each tree becomes nested IFs, which Spark compiles to JVM code. Scoring is then a projection: no shuffle, no
-Python worker and no feature vector, on a batch or on a stream.
+A tree of the usual size becomes nested IFs, which Spark compiles to JVM code. Deeper trees, and those beyond the
+first few hundred, are walked through arrays of their nodes instead, which gives the same leaves and keeps the plan
+small. Scoring is a projection either way: no shuffle, no Python worker and no feature vector, on a batch or a stream.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.schemas import FEATURES, FOREST_NODES
 
-# Room for 100 full trees of depth 8. A larger forest is scored as a saved MLlib pipeline instead.
-MAX_NODES = 55_000
+_MAX_NESTED_DEPTH = 6
+_MAX_NESTED_TREES = 200
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,15 @@ class Forest:
         self._roots = sorted((n for n in self._nodes.values() if n.node_depth == 0), key=lambda n: n.tree_id)
         if not self._roots:
             raise ValueError("the node table holds no tree")
+        deep = {node.tree_id for node in self._nodes.values() if node.node_depth > _MAX_NESTED_DEPTH}
+        self._nested = [root for root in self._roots if root.tree_id not in deep][:_MAX_NESTED_TREES]
+        nested = {root.tree_id for root in self._nested}
+        self._walked = [node for _, node in sorted(self._nodes.items()) if node.tree_id not in nested]
 
     @classmethod
     def from_table(cls, nodes: DataFrame, features: Sequence[str] = FEATURES) -> Forest:
-        """Load a node table. Its size depends on the forest's shape, not on the data, and is checked."""
-        rows = nodes.select(*FOREST_NODES.names).take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"a node table may hold {MAX_NODES} nodes; deploy this model as a pipeline")
-        return cls((Node(*row) for row in rows), features)
+        """Load a node table. Its size depends on the forest's shape, not on the data."""
+        return cls((Node(*row) for row in nodes.select(*FOREST_NODES.names).collect()), features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The forest as a node table. That has no place for other features or for class weights."""
@@ -87,15 +90,42 @@ class Forest:
 
         Each step down a tree changes the fraud share, and the change is credited to the feature tested.
         """
-        credits = {
-            f"from_{feature}": _sum_sql([self._credit_sql(root, index, 0.0) for root in self._roots])
-            for index, feature in enumerate(self.inputs)
-        }
+        credits = {}
+        for index, feature in enumerate(self.inputs):
+            nested = [self._credit_sql(root, index, 0.0) for root in self._nested]
+            credits[f"from_{feature}"] = _sum_sql(nested + self._walk_sql(self._credits(index)))
         return self._with_means(rows.withColumn("baseline", F.lit(self.baseline)), credits)
 
     @cached_property
     def _share_sum(self) -> str:
-        return _sum_sql([self._share_sql(root) for root in self._roots])
+        shares = {node.node_id: node.fraud_share for node in self._walked}
+        return _sum_sql([self._share_sql(root) for root in self._nested] + self._walk_sql(shares))
+
+    def _walk_sql(self, values: Mapping[int, float]) -> list[str]:
+        """A term for the sum of the `values` at the leaves that a row reaches in the walked trees, if there are any."""
+        if not self._walked:
+            return []
+        place = {node.node_id: number for number, node in enumerate(self._walked)}
+        roots = _array_sql("int", [place[node.node_id] for node in self._walked if node.node_depth == 0])
+        features = _array_sql("int", [max(node.feature_index, 0) for node in self._walked])
+        thresholds = _array_sql("double", [node.threshold for node in self._walked])
+        children = _array_sql("int", [place[child] for node in self._walked for child in (node.left_id, node.right_id)])
+        inputs = ", ".join(map(_input, range(len(self.inputs))))
+        # A leaf is its own child, so further steps leave a row where it is.
+        step = f"(n, _) -> {children}[IF(x[{features}[n]] <= {thresholds}[n], 2 * n, 2 * n + 1)]"
+        leaf = f"aggregate(array_repeat(0, {max(node.node_depth for node in self._walked)}), root, {step})"
+        at_leaf = f"{_array_sql('double', [values[node.node_id] for node in self._walked])}[{leaf}]"
+        total = f"aggregate({roots}, 0D, (total, root) -> total + {at_leaf})"
+        return [f"transform(array(array({inputs})), x -> {total})[0]"]
+
+    def _credits(self, feature_index: int) -> dict[int, float]:
+        """What a feature has been credited with on the way to each node of the walked trees."""
+        credits = {root.node_id: 0.0 for root in self._roots}
+        for node in sorted(self._walked, key=lambda node: node.node_depth):
+            for child in self._children(node):
+                step = child.fraud_share - node.fraud_share if node.feature_index == feature_index else 0.0
+                credits[child.node_id] = credits[node.node_id] + step
+        return credits
 
     def _with_means(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
         # Inputs that are doubles and never null spare every split a cast and a null check.
@@ -141,6 +171,10 @@ def _double_sql(value: float) -> str:
     return f"{value!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
 
 
+def _array_sql(type_name: str, values: Sequence[float]) -> str:
+    return f"from_json('{json.dumps(values)}', 'array<{type_name}>')"
+
+
 def _sum_sql(terms: Sequence[str]) -> str:
     """The terms added up ten at a time, which keeps the expression shallow however many trees there are."""
     while len(terms) > 1:

@@ -1,11 +1,13 @@
 """Fitting models. A function that takes labelled `history` picks the usable rows itself."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, StringIndexerModel
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ MAX_BINS = 32
 BOOSTING_STEPS = 20
 RIDGE_PENALTY = 0.01
 
+# A category's fraud rate is drawn toward one half as if it had this many more rows.
+_CATEGORY_PRIOR_ROWS = 10
+
 # Every partition ships statistics for every tree node, so partitions should be few and large. A small
 # training set is still split a few ways, as long as that leaves each part something to do.
 _PARTITION_ROWS = 100_000
@@ -104,20 +109,35 @@ def fit_logistic(history: DataFrame) -> PipelineModel:
 def fit_engineered_forest(history: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit the forest on amount, town size, category, hour, age and distance from home.
 
-    A tree can tell `MAX_BINS` categories apart. The commonest get a code each; rare, unseen and missing ones
-    share the last code. The coding is a stage of the pipeline and is saved with it.
+    The coding of the categories is part of the pipeline and is saved with it.
     """
     rows = usable(history)
     counts = class_counts(rows)
     balanced = with_engineered_inputs(balance_classes(rows, seed, counts=counts))
-    categories = balanced.dropna(subset="category_name").groupBy("category_name").count()
-    commonest = categories.orderBy(F.desc("count"), "category_name").take(MAX_BINS - 1)
-    coding = StringIndexerModel.from_labels(
-        [row.category_name for row in commonest], "category_name", "category_code", handleInvalid="keep"
-    )
     numbers = [name for name in ENGINEERED_FEATURES if name != "category_code"]
     inputs = balanced.select(*ROW_KEY, "category_name", *numbers, "is_fraud")
-    return _fit([coding, assembler(ENGINEERED_FEATURES), random_forest(seed)], inputs, counts.balanced_total)
+    stages = [*_category_coding(balanced), assembler(ENGINEERED_FEATURES), random_forest(seed)]
+    return _fit(stages, inputs, counts.balanced_total)
+
+
+def _category_coding(balanced: DataFrame) -> list[Transformer]:
+    """Stages that code every category, however many there are, by its smoothed fraud rate in the training set.
+
+    Rates are rounded to `MAX_BINS` levels, so each level has a bin to itself. A missing or unseen category gets the
+    middle one. Categories are numbered in order of level, which makes the level a step function of the number.
+    """
+    rate = (F.sum("is_fraud") + _CATEGORY_PRIOR_ROWS / 2) / (F.count("*") + _CATEGORY_PRIOR_ROWS)
+    levels = balanced.dropna(subset="category_name").groupBy("category_name").agg(F.floor(rate * MAX_BINS))
+    ranked = sorted((level, name) for name, level in levels.collect())
+    sizes = Counter(level for level, _ in ranked)
+    ends = dict(zip(sizes, accumulate(sizes.values()), strict=True))
+    steps = (f"WHEN category_number < {end} THEN {level}" for level, end in ends.items())
+    code = f"CASE {' '.join(steps)} WHEN true THEN {MAX_BINS // 2} END"
+    names = [name for _, name in ranked]
+    return [
+        StringIndexerModel.from_labels(names, "category_name", "category_number", handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT *, {code} AS category_code FROM __THIS__"),
+    ]
 
 
 def _weighted(history: DataFrame, counts: ClassCounts) -> DataFrame:

@@ -18,9 +18,6 @@ from cardsieve.schemas import FOREST_NODES
 from cardsieve.sources.files import Location, Versions
 from cardsieve.sources.tables import Snapshot
 
-# Beyond about 100 full trees of depth 6, compiling a forest for each job costs more time than it saves.
-_MAX_COMPILED_NODES = 13_000
-
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a pipeline, with its feature order, in place of whatever model is at `path`."""
@@ -41,6 +38,15 @@ def save_nodes(nodes: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def restore_model(spark: SparkSession, path: str, version: int) -> None:
+    """Put an earlier version at `path` back in force, by publishing it again."""
+    folder = Versions(spark, path).folder(version)
+    if "metadata" in folder.children():
+        save_model(spark, PipelineModel.load(folder.path), path)
+    else:
+        save_nodes(spark.read.schema(FOREST_NODES).parquet(folder.path), path)
+
+
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The pipeline in force at `path`."""
     return PipelineModel.load(_in_force(spark, path)[1].path)
@@ -79,10 +85,10 @@ def _load(folder: Location) -> Scorer:
 
 
 def _fastest_scorer(model: PipelineModel, folder: Location) -> Scorer:
-    """A forest on plain numbers becomes a `Forest`, which scores several times as fast as MLlib does."""
+    """A forest on plain numbers becomes a `Forest`, whatever its size; any other model is left to MLlib."""
     match model.stages:
         case [VectorAssembler() as packer, RandomForestClassificationModel() as trees]:
-            if trees.numClasses == 2 and trees.totalNumNodes <= _MAX_COMPILED_NODES:
+            if trees.numClasses == 2:
                 data = folder / "stages" / f"1_{trees.uid}" / "data"
                 saved = folder.spark.read.parquet(data.path).select("treeID", "nodeData.*").collect()
                 if all(node.split.numCategories < 0 for node in saved):
