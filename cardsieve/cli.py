@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,8 @@ _LOCATIONS = {
     "progress": "folder in which the job keeps its progress; one for each job",
     "train": "labelled CSV files to learn from",
     "test": "labelled CSV files to test on",
+    "history": "labelled Parquet history",
+    "reviewed": "newly labelled Parquet history",
     "source": "Parquet files with the 21 transaction columns",
     "data": "folder with one NAME.parquet for each input table",
 }
@@ -48,6 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     options = add(commands.train, "train", "test", "model", "store")
     options.add_argument("--seed", type=int, default=SEED, help="for balancing and for the forest")
 
+    options = add(commands.retrain, "history", "reviewed", "model", "store")
+    options.add_argument("--holdout", required=True, type=datetime.fromisoformat, help="judge from this UTC time on")
+
+    add(commands.restore, "model").add_argument("version", type=int)
+
     options = add(commands.ingest, "source", "store")
     options.add_argument("--load-id", required=True, help="a load is taken only once under each id")
 
@@ -55,9 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_feed_options(options, required=True)
     options.add_argument("--only-fraud", action="store_true", help="write no success notices")
     options.add_argument("--follow-model", action="store_true", help="switch to a newly published model")
-    options.add_argument("--database", metavar="JDBC_URL", help="also append the scored rows to this database")
-    options.add_argument("--database-user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
-    _add_passed_options(options, "--database-option", "for Spark's JDBC source")
+    options.add_argument("--single-alerts", action="store_true", help="request each cancellation only once")
+    _add_database_options(options, "also append the scored rows to this database")
+
+    add(commands.replay, "model", "store")
 
     options = add(commands.deliver, "store", "progress")
     target = options.add_mutually_exclusive_group(required=True)
@@ -73,11 +81,17 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(commands.dashboard, "store")
     options.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time; the default is now")
+    _add_database_options(options, "take the panels from this database")
 
     options = add(commands.backfill, "store", "model")
     options.add_argument("--load-id", help="repeat it to complete a run that broke off")
 
-    add(commands.compact, "store")
+    options = add(commands.compact, "store")
+    options.add_argument("--until", type=date.fromisoformat, help="leave later dates of the scored table alone")
+
+    options = add(commands.archive, "store")
+    options.add_argument("--before", required=True, type=datetime.fromisoformat, help="a UTC time")
+
     add(commands.sql, "store").add_argument("statement")
 
     queries = named_queries()
@@ -100,6 +114,12 @@ def _add_feed_options(options: argparse.ArgumentParser, *, required: bool) -> No
     )
 
 
+def _add_database_options(options: argparse.ArgumentParser, purpose: str) -> None:
+    options.add_argument("--database", metavar="JDBC_URL", help=purpose)
+    options.add_argument("--database-user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
+    _add_passed_options(options, "--database-option", "for Spark's JDBC source")
+
+
 def _add_passed_options(options: argparse.ArgumentParser, flag: str, purpose: str) -> None:
     options.add_argument(flag, nargs=2, metavar=("NAME", "VALUE"), action="append", default=[], help=purpose)
 

@@ -6,7 +6,8 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import loading, upkeep
-from cardsieve.jobs.training import train_from_csv
+from cardsieve.jobs.replay import open_rejects, replay_quarantine
+from cardsieve.jobs.training import retrain_and_promote, train_from_csv
 from cardsieve.operators.scoring import Scorer
 from cardsieve.plans.catalogue import named_queries
 from cardsieve.schemas import HISTORY, RAW
@@ -14,15 +15,15 @@ from cardsieve.sources.chat import DropFolder, Webhook
 from cardsieve.sources.database import Database, DatabaseTable
 from cardsieve.sources.feed import file_feed_from, kafka_feed
 from cardsieve.sources.files import Location
-from cardsieve.sources.models import load_scorer
+from cardsieve.sources.models import load_scorer, restore_model
 from cardsieve.sources.store import Store
-from cardsieve.streaming.alerting import CancellationFollowUp, SingleAlerts
+from cardsieve.streaming.alerting import CancellationFollowUp
 from cardsieve.streaming.delivery import start_delivery
 from cardsieve.streaming.enrichment import CardEnrichment
 from cardsieve.streaming.heavy_hitters import BusiestKeys
 from cardsieve.streaming.replicas import CurrentVerdicts, SourceReplica
 from cardsieve.streaming.runner import Run
-from cardsieve.streaming.scoring import start_scoring
+from cardsieve.streaming.scoring import score_with_single_alerts, start_scoring
 from cardsieve.streaming.totals import CardTotals, HourlyChart, SlidingFraudRate
 
 # Secrets come from the environment, so that they do not show in the process list.
@@ -35,7 +36,6 @@ TRACKED = (
     "hourly_chart",
     "card_totals",
     "cancellations",
-    "single_alerts",
     "enriched_feed",
     "busiest_keys",
     "sliding_rates",
@@ -49,6 +49,18 @@ def train(spark: SparkSession, arguments: Namespace) -> None:
     train_from_csv(arguments.train, arguments.test, arguments.model, Store(spark, arguments.store), arguments.seed)
 
 
+def retrain(spark: SparkSession, arguments: Namespace) -> None:
+    """Retrain with newly reviewed labels, and publish the new forest only if it does better on the latest of them."""
+    history, reviewed = (spark.read.schema(HISTORY).parquet(path) for path in (arguments.history, arguments.reviewed))
+    outcome = retrain_and_promote(history, reviewed, arguments.holdout, arguments.model, Store(spark, arguments.store))
+    print("kept the deployed model" if outcome.filter("promoted").isEmpty() else "promoted the new forest")
+
+
+def restore(spark: SparkSession, arguments: Namespace) -> None:
+    """Put an earlier version of the model back in force."""
+    restore_model(spark, arguments.model, arguments.version)
+
+
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Append submitted transactions to the raw table."""
     transactions = spark.read.schema(RAW).parquet(arguments.source)
@@ -57,15 +69,22 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score the change feed into the scored table and the outbox."""
-    store, mirrors = Store(spark, arguments.store), []
+    store, feed = Store(spark, arguments.store), _feed(spark, arguments)
+    options = {"only_fraud": arguments.only_fraud, "follow_model": arguments.follow_model}
     if arguments.database:
-        credentials = arguments.database_user, os.environ.get(DATABASE_PASSWORD_VARIABLE)
-        database = Database(arguments.database, *credentials, options=dict(arguments.database_option))
-        table = DatabaseTable(spark, database).create()
-        mirrors.append(lambda rows, batch_id: loading.export_scored(rows, table, store, batch_id))
+        table = _database_table(spark, arguments)
+        options["after_storing"] = [lambda rows, batch_id: loading.export_scored(rows, table, store, batch_id)]
+    if arguments.single_alerts:
+        score_with_single_alerts(feed, arguments.model, store, _run(arguments), **options)
+    else:
+        start_scoring(feed, arguments.model, store, _run(arguments), **options).awaitTermination()
+
 
-    options = {"only_fraud": arguments.only_fraud, "follow_model": arguments.follow_model, "after_storing": mirrors}
-    start_scoring(_feed(spark, arguments), arguments.model, store, _run(arguments), **options).awaitTermination()
+def replay(spark: SparkSession, arguments: Namespace) -> None:
+    """Score the quarantined messages that only lack their payload wrapper or have numbers in quotes."""
+    store = Store(spark, arguments.store)
+    replay_quarantine(load_scorer(spark, arguments.model), store)
+    print(f"{open_rejects(store).count()} messages stay in quarantine")
 
 
 def deliver(spark: SparkSession, arguments: Namespace) -> None:
@@ -95,21 +114,23 @@ def track(spark: SparkSession, arguments: Namespace) -> None:
             job, inputs = CardTotals(spark, path), _feed_and_model(spark, arguments)
         case "cancellations":
             job, inputs = CancellationFollowUp(spark, path), _feed_and_model(spark, arguments)
-        case "single_alerts":
-            job, inputs = SingleAlerts(store.outbox), _feed_and_model(spark, arguments)
         case "enriched_feed":
             job, inputs = CardEnrichment(spark, path), [_feed(spark, arguments), _history(spark, arguments)]
         case "busiest_keys":
             job, inputs = BusiestKeys(spark, path), [_feed(spark, arguments)]
         case "sliding_rates":
-            job, inputs = SlidingFraudRate(spark, path), [store.scored.stream()]
+            job, inputs = SlidingFraudRate(spark, path), [store.scored.stream(_run(arguments).starting_offsets)]
     job.start(*inputs, _run(arguments)).awaitTermination()
     job.read().show(_SHOWN_ROWS)
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Refresh the four dashboard panels and show them."""
-    panels = upkeep.refresh_dashboard(Store(spark, arguments.store), arguments.as_of)
+    store = Store(spark, arguments.store)
+    if arguments.database:
+        panels = upkeep.refresh_from_database(_database_table(spark, arguments), store, arguments.as_of)
+    else:
+        panels = upkeep.refresh_dashboard(store, arguments.as_of)
     panels.orderBy("panel", "txn_time").show(panels.count(), truncate=False)
 
 
@@ -121,8 +142,13 @@ def backfill(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Rewrite the scored table into few files, without exact copies."""
-    upkeep.compact_scored(Store(spark, arguments.store))
+    """Rewrite what the streaming jobs have added into few files, the scored table without exact copies."""
+    upkeep.compact_store(Store(spark, arguments.store), arguments.until)
+
+
+def archive(spark: SparkSession, arguments: Namespace) -> None:
+    """Move the scored table's old unflagged rows to the archive."""
+    upkeep.archive_expired(Store(spark, arguments.store), arguments.before)
 
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
@@ -157,6 +183,12 @@ def _feed_and_model(spark: SparkSession, arguments: Namespace) -> tuple[DataFram
     return _feed(spark, arguments), load_scorer(spark, _required(arguments.model, "--model"))
 
 
+def _database_table(spark: SparkSession, arguments: Namespace) -> DatabaseTable:
+    credentials = arguments.database_user, os.environ.get(DATABASE_PASSWORD_VARIABLE)
+    database = Database(arguments.database, *credentials, options=dict(arguments.database_option))
+    return DatabaseTable(spark, database).create()
+
+
 def _history(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return spark.read.schema(HISTORY).parquet(_required(arguments.history, "--history"))
 

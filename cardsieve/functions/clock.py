@@ -4,7 +4,7 @@ Hours and days are those of UTC. They are worked out from epoch microseconds, so
 the session's time zone nor on daylight saving. A naive Python datetime means UTC.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def epoch_micros(moment: datetime) -> int:
     return span_micros((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - _EPOCH)
 
 
+def day_of(moment: datetime) -> date:
+    """The calendar date of `moment`."""
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).date()
+
+
 def instant(moment: datetime) -> Column:
     """`moment` as a timestamp constant."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

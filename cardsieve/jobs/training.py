@@ -2,34 +2,42 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.jobs.loading import load_history_files
+from cardsieve.functions.clock import instant
+from cardsieve.functions.verdicts import verdict
+from cardsieve.jobs.threads import concurrently
 from cardsieve.operators.evaluation import confusion_matrix
 from cardsieve.operators.forest import Forest
+from cardsieve.operators.frames import union_labelled
 from cardsieve.operators.scoring import PipelineScorer, predict
-from cardsieve.operators.training import fit_balanced
+from cardsieve.operators.skew import lookup
+from cardsieve.operators.training import fit_as_is, fit_balanced, random_forest
 from cardsieve.operators.training_data import (
     SEED,
     ClassCounts,
     balance_classes,
     class_counts,
-    unusable,
+    training_columns,
+    unusable_columns,
     usable,
     with_row_ids,
 )
-from cardsieve.schemas import FEATURES
+from cardsieve.schemas import FEATURES, HISTORY, TIME
 from cardsieve.scratch import materialize, scratch_folder
-from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
-from cardsieve.sources.store import Store
+from cardsieve.sources.csv_history import export_id, read_history_by_header
+from cardsieve.sources.models import DeployedModel, load_scorer, save_and_compile, save_model, save_nodes
+from cardsieve.sources.store import PROMOTIONS, Store
 
 log = logging.getLogger(__name__)
 
-# A row's number is unique only within its export.
-_FILE_ROW_KEY = ("file_name", "row_id")
+TRAINING_COLUMNS = ("row_id", *FEATURES, "is_fraud")
 
 _SCORE_TOLERANCE = 1e-9
 
@@ -43,6 +51,7 @@ class TrainingReport:
     balanced: ClassCounts
     confusion: dict[tuple[int, int], int]
     predictions: DataFrame
+    training_rows: DataFrame
 
     @property
     def accuracy(self) -> float | None:
@@ -57,25 +66,35 @@ class TrainingReport:
         return "\n".join(lines)
 
 
-def train_from_csv(train_path: str, test_path: str, model_path: str, store: Store, seed: int = SEED) -> TrainingReport:
+def train_from_csv(
+    train_path: str,
+    test_path: str,
+    model_path: str,
+    store: Store,
+    seed: int = SEED,
+    checked: Sequence[str] = tuple(HISTORY.names),
+) -> TrainingReport:
     """Fit the forest on labelled CSV files, publish it at `model_path` and test the model as loaded from there.
 
-    The files are parsed once, into the store's typed history. Lines that are of no use are quarantined there.
+    Each file is read by its own header, and parsed once. A line is quarantined if it lacks a feature or the label,
+    or if one of the `checked` columns has a value of another type. Training again on the same files adds nothing.
     """
-    train, test = (_usable_rows(path, store) for path in (train_path, test_path))
-    train = with_row_ids(train, _FILE_ROW_KEY)
+    spark, paths = store.spark, list(dict.fromkeys([train_path, test_path]))
+    loaded = concurrently(spark, _usable_rows, [(path, checked, store) for path in paths])
+    train, test = loaded[0], loaded[-1]
     counts = class_counts(train)
-    save_model(store.spark, fit_balanced(train, seed=seed, counts=counts), model_path)
+    balanced = materialize(balance_classes(with_row_ids(train), seed, counts=counts), "balanced")
+    save_model(spark, fit_as_is(balanced, counts.balanced_total, random_forest(seed)), model_path)
 
-    predictions = predict(test, load_scorer(store.spark, model_path))
-    predictions = predictions.select(*_FILE_ROW_KEY, "is_fraud", "fraud_probability", "prediction")
-    predictions = materialize(predictions, "predictions")
+    predictions = materialize(predict(test, load_scorer(spark, model_path)), "predictions")
+    confusion = {(label, guess): rows for label, guess, rows in confusion_matrix(predictions).collect()}
     report = TrainingReport(
         train=counts,
-        test=class_counts(predictions),
-        balanced=class_counts(balance_classes(train, seed, counts=counts)),
-        confusion={(label, guess): rows for label, guess, rows in confusion_matrix(predictions).collect()},
+        test=ClassCounts(*(confusion.get((label, 0), 0) + confusion.get((label, 1), 0) for label in (1, 0))),
+        balanced=class_counts(balanced),
+        confusion=confusion,
         predictions=predictions,
+        training_rows=train,
     )
     log.info("trained the forest at %s\n%s", model_path, report)
     return report
@@ -99,8 +118,50 @@ def publish_node_table(history: DataFrame, model_path: str, seed: int = SEED) ->
     return save_nodes(nodes, model_path)
 
 
-def _usable_rows(path: str, store: Store) -> DataFrame:
-    load_id = f"training-{uuid.uuid4().hex}"
-    loaded = load_history_files(path, store, load_id)
-    store.unusable_history.append(unusable(loaded), load_id)
-    return usable(loaded)
+def retrain_and_promote(
+    history: DataFrame, reviewed: DataFrame, holdout_start: datetime, model_path: str, store: Store, seed: int = SEED
+) -> DataFrame:
+    """Retrain with the newly `reviewed` labels, and publish the new forest at `model_path` only if it does better.
+
+    Both models are judged by the mean of their class recalls on the reviewed rows from `holdout_start` on, whose
+    transactions are kept out of training. The decision is recorded in the store, and an earlier version stays where
+    `restore_model` finds it. Returns the holdout with its scores by both models and by the one in force afterwards.
+    """
+    spark, is_latest = store.spark, (F.col(TIME) >= instant(holdout_start)).eqNullSafe(True)
+    holdout = usable(reviewed).filter(is_latest)
+    earlier = union_labelled("export", history=usable(history), reviewed=usable(reviewed).filter(~is_latest))
+    earlier = training_columns(earlier.withColumn("row_id", F.xxhash64("export", "row_id")), ["row_id", "trans_num"])
+    training = lookup(earlier, holdout.select("trans_num").distinct(), ["trans_num"], "left_anti")
+    training = materialize(training.drop("trans_num"), "training")
+    counts = class_counts(training)
+    current, candidate = DeployedModel(spark, model_path), fit_balanced(training, seed=seed, counts=counts)
+
+    compared = current.scorer.score(holdout, "current_probability")
+    challenger = save_and_compile(spark, candidate, scratch_folder(spark, "candidate"))
+    compared = challenger.score(compared, "candidate_probability")
+    compared = materialize(compared, "holdout")
+    qualities = [_mean_recall(compared, f"{model}_probability") for model in ("current", "candidate")]
+    promoted = qualities[0] is not None and qualities[1] > qualities[0]
+    decision = (current.version, *(None if quality is None else float(quality) for quality in qualities), promoted)
+    store.promotions.append(spark.createDataFrame([decision], PROMOTIONS).coalesce(1), uuid.uuid4().hex)
+    if promoted:
+        save_model(spark, candidate, model_path)
+    outcome = {"training_rows": F.lit(counts.total).cast("long"), "promoted": F.lit(promoted)}
+    return load_scorer(spark, model_path).score(compared.withColumns(outcome), "deployed_probability")
+
+
+def _mean_recall(scores: DataFrame, probability: str) -> Fraction | None:
+    """Exact, so that rounding cannot turn a tie into a promotion; None without both classes."""
+    is_right = verdict(probability) == F.col("is_fraud")
+    classes = scores.groupBy("is_fraud").agg(F.count_if(is_right), F.count("*")).collect()
+    return sum(Fraction(right, rows) for _, right, rows in classes) / 2 if len(classes) == 2 else None
+
+
+def _usable_rows(path: str, checked: Sequence[str], store: Store) -> DataFrame:
+    records, is_fine = read_history_by_header(store.spark, path, checked), F.col("reason").isNull()
+    records = records.withColumn("bad_columns", F.when(is_fine, unusable_columns()).otherwise(F.col("bad_columns")))
+    records = records.withColumn("reason", F.coalesce("reason", F.when(F.col("bad_columns").isNotNull(), "incomplete")))
+    why = "reason", "bad_columns", F.when(~is_fine, F.col("line")).alias("line")
+    records = materialize(records.select("file_name", *TRAINING_COLUMNS, *why), "records")
+    store.malformed_lines.append(records.filter(~is_fine), f"training-{export_id(store.spark, path)}-{len(checked)}")
+    return records.filter(is_fine).select("file_name", *TRAINING_COLUMNS)

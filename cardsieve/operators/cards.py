@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import DAY, HOUR, SECOND, floor_to, span_micros
+from cardsieve.functions.clock import DAY, HOUR, SECOND, floor_to, span_micros, utc_date
 from cardsieve.functions.geo import great_circle_km, on_globe
 from cardsieve.functions.numbers import purchase_amount, total
 from cardsieve.functions.verdicts import is_fraud
 from cardsieve.operators.frames import union_all
-from cardsieve.operators.ordered import max_of, neighbours, running, sum_of
+from cardsieve.operators.ordered import max_of, min_of, neighbours, running, sum_of
 from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.schemas import TIME
 from cardsieve.scratch import materialize
@@ -22,6 +22,8 @@ from cardsieve.scratch import materialize
 EPISODE_GAP = timedelta(minutes=60)
 MIN_TRAVEL_KM = 200.0
 MAX_SPEED_KMH = 900.0
+DUPLICATE_GAP = timedelta(seconds=120)
+THEFT_HORIZON = timedelta(days=30)
 
 
 def card_profiles(history: DataFrame) -> DataFrame:
@@ -148,6 +150,66 @@ def fraud_episodes(scored: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame
     )
 
 
+def duplicate_charges(transactions: DataFrame, gap: timedelta = DUPLICATE_GAP) -> DataFrame:
+    """Charges that repeat a card, merchant and amount under a new id within `gap`, each with the first of its run.
+
+    Charges within one slot of the gap's length always share a run. So runs are found among slots, as episodes are.
+    """
+    longest = span_micros(gap)
+    if longest < 0:
+        raise ValueError("the gap between duplicates must not be negative")
+    same, charge = ["cc_num", "merchant", "amt"], F.struct("time", "trans_num")
+    charges = _timed(transactions, "merchant", "trans_num", purchase_amount().alias("amt")).dropna()
+    charges = charges.groupBy(*same, "trans_num").agg(F.min("time").alias("time"))
+    charges = materialize(charges.withColumn("slot", floor_to(F.col("time"), longest + 1)), "charges")
+
+    in_order = Window.partitionBy(*same).orderBy("slot")
+    continues = F.try_subtract("first.time", F.lag("last").over(in_order)) <= longest
+    runs = (
+        charges.groupBy(*same, "slot")
+        .agg(F.min(charge).alias("first"), F.max("time").alias("last"), F.count("*").alias("charges"))
+        .withColumn("opener", F.when(~continues.eqNullSafe(True), F.col("first")))
+        .withColumn("original", F.last("opener", ignorenulls=True).over(in_order))
+        .filter((F.col("charges") > 1) | F.col("opener").isNull())
+        .select(*same, "slot", "original")
+    )
+    return (
+        lookup(charges, runs, [*same, "slot"], "inner")
+        .filter(charge != F.col("original"))
+        .select(
+            *same,
+            "trans_num",
+            F.timestamp_micros("time").alias(TIME),
+            F.col("original.trans_num").alias("original_trans_num"),
+            F.timestamp_micros("original.time").alias("original_time"),
+        )
+    )
+
+
+def compromised_merchants(history: DataFrame, horizon: timedelta = THEFT_HORIZON) -> DataFrame:
+    """For each merchant and week: the cards that paid there, and how many of them had a fraud within `horizon` after.
+
+    `lift` compares that with the rate of all merchants in the week. Where it is high, numbers may have been stolen.
+    """
+    time, is_visit = F.col("time"), (F.col("is_fraud") == 0) & F.col("merchant").isNotNull()
+    rows = _timed(history.filter(is_fraud() | is_visit), "merchant", "is_fraud")
+    rows = rows.withColumn("fraud_time", F.when(is_fraud(), time))
+    visits = running(rows, ["cc_num"], "time", after={"next_fraud": min_of("fraud_time")}).filter(is_visit)
+
+    day, is_hit = utc_date(F.timestamp_micros(time)), F.try_subtract("next_fraud", time) <= span_micros(horizon)
+    weeks = (
+        visits.groupBy("merchant", F.date_sub(day, F.weekday(day)).alias("week_start"), "cc_num")
+        .agg(F.bool_or(is_hit).alias("is_hit"))
+        .groupBy("merchant", "week_start")
+        .agg(F.count("*").alias("cards"), F.count_if("is_hit").alias("hit_cards"))
+    )
+    weeks = materialize(weeks, "merchant-weeks")
+    overall = weeks.groupBy("week_start").agg((F.sum("hit_cards") / F.sum("cards")).alias("usual_rate"))
+    expected = F.col("cards") * F.col("usual_rate")
+    compared = lookup(weeks, overall, ["week_start"]).select(*weeks.columns, expected.alias("expected_cards"))
+    return compared.withColumn("lift", F.try_divide("hit_cards", "expected_cards"))
+
+
 def _timed(transactions: DataFrame, *columns: Column | str) -> DataFrame:
     """The rows that have a card and a time, as `cc_num`, `time` in epoch microseconds and `columns`."""
     known = transactions.filter(F.col("cc_num").isNotNull() & F.col(TIME).isNotNull())

@@ -4,22 +4,28 @@ The trailing window has no upper bound, so a row from a clock that runs ahead is
 `as_of` defaults to the present moment.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructType, TimestampType
 
 from cardsieve.functions.clock import HOUR, epoch_micros, floor_to, hour_bucket, instant, utc_date, window_start
 from cardsieve.functions.verdicts import case_counts, case_rate, is_fraud
 from cardsieve.operators.frames import conform, union_all, union_labelled
-from cardsieve.schemas import TIME, struct_of
+from cardsieve.schemas import SCORED, TIME, struct_of
 
 LOOKBACK = timedelta(hours=24)
 LATEST_ROWS = 10
 LATEST_COLUMNS = ("trans_num", "cc_num", "amt", "category", "city", "state")
 PANELS = struct_of(panel=StringType(), txn_time=TimestampType(), trans_num=StringType(), value=DoubleType())
+DETAILED_PANELS = struct_of(
+    panel=StringType(),
+    txn_time=TimestampType(),
+    value=DoubleType(),
+    **{name: SCORED[name].dataType for name in LATEST_COLUMNS},
+)
 
 
 def trailing(
@@ -59,23 +65,31 @@ def latest_fraud(scored: DataFrame, count: int = LATEST_ROWS, columns: Sequence[
     return scored.filter(is_fraud()).select(*columns, TIME).orderBy(*newest_first).limit(count)
 
 
-def all_panels(scored: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The four panels in one table, all for the same moment and over the same files.
+def all_panels(
+    scored: DataFrame,
+    as_of: datetime | None = None,
+    all_time: Callable[[], DataFrame] | None = None,
+    schema: StructType = PANELS,
+) -> DataFrame:
+    """The four panels in one table of `schema`, all for the same moment.
 
-    The latest cases are those of all time, but older dates are searched only if the window has too few.
+    The latest cases are those of all time, but older dates are searched only if the window has too few. With
+    `all_time` to fetch them from, `scored` need hold only the window and the flagged rows without a time.
     """
     as_of = as_of or datetime.now(UTC)
     undated = F.col("txn_date" if "txn_date" in scored.columns else TIME).isNull()
-    recent = scored.filter(undated).unionByName(trailing(scored, as_of))
-    has_enough = recent.filter(is_fraud()).limit(LATEST_ROWS).count() == LATEST_ROWS
+    cases = scored.filter(undated).unionByName(trailing(scored, as_of))
+    if cases.filter(is_fraud()).limit(LATEST_ROWS).count() < LATEST_ROWS:
+        cases = all_time() if all_time else scored
+    details = [name for name in LATEST_COLUMNS if name in schema.names]
     panels = union_labelled(
         "panel",
         cases=fraud_cases(scored, as_of).toDF("value"),
         rate=fraud_rate(scored, as_of).toDF("value"),
         hourly=fraud_per_hour(scored, as_of).toDF("txn_time", "value"),
-        latest=latest_fraud(recent if has_enough else scored, columns=["trans_num"]).toDF("trans_num", "txn_time"),
+        latest=latest_fraud(cases, columns=details).withColumnRenamed(TIME, "txn_time"),
     )
-    return conform(panels, PANELS)
+    return conform(panels, schema)
 
 
 def figures_by_hour(scored: DataFrame, first: datetime, last: datetime) -> DataFrame:

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numbers import all_finite, all_present, is_finite, uniform_draw
 from cardsieve.functions.text import names_where
 from cardsieve.functions.verdicts import is_fraud
-from cardsieve.operators.skew import fingerprint, has_fingerprint, hot_keys
+from cardsieve.operators.skew import number_copies
 from cardsieve.schemas import FEATURES
 
 SEED = 42
 ROW_KEY = ("row_id",)
 
-_FLOOD_ROWS = 1_000
-
 
 class EmptyClassError(ValueError):
     """The history lacks frauds or legitimate rows, so nothing can be learned from it."""
@@ -74,23 +72,16 @@ def usable(history: DataFrame) -> DataFrame:
     return with_label(history, 0, 1).filter(all_finite(FEATURES))
 
 
-def unusable(history: DataFrame) -> DataFrame:
-    """All other rows, with the `bad_columns` that make them so."""
+def unusable_columns() -> Column:
+    """The columns that keep a row from being usable, joined by commas; null for a usable row."""
     faults = {name: ~is_finite(name) for name in FEATURES}
     faults["is_fraud"] = F.col("is_fraud").isNull() | ~F.col("is_fraud").isin(0, 1)
-    return history.withColumn("bad_columns", names_where(faults)).dropna(subset="bad_columns")
-
+    return names_where(faults)
 
-def with_row_ids(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give stored rows the `row_id` by which they are drawn and laid out, from a `key` that may repeat.
 
-    A few copies of a row share their id, which keeps draws the same in any layout. A flood of copies is told
-    apart by position, or it would be drawn all or none and then end up in one task.
-    """
-    suspects = rows.filter(has_fingerprint(key, hot_keys(rows, key))).groupBy(fingerprint(key)).count()
-    floods = [row[0] for row in suspects.filter(F.col("count") >= _FLOOD_ROWS).collect()]
-    position = F.when(has_fingerprint(key, floods), F.monotonically_increasing_id())
-    return rows.withColumn("row_id", F.xxhash64(*key, position))
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give each row a `row_id` of its own, by which it is drawn and laid out: a hash of its values and copy number."""
+    return number_copies(rows).withColumn("row_id", F.xxhash64(*rows.columns, "copy")).drop("copy")
 
 
 def class_distribution(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Evidence for investigators and for future models: how cards behave, and how fraud hangs together."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import anomalies, cards, networks
@@ -168,3 +170,48 @@ WINDOW area AS (PARTITION BY origin)
 def anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All source transactions ranked by how unusual they are, which takes no labels."""
     return anomalies.anomaly_scores(Dataset(spark, sf_dir).raw)
+
+
+def duplicate_charges(spark: SparkSession, sf_dir: str, gap: timedelta = cards.DUPLICATE_GAP) -> DataFrame:
+    """Purchases that were charged again under a new transaction id within two minutes."""
+    return cards.duplicate_charges(Dataset(spark, sf_dir).raw, gap)
+
+
+DUPLICATE_CHARGES_SQL = f"""
+WITH charges AS (
+    SELECT cc_num, merchant, amt, trans_num, min(trans_date_trans_time) AS t FROM raw_transactions
+    WHERE cc_num IS NOT NULL AND merchant IS NOT NULL AND trans_num IS NOT NULL AND {sql.PURCHASE_AMOUNT} IS NOT NULL
+    GROUP BY ALL HAVING t IS NOT NULL
+), marked AS (
+    SELECT *, coalesce(t > lag(t) OVER same + INTERVAL 120 SECOND, true) AS opens FROM charges
+    WINDOW same AS (PARTITION BY cc_num, merchant, amt ORDER BY t, trans_num)
+)
+SELECT cc_num, merchant, amt, trans_num, t AS trans_date_trans_time,
+       last_value(if(opens, trans_num, NULL) IGNORE NULLS) OVER same AS original_trans_num,
+       last_value(if(opens, t, NULL) IGNORE NULLS) OVER same AS original_time
+FROM marked WINDOW same AS (PARTITION BY cc_num, merchant, amt ORDER BY t, trans_num) QUALIFY NOT opens
+"""
+
+
+def compromised_merchants(spark: SparkSession, sf_dir: str, horizon: timedelta = cards.THEFT_HORIZON) -> DataFrame:
+    """The merchants and weeks whose customers go on to suffer fraud unusually often."""
+    return cards.compromised_merchants(Dataset(spark, sf_dir).train, horizon)
+
+
+COMPROMISED_MERCHANTS_SQL = """
+WITH visits AS (
+    SELECT merchant, date_trunc('week', trans_date_trans_time)::DATE AS week_start, cc_num, EXISTS (
+        FROM history_train f WHERE f.cc_num = v.cc_num AND f.is_fraud = 1
+        AND f.trans_date_trans_time > v.trans_date_trans_time
+        AND f.trans_date_trans_time <= v.trans_date_trans_time + INTERVAL 720 HOUR
+    ) AS hit
+    FROM history_train v
+    WHERE is_fraud = 0 AND merchant IS NOT NULL AND cc_num IS NOT NULL AND trans_date_trans_time IS NOT NULL
+), weeks AS (
+    SELECT merchant, week_start, count(DISTINCT cc_num) AS cards, count(DISTINCT cc_num) FILTER (hit) AS hit_cards
+    FROM visits GROUP BY ALL
+)
+SELECT *, cards * sum(hit_cards) OVER week / sum(cards) OVER week AS expected_cards,
+       hit_cards / nullif(expected_cards, 0) AS lift
+FROM weeks WINDOW week AS (PARTITION BY week_start)
+"""

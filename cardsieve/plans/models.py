@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import experiments
-from cardsieve.jobs.training import publish_node_table, train_from_csv
+from cardsieve.jobs.threads import concurrently
+from cardsieve.jobs.training import TRAINING_COLUMNS, publish_node_table, retrain_and_promote, train_from_csv
 from cardsieve.operators import training
 from cardsieve.operators.evaluation import quality_measures
 from cardsieve.operators.scoring import PipelineScorer, predict
@@ -18,19 +19,40 @@ from cardsieve.scratch import materialize, scratch_folder
 from cardsieve.sources.csv_history import restore_set
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.models import load_scorer, save_and_compile, save_model, save_nodes
+from cardsieve.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 RETRAINING_DATES = (date(2023, 10, 1), date(2023, 11, 1), date(2023, 12, 1))
+HOLDOUT_START = datetime(2024, 1, 21)
 
 _PREDICTION_COLUMNS = ("row_id", "is_fraud", "fraud_probability", "prediction")
 
 
 def forest_from_csv(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Restore the archived CSV files, run the training job on them and return its test predictions."""
-    archive, store = Dataset(spark, sf_dir).csv_archive, new_store(spark)
-    train_files, test_files = (restore_set(archive, store.path("csv"), name) for name in ("train", "test"))
-    return train_from_csv(train_files, test_files, store.path("model"), store, seed).predictions
+    store = new_store(spark)
+    report = train_from_csv(*_restored(Dataset(spark, sf_dir).csv_archive, store), store.path("model"), store, seed)
+    return report.predictions.select("file_name", *_PREDICTION_COLUMNS)
+
+
+def forest_by_header(archive: DataFrame, seed: int = SEED) -> DataFrame:
+    """Train on archived CSV files whose columns stand in any order, and score the usable rows of both sets.
+
+    Only the features and the label need to be readable.
+    """
+    store = new_store(archive.sparkSession)
+    report = train_from_csv(*_restored(archive, store), store.path("model"), store, seed, checked=TRAINING_COLUMNS[1:])
+    return predict(report.training_rows, load_scorer(store.spark, store.path("model"))).union(report.predictions)
+
+
+def promotion_trial(spark: SparkSession, sf_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+    """Retrain with the reviewed labels, and replace a copy of the deployed forest if the new one does better."""
+    data, store = Dataset(spark, sf_dir), new_store(spark)
+    save_nodes(data.read("forest_nodes"), store.path("model"))
+    holdout = retrain_and_promote(data.train, data.test, holdout_start, store.path("model"), store)
+    scores = "current_probability", "candidate_probability"
+    return holdout.select("row_id", "is_fraud", "training_rows", *scores, "promoted", "deployed_probability")
 
 
 def reloaded_forest(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
@@ -95,5 +117,9 @@ def retraining_backtest(spark: SparkSession, sf_dir: str, dates: Sequence[date]
     return experiments.backtest(Dataset(spark, sf_dir).train, dates, scratch_folder(spark, "models"))
 
 
+def _restored(archive: DataFrame, store: Store) -> list[str]:
+    return concurrently(store.spark, restore_set, [(archive, store.path("csv"), name) for name in ("train", "test")])
+
+
 def _save_and_test(data: Dataset, model: PipelineModel) -> DataFrame:
     return predict(usable(data.test), save_and_compile(data.spark, model, scratch_folder(data.spark, "model")))

@@ -8,9 +8,10 @@ from cardsieve.jobs import drills
 from cardsieve.jobs.upkeep import refresh_dashboard
 from cardsieve.operators.training import fit_balanced
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.workspace import new_run, new_store
-from cardsieve.schemas import POSITION, SCORED
-from cardsieve.scratch import scratch_folder
+from cardsieve.plans.workspace import chosen_database, new_run, new_store
+from cardsieve.schemas import NORMALIZED, POSITION, SCORED
+from cardsieve.scratch import materialize, scratch_folder
+from cardsieve.sources.database import Database, DatabaseTable
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed import StartingPoint, file_feed_from
 from cardsieve.sources.models import save_model, save_nodes
@@ -68,6 +69,42 @@ GROUP BY msg_partition, msg_offset
 """
 
 
+def scored_into_database(spark: SparkSession, sf_dir: str, database: Database | None = None) -> DataFrame:
+    """Score the change feed into a database table, replay a stored batch after a restart, and read the table back."""
+    data = Dataset(spark, sf_dir)
+    with chosen_database(spark, database) as target:
+        table = DatabaseTable(spark, target).create()
+        drills.database_drill(data.feed, data.path("forest_nodes"), table, new_store(spark))
+        return materialize(table.read(), "database-table")
+
+
+SCORED_INTO_DATABASE_SQL = f"FROM ({SCORED_FEED_SQL}) WHERE {sql.within_text_limits(NORMALIZED)}"
+
+
+def replay_outcome(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the change feed, replay its quarantine twice with the mends, and show where each message ended up."""
+    data, store = Dataset(spark, sf_dir), new_store(spark)
+    start_scoring(data.feed, data.path("forest_nodes"), store, new_run(spark)).awaitTermination()
+    return drills.replay_drill(data.load_forest(), store)
+
+
+_BARE_SQL = "doc IS NOT NULL AND NOT list_contains(json_keys(doc), 'payload')"
+_MENDED_SQL = rf"""encode(regexp_replace(
+    if({_BARE_SQL}, '{{"payload":' || doc || '}}', doc),
+    '("(?:{sql.FEATURE_LIST.replace(", ", "|")})"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"', '\1\2', 'g'
+))"""
+REPLAY_OUTCOME_SQL = f"""
+WITH mended AS MATERIALIZED (SELECT msg_partition, msg_offset, msg_time, {_MENDED_SQL} AS value FROM {sql.DECODED}),
+stored AS (WITH change_messages AS (FROM mended) FROM {sql.SCORED_MESSAGES})
+SELECT msg_partition, msg_offset,
+       CASE WHEN at_first THEN 'scored' WHEN flagged IS NULL THEN 'quarantined' ELSE 'recovered' END AS outcome,
+       (flagged IS NOT NULL)::BIGINT AS stored_rows, stored_rows AS alerts, 1 - stored_rows AS open_rejects,
+       trans_num, amt, flagged AS is_fraud
+FROM (SELECT msg_partition, msg_offset, {sql.SCORABLE} AS at_first FROM {sql.DECODED})
+LEFT JOIN stored USING (msg_partition, msg_offset)
+"""
+
+
 def refreshed_panels(spark: SparkSession, sf_dir: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
     """Score the pending changes into a stored copy of the scored table, then refresh the four panels."""
     data, store = Dataset(spark, sf_dir), new_store(spark)

@@ -1,14 +1,21 @@
 """What a named query needs in order to run a job that writes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import uniform_draw
 from cardsieve.schemas import TIME
 from cardsieve.scratch import scratch_folder
+from cardsieve.sources.database import Database, embedded_database
 from cardsieve.sources.store import Store
 from cardsieve.streaming.runner import Run
 
+# The session settings `url`, `user` and `password` under this prefix name the dashboard's database.
+DATABASE_SETTINGS = "spark.cardsieve.database"
+
 
 def new_store(spark: SparkSession) -> Store:
     """An empty store in the session's shared folder."""
@@ -24,3 +31,14 @@ def in_loads(transactions: DataFrame, count: int) -> dict[str, DataFrame]:
     """All the transactions, dealt out into `count` loads that each span all dates, by load id."""
     load = F.floor(uniform_draw(0, ["trans_num", "cc_num", TIME]) * count)
     return {f"load-{number}": transactions.filter(load == number) for number in range(count)}
+
+
+@contextmanager
+def chosen_database(spark: SparkSession, given: Database | None) -> Iterator[Database]:
+    """The given database, or the one in the session's settings, or else, in local mode, an embedded one."""
+    url, user, password = (spark.conf.get(f"{DATABASE_SETTINGS}.{name}", None) for name in ("url", "user", "password"))
+    if given or url:
+        yield given or Database(url, user, password)
+    else:
+        with embedded_database(spark) as embedded:
+            yield embedded

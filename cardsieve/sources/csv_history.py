@@ -1,50 +1,68 @@
 """Labelled history as CSV exports: comma-separated UTF-8 with a header, one record per line."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cardsieve.functions.csv_fields import read_as
+from cardsieve.functions.csv_fields import read_as, split_fields, unquote
 from cardsieve.functions.text import names_where
-from cardsieve.schemas import HISTORY, columns_of_type, struct_of
+from cardsieve.operators.skew import fits_broadcast
+from cardsieve.schemas import FEATURES, HISTORY, columns_of_type
+from cardsieve.scratch import materialize
 
 LINES_PER_PART = 500_000
 
-# A quote is escaped by another and by nothing else. Left at its default, the second option swallows NUL characters.
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_REQUIRED = (*FEATURES, "is_fraud")
+
+# Spark's CSV reader fails on a line with very many fields. No line holds a line break, so with these for the
+# separator and the quote it only finds the header and hands on whole lines.
+_WHOLE_LINES = {"sep": "\r", "quote": "\n", "escape": "\n", "charToEscapeQuoteEscaping": "\n"}
+
 
-# The header leaves the first column unnamed.
-_AS_TEXT = struct_of(**dict.fromkeys(["", *HISTORY.names[1:]], StringType()), _corrupt_record=StringType())
+class HeaderError(ValueError):
+    """An export's header lacks a column that training needs."""
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the files at `path`, typed by the fixed schema, with its `file_name`.
 
-    A malformed record has a `reason`, 'field_count' or 'bad_value', with its `bad_columns` and its `line`.
-    These three are null for a well-formed one. Blank lines are no records.
+    A malformed record has a `reason`, 'field_count' or 'bad_value', and its `bad_columns`; both are null for a
+    well-formed one. `line` is the record's text. Blank lines are no records.
     """
-    # With column pruning, Spark would not notice a line that has too few or too many fields.
-    records = _reader(spark).option("columnPruning", False).schema(_AS_TEXT).csv(path).withColumnRenamed("", "row_id")
-    values = (read_as(F.col(field.name), field.dataType.simpleString()).alias(field.name) for field in HISTORY)
-    typed = records.select(
-        _file_name().alias("file_name"), *values, F.struct(*HISTORY.names).alias("texts"), "_corrupt_record"
-    )
-    converted = [name for name in HISTORY.names if name not in columns_of_type(HISTORY, StringType)]
-    unreadable = names_where({name: F.col(name).isNull() & F.col("texts")[name].isNotNull() for name in converted})
-    misshapen = F.col("_corrupt_record").isNotNull()
-    mistyped = F.col("bad_columns").isNotNull()
-    untrimmed = {**_DOUBLED_QUOTES, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return (
-        typed.withColumn("bad_columns", F.when(~misshapen, unreadable))
-        .withColumn("reason", F.when(misshapen, "field_count").when(mistyped, "bad_value"))
-        .withColumn("line", F.when(mistyped, F.to_csv("texts", untrimmed)).otherwise(F.col("_corrupt_record")))
-        .drop("texts", "_corrupt_record")
-    )
+    places = {name: F.lit(place) for place, name in enumerate(HISTORY.names)}
+    return _typed(_lines(spark, path), places, F.lit(len(places)), HISTORY.names)
 
 
-def read_unfamiliar_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An export of unknown layout, with names from its header and types inferred in an extra pass."""
-    return _reader(spark).csv(path, inferSchema=True)
+def read_history_by_header(spark: SparkSession, path: str, checked: Sequence[str] = tuple(HISTORY.names)) -> DataFrame:
+    """The same, with each column found by its name in its own file's header; `row_id` is the unnamed one.
+
+    A file that has records must name the features and the label. Any other column that it lacks is null, and so is
+    an unreadable value in a column that is not `checked`.
+    """
+    first_block = _lines(spark, path, header=False).filter("is_first_block")
+    first_line = F.min_by("line", "place").alias("line")
+    files = first_block.withColumn("place", F.monotonically_increasing_id()).groupBy("file", "file_name")
+    names = F.transform(split_fields("line"), unquote)
+    places = (F.nullif(F.array_position(names, name), F.lit(0)) - 1 for name in ["", *HISTORY.names[1:]])
+    layouts = files.agg(first_line, F.count("*").alias("lines")).filter("lines > 1")
+    layouts = layouts.select("file", "file_name", F.size(names).alias("width"), F.array(*places).alias("places"))
+    layouts = materialize(layouts, "headers")
+
+    places = {name: F.col("places")[number].cast("int") for number, name in enumerate(HISTORY.names)}
+    lacking = layouts.select("file_name", names_where({name: places[name].isNull() for name in _REQUIRED})).dropna()
+    if fault := lacking.orderBy("file_name").first():
+        raise HeaderError("the header of {} lacks {}".format(*fault))
+    layouts = layouts.drop("file_name")
+    lines = _lines(spark, path).join(F.broadcast(layouts) if fits_broadcast(layouts) else layouts, "file")
+    return _typed(lines, places, F.col("width"), checked)
+
+
+def export_id(spark: SparkSession, path: str) -> str:
+    """A name for the files at `path` that changes when one of them comes, goes or changes. None of them is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -76,8 +94,31 @@ def restore_set(archive: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(header=True, recursiveFileLookup=True, **_DOUBLED_QUOTES)
+def _lines(spark: SparkSession, path: str, *, header: bool = True) -> DataFrame:
+    lines = spark.read.options(header=header, recursiveFileLookup=True, **_WHOLE_LINES).schema("line string").csv(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        _file_name().alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("is_first_block"),
+        "line",
+    )
+
+
+def _typed(lines: DataFrame, places: dict[str, Column], width: Column, checked: Sequence[str]) -> DataFrame:
+    # Filters are not pushed through a generator. Pushed down, each would split the line all over again.
+    split = lines.withColumn("fields", F.explode(F.array(split_fields("line"))))
+    misshapen = F.size("fields") != width
+    fields = split.select("file_name", "line", misshapen, *(F.get("fields", place) for place in places.values()))
+    texts = fields.toDF("file_name", "line", "misshapen", *(f"{name}_text" for name in places))
+
+    filled = {name: ~F.col(f"{name}_text").isin("", '""') for name in places}
+    kinds = {name: HISTORY[name].dataType.simpleString() for name in places}
+    values = {name: F.when(filled[name], read_as(unquote(F.col(f"{name}_text")), kinds[name])) for name in places}
+    converted = [name for name in checked if name not in columns_of_type(HISTORY, StringType)]
+    unreadable = names_where({name: F.col(name).isNull() & filled[name] for name in converted})
+    reason = F.when(F.col("misshapen"), "field_count").when(F.col("bad_columns").isNotNull(), "bad_value")
+    checked = texts.withColumns(values).withColumn("bad_columns", F.when(~F.col("misshapen"), unreadable))
+    return checked.select("file_name", *places, "bad_columns", reason.alias("reason"), "line")
 
 
 def _file_name() -> Column:

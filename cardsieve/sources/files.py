@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -13,6 +15,9 @@ from pyspark.sql import SparkSession
 
 _HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
+# HDFS refuses to rename onto an existing file. A local disk does not, so at least the threads of a process take turns.
+_CLAIMS = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -28,6 +33,10 @@ class Location:
         """The full address, which means the same in any process and working directory."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The same as PyArrow names it, for tasks that open files themselves."""
+        return re.sub("^s3a:", "s3:", self.uri())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -44,11 +53,6 @@ class Location:
         names = (status.getPath().getName() for status in statuses)
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths below the folder that match a glob pattern."""
-        statuses = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return [status.getPath().toString() for status in statuses or []]
-
     def mkdir(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -61,15 +65,18 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def move_data_into(self, target: Location) -> None:
-        """Move the folder's content to the same places below `target`, replacing nothing. It can be resumed."""
-        for name in self.children():
-            source, destination = self / name, target / name
-            if not destination.exists():
-                if not self._file_system.rename(source._hadoop_path, destination._hadoop_path):
-                    raise OSError(f"could not move {source.path} to {destination.path}")
-            elif not source.is_file():
-                source.move_data_into(destination)
+    def claim(self, text: str) -> bool:
+        """Create a small text file whole, in one step, or return False if there is one."""
+        if self.exists():
+            return False
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        with _CLAIMS:
+            if not self.exists() and self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+                return True
+        if not self.exists():
+            raise OSError(f"could not create {self.path}")
+        return False
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:
@@ -90,8 +97,9 @@ class Versions:
 
     _MARKER = "_PUBLISHED"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, label: str = "version"):
         self._root = Location(spark, path)
+        self._label = label
         self._known: list[int] = []
 
     def latest(self) -> int | None:
@@ -99,7 +107,7 @@ class Versions:
         return next((n for n in self._started() if self._is_complete(n)), None)
 
     def folder(self, version: int) -> Location:
-        return self._root / f"version={version}"
+        return self._root / f"{self._label}={version}"
 
     def current(self) -> Location:
         """The folder of the version in force."""
@@ -108,10 +116,6 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self._root.path}")
         return self.folder(version)
 
-    def published(self) -> Iterator[Location]:
-        """The folders of all complete versions, from the one in force back to the oldest."""
-        return (self.folder(n) for n in self._started() if self._is_complete(n))
-
     @contextmanager
     def publish(self) -> Iterator[Location]:
         """Give a new folder to write into, and put it in force if the block ends without an error."""
@@ -128,6 +132,6 @@ class Versions:
             while self.folder(self._known[0] + 1).exists():
                 self._known = [self._known[0] + 1, *self._known]
         else:
-            matches = (re.fullmatch(r"version=(\d+)", name) for name in self._root.children())
+            matches = (re.fullmatch(rf"{self._label}=(\d+)", name) for name in self._root.children())
             self._known = sorted((int(match[1]) for match in matches if match), reverse=True)
         return self._known

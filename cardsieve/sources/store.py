@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from cardsieve.operators.dashboard import PANELS
+from cardsieve.functions.clock import utc_date
+from cardsieve.operators.dashboard import DETAILED_PANELS, PANELS
 from cardsieve.schemas import HISTORY, MESSAGES, POSITION, RAW, SCORED, TIME, struct_of
 from cardsieve.sources.tables import AppendTable, Snapshot
 
@@ -24,6 +25,9 @@ ALERTS = struct_of(
 )
 RECEIPTS = struct_of(ALERTS, status=StringType())
 LOADED_HISTORY = struct_of(struct_of(file_name=StringType()), HISTORY)
+PROMOTIONS = struct_of(
+    current_version=IntegerType(), current_quality=DoubleType(), candidate_quality=DoubleType(), promoted=BooleanType()
+)
 
 _WHY_UNSCORABLE = struct_of(reason=StringType(), bad_features=StringType())
 _WHY_REFUSED = struct_of(overlong_columns=StringType())
@@ -43,12 +47,17 @@ class Store:
     @property
     def raw(self) -> AppendTable:
         """Submitted transactions, by date."""
-        return self._table("transactions", RAW, txn_date=TIME)
+        return self._table("transactions", RAW, by_date=True)
 
     @property
     def scored(self) -> AppendTable:
         """Every scored transaction, flagged or not, by date."""
-        return self._table("processed_transactions", STORED_SCORED, txn_date=TIME)
+        return self._table("processed_transactions", STORED_SCORED, by_date=True)
+
+    @property
+    def archive(self) -> AppendTable:
+        """Old unflagged rows that have left the scored table, by date."""
+        return self._table("archive", STORED_SCORED, by_date=True)
 
     @property
     def outbox(self) -> AppendTable:
@@ -70,11 +79,26 @@ class Store:
         """The dashboard as last refreshed."""
         return Snapshot(self.spark, self.path("dashboard"), PANELS)
 
+    @property
+    def database_panels(self) -> Snapshot:
+        """The dashboard as last refreshed from the database."""
+        return Snapshot(self.spark, self.path("database_dashboard"), DETAILED_PANELS)
+
+    @property
+    def promotions(self) -> AppendTable:
+        """For each retraining, how the deployed model and the candidate did, and what was decided."""
+        return self._table("promotions", PROMOTIONS)
+
     @property
     def rejected_messages(self) -> AppendTable:
         """Change messages that could not be scored, with their original bytes."""
         return self._table("quarantine/messages", struct_of(MESSAGES, _WHY_UNSCORABLE))
 
+    @property
+    def resolved_messages(self) -> AppendTable:
+        """The positions of the quarantined messages that a replay has scored after all."""
+        return self._table("quarantine/resolved", POSITION)
+
     @property
     def unscorable(self) -> Snapshot:
         """The source rows that the latest batch scoring or backfill could not score."""
@@ -97,13 +121,14 @@ class Store:
 
     @property
     def malformed_lines(self) -> AppendTable:
-        """Lines of CSV exports that could not be loaded."""
+        """Lines of CSV exports that could not be loaded or not be trained on."""
         return self._table("quarantine/csv_lines", _BAD_LINES)
 
     @property
     def unusable_history(self) -> AppendTable:
-        """Well-formed labelled rows that training left out for want of a label or a finite feature."""
+        """Labelled rows that got no feature vector for want of a feature."""
         return self._table("quarantine/unusable_history", struct_of(LOADED_HISTORY, bad_columns=StringType()))
 
-    def _table(self, name: str, schema: StructType, **by_date: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema, by_date).create()
+    def _table(self, name: str, schema: StructType, *, by_date: bool = False) -> AppendTable:
+        partition = {"txn_date": utc_date(TIME)} if by_date else None
+        return AppendTable(self.spark, self.path(name), schema, partition).create()

@@ -1,111 +1,196 @@
-"""Parquet tables that stay right when a write is repeated or breaks off. Each expects one writer at a time."""
+"""Parquet tables that stay right when a write is repeated, breaks off or runs beside readers and other writers."""
+
+from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
-from cardsieve.functions.clock import utc_date
 from cardsieve.operators.frames import conform, no_rows
-from cardsieve.operators.skew import lookup
+from cardsieve.operators.skew import fits_broadcast, lookup
 from cardsieve.schemas import struct_of
+from cardsieve.sources.commits import CommitLog
 from cardsieve.sources.files import Location, Versions
 
 _SCHEMA_FILE = "_schema.ddl"
+_WRITTEN_AFTER_FILE = "_after_commit"
+_BUCKETS_FILE = "_buckets"
 
-# The batch id of rewritten rows. No appended batch can have it.
-_REWRITTEN = "-rewritten"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REFUSED_PARTITION = "refused"
+_COMPACTED = "compacted-"
 
 # A keyed table is rewritten only for changes of at least this share of its size, which bounds the cost per change.
 _FOLDED_SHARE = 0.1
+_FOLDING_TURNS = 8
+_BUCKET_ROWS = 10_000_000
 
 
-class AppendTable:
-    """An append-only table that takes each named batch exactly once.
+@dataclass(frozen=True)
+class TableState:
+    """Some of the folders that a table had at one moment. Later writes do not change what they hold."""
+
+    table: AppendTable
+    folders: frozenset[str]
+
+    def where(self, wanted: Callable[[str | None], bool]) -> TableState:
+        """The part whose partition value, as text, is wanted."""
+        return TableState(self.table, frozenset(folder for folder in self.folders if wanted(_partition_of(folder))))
+
+    def since(self, day: date) -> TableState:
+        """Of a table laid out by date, the part from `day` on and the rows without a date."""
+        return self.where(lambda value: value is None or _calendar_day(value) >= day.timetuple()[:3])
+
+    def until(self, day: date) -> TableState:
+        """Of a table laid out by date, the part up to and including `day`."""
+        return self.where(lambda value: value is not None and _calendar_day(value) <= day.timetuple()[:3])
 
-    Every batch has its own ``batch_id`` partitions, below those of the date if there are any, so late rows
-    join their date without displacing anything. A batch is first written aside and then moved in. If it comes
-    again after that write, only the move is completed, so a file that readers have seen never changes.
+    def size(self) -> int:
+        """The bytes stored."""
+        return sum((self.table.data / folder).size() for folder in self.folders)
 
-    `by_date` maps the name of the date partition to the time column that it is taken from.
+    def read(self) -> DataFrame:
+        """The rows, with the partition column and `batch_id` last. No other folder is listed."""
+        table = self.table
+        schema = struct_of(table.schema, table.partition_schema, batch_id=StringType())
+        if not self.folders:
+            return no_rows(table.spark, schema)
+        reader = table.spark.read.schema(schema).option("basePath", table.data.path)
+        return reader.parquet(*((table.data / folder).path for folder in sorted(self.folders))).select(*schema.names)
+
+
+class AppendTable:
+    """A table that takes each named batch exactly once, and shows readers all of a batch or none.
+
+    Every batch has folders of its own, one for each value of the `partition` column if there is one, so late rows
+    join their date without displacing anything. If a batch comes again after it was written, only its commit is
+    made up for. `partition` maps that column's name to how it is derived from a row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by_date: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, Column] | None = None
+    ):
         self.spark = spark
         self.schema = schema
-        self._by_date = by_date or {}
+        self._partition = dict(partition or {})
         self._root = Location(spark, path)
-        self._versions = Versions(spark, path)
-        self._partitions = struct_of(**dict.fromkeys(self._by_date, DateType()), batch_id=StringType())
+        self.data = self._root / "data"
+        self.log = CommitLog(self._root / "commits")
+
+    @cached_property
+    def partition_schema(self) -> StructType:
+        return no_rows(self.spark, self.schema).withColumns(self._partition).select(*self._partition).schema
 
     def create(self) -> Self:
         """Create the table with its schema if it is absent. An existing one must have the same schema."""
-        if self._versions.latest() is None:
-            with self._versions.publish() as folder:
-                (folder / _SCHEMA_FILE).write_text(self.schema.toDDL())
-        elif (recorded := (self._versions.current() / _SCHEMA_FILE).read_text()) != self.schema.toDDL():
+        file, columns = self._root / _SCHEMA_FILE, self.schema.toDDL()
+        if not file.claim(columns) and (recorded := file.read_text()) != columns:
             raise ValueError(f"{self._root.path} holds a table with other columns: {recorded}")
         return self
 
-    def append(self, rows: DataFrame, batch_id: str, *, in_time_order: bool = False) -> bool:
-        """Add a batch, or return False if the table has it. Columns that `rows` lack are stored as null.
+    def append(
+        self, rows: DataFrame, batch_id: str, *, in_time_order: bool = False, refuse: Column | None = None
+    ) -> bool:
+        """Add a batch, or return False if it was written before. Columns that `rows` lack are stored as null.
 
-        Rows that come roughly `in_time_order` give each task few dates as they are, and are not shuffled.
+        Rows that come roughly `in_time_order` give each task few dates as they are, and are not shuffled. A table
+        with a partition column can `refuse` rows in the same pass; `read_refused` then has them.
         """
-        aside = Versions(self.spark, (self._root / "_batches" / _checked(batch_id)).path)
-        is_new = aside.latest() is None
-        if is_new:
-            with aside.publish() as folder:
-                self._write(rows, batch_id, folder, regroup=bool(self._by_date) and not in_time_order)
-        aside.current().move_data_into(self._versions.current())
-        return is_new
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the content by `rows`, which may be read from this table. It switches over at the end."""
-        with self._versions.publish() as folder:
-            self._write(rows, _REWRITTEN, folder, regroup=True)
-            (folder / _SCHEMA_FILE).write_text(self.schema.toDDL())
+        return self._commit(rows, batch_id, regroup=bool(self._partition) and not in_time_order, refuse=refuse)
+
+    def rewrite(self, part: TableState, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Replace a part of the table by `rows` in one step. Whatever was appended meanwhile stays."""
+        self._commit(rows, batch_id or f"rewritten-{uuid.uuid4().hex}", regroup=True, replaced=part.folders)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None, until: date | None = None) -> None:
+        """Rewrite into few files what has come since the last time: those dates, or in a flat table those batches."""
+        state = self.state().until(until) if until else self.state()
+        fresh = frozenset(folder for folder in state.folders if not folder.startswith(f"batch_id={_COMPACTED}"))
+        touched = set(map(_partition_of, fresh))
+        part = state.where(lambda value: value in touched) if self._partition else TableState(self, fresh)
+        if part.folders:
+            rows = part.read().select(*self.schema.names)
+            self.rewrite(part, merge(rows) if merge else rows, f"{_COMPACTED}{uuid.uuid4().hex}")
+
+    def state(self) -> TableState:
+        """The table as it is now."""
+        return TableState(self, self.log.live(self.log.latest()))
 
     def read(self) -> DataFrame:
-        """All rows, with the partition columns last."""
-        schema = struct_of(self.schema, self._partitions)
-        return self.spark.read.schema(schema).parquet(self._versions.current().path)
+        """All rows, with the partition column and `batch_id` last."""
+        return self.state().read()
+
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch or rewrite of this id has been committed."""
+        attempts = self._attempts(batch_id)
+        if attempts.latest() is None:
+            return False
+        return self.log.has(batch_id, after=int((attempts.current() / _WRITTEN_AFTER_FILE).read_text()))
+
+    def batch(self, batch_id: str) -> TableState:
+        """The folders that a batch was written to, whether or not they have been rewritten since."""
+        written = self._attempts(batch_id).current()
+        name = written.path.removeprefix(f"{self.data.path}/")
+        folders = [f"{name}/{child}" for child in written.children()] if self._partition else [name]
+        return TableState(self, frozenset(folders)).where(lambda value: value != _REFUSED_PARTITION)
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        """The rows of one batch, as appended. The files of other batches are not even listed."""
-        pattern = "".join(f"{column}=*/" for column in self._by_date) + f"batch_id={_checked(batch_id)}"
-        return self._read_folders([path for version in self._versions.published() for path in version.matches(pattern)])
-
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The rows of some dates. The files of other dates are not even listed."""
-        (column,), version = self._by_date, self._versions.current()
-        folders = [folder.path for day in dates if (folder := version / f"{column}={day.isoformat()}").exists()]
-        return self._read_folders(folders)
-
-    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The rows as a stream, as they were appended. A rewrite does not make them come again."""
-        schema = struct_of(self.schema, struct_of(version=IntegerType()), self._partitions)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._root.path).filter(F.col("batch_id") != _REWRITTEN).select(*self.schema.names)
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        """The rows of one batch, as appended."""
+        return self.batch(batch_id).read().select(*self.schema.names)
+
+    def read_refused(self, batch_id: str) -> DataFrame:
+        """The rows that were refused when the batch was appended."""
+        (column,) = self._partition
+        folder = self._attempts(batch_id).current() / f"{column}={_REFUSED_PARTITION}"
+        if not folder.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, batch_id: str, folder: Location, *, regroup: bool) -> None:
-        rows = conform(rows, self.schema).withColumns({name: utc_date(time) for name, time in self._by_date.items()})
-        if regroup:
-            # Rebalancing gives a quiet date one file and still splits a busy date over many tasks.
-            rows = rows.hint("rebalance", *self._by_date)
-        if self._by_date:
-            rows.withColumn("batch_id", F.lit(batch_id)).write.parquet(folder.path, partitionBy=self._partitions.names)
-        else:
-            rows.write.parquet((folder / f"batch_id={batch_id}").path)
+        return self.spark.read.schema(self.schema).parquet(folder.path)
+
+    def stream(self, start_path: str, *, with_history: bool = True) -> DataFrame:
+        """The rows as a stream: those that the table has at the first start, then those appended.
+
+        That start is recorded at `start_path`, which belongs with the job's progress. A rewrite makes no row come
+        again, and a trigger looks only at the commits, not at the data folders.
+        """
+        return self.log.follow(self.data, self.schema, Location(self.spark, start_path), with_history=with_history)
+
+    def _attempts(self, batch_id: str) -> Versions:
+        return Versions(self.spark, (self.data / f"batch_id={_checked(batch_id)}").path, "write_attempt")
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch_id: str,
+        *,
+        regroup: bool,
+        refuse: Column | None = None,
+        replaced: frozenset[str] = frozenset(),
+    ) -> bool:
+        attempts = self._attempts(batch_id)
+        is_new = attempts.latest() is None
+        if is_new:
+            rows = conform(rows, self.schema).withColumns(self._partition)
+            if refuse is not None:
+                (column,) = self._partition
+                value = F.when(refuse, _REFUSED_PARTITION).otherwise(F.col(column).cast("string"))
+                rows = rows.withColumn(column, value)
+            if regroup:
+                # Rebalancing gives a quiet date one file and still splits a busy date over many tasks.
+                rows = rows.hint("rebalance", *self._partition)
+            with attempts.publish() as folder:
+                rows.write.parquet(folder.path, partitionBy=list(self._partition))
+                (folder / _WRITTEN_AFTER_FILE).write_text(str(self.log.latest()))
+        if is_new or not self.has(batch_id):
+            self.log.commit(batch_id, self.batch(batch_id).folders, replaced)
+        return is_new
 
 
 class KeyedTable:
@@ -114,9 +199,9 @@ class KeyedTable:
     A change replaces all rows of its key, or removes them if its `deleted` column is true. Deletes are
     remembered, so a late older change revives nothing, and merging the same changes twice has no effect.
 
-    Keys are scattered over all files, so rewriting the files that a batch touches would rewrite the table.
-    A merge therefore stores just the batch's winners, and readers apply them. Every `tidy_after` batches these
-    are combined into one, or folded into the main files if they have grown to a fair share of those.
+    Rows lie in buckets by a hash of their key, and any batch touches most of them. A merge therefore stores just the
+    batch's winners, and readers apply them. Every `tidy_after` batches these are combined into one. If they have
+    grown to a fair share of the table, the eighth of the buckets that has most of them takes them in.
     """
 
     def __init__(
@@ -129,79 +214,85 @@ class KeyedTable:
         order: Sequence[str],
         tidy_after: int = 100,
     ):
-        self.spark = spark
         self.schema = schema
-        self._stored_schema = struct_of(schema, deleted=BooleanType())
         self._keys = list(keys)
         self._order = list(order)
         self._tidy_after = tidy_after
-        self._versions = Versions(spark, path)
+        self._buckets_file = Location(spark, path) / _BUCKETS_FILE
+        # Changes that have yet to be applied are in no bucket.
+        stored = struct_of(schema, deleted=BooleanType(), in_bucket=IntegerType())
+        self._table = AppendTable(spark, path, stored, {"bucket": F.col("in_bucket")})
 
     def create(self, initial: DataFrame | None = None) -> Self:
         """Create the table if it is absent. `initial` rows need no order and may share or lack keys."""
-        if self._versions.latest() is None:
-            with self._versions.publish() as folder:
-                if initial is None:
-                    (folder / "rows").mkdir()
-                else:
-                    conform(initial, self._stored_schema).write.parquet((folder / "rows").path)
+        if self._table.create().log.latest() == 0:
+            size = 0 if initial is None else initial.count()
+            self._buckets_file.claim(str(max(_FOLDING_TURNS, size // _BUCKET_ROWS)))
+            if size:
+                rows = conform(initial, self._table.schema)
+                self._table.append(rows.withColumn("in_bucket", self._bucket()), "initial")
         return self
 
     def merge(self, changes: DataFrame, batch_id: str) -> None:
         """Merge a batch of changes. Their first order column must not be null."""
+        self._table.append(self._winners(conform(changes, self._table.schema)), batch_id, in_time_order=True)
         main, pending = self._parts()
-        if pending.latest() is None:
-            with pending.publish() as folder:
-                folder.mkdir()
-        batches = pending.current()
-        winners = self._winners(conform(changes, self._stored_schema))
-        winners.write.parquet((batches / _checked(batch_id)).path, mode="append")
-
-        if len(batches.children()) < self._tidy_after:
-            return
-        if batches.size() >= _FOLDED_SHARE * main.size():
-            self.fold()
-        else:
-            with pending.publish() as folder:
-                self._winners(self._scan(batches)).write.parquet((folder / _REWRITTEN).path)
+        if len(pending.folders) >= self._tidy_after:
+            self.fold(self._buckets // _FOLDING_TURNS if pending.size() >= _FOLDED_SHARE * main.size() else 0)
 
-    def fold(self) -> None:
-        """Apply the merged batches to the main files, after which reading is a plain scan again."""
-        rows = self._resolved()
-        with self._versions.publish() as folder:
-            rows.write.parquet((folder / "rows").path)
+    def fold(self, buckets: int | None = None) -> None:
+        """Apply the merged batches to that many buckets, by default to all, and combine what is left of them."""
+        main, pending = self._parts()
+        if not pending.folders:
+            return
+        changes = pending.read()
+        by_need = changes.groupBy(self._bucket().alias("bucket")).count().orderBy(F.desc("count"), "bucket")
+        chosen = [row.bucket for row in by_need.take(self._buckets if buckets is None else buckets)]
+        main = main.where(lambda value: int(value) in chosen)
+        bucket = F.when(self._bucket().isin(chosen), self._bucket())
+        rows = self._resolved(main, pending).withColumn("in_bucket", bucket)
+        self._table.rewrite(TableState(self._table, main.folders | pending.folders), rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolved().filter(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-
-    def _parts(self) -> tuple[Location, Versions]:
-        """The main files, and the merged batches that have yet to be applied to them."""
-        folder = self._versions.current()
-        return folder / "rows", Versions(self.spark, (folder / "pending").path)
-
-    def _resolved(self) -> DataFrame:
-        main, pending = self._parts()
-        rows = self._scan(main)
-        if pending.latest() is None:
-            return rows
-        changes = self._scan(pending.current())
-        if not main.children():
+        return self._resolved(*self._parts()).filter(~F.col("deleted").eqNullSafe(True)).select(*self.schema.names)
+
+    @cached_property
+    def _buckets(self) -> int:
+        return int(self._buckets_file.read_text())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), F.lit(self._buckets))
+
+    def _parts(self) -> tuple[TableState, TableState]:
+        """The buckets, and the merged batches that have yet to be applied to them."""
+        state = self._table.state()
+        return state.where(lambda bucket: bucket is not None), state.where(lambda bucket: bucket is None)
+
+    def _resolved(self, main: TableState, pending: TableState) -> DataFrame:
+        """One pass over the rows, and one over just their keys and order to find the changes that came too late."""
+        if not pending.folders:
+            return main.read()
+        changes = pending.read()
+        if not main.folders:
             return self._winners(changes)
+
         # Within a struct, null equals null, so a key may have null parts.
-        keyed = rows.withColumn("_key", F.struct(*self._keys))
-        changed = changes.select(F.struct(*self._keys).alias("_key")).distinct()
-        untouched = lookup(keyed, changed, ["_key"], "left_anti").drop("_key")
-        challenged = keyed.dropna(subset=self._order[0]).join(changed, "_key", "left_semi").drop("_key")
-        return untouched.unionByName(self._winners(challenged.unionByName(changes)))
+        key, order = F.struct(*self._keys).alias("_key"), F.struct(*self._order)
+        newest, rows = changes.groupBy(key).agg(F.max(order).alias("_newest")), main.read().select("*", key)
+        if fits_broadcast(changes.select(key, order)):
+            rows = rows.join(F.broadcast(newest), "_key", "left")
+        else:
+            rows = lookup(rows, newest, ["_key"])
+        holds_out = F.col(self._order[0]).isNotNull() & (order >= F.col("_newest"))
+        winners = self._winners(changes).select("*", key).join(rows.filter(holds_out).select("_key"), "_key", "anti")
+        standing = rows.filter(F.col("_newest").isNull() | holds_out)
+        return standing.select(*winners.columns).union(winners).drop("_key")
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*self._stored_schema.names), F.struct(*self._order))
+        winner = F.max_by(F.struct(*self._table.schema.names), F.struct(*self._order))
         return changes.groupBy(*self._keys).agg(winner.alias("winner")).select("winner.*")
 
-    def _scan(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(folder.path, recursiveFileLookup=True)
-
 
 class Snapshot:
     """A table that is replaced as a whole. Readers get the old content or the new, never a mixture."""
@@ -230,3 +321,13 @@ def _checked(batch_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch_id, re.ASCII):
         raise ValueError(f"a batch id starts with a letter or digit and may also have '.', '_' and '-': {batch_id!r}")
     return batch_id
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
+
+
+def _calendar_day(text: str) -> tuple[int, ...]:
+    """Year, month and day, also of the dates far beyond Python's that a wrong clock can give."""
+    return tuple(map(int, text.rsplit("-", 2)))

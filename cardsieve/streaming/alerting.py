@@ -1,11 +1,11 @@
 """Cancel requests over time: sent only once, and followed up."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, StringType, TimestampType
 
 from cardsieve.functions.clock import DAY, utc_date
 from cardsieve.functions.verdicts import is_fraud
@@ -13,11 +13,9 @@ from cardsieve.operators.alerts import with_alerts
 from cardsieve.operators.changes import DELETE, SCORING_FIELDS, parse_messages, to_table_types
 from cardsieve.operators.ordered import min_of, running
 from cardsieve.operators.scoring import Scorer, message_verdicts, predict
-from cardsieve.operators.skew import lookup
 from cardsieve.operators.validation import unscorable_reason
 from cardsieve.schemas import POSITION, struct_of
-from cardsieve.scratch import materialize
-from cardsieve.sources.tables import AppendTable, KeyedTable
+from cardsieve.sources.tables import AppendTable
 from cardsieve.streaming.runner import Run, fan_out
 
 
@@ -32,9 +30,12 @@ class SingleAlerts:
         self._outbox = outbox
 
     def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
+        return self.follow(message_verdicts(feed, scorer), run)
+
+    def follow(self, verdicts: DataFrame, run: Run) -> StreamingQuery:
+        """Start on a stream that has been scored already."""
         first_flags = (
-            message_verdicts(feed, scorer)
-            .filter(is_fraud())
+            verdicts.filter(is_fraud())
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("trans_num")
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -51,17 +52,14 @@ class CancellationFollowUp:
     """Each cancel request with the first delete of its transaction that came within the next 24 hours.
 
     A stream-stream join would drop late messages and pair every request of an id with every delete. Instead
-    both are logged by date. After each batch, the ids in it are matched anew against the adjoining days.
+    both are logged by date, which takes one write for a batch, however long the log is. They are matched when the
+    outcome is read, in one ordered pass over the dates asked for.
     """
 
     _EVENTS = struct_of(POSITION, msg_time=TimestampType(), trans_num=StringType(), is_delete=BooleanType())
-    SCHEMA = struct_of(POSITION, trans_num=StringType(), flagged_at=TimestampType(), cancelled_at=TimestampType())
 
     def __init__(self, spark: SparkSession, path: str):
-        self._events = AppendTable(spark, f"{path}/events", self._EVENTS, {"msg_date": "msg_time"}).create()
-        stored = struct_of(self.SCHEMA, time_to_spare=LongType())
-        self._requests = KeyedTable(spark, f"{path}/requests", stored, keys=POSITION.names, order=["time_to_spare"])
-        self._requests.create()
+        self._events = AppendTable(spark, path, self._EVENTS, {"msg_date": utc_date("msg_time")}).create()
 
     def start(self, feed: DataFrame, scorer: Scorer, run: Run) -> StreamingQuery:
         requested = F.when(is_fraud() & unscorable_reason().isNull(), F.col("trans_num"))
@@ -69,28 +67,19 @@ class CancellationFollowUp:
         either = F.stack(F.lit(2), requested, F.lit(False), deleted, F.lit(True)).alias("trans_num", "is_delete")
         scored = predict(to_table_types(parse_messages(feed, [*SCORING_FIELDS, *scorer.inputs])), scorer, "is_fraud")
         events = scored.select(*POSITION.names, "msg_time", either).dropna(subset="trans_num")
-        return fan_out(events, [self._events.append, self._match], run)
-
-    def read(self) -> DataFrame:
-        return self._requests.read().select(*self.SCHEMA.names)
-
-    def _match(self, batch: DataFrame, batch_id: str) -> None:
-        dates = batch.agg(F.collect_set(utc_date("msg_time"))).first()[0]
-        nearby = self._events.read_dates({date + timedelta(days=step) for date in dates for step in (-1, 0, 1)})
-        related = lookup(nearby, batch.select("trans_num").distinct(), ["trans_num"], "left_semi")
+        return fan_out(events, [self._events.append], run)
 
+    def read(self, since: date | None = None) -> DataFrame:
+        """The requests, or those from the day `since` on, with `flagged_at` and `cancelled_at`."""
+        log = self._events.state()
         # A delete is placed just after the requests of the same instant, which it answers too.
         time = F.unix_micros("msg_time")
-        events = materialize(related, "events").withColumns(
-            {"moment": 2 * time + F.col("is_delete").cast("int"), "deleted_at": F.when(F.col("is_delete"), time)}
+        marks = {"moment": 2 * time + F.col("is_delete").cast("int"), "deleted_at": F.when(F.col("is_delete"), time)}
+        events = (log.since(since) if since else log).read().withColumns(marks)
+        matched = running(events, ["trans_num"], "moment", after={"next_delete": min_of("deleted_at")})
+        return matched.filter(~F.col("is_delete")).select(
+            *POSITION.names,
+            "trans_num",
+            F.col("msg_time").alias("flagged_at"),
+            F.when(F.col("next_delete") <= time + DAY, F.timestamp_micros("next_delete")).alias("cancelled_at"),
         )
-        requests = running(events, ["trans_num"], "moment", after={"next_delete": min_of("deleted_at")})
-
-        # Of a request's versions the one with the most time to spare wins, so a match only ever gets earlier.
-        spare = time + DAY - F.col("next_delete")
-        outcome = {
-            "flagged_at": F.col("msg_time"),
-            "cancelled_at": F.when(spare >= 0, F.timestamp_micros("next_delete")),
-            "time_to_spare": F.greatest(spare, F.lit(-1)),
-        }
-        self._requests.merge(requests.filter(~F.col("is_delete")).withColumns(outcome), batch_id)

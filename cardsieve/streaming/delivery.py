@@ -1,31 +1,35 @@
 """Delivering the outbox to the chat service. It is a job of its own, so a slow service never holds up scoring."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.scratch import cached, scratch_folder
 from cardsieve.sources.chat import INTERRUPTED, Transport, sender
+from cardsieve.sources.files import Location
 from cardsieve.sources.store import RECEIPTS, Store
 from cardsieve.streaming.runner import Run, fan_out
 
 
 def start_delivery(
-    store: Store, transport: Transport, run: Run, *, senders: int = 8, files_per_batch: int = 64
+    store: Store, transport: Transport, run: Run, *, senders: int = 8, messages_per_task: int = 5_000
 ) -> StreamingQuery:
     """Send the outbox's messages from `senders` tasks at once, and keep a receipt for each.
 
-    If the service fails, the job stops, and a restart goes on with exactly the messages not yet sent. Only if
-    a process dies between sending and storing the receipts are messages sent again. They then carry the same
-    alert id, by which a receiver can drop them.
+    If the service fails, the job stops, and a restart goes on with exactly the messages not yet sent. A backlog is
+    sent in parts, each with its own receipts. So a process that dies in mid-part makes only its share of that part,
+    about `messages_per_task`, go out again; those carry the same alert id, by which a receiver can drop them.
+    Change the two numbers only after a clean stop, since they decide how a batch is cut into parts.
     """
     receipts = store.receipts
     interrupted = F.col("status").startswith(INTERRUPTED)
 
-    def deliver(unsent: DataFrame, batch_id: str) -> None:
-        # Earlier attempts at this batch are not made again; their receipts only say what is left to send.
-        for attempt_id in (f"{batch_id}.{attempt}" for attempt in count(1)):
+    def send(unsent: DataFrame, part_id: str) -> None:
+        # Earlier attempts at this part are not made again; their receipts only say what is left to send.
+        for attempt_id in (f"{part_id}.{attempt}" for attempt in count(1)):
             dealt = unsent.repartition(senders, "alert_id").sortWithinPartitions("msg_offset", "alert_id")
             is_new = receipts.append(dealt.mapInArrow(sender(transport), RECEIPTS), attempt_id)
             outcome = receipts.read_batch(attempt_id)
@@ -36,4 +40,14 @@ def start_delivery(
                 raise ConnectionError(f"delivery was {failure}")
             unsent = unsent.join(outcome.filter(~interrupted), "alert_id", "left_anti").select(*unsent.columns)
 
-    return fan_out(store.outbox.stream(files_per_batch), [deliver], run)
+    def deliver(batch: DataFrame, batch_id: str) -> None:
+        with cached(batch):
+            parts = math.ceil(batch.count() / (senders * messages_per_task))
+            folder = Location(batch.sparkSession, scratch_folder(batch.sparkSession, "delivery"))
+            dealt = batch.withColumn("part", F.pmod(F.xxhash64("alert_id"), F.lit(max(parts, 1))))
+            dealt.hint("rebalance", "part").write.parquet(folder.path, partitionBy="part")
+        for name in sorted(folder.children()):
+            part = batch.sparkSession.read.schema(batch.schema).parquet((folder / name).path)
+            send(part, f"{batch_id}.{name.removeprefix('part=')}")
+
+    return fan_out(store.outbox.stream(run.starting_offsets), [deliver], run)

@@ -1,22 +1,28 @@
 """Giving each incoming transaction what the labelled history knows about its card."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from cardsieve.operators.cards import card_profiles, with_card_profile
 from cardsieve.operators.changes import accepted_messages
+from cardsieve.operators.skew import fits_broadcast
 from cardsieve.schemas import POSITION, struct_of
-from cardsieve.scratch import cached, materialize
+from cardsieve.scratch import cached, scratch_folder
 from cardsieve.sources.tables import AppendTable
 from cardsieve.streaming.runner import Run, fan_out
 
+# A bucket holds the profiles of the cards behind about this many rows of history.
+BUCKET_HISTORY_ROWS = 50_000_000
+
 
 class CardEnrichment:
     """Accepted messages with their card's profile.
 
-    The history is reduced to profiles once, at the start. They grow with the number of cards, so they are
-    looked up batch by batch rather than broadcast, with the batch's busy cards salted.
+    The history is reduced to profiles once, at the start, and these are stored in buckets by card. A batch reads only
+    the buckets of its own cards and picks their profiles out where they lie, so what it shuffles does not grow with
+    the number of cards.
     """
 
     _INCOMING = struct_of(POSITION, trans_num=StringType(), cc_num=LongType(), amt=DoubleType())
@@ -28,11 +34,20 @@ class CardEnrichment:
         self._table = AppendTable(spark, path, self.SCHEMA).create()
 
     def start(self, feed: DataFrame, history: DataFrame, run: Run) -> StreamingQuery:
-        profiles = materialize(card_profiles(history), "card-profiles")
+        buckets = 1 + history.count() // BUCKET_HISTORY_ROWS
+        bucket = F.pmod(F.hash("cc_num"), F.lit(buckets))
+        profiles, folder = card_profiles(history), scratch_folder(history.sparkSession, "card-profiles")
+        table = AppendTable(history.sparkSession, folder, profiles.schema, {"bucket": bucket}).create()
+        table.append(profiles, "history")
+        stored = table.state()
 
         def enrich(batch: DataFrame, batch_id: str) -> None:
             with cached(batch):
-                self._table.append(with_card_profile(batch, profiles), batch_id)
+                touched = set(batch.agg(F.collect_set(bucket.cast("string"))).first()[0])
+                nearby = stored.where(lambda value: value in touched).read().select(*profiles.columns)
+                if fits_broadcast(cards := batch.select("cc_num")):
+                    nearby = nearby.join(F.broadcast(cards), "cc_num", "left_semi")
+                self._table.append(with_card_profile(batch, nearby), batch_id)
 
         return fan_out(accepted_messages(feed, ["cc_num"]).select(*self._INCOMING.names), [enrich], run)
 

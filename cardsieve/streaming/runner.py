@@ -28,7 +28,7 @@ class Run:
 
     @property
     def starting_offsets(self) -> str:
-        """Where a file feed records the offsets at which the job was first started."""
+        """Where a file feed or a table's stream records the point at which the job was first started."""
         return f"{self.progress}/starting_offsets"
 
 

@@ -6,6 +6,7 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.jobs.loading import queue_alerts
@@ -95,6 +96,23 @@ def test_delivery_resumes_after_outages_without_repeating_itself(spark, store, t
     assert store.unaddressed.read().count() == 1
 
 
+def test_a_task_that_dies_repeats_only_its_part(spark, store, tmp_path):
+    sent = tmp_path / "sent.txt"
+
+    def transport(messages):
+        is_first_call = not sent.exists()
+        with sent.open("a") as log:
+            log.writelines(f"{alert_id}\n" for alert_id, _ in messages)
+        if is_first_call and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up crash")
+        return ["delivered"] * len(messages)
+
+    queue_alerts(frame(spark, ({"trans_num": str(n), "is_fraud": 1} for n in range(300)), SCORED), store, "backlog")
+    start_delivery(store, transport, Run(str(tmp_path / "run")), senders=1, messages_per_task=100).awaitTermination()
+    lines = sent.read_text().split()
+    assert len(set(lines)) == store.receipts.read().count() == 300 < len(lines) < 430
+
+
 def test_a_drop_folder_holds_the_same_messages_once(tmp_path):
     for _ in range(2):
         assert chat.DropFolder(tmp_path.as_uri())([("0:7", "🔻 text")]) == ["delivered"]

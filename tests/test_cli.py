@@ -31,6 +31,10 @@ def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
         run("score", "--database", database.url, "--only-fraud", files="topic", model="model", progress="scoring")
         mirrored = DatabaseTable(spark, database).read().select("trans_num", "is_fraud")
         assert_same_rows(rows_of(mirrored), [("s", 0), ("l", 1)])
+        run("dashboard", "--database", database.url, "--as-of", "2024-01-31")
+        assert rows_of(store.database_panels.read().filter("panel = 'rate'").select("value")) == [(50.0,)]
+    run("replay", model="model")
+    assert "1 messages stay in quarantine" in capsys.readouterr().out
 
     run("deliver", "--drop-folder", os.path.relpath(tmp_path / "chat box"), progress="delivery")
     (sent,) = (json.loads(file.read_text()) for file in (tmp_path / "chat box").iterdir())
@@ -52,6 +56,8 @@ def test_from_csv_to_chat_and_dashboard(spark, store, tmp_path, capsys):
             ("latest", datetime(2024, 1, 30, 12, 30), "m", None),
         ],
     )
+    run("archive", "--before", "2024-02-01")
+    assert rows_of(store.archive.read().select("trans_num")) == [("s",)]
 
 
 def test_a_named_query_can_be_written_out(spark, awkward_dir, tmp_path):

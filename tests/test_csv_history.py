@@ -3,14 +3,16 @@
 import csv
 from random import Random
 
+import pytest
+
 from cardsieve.jobs.loading import load_history_files
-from cardsieve.sources.csv_history import read_history, read_unfamiliar_csv, restore_files
+from cardsieve.sources.csv_history import HeaderError, read_history, read_history_by_header, restore_files
 from tests.builders import CSV_HEADER, csv_line, transaction
 from tests.comparison import assert_same_rows, rows_of
 
 
 def test_malformed_lines_are_quarantined_with_their_file(store, tmp_path):
-    bad_values, too_long = csv_line(amt='"12,5"', dob="1965-02-30", city=" a "), csv_line() + ",checked"
+    bad_values, too_long = csv_line(amt='"12,5"', dob="1965-02-30", city='" a "'), csv_line() + ",x" * 30_000
     lines = [CSV_HEADER, csv_line(merchant='" A, ""B"" \\"', job='""'), "", bad_values, too_long, "7,short"]
     (tmp_path / "export 1+2.csv").write_text("\r\n".join(lines))
 
@@ -47,7 +49,19 @@ def test_a_file_restored_in_parts_reads_as_it_does_whole(spark, awkward_data, tm
     assert len(list((tmp_path / "parts" / "file_name=train-0.csv").iterdir())) == 7
 
 
-def test_types_of_an_unfamiliar_export_are_inferred(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(f"{CSV_HEADER}\n{csv_line()}\n")
-    types = dict(read_unfamiliar_csv(spark, str(tmp_path)).dtypes)
-    assert types.items() >= {"_c0": "int", "cc_num": "bigint", "amt": "double", "dob": "date", "zip": "int"}.items()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    lines = [CSV_HEADER, csv_line(), csv_line(dob="someday"), "\x00" + csv_line()]
+    (tmp_path / "plain.csv").write_text("\n".join(lines))
+    (tmp_path / "turned.csv").write_text("\n".join(",".join(["note", *line.split(",")[::-1]]) for line in lines))
+    (tmp_path / "empty.csv").write_text("nothing")
+    records = read_history_by_header(spark, str(tmp_path)).drop("file_name", "line")
+    by_place = read_history(spark, str(tmp_path / "plain.csv")).drop("file_name", "line")
+    assert_same_rows(rows_of(records), rows_of(by_place) * 2)
+    assert_same_rows(rows_of(by_place.select("bad_columns")), [(None,), ("dob",), ("row_id",)])
+    assert read_history_by_header(spark, str(tmp_path), checked=["amt"]).filter("reason IS NULL").count() == 6
+
+
+def test_a_header_without_a_feature_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{CSV_HEADER.replace(',lat,', ',latitude,')}\n{csv_line()}\n")
+    with pytest.raises(HeaderError, match="export.csv lacks lat$"):
+        read_history_by_header(spark, str(tmp_path))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators import distributions
 from cardsieve.operators.anomalies import anomaly_scores
 from cardsieve.operators.evaluation import ranking_quality
 from cardsieve.operators.training_data import EmptyClassError, balance_classes, sample_rows, with_row_ids
@@ -88,8 +89,27 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(awkward_data):
 
 
 def test_a_flood_of_copies_is_drawn_from_like_any_other_rows(spark):
-    rows = with_row_ids(spark.range(9000).selectExpr("IF(id < 3000, -1, id) AS line"), ["line"])
-    assert sample_rows(rows, 0.5).filter("line = -1").count() == pytest.approx(1500, rel=0.1)
+    rows = with_row_ids(spark.range(75_000).selectExpr("IF(id < 25000, -1, id) AS line"))
+    assert rows.count() == rows.select("row_id").distinct().count() == 75_000
+    assert sample_rows(rows, 0.5).filter("line = -1").count() == pytest.approx(12_500, rel=0.05)
+
+
+@pytest.mark.parametrize("lines", [999, 1_000])
+def test_lines_without_a_number_balance_alike_at_any_shuffle_width(spark, lines):
+    def balanced(partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = session.range(lines).selectExpr("bigint(NULL) AS row_id", "id % 7 AS amt", "int(id < 300) AS is_fraud")
+        return sorted(rows_of(balance_classes(with_row_ids(rows))))
+
+    assert balanced(8) == balanced(200)
+    assert sum(label == 0 for *_, label in balanced(8)) == pytest.approx(300, abs=45)
+
+
+def test_cuts_stay_exact_when_the_sketch_misses_them(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "_SKETCH_SIZE", 400)
+    rows = spark.range(0, 50_000, 1, 40).selectExpr("double(id * 7919 % 50000 + 1) AS amt")
+    assert distributions.equal_frequency_cuts(rows, ["amt"]).first().cuts == list(range(5_000, 50_000, 5_000))
 
 
 def test_balanced_set_has_every_fraud_and_about_as_many_others(spark, folder):

@@ -32,7 +32,9 @@ def operators(plan: str, name: str) -> int:
 @pytest.mark.parametrize("decode", [checked_transactions, accepted_messages])
 def test_scoring_parses_and_walks_once_in_the_jvm_without_a_shuffle(awkward_data, plan_of, decode):
     plan = plan_of(predict(decode(awkward_data.messages), SMALL_FOREST).filter("prediction = 1 AND trans_num > 'a'"))
-    assert plan.count("from_json(") == 1
+    # The second parse stands in a branch that only doubtful messages take.
+    assert plan.count("from_json(") == 2
+    assert plan.partition("json_object_keys")[0].count("from_json(") == 1
     assert plan.count("<= 40.5") == 1
     assert operators(plan, "Exchange") == operators(plan, "Python") == 0
 
@@ -95,3 +97,7 @@ def test_balancing_is_one_scan(spark, awkward_dir, plan_of):
 def test_ranges_and_windows_need_no_pairing_of_rows(spark, awkward_dir, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))
     assert operators(plan, "CartesianProduct") == operators(plan, "NestedLoopJoin") == 0
+
+
+def test_sketches_leave_the_scan_as_wide_as_it_is(spark, awkward_dir, plan_of):
+    assert operators(plan_of(history.feature_quantiles(spark, awkward_dir)), "Coalesce") == 0

@@ -1,8 +1,10 @@
 """Training, held to accuracy on rows that the models have not seen."""
 
 import math
-from datetime import date
+from dataclasses import astuple
+from datetime import date, datetime
 from pathlib import Path
+from random import Random
 from statistics import fmean
 
 import numpy as np
@@ -11,9 +13,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardsieve.jobs import experiments
 from cardsieve.jobs.experiments import backtest, choose_depth
-from cardsieve.jobs.training import train_from_csv
+from cardsieve.jobs.training import retrain_and_promote, train_from_csv
 from cardsieve.operators import forest, training
 from cardsieve.operators.features import assembler, feature_array
 from cardsieve.operators.forest import Forest, Node
@@ -21,12 +22,12 @@ from cardsieve.operators.scoring import PipelineScorer
 from cardsieve.operators.training_data import EmptyClassError, usable
 from cardsieve.plans import history, models, streams
 from cardsieve.plans import shared_sql as sql
-from cardsieve.schemas import FEATURES, HISTORY, TIME
+from cardsieve.schemas import CSV_ARCHIVE, FEATURES, HISTORY, TIME
 from cardsieve.sources.csv_history import restore_set
 from cardsieve.sources.dataset import Dataset
-from cardsieve.sources.models import load_model, load_scorer, save_model
+from cardsieve.sources.models import load_model, load_scorer, restore_model, save_model, save_nodes
 from tests.brute_force import logistic_probabilities, mean_recall, usable_rows, walk_trees
-from tests.builders import SMALL_FOREST, frame, transaction
+from tests.builders import CSV_HEADER, NODES, SMALL_FOREST, csv_line, frame, transaction
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -45,6 +46,18 @@ def scores_of(scorer, rows) -> list[tuple]:
     return rows_of(scorer.score(rows).select("row_id", "fraud_probability"))
 
 
+@pytest.fixture
+def saved_model(tmp_path, monkeypatch) -> str:
+    """The place at which a training query saves its model."""
+    monkeypatch.setattr(models, "scratch_folder", lambda _spark, label: str(tmp_path / label))
+    return str(tmp_path / "model")
+
+
+def assert_saved(spark, path: str, folder: str, rows) -> None:
+    reloaded = scores_of(load_scorer(spark, path), usable(Dataset(spark, folder).test))
+    assert_same_rows(reloaded, list(zip(rows.row_id, rows.fraud_probability, strict=True)))
+
+
 def test_forest_predicts_the_same_after_reloading(spark, medium_dir):
     rows = assert_good_predictions(models.reloaded_forest(spark, medium_dir), medium_dir)
     assert np.abs(rows.fraud_probability - rows.reloaded_probability).max() < 1e-12
@@ -60,20 +73,28 @@ def test_engineered_forest(spark, medium_dir):
     assert_good_predictions(models.engineered_forest(spark, medium_dir), medium_dir)
 
 
-def test_boosted_challenger(spark, medium_dir):
+def test_boosted_challenger(spark, medium_dir, saved_model, caplog):
+    caplog.set_level("INFO", "cardsieve")
     rows = assert_good_predictions(models.boosted_challenger(spark, medium_dir), medium_dir)
     scores = walk_trees(sql_rows("FROM forest_nodes", medium_dir), usable_rows(medium_dir, "history_test")[1])
     assert (rows.forest_prediction == (scores > 0.5)).all()
+    assert_saved(spark, saved_model, medium_dir, rows)
+    reports = dict(record.args for record in caplog.records if record.name == models.__name__)
+    for name, guesses in (("boosted trees", rows.prediction), ("deployed forest", rows.forest_prediction)):
+        measures = [reports[name][measure] for measure in ("accuracy", "fraud_precision", "fraud_recall")]
+        hits = guesses == rows.is_fraud
+        assert measures == pytest.approx([hits.mean(), hits[guesses == 1].mean(), hits[rows.is_fraud == 1].mean()])
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
-def test_logistic_baseline_reaches_the_optimum(spark, request, data):
+def test_logistic_baseline_reaches_the_optimum(spark, request, data, saved_model):
     folder = request.getfixturevalue(data)
     (_, train, labels), (row_ids, test, _) = (usable_rows(folder, name) for name in ("history_train", "history_test"))
     rows = models.logistic_baseline(spark, folder).toPandas().sort_values("row_id")
     assert list(rows.row_id) == list(row_ids)
     optimum = logistic_probabilities(train, labels, test, penalty=0.01)
     assert rows.fraud_probability.to_numpy() == pytest.approx(optimum, abs=1e-3)
+    assert_saved(spark, saved_model, folder, rows)
 
 
 def test_published_nodes_form_whole_trees_that_predict_well(spark, medium_dir):
@@ -112,8 +133,9 @@ def test_training_from_csv_reports_what_it_did(spark, medium_dir, store):
     assert report.balanced.frauds == report.train.frauds == pytest.approx(report.balanced.legitimate, rel=0.2)
     assert (report.confusion[1, 1] / report.test.frauds + report.confusion[0, 0] / report.test.legitimate) / 2 > 0.8
 
-    set_aside = store.unusable_history.read().filter("bad_columns IS NOT NULL").count()
-    assert report.train.total + report.test.total + set_aside == store.history.read().count()
+    ((records,),) = sql_rows("SELECT count(*) FROM history_csv WHERE line_no > 1 AND trim(line) <> ''", medium_dir)
+    set_aside = store.malformed_lines.read().dropna(subset=["file_name", "reason", "line"]).count()
+    assert report.train.total + report.test.total + set_aside == records
 
     as_doubles = report.predictions.withColumn("prediction", F.col("prediction").cast("double"))
     by_mllib = MulticlassClassificationEvaluator(labelCol="is_fraud", metricName="accuracy").evaluate(as_doubles)
@@ -147,13 +169,53 @@ def test_depth_is_chosen_on_folds_of_whole_cards(spark, medium_dir):
     assert all(row.roc_area > 0.8 and row.is_best == (row.max_depth == best) for row in rows)
 
 
-def test_trials_come_out_the_same_with_compiled_forests(awkward_data, tmp_path, monkeypatch):
-    def trials() -> list[tuple]:
-        return rows_of(choose_depth(awkward_data.train, str(tmp_path), depths=[1, 2], folds=2))
+def test_column_order_changes_no_prediction(spark):
+    def predictions(order) -> list[tuple]:
+        records = (csv_line(row_id="x", lat=n, dob="?", is_fraud=int(n > 30)) for n in range(40))
+        lines = [",".join(order(line.split(","))) for line in (CSV_HEADER, *records, "7,short")]
+        rows = [(name, *line) for name in ("train-0", "test-0") for line in enumerate(lines, 1)]
+        return rows_of(models.forest_by_header(spark.createDataFrame(rows, CSV_ARCHIVE)))
+
+    plain = predictions(list)
+    assert len(plain) == 80 and {row[-1] for row in plain} == {0, 1}
+    assert_same_rows(predictions(reversed), plain)
+
+
+def test_training_again_on_the_same_files_stores_nothing_new(store, tmp_path):
+    path = tmp_path / "history.csv"
+    path.write_text("\n".join([CSV_HEADER, csv_line(), csv_line(is_fraud=1), csv_line(amt="")]))
+    for _ in range(2):
+        train_from_csv(str(path), str(path), store.path("model"), store)
+    assert rows_of(store.malformed_lines.read().select("reason", "bad_columns")) == [("incomplete", "amt")]
+    assert store.history.read().isEmpty()
+
+
+def test_a_retrained_forest_is_judged_on_rows_that_it_has_not_seen(spark, medium_dir):
+    rows = models.promotion_trial(spark, medium_dir).toPandas()
+    holdout = f"FROM history_test WHERE {sql.USABLE} AND trans_date_trans_time >= '2024-01-21'"
+    others = f"FROM (FROM history_train UNION ALL (FROM history_test EXCEPT ALL {holdout})) WHERE {sql.USABLE}"
+    assert sorted(rows.row_id) == sorted(row[0] for row in sql_rows(holdout, medium_dir))
+    unseen = sql_rows(f"FROM ({others}) ANTI JOIN ({holdout}) USING (trans_num)", medium_dir)
+    assert set(rows.training_rows) == {len(unseen)}
+    scores = rows.current_probability, rows.candidate_probability
+    current, candidate = (mean_recall(rows.is_fraud, score > 0.5) for score in scores)
+    assert candidate > 0.75 and set(rows.promoted) == {candidate > current}
+    assert rows.deployed_probability.equals(scores[int(candidate > current)])
+
 
-    by_mllib = trials()
-    monkeypatch.setattr(experiments, "_WORTH_COMPILING_ROWS", 0)
-    assert_same_rows(trials(), by_mllib)
+def test_only_a_better_forest_is_promoted_and_the_old_one_can_be_restored(spark, store):
+    def retrain() -> set[tuple]:
+        holdout = retrain_and_promote(rows, rows, datetime(2024, 1, 1), path, store)
+        return set(rows_of(holdout.select("promoted", F.col("deployed_probability") > 0.5, "is_fraud")))
+
+    by_place = (transaction(row_id=n, trans_num=None, lat=n % 2, long=n % 2, is_fraud=n % 2) for n in range(40))
+    rows = frame(spark, by_place, HISTORY)
+    save_nodes(SMALL_FOREST.to_table(spark), path := store.path("model"))
+    assert retrain() == {(True, False, 0), (True, True, 1)}
+    assert retrain() == {(False, False, 0), (False, True, 1)}
+    assert_same_rows(rows_of(store.promotions.read().drop("batch_id")), [(1, 0.5, 1.0, True), (2, 1.0, 1.0, False)])
+    restore_model(spark, path, 1)
+    assert_same_rows(scores_of(load_scorer(spark, path), rows), scores_of(SMALL_FOREST, rows))
 
 
 def test_a_fold_without_both_classes_has_no_area(spark, tmp_path):
@@ -244,9 +306,32 @@ def test_an_engineered_model_takes_any_category_and_drops_no_row(spark, awkward_
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_more_categories_than_bins_are_all_told_apart(spark, tmp_path):
+    kinds = [number for number in range(50) for _ in range(4 + number // 2)]
+    by_kind = (transaction(row_id=n, category=f"kind {kind}", is_fraud=kind % 2) for n, kind in enumerate(kinds))
+    rows = frame(spark, by_kind, HISTORY)
+    save_model(spark, training.fit_engineered_forest(rows), str(tmp_path))
+    assert all((score > 0.5) == kinds[n] % 2 for n, score in scores_of(load_scorer(spark, str(tmp_path)), rows))
+
+
+def test_balancing_reports_its_counts_and_first_rows(spark, awkward_dir, caplog):
+    caplog.set_level("INFO", "cardsieve")
+    rows = sorted(history.balanced(spark, awkward_dir).collect())
+    ((counts, shown),) = (record.args for record in caplog.records if record.name == history.__name__)
+    assert (counts.frauds, counts.total) == (sum(row.is_fraud for row in rows), len(rows))
+    assert shown.splitlines() == list(map(str, rows[:20]))
+
+
+def test_rows_without_a_feature_vector_are_quarantined(spark, awkward_data, store, monkeypatch):
+    monkeypatch.setattr(history, "new_store", lambda _spark: store)
+    packed = history.feature_vectors(spark, awkward_data.folder).count()
+    assert store.unusable_history.read().dropna(subset="bad_columns").count() == awkward_data.train.count() - packed > 0
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        models.promotion_trial,
         models.forest_from_csv,
         models.reloaded_forest,
         models.weighted_forest,
@@ -273,7 +358,24 @@ def test_a_value_at_the_threshold_goes_left_and_a_missing_one_has_no_score(spark
     assert_same_rows(scores_of(SMALL_FOREST, rows), [(0, 1.1 / 3), (1, 1.9 / 3), (2, None), (3, None)])
 
 
-def test_an_oversized_node_table_is_refused(awkward_data, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_NODES", 8)
-    with pytest.raises(ValueError, match="may hold 8 nodes"):
-        awkward_data.load_forest()
+def test_a_very_large_node_table_scores_as_a_plain_walk_does(spark, awkward_data):
+    row_ids, features, _ = usable_rows(awkward_data.folder, "history_test")
+    draw, nodes = Random(0), []
+    for tree, place in ((tree, place) for tree in range(30) for place in range(1, 2048)):
+        number, feature = 2048 * tree + place, draw.randrange(7)
+        split = (feature, float(draw.choice(features[:, feature])), number + place, number + place + 1)
+        test = split if place < 1024 else (-1, 0.0, number, number)
+        nodes.append(Node(number, tree, place.bit_length() - 1, *test, 3, place % 7))
+    loaded = Forest.from_table(Forest(nodes).to_table(spark))
+    expected = walk_trees(list(map(astuple, nodes)), features)
+    assert len(nodes) > 60_000
+    expected = list(zip(map(int, row_ids), map(float, expected), strict=True))
+    assert_same_rows(scores_of(loaded, usable(awkward_data.test)), expected)
+
+
+def test_walked_trees_score_and_explain_as_nested_ones_do(awkward_data, monkeypatch):
+    def explained(model: Forest) -> list[tuple]:
+        return rows_of(model.explain(model.score(awkward_data.test.select("row_id", *FEATURES))))
+
+    monkeypatch.setattr(forest, "_MAX_NESTED_TREES", 1)
+    assert_same_rows(explained(Forest(NODES)), explained(SMALL_FOREST))

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from cardsieve.jobs import loading, upkeep
+from cardsieve.operators import skew
 from cardsieve.schemas import RAW, SCORED, TIME, struct_of
 from cardsieve.scratch import materialize, scratch_folder
+from cardsieve.sources.commits import CommitLog, ConflictError
 from cardsieve.sources.files import Location
 from cardsieve.sources.splits import spread
 from cardsieve.sources.tables import AppendTable, KeyedTable, Snapshot
 from cardsieve.streaming.runner import Run, fan_out
 from tests.builders import SMALL_FOREST, dying_once, frame, transaction
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, shuffled_bytes
 
 MONDAY, TUESDAY = datetime(2024, 1, 29, 0, 10), datetime(2024, 1, 30, 23, 50)
 ENTRIES = struct_of(key=StringType(), version=LongType(), text=StringType())
@@ -51,7 +54,7 @@ def test_a_batch_that_broke_off_is_completed_when_it_comes_again(spark, store, m
 
     table, batch = getattr(store, name), scored_rows(spark, ("a", MONDAY), ("b", TUESDAY))
     table.append(batch, "earlier")
-    for step in ("write_text", "move_data_into"):
+    for step in ("write_text", "claim"):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
             patch.setattr(Location, step, crash)
             table.append(batch, "broken")
@@ -67,14 +70,15 @@ def test_tasks_that_die_in_mid_write_leave_nothing_behind(awkward_data, store):
     assert_same_rows(rows_of(materialize(dying_once(rows), "test")), rows_of(rows))
 
 
-def test_a_move_that_stopped_halfway_is_resumed(spark, tmp_path):
-    files = ["aside/day=1/b/1", "aside/day=1/b/2", "aside/day=2/b/3", "aside/_marker", "table/day=1/b/1"]
-    for file in map(tmp_path.joinpath, files):
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.touch()
-    Location(spark, str(tmp_path / "aside")).move_data_into(Location(spark, str(tmp_path / "table")))
-    moved = (file.relative_to(tmp_path / "table") for file in (tmp_path / "table").rglob("*") if file.is_file())
-    assert sorted(map(str, moved)) == ["day=1/b/1", "day=1/b/2", "day=2/b/3"]
+def test_writers_that_race_each_get_a_commit_and_any_state_can_be_read(spark, tmp_path):
+    def commit(number: int) -> None:
+        CommitLog(Location(spark, str(tmp_path))).commit(str(number), [f"folder-{number}"])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit, range(45)))
+    log = CommitLog(Location(spark, str(tmp_path)))
+    assert log.latest() == 45
+    assert [len(log.live(number)) for number in range(46)] == list(range(46))
 
 
 def test_a_table_rejects_other_columns_and_unsafe_batch_ids(spark, tmp_path):
@@ -109,7 +113,8 @@ def test_compaction_counts_copies_across_rewrites(spark, store):
 def test_a_stream_gets_each_appended_row_once_whatever_is_rewritten(spark, store, tmp_path):
     seen = []
     run = Run(str(tmp_path / "progress"), every="100 milliseconds")
-    job = fan_out(store.scored.stream(), [lambda batch, _: seen.extend(rows_of(batch.select("trans_num")))], run)
+    stream = store.scored.stream(run.starting_offsets)
+    job = fan_out(stream, [lambda batch, _: seen.extend(rows_of(batch.select("trans_num")))], run)
     try:
         for name in "ab":
             store.scored.append(scored_rows(spark, (name, MONDAY)), name)
@@ -120,10 +125,102 @@ def test_a_stream_gets_each_appended_row_once_whatever_is_rewritten(spark, store
     assert seen == [("a",), ("b",)]
 
 
+def test_a_new_stream_gets_compacted_rows_though_their_first_files_are_gone(spark, store, tmp_path):
+    def run_job() -> None:
+        stream = store.scored.stream(run.starting_offsets).select("trans_num", TIME, "copies")
+        fan_out(stream, [lambda batch, _: seen.extend(rows_of(batch))], run).awaitTermination()
+
+    seen, run = [], Run(str(tmp_path / "progress"))
+    store.scored.append(scored_rows(spark, ("a", MONDAY), ("a", MONDAY)), "1")
+    upkeep.compact_scored(store)
+    for file in Path(store.scored.data.path, "batch_id=1").rglob("*.parquet"):
+        file.unlink()
+    run_job()
+    store.scored.append(scored_rows(spark, ("b", TUESDAY)), "2")
+    upkeep.compact_scored(store)
+    run_job()
+    assert seen == [("a", MONDAY, 2), ("b", TUESDAY, None)]
+
+
+def test_compaction_keeps_a_batch_that_came_meanwhile_and_the_files_of_untouched_dates(spark, store):
+    def append_meanwhile(rows):
+        store.scored.append(scored_rows(spark, ("meanwhile", TUESDAY)), "3")
+        return rows
+
+    store.scored.append(scored_rows(spark, ("a", MONDAY)), "1")
+    upkeep.compact_scored(store)
+    monday_files = set(store.scored.read().inputFiles())
+    store.scored.append(scored_rows(spark, ("b", TUESDAY)), "2")
+    store.scored.compact(append_meanwhile)
+    assert_same_rows(rows_of(store.scored.read().select("trans_num")), [("a",), ("b",), ("meanwhile",)])
+    assert monday_files < set(store.scored.read().inputFiles())
+
+
+def test_of_two_rewrites_of_the_same_rows_the_later_is_refused(spark, store):
+    store.scored.append(scored_rows(spark, ("a", MONDAY)), "1")
+    stale = store.scored.state()
+    upkeep.compact_scored(store)
+    with pytest.raises(ConflictError):
+        store.scored.rewrite(stale, stale.read())
+    assert store.scored.read().count() == 1
+
+
+def test_outbox_and_quarantine_are_compacted_too(spark, store):
+    tables = store.outbox, store.rejected_messages
+    for table in tables:
+        for batch_id in "12":
+            table.append(spark.range(2).toDF("msg_offset"), batch_id)
+    upkeep.compact_store(store)
+    assert [(table.read().count(), len(table.read().inputFiles())) for table in tables] == [(4, 1)] * 2
+
+
+def test_a_refresh_never_looks_at_old_folders_but_counts_undated_and_future_rows(spark, store):
+    # These folders do not exist, so listing any of them would fail.
+    old = [f"batch_id={n}/write_attempt=1/txn_date=2023-05-{n % 9 + 10}" for n in range(2_000)]
+    store.scored.log.commit("old", old)
+    rows = [*((f"id-{n}", TUESDAY) for n in range(9)), ("undated", None), ("future", datetime(2039, 1, 1))]
+    store.scored.append(scored_rows(spark, *rows).withColumn("is_fraud", F.lit(1)), "new")
+    panels = upkeep.refresh_dashboard(store, datetime(2024, 1, 31))
+    assert panels.filter("panel = 'cases'").first().value == 10
+    assert {("undated",), ("future",)} < set(rows_of(panels.select("trans_num")))
+
+
+def test_archiving_survives_a_stop_an_append_and_a_compaction(spark, store):
+    def stop():
+        raise OSError("made-up failure")
+
+    cutoff, flagged = datetime(2024, 1, 30), scored_rows(spark, ("flagged", MONDAY)).withColumn("is_fraud", F.lit(1))
+    store.scored.append(scored_rows(spark, ("old", MONDAY), ("new", TUESDAY), ("undated", None)).union(flagged), "1")
+    with pytest.raises(OSError, match="made-up failure"):
+        upkeep.archive_expired(store, cutoff, after_archiving=stop)
+    upkeep.compact_scored(store)
+    untouched = {file for file in store.scored.read().inputFiles() if "2024-01-29" not in file}
+    upkeep.archive_expired(store, cutoff, lambda: store.scored.append(scored_rows(spark, ("late", MONDAY)), "2"))
+    upkeep.archive_expired(store, cutoff)
+
+    assert_same_rows(rows_of(store.archive.read().select("trans_num")), [("old",), ("late",)])
+    assert_same_rows(rows_of(store.scored.read().select("trans_num")), [("new",), ("undated",), ("flagged",)])
+    assert untouched < set(store.scored.read().inputFiles())
+    commits = store.scored.log.latest(), store.archive.log.latest()
+    upkeep.archive_expired(store, cutoff)
+    assert commits == (store.scored.log.latest(), store.archive.log.latest())
+
+
+def test_a_load_is_read_once(spark, store):
+    def counting(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    passed, load = spark.sparkContext.accumulator(0), frame(spark, [transaction(), transaction(zip="0" * 21)], RAW)
+    loading.ingest_transactions(load.mapInArrow(counting, RAW), store, "1")
+    assert (passed.value, store.raw.read().count(), store.refused_raw.read().count()) == (2, 1, 1)
+
+
 def test_a_failed_rewrite_leaves_the_old_table(spark, store):
     store.scored.append(scored_rows(spark, ("a", MONDAY)), "1")
     with pytest.raises(Exception, match="made-up failure"):
-        store.scored.rewrite(failing(store.scored.read()))
+        store.scored.rewrite(store.scored.state(), failing(store.scored.read()))
     assert store.scored.read().count() == 1
     upkeep.compact_scored(store)
     assert rows_of(store.scored.read().select("trans_num", "copies")) == [("a", 1)]
@@ -176,6 +273,29 @@ def test_small_changes_to_a_large_table_are_combined_without_rewriting_it(spark,
     assert rows_of(table.read().filter("key = '7'")) == [("7", 4, "changed")]
 
 
+def test_large_changes_are_folded_in_one_bucket_at_a_time(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    initial = spark.range(2_000).selectExpr("string(id) AS key", "'old' AS text")
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], order=["version"], tidy_after=1).create(initial)
+    main_files = set(table.read().inputFiles())
+    for version in (2, 1):
+        table.merge(initial.withColumns({"version": F.lit(version), "text": F.lit(f"v{version}")}), str(version))
+    assert len(main_files) == 8 and 1 <= len(main_files - set(table.read().inputFiles())) <= 2
+    assert rows_of(table.read().groupBy("text").count()) == [("v2", 2_000)]
+
+
+def test_what_a_small_merge_and_a_read_shuffle_does_not_grow_with_the_table(spark, tmp_path, as_if_large):
+    def shuffled(size: int) -> int:
+        table = KeyedTable(spark, str(tmp_path / str(size)), ENTRIES, keys=["key"], order=["version"])
+        table.create(spark.range(size).selectExpr("string(id) AS key", "1 AS version"))
+        before = shuffled_bytes(spark)
+        table.merge(entries(spark, ("7", 2, "changed", False), ("8", 0, "too late", False)), "1")
+        assert rows_of(table.read().agg(F.count("*"), F.max("text"))) == [(size, "changed")]
+        return shuffled_bytes(spark) - before
+
+    assert shuffled(100_000) == pytest.approx(shuffled(100), rel=0.2)
+
+
 def test_only_a_large_lone_file_is_spread_over_the_cores(spark, tmp_path):
     def tasks(rows: int) -> int:
         spark.range(0, rows, 1, 1).write.parquet(str(tmp_path / str(rows)))
