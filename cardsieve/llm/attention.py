@@ -83,7 +83,8 @@ def initial_weights(seed: int) -> Weights:
 
 def forward(weights: Weights, bags: Bags) -> Activations:
     """Encode the passages, weigh them within each bag, and score the weighted encoding."""
-    embedded = [np.bincount(bags.word_passages, row[bags.word_buckets], bags.bounds[-1]) for row in weights["embedding"]]
+    n_passages = len(bags.features)
+    embedded = [np.bincount(bags.word_passages, row[bags.word_buckets], n_passages) for row in weights["embedding"]]
     inputs = np.column_stack([bags.features, *(total / bags.n_words for total in embedded)])
     encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
     content, gate = np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
@@ -105,7 +106,7 @@ def gradient(weights: Weights, bags: Bags, labels: np.ndarray) -> Weights:
     d_encoded = (d_weighted + d_content @ weights["content"].T + d_gate @ weights["gate"].T) * (1 - encoded**2)
     d_embedded = weights["encoder"][-_EMBEDDING:] @ d_encoded.T / bags.n_words
     return {
-        "embedding": np.array([np.bincount(bags.word_buckets, row[bags.word_passages], _BUCKETS) for row in d_embedded]),
+        "embedding": np.array([np.bincount(bags.word_buckets, d[bags.word_passages], _BUCKETS) for d in d_embedded]),
         "encoder": inputs.T @ d_encoded,
         "encoder_bias": d_encoded.sum(axis=0),
         "content": encoded.T @ d_content,

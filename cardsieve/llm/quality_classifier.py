@@ -32,7 +32,8 @@ def fit_quality_model(
 
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")]
     size = F.sum(F.octet_length("text")).over(Window.orderBy(*order))
-    within_bounds = examples.orderBy(*order).limit(max_documents).withColumn("size", size).filter(f"size <= {max_bytes}")
+    first = examples.filter(F.octet_length("text") <= max_bytes).orderBy(*order).limit(max_documents)
+    within_bounds = first.withColumn("size", size).filter(F.col("size") <= max_bytes)
     sample = within_bounds.toArrow().sort_by("size")
     return train(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, seed)
 

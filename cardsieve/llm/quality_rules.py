@@ -55,15 +55,20 @@ class _Lines(NamedTuple):
         return np.diff(bounds_of(per_line)[self.bounds])
 
 
-def fit_line_model(docs: DataFrame, max_documents: int = 2_000, prior_strength: float = 2.0) -> Weights:
-    """Fit the field to the rule-labelled lines of at most `max_documents` whole documents.
+def fit_line_model(
+    docs: DataFrame, max_documents: int = 2_000, max_lines: int = 128, prior_strength: float = 2.0
+) -> Weights:
+    """Fit the field to a sample of rule-labelled lines: up to `max_lines` in a row from each of `max_documents`.
 
     Without any line, as for an empty table, the result is `UNTRAINED`.
     """
 
     def examples(texts: pa.Array) -> dict:
         lines = _read_lines(texts)
-        return {"features": pa.ListArray.from_arrays(lines.bounds * len(LINE_FEATURES), lines.features.ravel())}
+        sizes = np.diff(lines.bounds)
+        starts = lines.bounds[:-1] + pc.binary_length(texts).to_numpy() % ((sizes - max_lines).clip(0) + 1)
+        stretches = zip(starts, starts + sizes.clip(max=max_lines), strict=True)
+        return {"features": [lines.features[start:stop].ravel() for start, stop in stretches]}
 
     chosen = bounded.sample(docs.select("doc_id", "text"), max_documents, "text")
     described = annotate(chosen, text(), "features array<float>", lambda: examples).select("features").toArrow()

@@ -33,7 +33,8 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back: where each document lies, and a checksum of its ids."""
     folder = scratch_folder(spark, "token-files")
     write_token_files(_texts(spark, sf_dir), folder, tokenizer_path(TOKENIZER), END_ID)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
     ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
-    write = partial(_write_shard, root.uri(), tokenizer.ship(spark, tokenizer_file), end_id)
+    write = partial(_write_shard, root.arrow_uri(), tokenizer.ship(spark, tokenizer_file), end_id)
     manifest = ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARD).toArrow().sort_by("name")
 
     for base, size in (("doc_base", "n_docs"), ("token_base", "n_tokens")):
@@ -69,7 +69,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids come as bytes, little-endian unsigned 32-bit integers, whatever their width in the files.
     """
     manifest = read_manifest(spark, folder)
-    read = partial(_read_shards, Location(spark, folder).uri())
+    read = partial(_read_shards, Location(spark, folder).arrow_uri())
     dealt = manifest.repartition(max(manifest.count(), 1))
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 

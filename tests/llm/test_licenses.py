@@ -36,7 +36,8 @@ def test_pruning_loses_no_match(spark, threshold):
         changed = edited(wording, draw.randrange(2 + len(wording) // 40), seed)
         texts.append(draw.choice([" ", "\n", "\n\n"]).join([prose(seed, 20), changed, prose(seed + 1, 20)][seed % 2 :]))
     rows = by_id(scan_licenses(documents(spark, texts), threshold=threshold))
-    assert [(row.licenses, row.license, row.similarity) for row in rows] == [brute_force(t or "", threshold) for t in texts]
+    expected = [brute_force(text or "", threshold) for text in texts]
+    assert [(row.licenses, row.license, row.similarity) for row in rows] == expected
 
 
 def test_every_template_is_told_from_its_relatives(spark):

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from cardsieve.llm import queries
 from cardsieve.llm.neighbours import nearest_neighbours
@@ -43,7 +42,8 @@ def test_a_larger_factor_prunes_more_and_stays_within_its_promise():
 
 
 def test_recall_on_the_sample_data(spark, medium_dir):
-    points = np.array([row.embedding for row in queries.read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()])
+    table = queries.read_table(spark, medium_dir, "embeddings")
+    points = np.array([row.embedding for row in table.orderBy("vec_id").collect()])
     truth = {(query, other): away for query, _, other, away in brute_force(points, range(0, len(points), 100))}
     found = {(row.query_id, row.vec_id): row.score for row in queries.nearest_vectors(spark, medium_dir).collect()}
     assert len(found) == len(truth) and len(found.items() & truth.items()) >= 0.9 * len(truth)
@@ -52,7 +52,9 @@ def test_recall_on_the_sample_data(spark, medium_dir):
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [4.0, 5.0]), (2, [9.0, 9.0]), (None, [1.0, 1.0])]
-    vectors = spark.createDataFrame([*rows, *enumerate(unusable, 3)], VECTORS).selectExpr("*", "1 AS rank", "2 AS shard")
+    vectors = spark.createDataFrame([*rows, *enumerate(unusable, 3)], VECTORS)
+    vectors = vectors.selectExpr("*", "1 AS rank", "2 AS shard")
     found = nearest_neighbours(vectors.filter("vec_id IS NULL OR vec_id NOT IN (1, 2)"), vectors)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 5.0)]
-    assert nearest_neighbours(vectors, vectors.limit(0)).collect() == nearest_neighbours(vectors.limit(0), vectors).collect() == []
+    assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
+    assert nearest_neighbours(vectors.limit(0), vectors).collect() == []

@@ -36,8 +36,8 @@ def test_each_item_goes_to_the_tightest_compatible_bin():
 def test_every_token_is_placed_once_and_no_bin_has_a_conflict(spark):
     draw = random.Random(1)
     rows = [
-        (doc_id, int(draw.expovariate(1 / 90)) + 1, "hot" if doc_id % 3 == 0 else f"s{doc_id % 100}", doc_id // 2 * (doc_id % 3 != 1))
-        for doc_id in range(3_000)
+        (n, int(draw.expovariate(1 / 90)) + 1, "hot" if n % 3 == 0 else f"s{n % 100}", 0 if n % 3 == 1 else n // 2)
+        for n in range(3_000)
     ]
     rows.append((3_000, 20_000, "hot", 0))
     docs = spark.createDataFrame(rows, LENGTHS)
@@ -53,7 +53,8 @@ def test_every_token_is_placed_once_and_no_bin_has_a_conflict(spark):
     for content in bins.values():
         *starts, end = accumulate((piece.n_tokens for piece in content), initial=0)
         assert [piece.bin_offset for piece in content] == starts and end <= 128
-        assert len({piece.source for piece in content}) == len({rows[piece.doc_id][3] for piece in content}) == len(content)
+        assert len({piece.source for piece in content}) == len(content)
+        assert len({rows[piece.doc_id][3] for piece in content}) == len(content)
 
     unsharded = pack_sequences(docs, capacity=128, shard_size=10**6).select("bin_id").distinct().count()
     assert len(bins) <= 1.01 * unsharded
@@ -67,7 +68,8 @@ def test_bins_are_nearly_full_where_nothing_conflicts(spark):
 
 
 def test_odd_rows_and_no_rows(spark):
-    rows = [(1, 3, "a", 1), (1, 3, "a", 1), (None, 2, None, None), (2, 2, None, None), (3, 0, "a", 1), (4, None, None, None)]
+    rows = [(1, 3, "a", 1), (1, 3, "a", 1), (None, 2, None, None), (2, 2, None, None)]
+    rows += [(3, 0, "a", 1), (4, None, None, None)]
     docs = spark.createDataFrame(rows, LENGTHS).selectExpr("*", "'own' AS piece", "'own' AS bin_id", "'own' AS row")
     placed = [(row.bin_id, row.bin_offset, row.doc_id, row.n_tokens) for row in pack_sequences(docs, 8).collect()]
     assert placed == [(0, 0, 1, 3), (1, 0, 1, 3), (0, 3, 2, 2), (0, 5, None, 2), (None, None, 3, 0), (None, None, 4, 0)]

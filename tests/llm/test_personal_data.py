@@ -23,7 +23,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    matches = ((kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
 
 
 def found_texts(row) -> list[tuple[str, str]]:
@@ -31,7 +32,11 @@ def found_texts(row) -> list[tuple[str, str]]:
 
 
 def test_rules_equal_the_plain_expressions_on_random_text():
-    alphabets = (["a", "b.", "@", "_", "-", "é", "\n", "1"], ["1.", "25", "0", ".", "256.", " "], ["+1", "42", "907", " ", "-", "(", "🙂"])
+    alphabets = (
+        ["a", "b.", "@", "_", "-", "é", "\n", "1"],
+        ["1.", "25", "0", ".", "256.", " "],
+        ["+1", "42", "907", " ", "-", "(", "🙂"],
+    )
     kinds = set()
     for text in (noise(seed, alphabet, 30) for seed in range(1_500) for alphabet in alphabets):
         spans = sorted(mention[:3] for mention in identifiers.mentions(text) if mention.kind)
@@ -48,7 +53,8 @@ def test_long_runs_take_linear_time(run):
 
 
 def test_spans_are_ordered_and_redacted_together(spark):
-    text = "🙂 a.b@example.com, 10.0.0.1 or 300.1.1.1; 4111 1111 1111 1111; +1 (555) 010-0000; 4111111111111111@example.com"
+    text = "🙂 a.b@example.com, 10.0.0.1 or 300.1.1.1; 4111 1111 1111 1111; +1 (555) 010-0000; "
+    text += "4111111111111111@example.com"
     found = find_personal_data(documents(spark, [text, *AWKWARD_TEXTS]))
     first, *others = by_id(found)
     assert [span.kind for span in first.spans] == ["email", "ip", "card", "phone", "email", "card"]
@@ -69,12 +75,14 @@ def test_patterns_find_unseen_identifiers_round_by_round(spark, as_if_large, mon
     once, twice = (by_id(find_personal_data(docs, Bootstrap(rounds=rounds))) for rounds in (1, 3))
     assert [found_texts(row) for row in once[:4]] == [[], [("identifier", "555-0101")], [], []]
     assert once[1].spans[0].confidence == pytest.approx(80 / 89)
-    assert [found_texts(row) for row in twice[:4]] == [[("identifier", "555-0999")], [("identifier", "555-0101")], [], []]
+    assert found_texts(twice[0]) == [("identifier", "555-0999")]
+    assert list(map(found_texts, twice[1:])) == list(map(found_texts, once[1:]))
     assert [span.kind for row in twice[4:84] for span in row.spans] == ["phone"] * 80
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    docs = odd_docs.replace({prose(1): "x@example.com", prose(2): "at 10.0.0.1", prose(3): "y@example.com"}, subset="text")
+    planted = {prose(1): "x@example.com", prose(2): "at 10.0.0.1", prose(3): "y@example.com"}
+    docs = odd_docs.replace(planted, subset="text")
     rows = redact(find_personal_data(docs)).collect()
     expected = [(None, "[EMAIL]"), (1, "at [IP]"), (1, "at [IP]"), (2, "[EMAIL]"), (2, prose(4)), (3, None)]
     assert sorted(((row.doc_id, row.text) for row in rows), key=str) == sorted(expected, key=str)

@@ -115,7 +115,8 @@ def test_the_network_s_gradient_is_right():
 
 def test_attention_finds_the_one_bad_passage_from_document_labels():
     def with_bad_passage(seed: int, place: int) -> str:
-        return " ".join((junk if at == place else prose)(3 * (8 * seed + at), attention.PASSAGE_WORDS) for at in range(8))
+        writers = [junk if at == place else prose for at in range(8)]
+        return " ".join(write(3 * (8 * seed + at), attention.PASSAGE_WORDS) for at, write in enumerate(writers))
 
     places = np.array([seed % 16 for seed in range(240)])
     texts = pa.array(with_bad_passage(seed, place) for seed, place in enumerate(places))

@@ -32,7 +32,8 @@ def ranks() -> bpe.Ranks:
 def ranked_ids():
     with open(tokenizer.tokenizer_path(RANKS), "rb") as file:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return library.encode_ordinary
 
 
 def test_slices_are_bounded_and_leave_nothing_out():
@@ -52,7 +53,8 @@ def test_memo_computes_only_what_it_does_not_remember(max_bytes, computed):
 def test_encoding_by_segment_is_the_same_in_any_slicing(tokenizer_file, library_ids):
     texts = [text or "" for text in mixed_texts()]
     encode = tokenizer.encoder(Tokenizer.from_file(tokenizer_file))
-    assert [ids for part in slices(pa.array(texts), 200) for ids in encode(part).to_pylist()] == list(map(library_ids, texts))
+    encoded = [ids for part in slices(pa.array(texts), 200) for ids in encode(part).to_pylist()]
+    assert encoded == list(map(library_ids, texts))
 
 
 def test_token_files_hold_the_library_s_ids_in_order_of_doc_id(spark, tmp_path, tokenizer_file, library_ids):
@@ -78,8 +80,10 @@ def test_token_files_take_odd_rows_wide_ids_and_other_tokenizers(spark, tmp_path
     manifest = write_token_files(odd_docs, str(tmp_path), path, end_id=70_000)
     assert {shard.dtype for shard in manifest.collect()} == {"<u4"}
     library = Tokenizer.from_file(path)
-    expected = [(row.doc_id, [*library.encode(row.text or "", add_special_tokens=False).ids, 70_000]) for row in by_id(odd_docs)]
-    stored = [(row.doc_id, unpacked(row.token_ids)) for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()]
+    encoded = ((row.doc_id, library.encode(row.text or "", add_special_tokens=False)) for row in by_id(odd_docs))
+    expected = [(doc_id, [*encoding.ids, 70_000]) for doc_id, encoding in encoded]
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    stored = [(row.doc_id, unpacked(row.token_ids)) for row in rows]
     assert [doc_id for doc_id, _ in stored] == [None, 1, 1, 2, 2, 3]
     assert sorted(stored, key=str) == sorted(expected, key=str)
     with pytest.raises(FileExistsError):
@@ -105,7 +109,8 @@ def test_token_files_ignore_what_a_dying_task_left(spark, tmp_path, tokenizer_fi
 def test_counts_equal_the_library_s_however_much_is_broadcast(spark, tokenizer_file, library_ids, max_common):
     texts = mixed_texts()
     rows = by_id(count_tokens(documents(spark, texts), tokenizer_file, max_common))
-    assert [(row.n_bytes, row.n_tokens) for row in rows] == [(len((t or "").encode()), len(library_ids(t))) for t in texts]
+    assert [row.n_bytes for row in rows] == [len((text or "").encode()) for text in texts]
+    assert [row.n_tokens for row in rows] == [len(library_ids(text)) for text in texts]
 
 
 def test_counts_keep_a_row_for_each_odd_row(odd_docs, tokenizer_file, library_ids):
@@ -136,7 +141,8 @@ def test_long_words_are_spliced_exactly(ranks, ranked_ids):
 
 def test_bpe_keeps_odd_rows(odd_docs, ranks):
     rows = bpe.decode(bpe.encode(odd_docs, ranks), ranks).collect()
-    assert len(rows) == 6 and all(bytes(row.decoded).decode() == (row.text or "") and row.score == "own" for row in rows)
+    assert [row.score for row in rows] == ["own"] * 6
+    assert all(bytes(row.decoded).decode() == (row.text or "") for row in rows)
 
 
 def test_bytes_that_are_not_text_read_as_the_replacement_character(spark, ranks):
