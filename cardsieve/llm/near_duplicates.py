@@ -7,19 +7,22 @@ Every step below keeps the components exactly, and none lists the pairs within a
    each node leaves those. That empties the buckets which come from a common line or passage.
 3. Each node is aligned with the least node of each of its buckets. That joins a large group of near copies with
    work in proportion to its size.
-4. Where a bucket still spans several components, nodes of different components are compared in tiles of a fixed
-   size, first by sketch and then by alignment.
+4. Where a bucket still spans several components, its nodes meet in tiles of a bounded size. A tile compares those of
+   different components, by sketch and then by alignment, and gives only a spanning forest of the links it finds.
+
+The last step is what loses no link. For texts that agree in their sketches without being similar, such as thousands
+around one long passage, its comparisons grow with the square of their number; the tiles spread them over all tasks.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.alignment import pairs_within_edits
 from cardsieve.llm.batches import annotate, text
 from cardsieve.llm.bounded import broadcast_if_small
 from cardsieve.llm.order_minhash import Similarity
@@ -29,7 +32,10 @@ from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.scratch import materialize
 
 DEFAULT_SIMILARITY = Similarity()
-TILE_NODES = 256
+
+# A block has about this many nodes, or as many fewer as they are longer than the usual number of words.
+BLOCK_NODES = 128
+_USUAL_WORDS = 1_000
 
 
 def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -87,7 +93,7 @@ def _bucket_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     entries = sketches.select("node", F.explode("sketch").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().filter(F.col("count") > 1), "shared-buckets")
     # Adaptive execution splits the partitions of this join that a full bucket makes too large.
-    sized = entries.join(broadcast_if_small(shared, shared.count()), "bucket")
+    sized = entries.join(shared, "bucket")
     by_size = sized.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("buckets"))
     needed = F.greatest(F.size("buckets") - (similarity.min_agreeing - 1), F.lit(0))
     return by_size.select("node", F.explode(F.slice("buckets.bucket", 1, needed)).alias("bucket"))
@@ -108,10 +114,12 @@ def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     rough = materialize(connected_components(_verified(stars, nodes, similarity)), "components")
 
     members = entries.join(rough, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    tiles = _tiles(materialize(members, "members"), nodes)
-    further = tiles.mapInArrow(partial(_agreeing_pairs, similarity), "a long, b long, component_a long, component_b long")
-    links = _verified(further.distinct(), nodes, similarity)
-    merged = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+
+    def links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, similarity, is_one_block=key[0] == key[1])
+
+    tiles = _tiles(materialize(members, "members"), nodes).groupBy("low_block", "high_block")
+    merged = materialize(connected_components(tiles.applyInArrow(links, "a long, b long")), "components")
 
     renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     moved = lookup(rough, renamed, ["component"]).select("node", F.coalesce("merged", "component").alias("component"))
@@ -119,29 +127,30 @@ def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 
 
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows of `these` and `those` nodes, in which all nodes of a bucket that are in different components meet.
+    """Copies of nodes, dealt to tiles so that any two of one bucket and different components meet exactly once.
 
-    One of such a pair is outside the bucket's largest component. Those outsiders are `these` and all are `those`;
-    both are dealt into blocks of about `TILE_NODES`, and a tile is a block of each.
+    Each node is in one block, and a tile is for two blocks. One of such a pair is outside the bucket's largest
+    component, so outsiders go to meet all the bucket's blocks, and the others only its blocks with outsiders. Blocks
+    are cut from the nodes around one large component, which keeps the blocks of a bucket few.
     """
     parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_NODES).alias("height"),
-        F.ceil(F.sum("count") / TILE_NODES).alias("width"),
-    )
-    mixed = lookup(members, buckets.filter("height > 0"), ["bucket"], "inner").join(nodes.drop("words"), "node")
-    member = F.struct("node", "component", "n_words", "sketch")
-
-    def dealt(rows: DataFrame, side: str, own: tuple[str, str], every: tuple[str, str]) -> DataFrame:
-        block = F.pmod(F.xxhash64("node"), F.col(own[1])).alias(own[0])
-        blocks = F.explode(F.sequence(F.lit(0), F.col(every[1]) - 1)).alias(every[0])
-        return rows.select("bucket", block, blocks, member.alias(side))
-
-    these = dealt(mixed.filter("component != largest"), "these", ("row", "height"), ("column", "width"))
-    those = dealt(mixed, "those", ("column", "width"), ("row", "height"))
-    tiles = these.unionByName(those, allowMissingColumns=True).groupBy("bucket", "row", "column")
-    return tiles.agg(F.collect_list("these").alias("these"), F.collect_list("those").alias("those"))
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    buckets = parts.groupBy("bucket").agg(largest, F.count("*").alias("n"))
+    mixed = materialize(lookup(members, buckets.filter("n > 1"), ["bucket"], "inner"), "mixed-buckets")
+    is_outsider = F.col("component") != F.col("largest.component")
+
+    homes = mixed.groupBy("node", "component").agg(F.max("largest")["component"].alias("home"))
+    homes = materialize(homes.join(nodes.select("node", "n_words"), "node"), "homes")
+    weight = F.sum(F.greatest("n_words", F.lit(_USUAL_WORDS))) / _USUAL_WORDS
+    sizes = homes.groupBy("home").agg(F.ceil(weight / BLOCK_NODES).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    placed = materialize(mixed.join(lookup(homes, sizes, ["home"]).select("node", block), "node"), "blocks")
+
+    others = placed.groupBy("bucket", F.col("block").alias("other")).agg(F.bool_or(is_outsider).alias("has_outsiders"))
+    # Adaptive execution splits the partitions of this join that a full bucket makes too large.
+    visits = placed.join(others, "bucket").filter(is_outsider | F.col("has_outsiders"))
+    tile = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+    return visits.select("node", "component", "block", *tile).distinct().join(nodes, "node")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,7 +158,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
     def keep_aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = ((np.frombuffer(value.as_buffer(), np.uint64) for value in batch[f"words_{end}"]) for end in "ab")
+            sides = ((np.frombuffer(value.as_buffer(), np.uint32) for value in batch[f"words_{end}"]) for end in "ab")
             yield batch.select(columns).filter(list(map(similarity.aligns, *sides)))
 
     columns, pairs = pairs.columns, materialize(pairs, "candidates")
@@ -169,34 +178,29 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
     return {
         "sketch": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.sketches, sketches),
         "n_words": np.diff(cut.bounds),
-        "words": (one.tobytes() for one in hashed),
+        "words": (one.astype(np.uint32).tobytes() for one in hashed),
     }
 
 
-def _agreeing_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs within each tile that are in different components, of like length and agree in enough sketches."""
-
-    def unpack(side: pa.ListArray) -> tuple[np.ndarray, ...]:
-        node, component, n_words, sketch = side.values.flatten()
-        sketch = sketch.flatten().to_numpy().reshape(-1, similarity.sketches)
-        return node.to_numpy(), component.to_numpy(), n_words.to_numpy(), sketch
-
-    for batch in batches:
-        node_a, component_a, words_a, sketch_a = unpack(batch["these"])
-        node_b, component_b, words_b, sketch_b = unpack(batch["those"])
-        found = set()
-        for rows, columns in zip(*(pairwise(batch[side].offsets.to_pylist()) for side in ("these", "those")), strict=True):
-            agreeing = (sketch_a[slice(*rows), None] == sketch_b[slice(*columns)]).sum(axis=2)
-            a, b = np.nonzero(agreeing >= similarity.min_agreeing)
-            a, b = a + rows[0], b + columns[0]
-            alike = abs(words_a[a] - words_b[b]) <= similarity.max_edits(np.maximum(words_a[a], words_b[b]))
-            pairs = np.column_stack([node_a[a], node_b[b], component_a[a], component_b[b]])
-            pairs = pairs[alike & (component_a[a] != component_b[b])]
-            found.update(map(tuple, np.where(pairs[:, :1] < pairs[:, 1:2], pairs, pairs[:, [1, 0, 3, 2]]).tolist()))
-            if len(found) > TILE_NODES**2 or columns[1] == len(node_b):
-                table = np.array(list(found), np.int64).reshape(-1, 4)
-                yield pa.record_batch(list(table.T), names=["a", "b", "component_a", "component_b"])
-                found.clear()
+def _tile_links(tile: pa.Table, similarity: Similarity, *, is_one_block: bool) -> pa.Table:
+    """Links `a`, `b` that join the components which have near duplicates in the tile's two blocks."""
+    components, blocks, lengths = (tile[name].to_numpy() for name in ("component", "block", "n_words"))
+    sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    limits = similarity.max_edits(np.maximum(lengths[:, None], lengths))
+    is_candidate = (
+        (components[:, None] < components)
+        & ((blocks[:, None] != blocks) | is_one_block)
+        & (abs(lengths[:, None] - lengths) <= limits)
+        & ((sketches[:, None] == sketches).sum(axis=2) >= similarity.min_agreeing)
+    )
+    pairs, texts = np.argwhere(is_candidate), [np.frombuffer(value.as_buffer(), np.uint32) for value in tile["words"]]
+
+    links, merged = [], components.copy()
+    for a, b in pairs[pairs_within_edits(texts, pairs, limits[is_candidate])]:
+        if merged[a] != merged[b]:
+            merged[merged == merged[b]] = merged[a]
+            links.append((components[a], components[b]))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Order MinHash sketches (Marçais et al., 2019) and banded alignment, on texts given as arrays of word hashes."""
+"""Order MinHash sketches (Marçais et al., 2019), of texts given as arrays of word hashes."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+from cardsieve.llm.alignment import within_edits
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX_CELLS = 1 << 19
 
@@ -62,45 +64,6 @@ class Similarity:
         return np.random.default_rng(self.seed).integers(1 << 32, size=(self.sketches, 1), dtype=np.uint32) | 1
 
 
-def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
-    """Whether `limit` insertions, deletions and substitutions can turn one sequence into the other.
-
-    This is Ukkonen's banded alignment. After each further edit it knows how far along `these` each diagonal gets,
-    and it follows only the band of diagonals from which the end is still within reach.
-    """
-    goal, shorter = len(those) - len(these), min(len(these), len(those))
-    if abs(goal) > limit:
-        return False
-    if abs(goal) + np.count_nonzero(these[:shorter] != those[:shorter]) <= limit:
-        return True
-    centre = limit + 1
-    reach = np.full(2 * centre + 1, -2 * centre)
-    reach[centre] = -1
-    for edits in range(limit + 1):
-        low, high = max(-edits, goal - limit + edits, -len(these)), min(edits, goal + limit - edits, len(those))
-        diagonals, before = np.arange(low, high + 1), reach[centre + low - 1 : centre + high + 2]
-        ends = np.minimum(len(these), len(those) - diagonals)
-        rows = np.minimum(np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2]), ends)
-        reach[centre + low : centre + high + 1] = _slide(these, those, rows, diagonals, ends)
-        if reach[centre + goal] == len(these):
-            return True
-    return False
-
-
-def _slide(these: np.ndarray, those: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Move each of `rows` along its diagonal while the sequences are equal, in strides that grow."""
-    equal = these.take(rows, mode="clip") == those.take(rows + diagonals, mode="clip")
-    moving, stride = np.flatnonzero(equal & (rows < ends)), 8
-    while len(moving):
-        stride = max(1, min(8 * stride, _MAX_CELLS // len(moving)))
-        ahead = rows[moving, None] + np.arange(stride)
-        equal = these.take(ahead, mode="clip") == those.take(ahead + diagonals[moving, None], mode="clip")
-        gained = np.logical_and.accumulate(equal & (ahead < ends[moving, None]), axis=1).sum(axis=1)
-        rows[moving] += gained
-        moving = moving[gained == stride]
-    return rows
-
-
 def _labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of each shingle together with how often it has come before, so that no two in a text are equal."""
     count = max(1, len(words) - width + 1)
