@@ -112,5 +112,6 @@ def _as_nodes(rows: Sequence[Row]) -> Iterator[Node]:
         yield from subtree(tree, row.leftChild, depth + 1)
         yield from subtree(tree, row.rightChild, depth + 1)
 
-    for tree in sorted({tree for tree, _ in saved}):
+    # With very few rows, a tree's bootstrap sample can be empty. MLlib leaves such a tree out of the mean.
+    for tree in sorted({tree for tree, _ in saved if any(saved[tree, 0].impurityStats)}):
         yield from subtree(tree, 0, 0)

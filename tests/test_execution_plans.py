@@ -34,7 +34,7 @@ def test_scoring_parses_and_walks_once_in_the_jvm_without_a_shuffle(awkward_data
     plan = plan_of(predict(decode(awkward_data.messages), SMALL_FOREST).filter("prediction = 1 AND trans_num > 'a'"))
     # The second parse stands in a branch that only doubtful messages take.
     assert plan.count("from_json(") == 2
-    assert plan.partition("json_object_keys")[0].count("from_json(") == 1
+    assert plan.partition("jsonObjectKeys")[0].count("from_json(") == 1
     assert plan.count("<= 40.5") == 1
     assert operators(plan, "Exchange") == operators(plan, "Python") == 0
 
