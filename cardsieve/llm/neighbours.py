@@ -1,9 +1,10 @@
 """Nearest neighbours by Euclidean distance, with a vantage-point tree for each shard of the vectors.
 
-Vectors are dealt to shards of a fixed size by their id, so equal vectors are spread like any others. A task builds
+Vectors are dealt to shards of a bounded size by their id, so equal vectors are spread like any others. A task builds
 a shard's tree once and then streams all queries through it in blocks; it never holds more than a shard and a block.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -15,17 +16,22 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.vantage_tree import VantageTree
 
-_QUERIES_PER_BLOCK = 512
+# Vectors travel in rows of about this many.
+_BUNDLE_SIZE = 512
+
+# Every shard gets a copy of the queries, so shards should be large. A small table is still split a few ways.
+_SMALL_TABLE_SHARDS = 64
+_SMALL_SHARD_SIZE = 4_096
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, factor: float = 1.25, shard_size: int = 8_192
+    queries: DataFrame, vectors: DataFrame, k: int = 10, factor: float = 1.25, shard_numbers: int = 1 << 23
 ) -> DataFrame:
     """Each query's `k` nearest `vectors`, as `query_id`, `rank` from 1, `vec_id` and the distance as `score`.
 
     Both inputs have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. With
     `factor` 1 the search is exact. A larger one prunes more, and the distance at each rank is then at most `factor`
-    times the true one.
+    times the true one. A shard holds at most about `shard_numbers` components of vectors.
 
     A row takes no part if its id is null or its vector is null, empty, zero or has a component that is not finite.
     Of several rows with one id, the least vector counts. Vectors of different lengths are not compared. A query with
@@ -33,9 +39,11 @@ def nearest_neighbours(
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-    shards = max(1, -(-vectors.count() // shard_size))
-    blocks = max(1, -(-queries.count() // _QUERIES_PER_BLOCK))
-    stored = _bundles(vectors, shards).withColumns({"shard": F.col("bundle"), "is_query": F.lit(False)})
+    rows, numbers = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
+    shards = max(1, math.ceil(numbers / shard_numbers), min(_SMALL_TABLE_SHARDS, math.ceil(rows / _SMALL_SHARD_SIZE)))
+    blocks = 1 + queries.count() // _BUNDLE_SIZE
+    stored = _bundles(vectors, shards * (1 + rows // (shards * _BUNDLE_SIZE)))
+    stored = stored.withColumns({"shard": F.col("bundle") % shards, "is_query": F.lit(False)})
     asked = _bundles(queries, blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     work = stored.unionByName(asked.withColumn("is_query", F.lit(True)))
     work = work.repartition(shards, "shard").sortWithinPartitions("shard", "width", "is_query")
@@ -57,12 +65,15 @@ def _bundles(vectors: DataFrame, count: int) -> DataFrame:
 
 def _search_shards(k: int, factor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_struct_array())
-    for _, bundles in groupby(rows, lambda row: (row["shard"].as_py(), row["width"].as_py())):
+    for _, group in groupby(rows, lambda row: (row["shard"].as_py(), row["width"].as_py())):
         tree = None
-        for bundle in bundles:
-            ids, embeddings = bundle["members"].values.flatten()
-            points = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-            if not bundle["is_query"].as_py():
-                tree = VantageTree(ids.to_numpy(), points)
+        for is_query, bundles in groupby(group, lambda row: row["is_query"].as_py()):
+            if not is_query:
+                tree = VantageTree(*map(np.concatenate, zip(*map(_unpack, bundles), strict=True)))
             elif tree:
-                yield pa.record_batch(tree.search(ids.to_numpy(), points, k, factor))
+                yield from (pa.record_batch(tree.search(*_unpack(bundle), k, factor)) for bundle in bundles)
+
+
+def _unpack(bundle: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    ids, embeddings = bundle["members"].values.flatten()
+    return ids.to_numpy(), embeddings.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)

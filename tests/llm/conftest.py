@@ -1,9 +1,13 @@
+import base64
+
 import pytest
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardsieve.llm.queries import TOKENIZER
+from cardsieve.llm.bpe import SPLIT_PATTERN
+from cardsieve.llm.queries import RANKS, TOKENIZER
 from cardsieve.llm.tokenizer import tokenizer_path
 from tests.llm.corpus import documents, prose
 
@@ -26,6 +30,15 @@ def library_ids(tokenizer_file):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="session")
+def ranked_ids():
+    """What tiktoken makes of a whole text with the multilingual ranks."""
+    with open(tokenizer_path(RANKS), "rb") as file:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return library.encode_ordinary
+
+
 @pytest.fixture
 def odd_docs(spark) -> DataFrame:
     """Six rows: a null id, a repeated row, an id with two texts, a null text; and columns with clashing names."""

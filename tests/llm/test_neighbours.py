@@ -24,7 +24,7 @@ def test_factor_one_is_exact_with_ties_and_a_third_of_the_vectors_equal(spark):
     points = np.random.default_rng(0).integers(1, 9, (3_000, 3)) / 10
     points[::3] = 0.3
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
-    found = nearest_neighbours(vectors.filter("vec_id % 5 = 0"), vectors, factor=1, shard_size=1_000)
+    found = nearest_neighbours(vectors.filter("vec_id % 5 = 0"), vectors, factor=1, shard_numbers=3_000)
     assert sorted(map(tuple, found.collect())) == brute_force(points, range(0, 3_000, 5))
 
 

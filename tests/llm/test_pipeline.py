@@ -25,7 +25,8 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path, library_ids):
     for name, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1] if results else docs, folder), name))
         ids.append(sorted(row.doc_id for row in results[-1].collect()))
-    assert ids == [sorted([3, *range(100)]), sorted([3, *range(60)]), *[list(range(60))] * 3]
+    copies = [3, 112, 113]
+    assert ids == [sorted([*copies, *range(100)]), sorted([*copies, *range(60)]), *[list(range(60))] * 3]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
     scrubbed = {row.doc_id: row for row in results[-2].collect()}

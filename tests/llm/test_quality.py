@@ -93,6 +93,12 @@ def test_prose_is_kept_and_boilerplate_is_marked(spark):
     assert not any(row.base_failed for row in rows)
 
 
+def test_rules_agree_with_the_labels_of_the_sample_data(spark, medium_dir):
+    judged = queries.rule_verdicts(spark, medium_dir).join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    kept = dict(judged.filter("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.995 and kept[0] <= 0.02
+
+
 def test_rules_on_odd_rows_and_no_rows(odd_docs, no_docs):
     rows = by_id(apply_quality_rules(odd_docs, fit_line_model(odd_docs)))
     assert [(row.kept, row.score) for row in rows] == [*[(True, "own")] * 5, (False, "own")]

@@ -1,12 +1,10 @@
 """Token files, token counts and BPE, each against the public library that defines the tokens."""
 
-import base64
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,14 +26,6 @@ def ranks() -> bpe.Ranks:
     return bpe.read_ranks(tokenizer.tokenizer_path(RANKS))
 
 
-@pytest.fixture(scope="module")
-def ranked_ids():
-    with open(tokenizer.tokenizer_path(RANKS), "rb") as file:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-    return library.encode_ordinary
-
-
 def test_slices_are_bounded_and_leave_nothing_out():
     values = pa.array(["ab", "", "cdefgh", "i", "j", "", "klm"])
     assert [part.to_pylist() for part in slices(values, 3)] == [["ab", ""], ["cdefgh"], ["i", "j", ""], ["klm"]]
