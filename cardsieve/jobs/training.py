@@ -79,8 +79,9 @@ def train_from_csv(
     Each file is read by its own header, and parsed once. A line is quarantined if it lacks a feature or the label,
     or if one of the `checked` columns has a value of another type. Training again on the same files adds nothing.
     """
-    spark, paths = store.spark, list(dict.fromkeys([train_path, test_path]))
-    loaded = concurrently(spark, _usable_rows, [(path, checked, store) for path in paths])
+    spark = store.spark
+    exports = {export_id(spark, path): path for path in (train_path, test_path)}
+    loaded = concurrently(spark, _usable_rows, [(name, path, checked, store) for name, path in exports.items()])
     train, test = loaded[0], loaded[-1]
     counts = class_counts(train)
     balanced = materialize(balance_classes(with_row_ids(train), seed, counts=counts), "balanced")
@@ -157,11 +158,11 @@ def _mean_recall(scores: DataFrame, probability: str) -> Fraction | None:
     return sum(Fraction(right, rows) for _, right, rows in classes) / 2 if len(classes) == 2 else None
 
 
-def _usable_rows(path: str, checked: Sequence[str], store: Store) -> DataFrame:
+def _usable_rows(export: str, path: str, checked: Sequence[str], store: Store) -> DataFrame:
     records, is_fine = read_history_by_header(store.spark, path, checked), F.col("reason").isNull()
     records = records.withColumn("bad_columns", F.when(is_fine, unusable_columns()).otherwise(F.col("bad_columns")))
     records = records.withColumn("reason", F.coalesce("reason", F.when(F.col("bad_columns").isNotNull(), "incomplete")))
     why = "reason", "bad_columns", F.when(~is_fine, F.col("line")).alias("line")
     records = materialize(records.select("file_name", *TRAINING_COLUMNS, *why), "records")
-    store.malformed_lines.append(records.filter(~is_fine), f"training-{export_id(store.spark, path)}-{len(checked)}")
+    store.malformed_lines.append(records.filter(~is_fine), f"training-{export}-{len(checked)}")
     return records.filter(is_fine).select("file_name", *TRAINING_COLUMNS)
