@@ -129,9 +129,9 @@ def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Copies of nodes, dealt to tiles so that any two of one bucket and different components meet exactly once.
 
-    Each node is in one block, and a tile is for two blocks. One of such a pair is outside the bucket's largest
-    component, so outsiders go to meet all the bucket's blocks, and the others only its blocks with outsiders. Blocks
-    are cut from the nodes around one large component, which keeps the blocks of a bucket few.
+    One of such a pair is an outsider, that is, not in the bucket's largest component. Nodes around the same large
+    component share a home, the outsiders one of their own; homes are cut into blocks, and a tile is for two blocks.
+    An outsider visits the blocks of all homes in its bucket, and any other node only those of the outsiders.
     """
     parts = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component")).alias("largest")
@@ -139,18 +139,22 @@ def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     mixed = materialize(lookup(members, buckets.filter("n > 1"), ["bucket"], "inner"), "mixed-buckets")
     is_outsider = F.col("component") != F.col("largest.component")
 
-    homes = mixed.groupBy("node", "component").agg(F.max("largest")["component"].alias("home"))
-    homes = materialize(homes.join(nodes.select("node", "n_words"), "node"), "homes")
+    home = F.xxhash64(F.max("largest")["component"], F.bool_or(is_outsider)).alias("home")
+    homes = mixed.groupBy("node", "component").agg(home).join(nodes.select("node", "n_words"), "node")
+    homes = materialize(homes, "homes")
     weight = F.sum(F.greatest("n_words", F.lit(_USUAL_WORDS))) / _USUAL_WORDS
     sizes = homes.groupBy("home").agg(F.ceil(weight / BLOCK_NODES).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    placed = materialize(mixed.join(lookup(homes, sizes, ["home"]).select("node", block), "node"), "blocks")
+    homes = materialize(lookup(homes, sizes, ["home"]).drop("n_words"), "homes")
 
-    others = placed.groupBy("bucket", F.col("block").alias("other")).agg(F.bool_or(is_outsider).alias("has_outsiders"))
+    hosts = mixed.join(homes.select("node", F.struct("home", "blocks").alias("host")), "node")
+    hosts = hosts.groupBy("bucket", "host").agg(F.bool_or(is_outsider).alias("has_outsiders"))
     # Adaptive execution splits the partitions of this join that a full bucket makes too large.
-    visits = placed.join(others, "bucket").filter(is_outsider | F.col("has_outsiders"))
-    tile = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
-    return visits.select("node", "component", "block", *tile).distinct().join(nodes, "node")
+    visits = mixed.join(hosts, "bucket").filter(is_outsider | F.col("has_outsiders")).select("node", "host").distinct()
+    number = F.explode(F.sequence(F.lit(0), F.col("host.blocks") - 1))
+    own, other = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")), F.xxhash64("host.home", "number")
+    tile = {"block": own, "low_block": F.least(own, other), "high_block": F.greatest(own, other)}
+    copies = visits.join(homes, "node").join(nodes, "node").withColumn("number", number).withColumns(tile)
+    return copies.select(*tile, "component", "n_words", "sketch", "words")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
