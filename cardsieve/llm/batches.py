@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 # Working arrays take about twenty times the bytes of the texts that they describe.
 SLICE_BYTES = 2 << 20
 
+# Spark's default of 64 MB is buffered several times over for each task, outside the heap and again in Python.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 Annotator = Callable[[pa.Array], Mapping[str, Any]]
 
 
@@ -42,8 +46,11 @@ def annotate(
 ) -> DataFrame:
     """`rows` with the columns of `schema` added, which are computed from `values` without a shuffle.
 
-    Each task calls `start` once. What that returns maps a slice of values to the new columns, by name.
+    Each task calls `start` once. What that returns maps a slice of values to the new columns, by name. Unless
+    the session has chosen a size for the batches that go to Python, this gives it a small one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -54,6 +61,9 @@ def annotate(
                 columns = describe(part)
                 arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # The worker lives on for other tasks, and would keep the memory of this one.
+        del describe
+        pa.default_memory_pool().release_unused()
 
     # Without this mark, a filter on one of the new columns would evaluate the function a second time.
     computed = F.arrow_udf(annotation, fields).asNondeterministic()(values)

@@ -8,6 +8,7 @@ numbers, weighted by how often it has each pre-token.
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from cardsieve.scratch import materialize
 # Longer pre-tokens are never broadcast, so that a bound on rows is a bound on bytes.
 _MAX_COMMON_BYTES = 64
 _SLICE_BYTES = 4 << 20
+_SLICES_SUMMED = 8
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 400_000) -> DataFrame:
@@ -60,8 +62,9 @@ def _piece_counts(texts: DataFrame, shipped: Broadcast) -> DataFrame:
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = _splitter(tokenizer.load(shipped))
-        for batch in batches:
-            cuts = (pre_tokens(some, split) for some in slices(batch["text"], _SLICE_BYTES))
+        parts = (some for batch in batches for some in slices(batch["text"], _SLICE_BYTES))
+        for group in batched(parts, _SLICES_SUMMED):
+            cuts = (pre_tokens(some, split) for some in group)
             seen = pa.concat_tables(pa.table({"pre_token": cut.distinct, "n": np.bincount(cut.codes)}) for cut in cuts)
             yield from seen.group_by("pre_token", use_threads=False).aggregate([("n", "sum")]).to_batches()
 
