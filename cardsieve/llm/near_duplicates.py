@@ -5,8 +5,8 @@ Every step below keeps the components exactly, and none lists the pairs within a
 1. Exact copies become one node.
 2. Each sketch is a bucket. Nodes that agree in t sketches share one outside either's t - 1 fullest buckets, so
    each node leaves those. That empties the buckets which come from a common line or passage.
-3. Each node is aligned with the least node of each of its buckets. That joins a large group of near copies with
-   work in proportion to its size.
+3. Each node is aligned with a pivot in each of its buckets. That joins a large group of near copies with work in
+   proportion to its size. If it leaves many outside, they try further pivots for as long as that helps.
 4. Where a bucket still spans several components, its nodes meet in tiles of a bounded size. A tile compares those of
    different components, by sketch and then by alignment, and gives only a spanning forest of the links it finds.
 
@@ -14,8 +14,10 @@ The last step is what loses no link. For texts that agree in their sketches with
 around one long passage, its comparisons grow with the square of their number; the tiles spread them over all tasks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,15 @@ from cardsieve.scratch import materialize
 
 DEFAULT_SIMILARITY = Similarity()
 
+_LINKS = "a long, b long"
+
 # A block has about this many nodes, or as many fewer as they are longer than the usual number of words.
 BLOCK_NODES = 128
 _USUAL_WORDS = 1_000
 
+# Up to this many comparisons for each entry of a bucket, tiles cost less than another round of pivots.
+TILE_COMPARISONS = 1_000
+
 
 def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """For each row, its `doc_id` and `cluster_id`, the least id in its cluster.
@@ -108,37 +115,56 @@ def _read_words(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 
 
 def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `node` that has a near duplicate."""
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("a"))
-    stars = lookup(entries, pivots, ["bucket"]).select("a", F.col("node").alias("b")).filter("a != b").distinct()
-    rough = materialize(connected_components(_verified(stars, nodes, similarity)), "components")
+    """The `component` of each `node` that is in some bucket."""
 
-    members = entries.join(rough, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    def links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    def tile_links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _tile_links(tile, similarity, is_one_block=key[0] == key[1])
 
-    tiles = _tiles(materialize(members, "members"), nodes).groupBy("low_block", "high_block")
-    merged = materialize(connected_components(tiles.applyInArrow(links, "a long, b long")), "components")
+    # At first a node's buckets mostly have the same pivot, which saves alignments. Later each draws its own.
+    members, work = entries.withColumn("component", F.col("node")), math.inf
+    pairs = _with_pivots(members, members, F.col("node"))
+    for turn in count():
+        members = materialize(_merged(members, _verified(pairs, nodes, similarity)), "members")
+        mixed = materialize(_mixed_buckets(members), "mixed-buckets")
+        before, (work, size) = work, mixed.agg(F.sum(F.col("outsiders").cast("double")), F.count("*")).first()
+        if not size or work <= TILE_COMPARISONS * size or work > before / 2:
+            break
+        pairs = _with_pivots(mixed.filter("is_outsider"), mixed, F.xxhash64("node", "bucket", F.lit(turn)))
 
-    renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    moved = lookup(rough, renamed, ["component"]).select("node", F.coalesce("merged", "component").alias("component"))
-    return moved.unionByName(merged).distinct()
+    links = _tiles(mixed, nodes).groupBy("low_block", "high_block").applyInArrow(tile_links, _LINKS)
+    return _merged(members, links).select("node", "component").distinct()
 
 
-def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Copies of nodes, dealt to tiles so that any two of one bucket and different components meet exactly once.
+def _with_pivots(askers: DataFrame, members: DataFrame, rank: Column) -> DataFrame:
+    """Each of `askers` as `b` with `a`, the first by `rank` of its bucket's `members`, if their components differ."""
+    pivot = F.min_by("node", rank).alias("a"), F.min_by("component", rank).alias("component_a")
+    pairs = lookup(askers, members.groupBy("bucket").agg(*pivot), ["bucket"]).filter("component_a != component")
+    return pairs.selectExpr("a", "node AS b", "component_a", "component AS component_b").distinct()
 
-    One of such a pair is an outsider, that is, not in the bucket's largest component. Nodes around the same large
-    component share a home, the outsiders one of their own; homes are cut into blocks, and a tile is for two blocks.
-    An outsider visits the blocks of all homes in its bucket, and any other node only those of the outsiders.
-    """
-    parts = members.groupBy("bucket", "component").count()
+
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """`members` with one name for the components that `links` join."""
+    names = connected_components(links).selectExpr("node AS component", "component AS name")
+    return lookup(members, names, ["component"]).withColumn("component", F.coalesce("name", "component")).drop("name")
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components. One `is_outsider` unless it is in the bucket's `largest`."""
     largest = F.max(F.struct("count", "component")).alias("largest")
-    buckets = parts.groupBy("bucket").agg(largest, F.count("*").alias("n"))
-    mixed = materialize(lookup(members, buckets.filter("n > 1"), ["bucket"], "inner"), "mixed-buckets")
-    is_outsider = F.col("component") != F.col("largest.component")
+    parts = members.groupBy("bucket", "component").count()
+    buckets = parts.groupBy("bucket").agg(largest, (F.sum("count") - F.max("count")).alias("outsiders"))
+    mixed = lookup(members, buckets.filter("outsiders > 0"), ["bucket"], "inner")
+    return mixed.withColumn("is_outsider", F.col("component") != F.col("largest.component"))
+
 
+def _tiles(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Copies of nodes, dealt to tiles so that any two of one bucket and different components meet exactly once.
+
+    One of such a pair is an outsider. Nodes around the same large component share a home, the outsiders one of their
+    own; homes are cut into blocks, and a tile is for two blocks. An outsider visits the blocks of all homes in its
+    bucket, and any other node only those of the outsiders.
+    """
+    is_outsider = F.col("is_outsider")
     home = F.xxhash64(F.max("largest")["component"], F.bool_or(is_outsider)).alias("home")
     homes = mixed.groupBy("node", "component").agg(home).join(nodes.select("node", "n_words"), "node")
     homes = materialize(homes, "homes")
@@ -158,21 +184,21 @@ def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those `pairs` of nodes, `a` and `b`, that are near duplicates."""
+    """Links `a`, `b` between the components of those `pairs` of nodes that are near duplicates."""
 
     def keep_aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = ((np.frombuffer(value.as_buffer(), np.uint32) for value in batch[f"words_{end}"]) for end in "ab")
-            yield batch.select(columns).filter(list(map(similarity.aligns, *sides)))
+            links = pa.record_batch({end: batch[f"component_{end}"] for end in "ab"})
+            yield links.filter(list(map(similarity.aligns, *sides)))
 
-    columns, pairs = pairs.columns, materialize(pairs, "candidates")
-    joined = pairs
+    joined = pairs = materialize(pairs, "candidates")
     for end in "ab":
         side = nodes.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("sketch", "words")))
         joined = lookup(joined, side, [end], "inner", hot_keys(pairs, [end]))
     agreeing = F.size(F.array_intersect("sketch_a", "sketch_b"))
     candidates = joined.filter(agreeing >= similarity.min_agreeing).drop("sketch_a", "sketch_b")
-    return candidates.mapInArrow(keep_aligned, pairs.schema)
+    return candidates.mapInArrow(keep_aligned, _LINKS)
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> dict:

@@ -96,6 +96,20 @@ def test_clusters_equal_brute_force_when_buckets_are_crowded(spark, as_if_large,
     assert [row.cluster_id for row in by_id(cluster_near_duplicates(documents(spark, texts)))] == expected
 
 
+def test_further_pivots_leave_fewer_loose_copies_to_the_tiles_and_change_no_cluster(spark, monkeypatch):
+    def counting_tiles(mixed, nodes):
+        left_over.append(mixed.filter("is_outsider").select("node").distinct().count())
+        return tiles(mixed, nodes)
+
+    left_over, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    docs = documents(spark, [edited(prose(0, 300), 22, seed) for seed in range(400)])
+    by_tiles = by_id(cluster_near_duplicates(docs))
+    monkeypatch.setattr(near_duplicates, "TILE_COMPARISONS", 1)
+    assert by_id(cluster_near_duplicates(docs)) == by_tiles
+    assert left_over[0] >= 20 and left_over[1] < left_over[0]
+
+
 def test_one_row_of_each_cluster_stays_with_all_its_columns(odd_docs):
     later = odd_docs.replace({1: 11, 2: 12, 3: 13}, subset="doc_id").fillna({"doc_id": 10, "text": " "})
     kept = drop_near_duplicates(odd_docs.union(later))
