@@ -11,10 +11,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cardsieve.llm.batches import Annotator, Memo, annotate, bounds_of, slices, text
 from cardsieve.llm.pieces import flags, interleave, packed_ids, pre_tokens, singletons, strings
@@ -111,11 +112,12 @@ def _connect() -> duckdb.DuckDBPyConnection:
 
 
 def _encoder(shipped: Broadcast) -> Annotator:
-    split = regex.compile(SPLIT_PATTERN).findall
+    # Engines differ in which recently added characters are letters and numbers. This one agrees with tiktoken.
+    matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
     ids_of = Memo(WordEncoder(Ranks(*shipped.value)).encode)
 
     def encode_slice(texts: pa.Array) -> dict:
-        words = pre_tokens(texts, split)
+        words = pre_tokens(texts, lambda segment: [match for match, _ in matches(segment)])
         ids = words.expand(ids_of(words.distinct.cast(pa.binary())))
         return {"token_ids": packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())}
 

@@ -121,6 +121,13 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(spark, ranks, ranked_ids
     assert [bytes(row.decoded).decode() for row in rows] == texts
 
 
+def test_bpe_takes_the_same_characters_for_letters_and_numbers_as_the_library(spark, ranks, ranked_ids):
+    # A contraction is a token of its own only after a letter or a number, which shows how a character is classed.
+    points = [*range(0x80, 0xD800, 53), *range(0x10000, 0x40000, 211)]
+    text = "".join(f" {chr(point)}'s" for point in points)
+    assert unpacked(bpe.encode(documents(spark, [text]), ranks).first().token_ids) == ranked_ids(text)
+
+
 def test_long_words_are_spliced_exactly(ranks, ranked_ids):
     alphabets = ["ab", "-=", "etaoin", ["the", "ing", "a"], "漢字", ["a" * 9, "b"], "01"]
     words = [noise(seed, alphabet, 129 + 37 * seed) for seed in range(4) for alphabet in alphabets]
