@@ -1,22 +1,32 @@
 """Finding identifiers in one text: those that fixed rules recognise, and those that only their context can tell."""
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 
+# An access token or key: a long, random-looking run of letters and digits that stands alone in quotes.
+SECRET = "secret"
+
 _EMAIL_START = r"[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_EMAIL_START}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"[0-9]+(?:\.[0-9]+){3}"
 _CARD = r"[0-9](?:[ -]?[0-9])+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_SECRET = r"""(?<=(["']))[A-Za-z0-9_]{32,}+(?=\1)"""
+_SECRET_BITS_PER_CHARACTER = 3
 
 # What might be an identifier: a number in groups, or a run of letters, digits and joining signs with a digit or an @.
 _CANDIDATE = r"(?<![\w@])(?:[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![^\W\d]))++(?![\w@])|[\w@]++(?:[.+/-][\w@]++)*+)"
 _CANDIDATE_LENGTHS = range(6, 65)
 _CONTEXT_CHARS = 80
 
+# A word that names the value after it, as in ``phone: `` or ``"key" = "``.
+_LABEL = r"""(?<![^\W\d_])([^\W\d_]++)["'\s]*+[:=]["'\s]*+\Z"""
+
 
 class Mention(NamedTuple):
     """A span of code points. `kind` is None unless a rule recognised it; `patterns` are the contexts it stands in."""
@@ -35,6 +45,7 @@ def recognised(text: str) -> list[tuple[str, int, int]]:
         *(("ip", match) for match in _matches_from_run_starts(_IP, "[0-9]", text) if _is_address(match[0])),
         *(("card", match) for match in re.finditer(_CARD, text) if _is_card(_digits(match[0]))),
         *(("phone", match) for match in re.finditer(_PHONE, text) if 9 <= len(_digits(match[0])) <= 15),
+        *((SECRET, match) for match in re.finditer(_SECRET, text) if _looks_random(match[0])),
     )
     return [(kind, *match.span()) for kind, match in matches]
 
@@ -45,7 +56,7 @@ def mentions(text: str) -> list[Mention]:
     for line in text.split("\n"):
         if re.search("[0-9@]", line):
             for kind, start, end in _with_candidates(line, recognised(line)):
-                instance = _instance(line[start:end])
+                instance = instance_of(line[start:end])
                 found.append(Mention(kind, offset + start, offset + end, instance, _patterns(line, start, end)))
         offset += len(line) + 1
     return found
@@ -61,19 +72,21 @@ def _with_candidates(line: str, known: list[tuple[str, int, int]]) -> Iterator[t
             yield None, *match.span()
 
 
-def _instance(spelling: str) -> str:
+def instance_of(spelling: str) -> str:
     """One spelling for an identifier: a number without its separators, anything else in lower case."""
     return spelling.lower() if re.search(r"[^0-9 ()+/-]", spelling) else _digits(spelling)
 
 
 def _patterns(line: str, start: int, end: int) -> list[str]:
-    """The span's contexts, with ``_`` in its place: the two words before it, the two after, and one on each side."""
-    before = re.findall(r"[^\W\d_]+", line[max(0, start - _CONTEXT_CHARS) : start].lower())[-2:]
+    """The span's contexts, with ``_`` in its place: two words before it, two after, one on each side, its label."""
+    lead = line[max(0, start - _CONTEXT_CHARS) : start].lower()
+    before = re.findall(r"[^\W\d_]+", lead)[-2:]
     after = re.findall(r"[^\W\d_]+", line[end : end + _CONTEXT_CHARS].lower())[:2]
     contexts = [(before, []), ([], after), (before[-1:], after[:1])]
-    # One word is context enough only as a label at the start of the line.
+    # One word is context enough only at the start of the line, or as a label.
     usable = (pair for pair in contexts if len(pair[0]) + len(pair[1]) == 2 or (before and pair == (before, [])))
-    return sorted({" ".join([*left, "_", *right]) for left, right in usable})
+    labels = {f"{label}: _" for label in re.findall(_LABEL, lead)}
+    return sorted(labels | {" ".join([*left, "_", *right]) for left, right in usable})
 
 
 def _matches_from_run_starts(pattern: str, first: str, text: str) -> Iterator[re.Match]:
@@ -91,6 +104,13 @@ def _digits(spelling: str) -> str:
     return re.sub("[^0-9]", "", spelling)
 
 
+def _looks_random(spelling: str) -> bool:
+    """Whether letters and digits keep taking turns, unlike in a long name, and the characters have a high entropy."""
+    shares = [times / len(spelling) for times in Counter(spelling).values()]
+    bits = -sum(share * math.log2(share) for share in shares)
+    return len(re.findall("[0-9][A-Za-z]", spelling)) >= 3 and bits >= _SECRET_BITS_PER_CHARACTER
+
+
 def _is_address(spelling: str) -> bool:
     parts = (part.lstrip("0").zfill(3) for part in spelling.split("."))
     return all(len(part) == 3 and part <= "255" for part in parts)

@@ -1,9 +1,10 @@
 """Personal data, found by rules and then by bootstrapping from the contexts of what the rules found.
 
-Identifiers that the rules recognise are seeds. Every identifier and candidate of the corpus is an instance, linked
-to the word patterns that it stands in. As in Snowball (Agichtein and Gravano, 2000), each round scores the patterns
-by their instances and the instances by their patterns. If "call me at _" mostly holds known phone numbers, the
-number without a country code after it is found too, and in the next round it vouches for its own other patterns.
+Identifiers that the rules recognise are seeds, and so are any that the caller knows. Every identifier and candidate
+of the corpus is an instance, linked to the word patterns that it stands in. As in Snowball (Agichtein and Gravano,
+2000), each round scores the patterns by their instances and the instances by their patterns. If "call me at _" mostly
+holds known phone numbers, the number without a country code after it is found too, and in the next round it vouches
+for its own other patterns.
 """
 
 from dataclasses import dataclass
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from cardsieve.llm import identifiers
 from cardsieve.llm.batches import annotate, text
 from cardsieve.llm.bounded import broadcast_if_small
-from cardsieve.llm.pieces import flags
+from cardsieve.llm.pieces import flags, strings
 from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.scratch import materialize
 
 # The kind of the spans that patterns add to those of the rules.
 DISCOVERED = "identifier"
 
-_KIND_ORDER = (*identifiers.KINDS, DISCOVERED)
+_KIND_ORDER = (*identifiers.KINDS, identifiers.SECRET, DISCOVERED)
 _SPANS = "array<struct<kind: string, start: int, end: int, confidence: double>>"
 _MENTIONS = "mentions array<struct<kind: string, start: int, end: int, instance: string, patterns: array<string>>>"
 
@@ -44,18 +45,24 @@ class Bootstrap:
 DEFAULT_BOOTSTRAP = Bootstrap()
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP, seeds: DataFrame | None = None
+) -> DataFrame:
     """`docs` with `spans`: an array of `kind`, `start`, `end` (code points, exclusive) and `confidence`.
 
-    The rules give the kinds email, ip, card and phone, with confidence 1; spans of different kinds may overlap.
+    The rules give the kinds email, ip, card, phone and secret, with confidence 1; spans of different kinds may overlap.
     Patterns add spans of the kind "identifier", wherever a discovered instance stands. Spans are ordered by start,
     then by kind as listed here. A null or empty text has none. Repeated rows and null ids stay as they are.
+
+    `seeds` lists further known identifiers, each as a `value` and its `kind`, such as some customer numbers. They
+    count as discovered, and teach the patterns of their kind. Those with a null in either column are ignored.
     """
     scanned = annotate(docs.select("doc_id", "text"), text(), _MENTIONS, lambda: _scan)
     mentions = scanned.filter(F.size("mentions") > 0).select(_row_key().alias("row_key"), "mentions")
     mentions = materialize(mentions.select("row_key", F.inline("mentions")), "mentions")
 
-    found = discover_instances(mentions, bootstrap).groupBy("instance").agg(F.max("confidence").alias("confidence"))
+    graph = mentions if seeds is None else mentions.unionByName(_as_instances(seeds), allowMissingColumns=True)
+    found = discover_instances(graph, bootstrap).groupBy("instance").agg(F.max("confidence").alias("confidence"))
     added = lookup(mentions.filter("kind IS NULL"), found, ["instance"], "inner").withColumn("kind", F.lit(DISCOVERED))
     spans = mentions.filter("kind IS NOT NULL").withColumn("confidence", F.lit(1.0)).unionByName(added)
 
@@ -125,6 +132,14 @@ def _replace_spans(whole: str | None, spans: list[dict]) -> str | None:
     return "".join([*parts, whole[done:]])
 
 
+def _as_instances(seeds: DataFrame) -> DataFrame:
+    def spell(values: pa.Array) -> dict:
+        return {"instance": [identifiers.instance_of(value) for value in strings(values)]}
+
+    given = seeds.select(F.col("value").alias("text"), F.col("kind").cast("string")).dropna()
+    return annotate(given, text(), "instance string", lambda: spell).drop("text")
+
+
 def _scan(texts: pa.Array) -> dict:
     worth_scanning = flags(pc.match_substring_regex(texts, "[0-9@]"))
     pairs = zip(texts, worth_scanning, strict=True)

@@ -45,7 +45,7 @@ def test_rules_equal_the_plain_expressions_on_random_text():
     assert kinds == set(identifiers.KINDS)
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "1-", "a.", "+1", "(1", "a@", "1a "])
+@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "1-", "a.", "+1", "(1", "a@", "1a ", '"1a', "a1:"])
 def test_long_runs_take_linear_time(run):
     started = time.process_time()
     identifiers.mentions(f"{run * 100_000}x @ 1.2.3.{'0' * 9_000}")
@@ -80,6 +80,24 @@ def test_patterns_find_unseen_identifiers_round_by_round(spark, as_if_large, mon
     assert [span.kind for row in twice[4:84] for span in row.spans] == ["phone"] * 80
 
 
+def test_quoted_keys_teach_the_label_that_finds_a_short_one(spark):
+    keys = [noise(seed, "0123456789abcdef", 40) for seed in range(12)]
+    texts = [f"{prose(50, 9)} token=hunter22 {prose(51, 9)}", f"See commit {noise(99, '0123456789abcdef', 40)}"]
+    texts += ['name = "quarterly_report_of_2024_for_the_board"']
+    texts += [f'{prose(seed, 9)} token = "{key}" {prose(seed + 20, 9)}' for seed, key in enumerate(keys)]
+    found = list(map(found_texts, by_id(find_personal_data(documents(spark, texts)))))
+    assert found == [[("identifier", "hunter22")], [], [], *([("secret", key)] for key in keys)]
+
+
+def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
+    numbers = [f"KD-{4_000 + n}" for n in range(10)]
+    texts = [f"{prose(n, 9)} Customer: {number} {prose(n + 20, 9)}" for n, number in enumerate(numbers)]
+    known = [*((number, "customer") for number in numbers[:8]), (None, "customer"), ("XY-9000", None)]
+    seeds = spark.createDataFrame(known * 2, "value string, kind string")
+    found = by_id(find_personal_data(documents(spark, [*texts, "Model: XY-9000"]), seeds=seeds))
+    assert list(map(found_texts, found)) == [*([("identifier", number)] for number in numbers), []]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     planted = {prose(1): "x@example.com", prose(2): "at 10.0.0.1", prose(3): "y@example.com"}
     docs = odd_docs.replace(planted, subset="text")
