@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from cardsieve.llm import tokenizer
 from cardsieve.llm.batches import Annotator, annotate, slices, text
 from cardsieve.llm.pieces import pre_tokens
+from cardsieve.operators.skew import lookup
 from cardsieve.scratch import materialize
 
 # Longer pre-tokens are never broadcast, so that a bound on rows is a bound on bytes.
@@ -36,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 400_000
     counts 0. Rows with a null or repeated id each keep their own row, and other columns are left out.
 
     The piece counts of up to `max_common` frequent pre-tokens are broadcast and joined where the documents lie.
-    All others are joined by a shuffle, which so has no hot key. The result does not depend on `max_common`.
+    All others are joined by a shuffle, salted for any that is long and yet frequent, such as a line of dashes. The
+    result does not depend on `max_common`.
     """
     spark = docs.sparkSession
     shipped = tokenizer.ship(spark, tokenizer_file)
@@ -51,7 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = 400_000
     tallied = annotate(texts, F.col("text"), schema, partial(_tally, shipped, common), _SLICE_BYTES).drop("text")
     tallied = materialize(tallied.withColumn("row", F.monotonically_increasing_id()), "token-tallies")
 
-    rare = tallied.select("row", F.inline("rare")).join(vocabulary.filter(~is_common), "pre_token")
+    rare = lookup(tallied.select("row", F.inline("rare")), vocabulary.filter(~is_common), ["pre_token"], "inner")
     rare_tokens = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.zeroifnull("rare_tokens")
     return tallied.join(rare_tokens, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))

@@ -29,6 +29,7 @@ from cardsieve.sources.files import Location
 
 _SHARD = "name string, dtype string, n_docs long, n_docs_without_id long, n_tokens long"
 _TOKENS_PER_READ = 1 << 20
+_DOCS_PER_READ = 1 << 14
 
 
 def write_token_files(
@@ -74,13 +75,29 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
-def map_file(uri: str, dtype: str) -> np.ndarray:
-    """The numbers in one file of a shard: mapped into memory if the storage is mounted, and else fetched."""
+class FetchedNumbers:
+    """Stands in for the memory map of a file that is not mounted. Each slice fetches only its own bytes."""
+
+    def __init__(self, file: pa.NativeFile, dtype: str):
+        self._file, self._dtype = file, np.dtype(dtype)
+
+    def __len__(self) -> int:
+        return self._file.size() // self._dtype.itemsize
+
+    def __getitem__(self, places: slice) -> np.ndarray:
+        start, stop, step = places.indices(len(self))
+        if step != 1:
+            raise ValueError("only consecutive numbers can be fetched")
+        width = self._dtype.itemsize
+        return np.frombuffer(self._file.read_at(max(0, stop - start) * width, start * width), self._dtype)
+
+
+def map_file(uri: str, dtype: str) -> np.ndarray | FetchedNumbers:
+    """The numbers in one file of a shard: mapped into memory if the storage is mounted, and else fetched by slices."""
     storage, path = FileSystem.from_uri(uri)
     if isinstance(storage, LocalFileSystem):
         return np.memmap(path, dtype, mode="r")
-    with storage.open_input_file(path) as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+    return FetchedNumbers(storage.open_input_file(path), dtype)
 
 
 def _write_shard(
@@ -126,8 +143,9 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             raise OSError(f"the files of {shard['name']} do not have the sizes that the manifest records")
         first = 0
         while first < len(doc_ids):
-            stop = min(len(doc_ids), int(np.searchsorted(offsets, offsets[first] + _TOKENS_PER_READ)))
-            bounds = offsets[first : stop + 1].astype(np.int64)
+            bounds = offsets[first : first + _DOCS_PER_READ + 1].astype(np.int64)
+            bounds = bounds[: np.searchsorted(bounds, bounds[0] + _TOKENS_PER_READ) + 1]
+            stop = first + len(bounds) - 1
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(doc_ids[first:stop], mask=np.arange(first, stop) < shard["n_docs_without_id"]),

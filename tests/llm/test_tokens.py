@@ -103,6 +103,28 @@ def test_counts_equal_the_library_s_however_much_is_broadcast(spark, tokenizer_f
     assert [row.n_tokens for row in rows] == [len(library_ids(text)) for text in texts]
 
 
+def test_files_that_are_not_mounted_are_read_in_bounded_parts(spark, tmp_path, tokenizer_file, monkeypatch):
+    def fetched(uri: str, dtype: str) -> token_files.FetchedNumbers:
+        return token_files.FetchedNumbers(pa.OSFile(uri), dtype)
+
+    docs = documents(spark, [*[None] * 30, *map(prose, range(30))])
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file, end_id=2, shards=1).toArrow().to_batches()
+    (mapped,) = token_files._read_shards(str(tmp_path), manifest)
+    monkeypatch.setattr(token_files, "map_file", fetched)
+    monkeypatch.setattr(token_files, "_TOKENS_PER_READ", 1_000)
+    monkeypatch.setattr(token_files, "_DOCS_PER_READ", 8)
+    parts = list(token_files._read_shards(str(tmp_path), manifest))
+    assert pa.concat_batches(parts) == mapped
+    assert all(len(part) <= 8 and part["n_tokens"].to_numpy()[:-1].sum() < 1_000 for part in parts)
+
+
+def test_a_long_pre_token_in_every_document_is_salted(spark, tokenizer_file, library_ids, as_if_large):
+    texts = [f"{prose(seed, 20)}\n{'-' * 80}" for seed in range(200)]
+    counted = count_tokens(documents(spark, texts), tokenizer_file)
+    assert "_salt" in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.n_tokens for row in by_id(counted)] == [len(library_ids(text)) for text in texts]
+
+
 def test_counts_keep_a_row_for_each_odd_row(odd_docs, tokenizer_file, library_ids):
     counted = [(row.doc_id, row.n_tokens) for row in count_tokens(odd_docs, tokenizer_file, 20).collect()]
     expected = [(row.doc_id, len(library_ids(row.text))) for row in odd_docs.collect()]
