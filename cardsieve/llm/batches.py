@@ -1,5 +1,7 @@
 """Running array code over a column of texts, in slices of a bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays take about twenty times the bytes of the texts that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Spark's default of 64 MB is buffered several times over for each task, outside the heap and again in Python.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -61,9 +63,8 @@ def annotate(
                 columns = describe(part)
                 arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
-        # The worker lives on for other tasks, and would keep the memory of this one.
         del describe
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     # Without this mark, a filter on one of the new columns would evaluate the function a second time.
     computed = F.arrow_udf(annotation, fields).asNondeterministic()(values)
@@ -71,6 +72,13 @@ def annotate(
     return rows.withColumn(holder, computed).withColumns({name: F.col(holder)[name] for name in fields.names})
 
 
+def _release_memory() -> None:
+    """Give back what Arrow and the C library have freed. The worker lives on for other tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Memo:
     """A function from distinct keys to their values that remembers recent answers, in bounded memory."""
 
