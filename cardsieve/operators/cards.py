@@ -15,7 +15,7 @@ from cardsieve.functions.numbers import purchase_amount, total
 from cardsieve.functions.verdicts import is_fraud
 from cardsieve.operators.frames import union_all
 from cardsieve.operators.ordered import max_of, min_of, neighbours, running, sum_of
-from cardsieve.operators.skew import hot_keys, lookup
+from cardsieve.operators.skew import Sample, hot_keys, lookup
 from cardsieve.schemas import TIME
 from cardsieve.scratch import materialize
 
@@ -49,12 +49,13 @@ def spending_baseline(history: DataFrame) -> DataFrame:
     """Each purchase against all strictly earlier ones of its card: their number, mean, record and merchants."""
     purchases = _timed(history, "row_id", "merchant", purchase_amount().alias("amt")).dropna(subset="amt")
     prior = {"prior_rows": sum_of("one"), "prior_sum": sum_of("amt"), "prior_max": max_of("amt")}
-    compared = running(purchases.withColumn("one", F.lit(1)), ["cc_num"], "time", before=prior)
+    sample = Sample.stored(purchases.select("cc_num", "time", "merchant"))
+    compared = running(purchases.withColumn("one", F.lit(1)), ["cc_num"], "time", before=prior, sample=sample)
 
     visit = ["cc_num", "merchant"]
     first_visits = purchases.groupBy(*visit).agg(F.min("time").alias("first_visit"))
     prior_mean = F.try_divide("prior_sum", "prior_rows")
-    return lookup(compared, first_visits, visit, hot=hot_keys(purchases, visit)).select(
+    return lookup(compared, first_visits, visit, hot=hot_keys(purchases, visit, sample)).select(
         "row_id",
         "prior_rows",
         prior_mean.alias("prior_mean"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cardsieve.operators.skew import fingerprint, has_fingerprint, shuffle_width
+from cardsieve.operators.skew import Sample, fingerprint, has_fingerprint, shuffle_width
 
 MIN_RANGE_ROWS = 500
 MAX_RANGES = 50_000
@@ -55,16 +55,18 @@ def running(
     *,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key with a strictly lower, or strictly higher, `order`.
 
     `before` and `after` map the new columns' names to what they aggregate. Without keys the aggregates run
     over the whole table. A bigint `order` may have ties; one of any other type must be unique within a key.
+    Pass a `sample` of `rows` if other steps need one too.
     """
     folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
 
-    ranged = _split_into_ranges(rows, keys, [order])
+    ranged = _split_into_ranges(rows, keys, [order], sample)
     within = Window.partitionBy(*keys, "_range", "_salt")
     frame = within.rangeBetween if rows.schema[order].dataType == LongType() else within.rowsBetween
     earlier = frame(Window.unboundedPreceding, -1)
@@ -116,12 +118,14 @@ def _other_ranges(
     return F.broadcast(carried)
 
 
-def _split_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _split_into_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sample | None = None
+) -> DataFrame:
     """Add whether the row's key `_is_split`, and its `_range`: rising with the order, and odd at a cut point."""
     place = F.struct(fingerprint(keys).alias("_key"), *order)
     place_type = rows.select(place).schema[0].dataType.simpleString()
     placed = rows.withColumn("_place", place.cast(place_type))
-    cuts_json, cut_keys = _cut_points(placed.select("_place"))
+    cuts_json, cut_keys = _cut_points(sample or Sample(rows, rows.count()), place.cast(place_type))
     if not cut_keys:
         return rows.withColumns({"_is_split": F.lit(False), "_range": F.lit(0)})
 
@@ -142,18 +146,17 @@ def _salt_ties(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_salt", F.when(F.col("_range") % 2 == 1, F.spark_partition_id()).otherwise(0))
 
 
-def _cut_points(places: DataFrame) -> tuple[str, list[int]]:
+def _cut_points(sample: Sample, place: Column) -> tuple[str, list[int]]:
     """Evenly spaced places as a JSON array, and the key fingerprint of each.
 
     Any cut points give the same results; sampling only decides how even the ranges are.
     """
-    count = places.count()
-    ranges = min(count // MIN_RANGE_ROWS, _RANGES_PER_TASK * shuffle_width(places), MAX_RANGES)
+    ranges = min(sample.total // MIN_RANGE_ROWS, _RANGES_PER_TASK * shuffle_width(sample.rows), MAX_RANGES)
     if ranges < 2:
         return "[]", []
 
-    spacing = min(_SAMPLES_PER_RANGE, count // ranges)
-    sample = places.sample(fraction=spacing * ranges / count, seed=0)
+    spacing = min(_SAMPLES_PER_RANGE, sample.total // ranges)
+    places = sample.draw(place.alias("_place"), spacing * ranges / sample.total)
     spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % spacing == 0)
     cuts = F.slice(spaced, 1, MAX_RANGES)
-    return tuple(sample.agg(F.to_json(cuts), cuts["_key"]).first())
+    return tuple(places.agg(F.to_json(cuts), cuts["_key"]).first())

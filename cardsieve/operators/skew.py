@@ -1,11 +1,13 @@
 """Joins that stay balanced when one card, merchant or id holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.scratch import materialize
+
 # A group with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 500
 
@@ -19,6 +21,30 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 _COPIES_PER_STRETCH = 10_000
 
+_SAMPLE_ROWS_PER_TASK = 200
+
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast.
+_FILTER_WORDS = 1 << 21
+
+
+class Sample(NamedTuple):
+    """A random `share` of a table's `total` rows, by which to decide how work on the table is spread."""
+
+    rows: DataFrame
+    total: int
+    share: float = 1.0
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Self:
+        """A sample that several steps can share, and that spares each of them two passes over the table."""
+        total = rows.count()
+        share = min(1.0, _SAMPLE_ROWS_PER_TASK * shuffle_width(rows) / max(total, 1))
+        return cls(materialize(rows.sample(fraction=share, seed=1), "sample"), total, share)
+
+    def draw(self, column: Column, share: float) -> DataFrame:
+        """The column's values in that share of the table."""
+        return self.rows.select(column).sample(fraction=min(1.0, share / self.share), seed=0)
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -37,18 +63,18 @@ def has_fingerprint(keys: Sequence[str], fingerprints: Sequence[int]) -> Column:
     return F.expr(f"{_fingerprint_sql(keys)} IN ({', '.join(f'{value}L' for value in fingerprints)})")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], sample: Sample | None = None) -> list[int]:
     """The fingerprints of the keys that would each fill more than half a shuffle task.
 
     They are found in a sample whose size does not depend on the table's. The answer only steers how work is
     spread, never what comes of it.
     """
-    count = rows.count()
-    hot_rows = max(MIN_HOT_ROWS, count * max(_MIN_HOT_SHARE, 0.5 / shuffle_width(rows)))
-    if count < hot_rows:
+    sample = sample or Sample(rows, rows.count())
+    hot_rows = max(MIN_HOT_ROWS, sample.total * max(_MIN_HOT_SHARE, 0.5 / shuffle_width(rows)))
+    if sample.total < hot_rows:
         return []
     fraction = min(1.0, _EXPECTED_HITS / hot_rows)
-    hits = rows.select(fingerprint(keys).alias("key")).sample(fraction=fraction, seed=0).groupBy("key").count()
+    hits = sample.draw(fingerprint(keys).alias("key"), fraction).groupBy("key").count()
     return [row.key for row in hits.filter(F.col("count") >= fraction * hot_rows / 2).collect()]
 
 
@@ -77,6 +103,20 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which few rows find a match. Only those that pass a Bloom filter of its keys are shuffled.
+
+    The filter has a fixed size. Beyond some tens of millions of keys it lets more rows through, with the same result.
+    """
+    word = F.pmod(fingerprint(keys), F.lit(_FILTER_WORDS)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_fingerprint_sql(keys)}, {by}) & 63))" for by in (40, 50)))
+    bloom_filter = F.broadcast(table.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.select("*", word).join(bloom_filter, "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    suspects, others = (probed.filter(condition).select(*rows.columns) for condition in (may_match, ~may_match))
+    return lookup(suspects, table, keys).unionByName(others, allowMissingColumns=True)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough to be copied to every executor. Its rows are measured as JSON."""
     size = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
 from cardsieve.operators.frames import conform, no_rows
-from cardsieve.operators.skew import fits_broadcast, lookup
+from cardsieve.operators.skew import fits_broadcast, sparse_lookup
 from cardsieve.schemas import struct_of
 from cardsieve.sources.commits import CommitLog
 from cardsieve.sources.files import Location, Versions
@@ -270,7 +270,10 @@ class KeyedTable:
         return state.where(lambda bucket: bucket is not None), state.where(lambda bucket: bucket is None)
 
     def _resolved(self, main: TableState, pending: TableState) -> DataFrame:
-        """One pass over the rows, and one over just their keys and order to find the changes that came too late."""
+        """One pass over the rows, and one over just their keys and order to find the changes that came too late.
+
+        With more changes than fit a broadcast, a second pass takes out the rows to be shuffled.
+        """
         if not pending.folders:
             return main.read()
         changes = pending.read()
@@ -283,7 +286,7 @@ class KeyedTable:
         if fits_broadcast(changes.select(key, order)):
             rows = rows.join(F.broadcast(newest), "_key", "left")
         else:
-            rows = lookup(rows, newest, ["_key"])
+            rows = sparse_lookup(rows, newest, ["_key"])
         holds_out = F.col(self._order[0]).isNotNull() & (order >= F.col("_newest"))
         winners = self._winners(changes).select("*", key).join(rows.filter(holds_out).select("_key"), "_key", "anti")
         standing = rows.filter(F.col("_newest").isNull() | holds_out)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.ordered import max_of, min_of, neighbours, running, sum_of
-from cardsieve.operators.skew import lookup
+from cardsieve.operators.skew import Sample, hot_keys, lookup
 from tests.comparison import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -81,6 +81,16 @@ def test_one_key_is_looked_up_by_many_tasks(spark):
     assert largest_task_share(lookup(rows, spark.range(40_000).toDF("key"), ["key"], "inner")) < 0.5
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_a_stored_sample_serves_several_steps_without_reading_the_table(spark):
+    table = spark.range(0, 40_000, 1, 64).selectExpr("IF(id < 39000, 0, id) AS key", "id")
+    sample, unreadable = Sample.stored(table), table.filter(F.assert_true(F.col("id") < 0).isNull())
+    assert len(hot_keys(unreadable, ["key"], sample)) == 1
+    running(unreadable, ["key"], "id", before={"total": sum_of("id")}, sample=sample)
+    result = running(table, ["key"], "id", before={"total": sum_of("id")}, sample=sample)
+    assert largest_task_share(result.filter("total >= 0")) < 0.35
+
+
 def test_components_of_a_long_path_a_hub_and_loners(spark):
     random = Random(4)
     nodes = random.sample(range(-1000, 1000), 700)

@@ -296,6 +296,17 @@ def test_what_a_small_merge_and_a_read_shuffle_does_not_grow_with_the_table(spar
     assert shuffled(100_000) == pytest.approx(shuffled(100), rel=0.2)
 
 
+def test_changes_too_many_to_broadcast_shuffle_only_the_rows_that_they_touch(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    initial = spark.range(200_000).selectExpr("string(nullif(id, 0)) AS key", "1 AS version", "md5(string(id)) AS text")
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], order=["version"]).create(initial)
+    changes = [(str(key), 2 * (key % 2), "new", False) for key in range(1, 101)]
+    table.merge(entries(spark, *changes, (None, 2, "new", False), ("999", 2, None, True)), "1")
+    before = shuffled_bytes(spark)
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("text") == "new"))) == [(199_999, 51)]
+    assert shuffled_bytes(spark) - before < 200_000
+
+
 def test_only_a_large_lone_file_is_spread_over_the_cores(spark, tmp_path):
     def tasks(rows: int) -> int:
         spark.range(0, rows, 1, 1).write.parquet(str(tmp_path / str(rows)))
