@@ -55,6 +55,17 @@ def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SI
     return _clusters(docs, similarity).select("doc_id", "cluster_id")
 
 
+def replace_texts_by_clusters(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """Each row with all its columns, but with a `cluster_id` in place of its `text`.
+
+    The clusters are those of `cluster_near_duplicates`. Each is named by the digest of its first text, so that one
+    whose rows all lack an id has a name too.
+    """
+    names = _clusters(docs, similarity).select(F.col("digest").alias("text"), F.hex("first_digest").alias("cluster_id"))
+    rows = materialize(docs.drop("cluster_id").withColumn("text", _digest()), "digests")
+    return lookup(rows, names.distinct(), ["text"]).drop("text")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """One row of each cluster, with all its columns: that of the least id, and any one of rows alike in id and text."""
     rows = _clusters(docs, similarity)

@@ -7,7 +7,7 @@ from cardsieve.llm import bpe, identifiers
 from cardsieve.llm.adam import Weights
 from cardsieve.llm.batches import text
 from cardsieve.llm.licenses import scan_licenses
-from cardsieve.llm.near_duplicates import cluster_near_duplicates
+from cardsieve.llm.near_duplicates import cluster_near_duplicates, replace_texts_by_clusters
 from cardsieve.llm.neighbours import nearest_neighbours
 from cardsieve.llm.packing import pack_sequences
 from cardsieve.llm.personal_data import DISCOVERED, find_personal_data
@@ -65,8 +65,12 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    """Where each piece of each document goes in training sequences of 2,048 tokens.
+
+    No sequence holds two pieces from one source, or from one cluster of exact and near copies.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    return pack_sequences(replace_texts_by_clusters(with_lengths(docs, tokenizer_path(TOKENIZER))))
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +120,7 @@ def quality_model(spark: SparkSession, sf_dir: str) -> Weights:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack documents by their length in tokens, keeping apart those of one source and those with the same text."""
+    """Pack documents already rid of near copies, keeping apart those of one source and those with the same text."""
     rows = docs.select("doc_id", "source", "text", F.md5(text()).alias("cluster_id"))
     return pack_sequences(with_lengths(rows, tokenizer_path(TOKENIZER)))
 

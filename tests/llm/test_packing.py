@@ -5,6 +5,8 @@ from collections import defaultdict
 from itertools import accumulate
 
 from cardsieve.llm.packing import best_fit, pack_sequences
+from cardsieve.llm.queries import packed_sequences
+from tests.llm.corpus import documents, edited, prose
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster_id long"
 
@@ -79,3 +81,14 @@ def test_odd_rows_and_no_rows(spark):
 def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
     placed = pack_sequences(spark.createDataFrame([(1, 5, "a", 1)] * 3_000, LENGTHS), 16, shard_size=500).collect()
     assert len({row.bin_id for row in placed}) == 3_000 and len({row.bin_id >> 32 for row in placed}) == 6
+
+
+def test_near_copies_from_different_sources_never_share_a_bin(spark, tmp_path, library_ids):
+    # Five sources: two near copies with ids, two without, and an unrelated text under a repeated id.
+    texts = [prose(0, 60), edited(prose(0, 60), 2, 0), prose(1, 60), edited(prose(1, 60), 2, 1), prose(2, 60)]
+    documents(spark, texts, [0, 1, None, None, 0]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(packed_sequences(spark, str(tmp_path)).collect(), key=lambda row: row.source)
+    assert [row.n_tokens for row in rows] == [len(library_ids(text)) + 1 for text in texts]
+    bins = [row.bin_id for row in rows]
+    assert bins[0] != bins[1] and bins[2] != bins[3]
+    assert len(set(bins)) == 2
