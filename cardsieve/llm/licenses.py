@@ -2,7 +2,8 @@
 
 For sets of sizes a and b, Dice is twice their overlap over a + b. It can reach a threshold t only if a lies between
 b t / (2 - t) and b (2 - t) / t, and only if they share at least the lower of those bounds. The first rules out
-most templates for a passage, and the second rules out most documents before they are cut into passages.
+most templates for a passage, and tells how far a passage need be extended. The second rules out most documents, and
+most templates for the others, before they are cut into passages.
 """
 
 import json
@@ -21,9 +22,8 @@ from cardsieve.llm.license_templates import TEMPLATES
 MAX_TEMPLATE_BIGRAMS = 200_000
 
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
-_MOST_PARAGRAPHS = 5
 _MATCHES = "array<struct<license: string, similarity: double>>"
+_RUNS = "struct<last_word: string, recent: array<string>, sizes: array<int>>"
 
 
 def scan_licenses(
@@ -31,10 +31,10 @@ def scan_licenses(
 ) -> DataFrame:
     """`docs` with `licenses`, all that some passage matches, and the best of them as `license` and `similarity`.
 
-    The passages of a text are the whole of it, its lines, its sentences and its runs of up to five paragraphs. They
-    are compared in lower case, without punctuation and with "licence" spelled "license". A passage stands for the
-    template that it is most similar to, if that reaches `threshold`. `licenses` is sorted by name, and ties for the
-    best go to the first name.
+    A text is cut at every line break and sentence end. Its passages are all runs of consecutive parts, from a single
+    one to the whole text. They are compared in lower case, without punctuation and with "licence" spelled "license".
+    A passage stands for the template that it is most similar to, if that reaches `threshold`. `licenses` is sorted by
+    name, and ties for the best go to the first name.
 
     A text without a match, such as a null or empty one, has no licences, a null `license` and similarity 0. Rows
     are scanned one by one, without a shuffle, so repeated rows and null ids stay as they are.
@@ -43,24 +43,31 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     table, telltales = _compile(templates, threshold)
 
-    def best_template(passage: Column) -> Column:
-        """An array of the passage's best match, or an empty one."""
+    def within_reach(bigrams: Column, among: Column) -> Column:
+        """The templates that a passage with some of these bigrams could match."""
 
-        def compare(bigrams: Column) -> Column:
-            def match(template: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template.bigrams))
-                dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-                return F.struct(template.license.alias("license"), dice.alias("similarity"))
+        def sharing_enough(found: Column) -> Column:
+            hinted = F.filter(among, lambda template: F.arrays_overlap(found, template.telltales))
+            enough = F.filter(hinted, lambda template: _shared(bigrams, template) >= template.least)
+            return F.when(F.size(found) > 0, enough).otherwise(F.array())
 
-            of_like_size = F.filter(table, lambda template: F.size(bigrams).between(template.least, template.most))
-            return _best(F.filter(F.transform(of_like_size, match), lambda found: found.similarity >= threshold))
-
-        return _let(F.array_distinct(_bigrams(passage)), compare)
+        return _let(F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(telltales))), sharing_enough)
 
     def scan(normalised: Column) -> Column:
-        may_match = F.exists(_bigrams(normalised), lambda bigram: bigram.isin(telltales))
-        found = F.flatten(F.transform(_passages(normalised), best_template))
-        return F.when(may_match, found).otherwise(F.array().cast(_MATCHES))
+        def walk(candidates: Column) -> Column:
+            def step(state: Column, words: Column) -> Column:
+                def compare(runs: Column) -> Column:
+                    found = _let(within_reach(runs.recent, candidates), lambda near: _matches(runs, near, threshold))
+                    return F.struct(runs.alias("runs"), _best_of_each(F.concat(state.found, found)).alias("found"))
+
+                return _let(_extended(state.runs, words, F.array_max(candidates.most)), compare)
+
+            parts = F.filter(F.transform(F.split(normalised, _SENTENCE_BREAK), _words), lambda words: F.size(words) > 0)
+            no_runs, nothing = F.struct(F.lit(""), F.array(), F.array()).cast(_RUNS), F.array().cast(_MATCHES)
+            walked = F.aggregate(parts, F.struct(no_runs.alias("runs"), nothing.alias("found")), step)
+            return F.when(F.size(candidates) > 0, walked.found).otherwise(nothing)
+
+        return _let(_let(_let(_words(normalised), _bigrams), lambda bigrams: within_reach(bigrams, table)), walk)
 
     normalised = F.replace(F.lower(text()), F.lit("licenc"), F.lit("licens"))
     matches = F.col("licenses")
@@ -89,30 +96,71 @@ def _compile(templates: Sequence[tuple[str, str]], threshold: float) -> tuple[Co
         if not bigrams or total > MAX_TEMPLATE_BIGRAMS:
             raise ValueError(f"templates need two words each and {MAX_TEMPLATE_BIGRAMS} bigrams at most; see {name}")
         least, most = math.ceil(len(bigrams) * ratio - 1e-9), math.floor(len(bigrams) / ratio + 1e-9)
-        telltales.update(bigrams[: len(bigrams) - least + 1])
-        entries.append({"license": name, "least": least, "most": most, "bigrams": bigrams})
-    schema = "array<struct<license: string, least: int, most: int, bigrams: array<string>>>"
+        own = bigrams[: len(bigrams) - least + 1]
+        telltales.update(own)
+        entries.append({"license": name, "least": least, "most": most, "bigrams": bigrams, "telltales": own})
+    schema = "array<struct<license: string, least: int, most: int, bigrams: array<string>, telltales: array<string>>>"
     return F.from_json(F.lit(json.dumps(entries)), schema), sorted(telltales)
 
 
-def _passages(whole: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(_MOST_PARAGRAPHS), F.size(paragraphs) - first))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, first + 1, length), "\n"))
+def _extended(runs: Column, words: Column, most: Column) -> Column:
+    """The runs of at most `most` distinct bigrams that end with the part `words`, from those that end just before it.
+
+    `recent` lists distinct bigrams, those of later parts first, so a run's bigrams are its first few; `sizes` says how
+    many. Runs of one size have the same bigrams and count once, which keeps the work linear in repetitive texts too.
+    """
+
+    def with_own(own: Column) -> Column:
+        added = F.array_union(own, F.array(F.concat_ws(" ", runs.last_word, words[0])))
+        return _let(added, lambda added: with_added(F.size(own), added))
+
+    def with_added(own_size: Column, added: Column) -> Column:
+        def grown(repeats: Column) -> Column:
+            return F.transform(runs.sizes, lambda n: n + F.size(added) - F.size(F.filter(repeats, lambda at: at <= n)))
+
+        repeats = F.transform(F.array_intersect(runs.recent, added), lambda one: F.array_position(runs.recent, one))
+        sizes = F.filter(F.array_prepend(_let(repeats, grown), own_size), lambda size: size <= most)
+        return F.struct(
+            F.element_at(words, -1).alias("last_word"),
+            F.slice(F.array_union(added, runs.recent), 1, most).alias("recent"),
+            F.array_distinct(sizes).alias("sizes"),
+        )
+
+    return _let(F.array_distinct(_bigrams(words)), with_own)
+
+
+def _matches(runs: Column, templates: Column, threshold: float) -> Column:
+    """The best match of each of the runs that has one."""
+
+    def compare(bigrams: Column) -> Column:
+        def match(template: Column) -> Column:
+            dice = 2 * _shared(bigrams, template) / (F.size(bigrams) + F.size(template.bigrams))
+            return F.struct(template.license.alias("license"), dice.alias("similarity"))
+
+        of_like_size = F.filter(templates, lambda template: F.size(bigrams).between(template.least, template.most))
+        return _best(F.filter(F.transform(of_like_size, match), lambda found: found.similarity >= threshold))
+
+    sizes = F.when(F.size(templates) > 0, runs.sizes).otherwise(F.array())
+    return F.flatten(F.transform(sizes, lambda size: _let(F.slice(runs.recent, 1, size), compare)))
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template.bigrams))
+
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+def _words(passage: Column) -> Column:
+    return F.regexp_extract_all(passage, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    lines, sentences = F.split(whole, "\n"), F.split(whole, _SENTENCE_BREAK)
-    return F.array_distinct(F.concat(F.array(whole), lines, sentences, _let(F.split(whole, _PARAGRAPH_BREAK), runs)))
 
+def _bigrams(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    return F.transform(later, lambda word, place: F.concat_ws(" ", F.get(words, place), word))
 
-def _bigrams(passage: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, place: F.concat_ws(" ", F.get(words, place), word))
 
-    return _let(F.regexp_extract_all(passage, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+def _best_of_each(matches: Column) -> Column:
+    """The most similar match of each licence."""
+    names = F.array_distinct(matches.license)
+    return F.transform(names, lambda name: F.array_max(F.filter(matches, lambda one: one.license == name)))
 
 
 def _best(matches: Column) -> Column:

@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -21,6 +22,8 @@ TEMPLATE_BIGRAMS = [(name, bigrams(wording)) for name, wording in TEMPLATES]
 def brute_force(text: str, threshold: float) -> tuple:
     paragraphs = re.split(r"\n[\W_]*\n", text)
     runs = ["\n".join(paragraphs[first : first + length]) for first in range(len(paragraphs)) for length in range(1, 6)]
+    parts = re.split(r"\n|(?<=[.!?])\s", text)
+    runs += [" ".join(parts[first:last]) for first, last in combinations(range(len(parts) + 1), 2)]
     matches = []
     for own in map(bigrams, {text, *text.split("\n"), *re.split(r"\n|(?<=[.!?])\s", text), *runs}):
         best = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATE_BIGRAMS)
@@ -54,6 +57,25 @@ def test_notices_are_found_anywhere_in_a_text(spark):
     assert [row.licenses for row in rows] == [["MIT"], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"], []]
 
 
+def test_wrapped_licences_are_found_inside_long_prose_without_blank_lines(spark):
+    wrappers = [textwrap.TextWrapper(width, break_long_words=False) for width in (12, 72, 9_000)]
+    wrapped = [(name, wrapper.fill(wording)) for name, wording in TEMPLATES[:11] for wrapper in wrappers]
+    texts = [f"{prose(1, 900)}\n{wording} {prose(2, 900)}" for _, wording in wrapped]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [(row.license, row.similarity) for row in rows] == [(name, 1.0) for name, _ in wrapped]
+
+
+def test_a_passage_may_have_any_number_of_paragraphs_and_repeated_lines(spark):
+    lines = textwrap.wrap(next(wording for name, wording in TEMPLATES if name == "MIT"), 60)
+
+    def page(repeats: int) -> str:
+        return "\n\n".join([prose(1), *lines[:8], *lines[8:10] * repeats, *lines[10:], prose(2)])
+
+    (row,) = scan_licenses(documents(spark, [page(2_000)])).collect()
+    assert (row.licenses, row.license, row.similarity) == brute_force(page(3), 0.8)
+    assert row.license == "MIT"
+
+
 def test_odd_rows_are_kept_and_the_plan_has_no_python_and_no_shuffle(spark, tmp_path, odd_docs, no_docs):
     odd_docs.write.parquet(str(tmp_path / "docs"))
     scanned = scan_licenses(spark.read.parquet(str(tmp_path / "docs")))
