@@ -17,14 +17,15 @@ class Similarity:
 
     A text has `sketches` sketches, each of `picks` shingles of `shingle_words` words. Edit similarity is one less the
     word edit distance over the longer length. With these defaults, texts whose shingles keep their order and have a
-    Jaccard similarity of 0.8 fail to agree less than once in a billion times, and those of 0.6 once in 140.
+    Jaccard similarity of 0.6 fail to agree about twice in a million times, those of 0.45 once in 140, and those of
+    0.3 about once in three.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     picks: int = 2
     sketches: int = 48
-    min_agreeing: int = 10
+    min_agreeing: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -81,6 +81,13 @@ def test_copies_are_joined_and_others_left_alone(spark):
     assert clusters == [0, 0, 0, 0, 4, 5, 5, 7, 8, 9, 9, 9, 12, 12, 14]
 
 
+def test_copies_with_evenly_spread_edits_are_joined(spark):
+    # One word in 14 is replaced: an edit similarity of 0.93, but a Jaccard similarity of under a half.
+    texts = [prose(seed, 280) for seed in range(30)]
+    texts += [" ".join("new" if at % 14 == 7 else word for at, word in enumerate(text.split())) for text in texts]
+    assert [row.cluster_id for row in by_id(cluster_near_duplicates(documents(spark, texts)))] == [*range(30)] * 2
+
+
 def test_clusters_equal_brute_force_when_buckets_are_crowded(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
