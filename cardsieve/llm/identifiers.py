@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -20,8 +21,14 @@ _SECRET = r"""(?<=(["']))[A-Za-z0-9_]{32,}+(?=\1)"""
 _SECRET_BITS_PER_CHARACTER = 3
 
 # What might be an identifier: a number in groups, or a run of letters, digits and joining signs with a digit or an @.
-_CANDIDATE = r"(?<![\w@])(?:[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![^\W\d]))++(?![\w@])|[\w@]++(?:[.+/-][\w@]++)*+)"
-_CANDIDATE_LENGTHS = range(6, 65)
+# In a long run, such as a key in base64, joining signs may follow one another.
+_CANDIDATE = (
+    r"(?<![\w@])(?:[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![^\W\d]))++(?![\w@])"
+    r"|(?=(?:[.+/-]*+[\w@]){60})[\w@]++(?:[.+/-]++[\w@]++)*+"
+    r"|[\w@]++(?:[.+/-][\w@]++)*+)"
+)
+_MIN_CANDIDATE_CHARS = 6
+_MAX_SPELLED_CHARS = 64
 _CONTEXT_CHARS = 80
 
 # A word that names the value after it, as in ``phone: `` or ``"key" = "``.
@@ -51,7 +58,7 @@ def recognised(text: str) -> list[tuple[str, int, int]]:
 
 
 def mentions(text: str) -> list[Mention]:
-    """The recognised identifiers, and the candidates that overlap none of them. None spans a line break."""
+    """The recognised identifiers, and candidates that are long or overlap none of them. None spans a line break."""
     found, offset = [], 0
     for line in text.split("\n"):
         if re.search("[0-9@]", line):
@@ -68,13 +75,20 @@ def _with_candidates(line: str, known: list[tuple[str, int, int]]) -> Iterator[t
     for _, start, end in known:
         taken[start:end] = b"\1" * (end - start)
     for match in re.finditer(_CANDIDATE, line):
-        if has_mark(match[0]) and len(match[0]) in _CANDIDATE_LENGTHS and taken.find(1, *match.span()) < 0:
-            yield None, *match.span()
+        if has_mark(match[0]) and len(match[0]) >= _MIN_CANDIDATE_CHARS:
+            free = taken.count(0, *match.span())
+            # Some digits of a long key may pass for a card number, which must not leave the rest of it unmarked.
+            if free == len(match[0]) or (free and len(match[0]) > _MAX_SPELLED_CHARS):
+                yield None, *match.span()
 
 
 def instance_of(spelling: str) -> str:
-    """One spelling for an identifier: a number without its separators, anything else in lower case."""
-    return spelling.lower() if re.search(r"[^0-9 ()+/-]", spelling) else _digits(spelling)
+    """One spelling for an identifier: a number without its separators, anything else in lower case.
+
+    A long one is replaced by its digest, so that instances stay small as join keys.
+    """
+    plain = spelling.lower() if re.search(r"[^0-9 ()+/-]", spelling) else _digits(spelling)
+    return plain if len(plain) <= _MAX_SPELLED_CHARS else f"#{sha256(plain.encode()).hexdigest()}"
 
 
 def _patterns(line: str, start: int, end: int) -> list[str]:

@@ -54,8 +54,12 @@ def find_personal_data(
     Patterns add spans of the kind "identifier", wherever a discovered instance stands. Spans are ordered by start,
     then by kind as listed here. A null or empty text has none. Repeated rows and null ids stay as they are.
 
-    `seeds` lists further known identifiers, each as a `value` and its `kind`, such as some customer numbers. They
-    count as discovered, and teach the patterns of their kind. Those with a null in either column are ignored.
+    Beyond the rules, only candidates are marked: numbers in groups, and runs of letters, digits and joining signs that
+    have a digit or an @. A candidate has at least six characters, and may be of any length above that.
+
+    `seeds` lists further known identifiers, each as a `value` and its `kind`, such as some customer numbers. Wherever
+    one stands as a candidate it counts as discovered, and teaches the patterns of its kind; one that is no candidate,
+    such as a plain name, is not marked. Those with a null in either column are ignored.
     """
     scanned = annotate(docs.select("doc_id", "text"), text(), _MENTIONS, lambda: _scan)
     mentions = scanned.filter(F.size("mentions") > 0).select(_row_key().alias("row_key"), "mentions")

@@ -89,6 +89,21 @@ def test_quoted_keys_teach_the_label_that_finds_a_short_one(spark):
     assert found == [[("identifier", "hunter22")], [], [], *([("secret", key)] for key in keys)]
 
 
+def test_long_keys_are_discovered_and_redacted_whole(spark):
+    # All keys and tokens here are made up for the test.
+    key, given, huge = (noise(length, "0123456789abcdef", length) for length in (65, 200, 50_000))
+    web_token = f"eyJ{key[:30]}.eyJ{given[:90]}.-{key[30:]}--x_9"
+    texts = [f"{prose(n, 9)} token: {value} here" for n, value in enumerate((key, web_token, huge))]
+    texts += [f"Saw {key.upper()} again", f"Lost {given} today", f"Compare {key}0 instead"]
+    expected = [*(f"{prose(n, 9)} token: [IDENTIFIER] here" for n in range(3)), "Saw [IDENTIFIER] again"]
+    expected += ["Lost [IDENTIFIER] today", texts[5]]
+    texts += [f'{prose(seed, 9)} token = "{noise(seed, "0123456789abcdef", 40)}"' for seed in range(20)]
+    seeds = spark.createDataFrame([(given, "key")], "value string, kind string")
+    scrubbed = by_id(redact(find_personal_data(documents(spark, texts), seeds=seeds)))
+    assert [row.text for row in scrubbed[:6]] == expected
+    assert len(identifiers.instance_of(huge)) < 100
+
+
 def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
     numbers = [f"KD-{4_000 + n}" for n in range(10)]
     texts = [f"{prose(n, 9)} Customer: {number} {prose(n + 20, 9)}" for n, number in enumerate(numbers)]
