@@ -6,6 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 
 _MAX_CELLS = 1 << 19
+_MIXER = np.uint32(0x9E3779B1)
 _BITS = 64
 _ONE, _TOP = np.uint64(1), np.uint64(_BITS - 1)
 
@@ -31,13 +32,18 @@ def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
     """Whether `limit` insertions, deletions and substitutions can turn one sequence into the other.
 
     This is Ukkonen's banded alignment. After each further edit it knows how far along `these` each diagonal gets,
-    and it follows only the band of diagonals from which the end is still within reach.
+    and it follows only the band of diagonals from which the end is still within reach. That search is spared where
+    an alignment that is quick to find already keeps to the limit, or where too few symbols are shared for any to.
     """
     goal, shorter = len(those) - len(these), min(len(these), len(those))
     if abs(goal) > limit:
         return False
     if abs(goal) + np.count_nonzero(these[:shorter] != those[:shorter]) <= limit:
         return True
+    if _anchored_edits(these, those, limit) <= limit:
+        return True
+    if max(len(these), len(those)) - _shared_symbols(these, those) > limit:
+        return False
     centre = limit + 1
     reach = np.full(2 * centre + 1, -2 * centre)
     reach[centre] = -1
@@ -52,6 +58,45 @@ def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _anchored_edits(these: np.ndarray, those: np.ndarray, limit: int) -> int:
+    """The edits of an alignment through triples that both sequences have. The distance is never more than that.
+
+    A triple of `these` is an anchor if its nearest equal in `those` lies in the band that `limit` edits allow.
+    """
+    if min(len(these), len(those)) < 3:
+        return max(len(these), len(those))
+    own, other = _placed_triples(these), np.sort(_placed_triples(those))
+    after = other.searchsorted(own)
+    behind, ahead = other.take(after - 1, mode="clip") - own, other.take(after, mode="clip") - own
+    diagonals = np.where(abs(behind) < abs(ahead), behind, ahead)
+    is_anchor = abs(diagonals - (len(those) - len(these)) / 2) <= limit / 2
+    is_anchor[0], diagonals[0] = True, 0
+    anchors = np.flatnonzero(is_anchor)
+
+    # Each symbol follows the diagonal of the last anchor. It is matched if it finds its equal there, in order.
+    rows = np.arange(len(these))
+    columns = rows + np.repeat(diagonals[anchors], np.append(anchors[1:], len(these)) - anchors)
+    is_equal = (columns < len(those)) & (these == those.take(columns, mode="clip"))
+    rows = np.concatenate([[-1], rows[is_equal], [len(these)]])
+    columns = np.concatenate([[-1], columns[is_equal], [len(those)]])
+    in_order = np.append(True, columns[1:] > np.maximum.accumulate(columns[:-1]))
+    return int((np.maximum(np.diff(rows[in_order]), np.diff(columns[in_order])) - 1).sum())
+
+
+def _placed_triples(symbols: np.ndarray) -> np.ndarray:
+    """For each three consecutive symbols, a number with their hash in its high bits and their place in the low."""
+    symbols = symbols.astype(np.uint32, copy=False)
+    hashes = (symbols[:-2] * _MIXER + symbols[1:-1]) * _MIXER + symbols[2:]
+    return (hashes.astype(np.int64) << 31) + np.arange(len(hashes))
+
+
+def _shared_symbols(these: np.ndarray, those: np.ndarray) -> int:
+    """How many symbols could be matched if their order did not matter. No alignment matches more."""
+    these, those = np.sort(these), np.sort(those)
+    earlier_copies = np.arange(len(these)) - these.searchsorted(these)
+    return np.count_nonzero(earlier_copies < those.searchsorted(these, "right") - those.searchsorted(these))
+
+
 def _slide(
     these: np.ndarray, those: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:

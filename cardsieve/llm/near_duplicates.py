@@ -28,7 +28,7 @@ from cardsieve.llm.alignment import pairs_within_edits
 from cardsieve.llm.batches import annotate, text
 from cardsieve.llm.bounded import broadcast_if_small
 from cardsieve.llm.order_minhash import Similarity
-from cardsieve.llm.pieces import words
+from cardsieve.llm.pieces import packed_ids, words
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.skew import hot_keys, lookup
 from cardsieve.scratch import materialize
@@ -214,12 +214,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
     cut = words(texts)
-    hashed = np.split(cut.hashes(), cut.bounds[1:-1])
-    sketches = np.concatenate([similarity.sketch(one) for one in hashed])
+    hashed = cut.hashes()
+    sketches = similarity.sketch_all(hashed, cut.bounds).ravel()
     return {
         "sketch": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.sketches, sketches),
         "n_words": np.diff(cut.bounds),
-        "words": (one.astype(np.uint32).tobytes() for one in hashed),
+        "words": packed_ids(hashed, cut.bounds),
     }
 
 
@@ -232,8 +232,9 @@ def _tile_links(tile: pa.Table, similarity: Similarity, *, is_one_block: bool) -
         (components[:, None] < components)
         & ((blocks[:, None] != blocks) | is_one_block)
         & (abs(lengths[:, None] - lengths) <= limits)
-        & ((sketches[:, None] == sketches).sum(axis=2) >= similarity.min_agreeing)
     )
+    these, those = np.nonzero(is_candidate)
+    is_candidate[these, those] = (sketches[these] == sketches[those]).sum(axis=1) >= similarity.min_agreeing
     pairs, texts = np.argwhere(is_candidate), [np.frombuffer(value.as_buffer(), np.uint32) for value in tile["words"]]
 
     links, merged = [], components.copy()

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 from cardsieve.llm.alignment import within_edits
+from cardsieve.llm.batches import bounds_of
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX_CELLS = 1 << 19
+_LAST_RANK = np.uint32(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,28 @@ class Similarity:
 
         A text of fewer words than a shingle, or of none, is its own single shingle.
         """
-        shingles = _labelled_shingles(words, self.shingle_words)
-        picks, rows = min(self.picks, len(shingles)), max(1, _MAX_CELLS // len(shingles))
+        return self.sketch_all(words, np.array([0, len(words)]))[0]
+
+    def sketch_all(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The `sketch` of many texts at once, as rows. Text `i` is ``words[bounds[i]:bounds[i + 1]]``."""
+        shingles, bounds = _shingles(words, bounds, self.shingle_words)
+        shingles = _labelled(shingles, bounds)
         short = (shingles >> np.uint64(32)).astype(np.uint32)
-        places = np.empty((self.sketches, picks), np.int64)
-        for first in range(0, self.sketches, rows):
-            ranks = self._multipliers[first : first + rows] * short
-            for pick in range(picks):
-                places[first : first + rows, pick] = least = ranks.argmin(axis=1)
-                ranks[np.arange(len(ranks)), least] = np.iinfo(np.uint32).max
-        places.sort(axis=1)
-        keys = np.arange(self.sketches, dtype=np.uint64)
-        for picked in shingles[places].T:
-            keys = keys * _GOLDEN + picked
+        places = np.empty((len(bounds) - 1, self.picks, self.sketches), np.int64)
+        functions = np.arange(self.sketches)
+        for picked, (start, stop) in zip(places, pairwise(bounds.tolist()), strict=True):
+            rows = max(1, _MAX_CELLS // (stop - start))
+            for first in range(0, self.sketches, rows):
+                ranks = self._multipliers[first : first + rows] * short[start:stop]
+                for least in picked[:, first : first + rows]:
+                    ranks[functions[: len(ranks)], ranks.argmin(axis=1, out=least)] = _LAST_RANK
+
+        # A text with fewer shingles than picks has spare ones, which sort last and are passed over.
+        is_spare = np.arange(self.picks)[:, None] >= np.diff(bounds)[:, None, None]
+        places = np.sort(np.where(is_spare, len(shingles), places + bounds[:-1, None, None]), axis=1)
+        keys = functions.astype(np.uint64)
+        for pick in range(self.picks):
+            keys = np.where(is_spare[:, pick], keys, keys * _GOLDEN + shingles.take(places[:, pick], mode="clip"))
         return keys.view(np.int64)
 
     def max_edits(self, longer: np.ndarray | int) -> np.ndarray:
@@ -65,17 +77,29 @@ class Similarity:
         return np.random.default_rng(self.seed).integers(1 << 32, size=(self.sketches, 1), dtype=np.uint32) | 1
 
 
-def _labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
+def _shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each shingle of each text, and the bounds of the texts among those."""
+    lengths = np.diff(bounds)
+    counts, is_short = np.maximum(1, lengths - width + 1), lengths < width
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
+    runs, wholes = np.zeros(len(words) + 1, np.uint64), np.zeros(len(lengths), np.uint64)
+    for offset in range(width):
+        runs *= _GOLDEN
+        runs += padded[offset : offset + len(runs)]
+        wholes[lengths == offset + 1] = runs[bounds[:-1][lengths == offset + 1]]
+    starts = bounds_of(counts)
+    shingles = runs[np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], counts)]
+    shingles[starts[:-1][is_short]] = wholes[is_short]
+    return shingles, starts
+
+
+def _labelled(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with how often it has come before, so that no two in a text are equal."""
-    count = max(1, len(words) - width + 1)
-    shingles = np.zeros(count, np.uint64)
-    for offset in range(min(width, len(words))):
-        shingles = shingles * _GOLDEN + words[offset : offset + count]
-    ranked = np.sort(shingles)
-    if (is_repeat := ranked[1:] == ranked[:-1]).any():
-        repeated = np.flatnonzero(np.isin(shingles, ranked[1:][is_repeat]))
-        repeated = repeated[np.argsort(shingles[repeated], kind="stable")]
-        values = shingles[repeated]
-        shingles[repeated] += (np.arange(len(values)) - np.searchsorted(values, values)).astype(np.uint64)
+    shingles = shingles.copy()
+    for start, stop in pairwise(bounds.tolist()):
+        own = shingles[start:stop]
+        ranked = np.sort(own)
+        if np.count_nonzero(ranked[1:] == ranked[:-1]):
+            own[own.argsort(kind="stable")] += (np.arange(len(own)) - ranked.searchsorted(ranked)).astype(np.uint64)
     shingles *= _GOLDEN
     return (shingles ^ shingles >> np.uint64(29)) * _GOLDEN

@@ -1,5 +1,6 @@
 """Tokenizer files of the `tokenizers` library: shipping them to tasks, and encoding slices of texts with them."""
 
+import codecs
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -18,6 +19,9 @@ from cardsieve.llm.pieces import flags, interleave, segments, strings
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
+# Each of these parts, unless it is empty, is one match of the split pattern of byte-level BPE.
+_PLAIN_WORD = r"^(?P<line_feed>\n?)(?P<letters> ?\pL+)(?P<marks>[[:punct:]]*)$"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -88,17 +92,63 @@ def segment_encoder(tokenizer: Tokenizer) -> Encoder:
     return encode
 
 
+def counter(tokenizer: Tokenizer) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the number of ids that an `encoder` has for each text, without listing them."""
+    if not splits_at_segments(tokenizer):
+        return lambda texts: np.diff(_encode(tokenizer, strings(texts)).offsets)
+    count_of = Memo(_segment_counter(tokenizer))
+
+    def count(texts: pa.Array) -> np.ndarray:
+        cut = segments(texts)
+        return cut.sums(count_of(cut.distinct).to_numpy()[cut.codes])
+
+    return count
+
+
 def with_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`docs` with `n_tokens`, the length that each has in token files: its text's tokens and one end token."""
     shipped = ship(docs.sparkSession, tokenizer_file)
 
     def start():
-        encode = encoder(load(shipped))
-        return lambda texts: {"n_tokens": np.diff(encode(texts).offsets) + 1}
+        count = counter(load(shipped))
+        return lambda texts: {"n_tokens": count(texts) + 1}
 
     return annotate(docs, text(), "n_tokens long", start)
 
 
+def _segment_counter(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """The lengths of what a `segment_encoder` gives.
+
+    Most of the library's time for a word goes into splitting it and tracking its offsets. The pre-tokens of a plain
+    word are evident, so unless it holds an added token they go straight to the tokenizer's model.
+    """
+    encode, tokenize, alphabet = segment_encoder(tokenizer), tokenizer.model.tokenize, _byte_alphabet()
+    added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+
+    def count_whole(pre_tokens: pa.Array) -> np.ndarray:
+        numbered = pre_tokens.dictionary_encode()
+        joined = "\t".join([*strings(numbered.dictionary), ""]).encode()
+        spelled = codecs.charmap_decode(joined, "strict", alphabet)[0].split(alphabet[ord("\t")])[:-1]
+        return np.fromiter(map(len, map(tokenize, spelled)), np.int32, len(spelled))[numbered.indices.to_numpy()]
+
+    def count(texts: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(texts, _PLAIN_WORD)
+        is_plain = flags(parts.is_valid())
+        if added:
+            is_plain = is_plain & ~flags(pc.match_substring_regex(texts, added))
+        counts = sum(map(count_whole, parts.filter(is_plain).flatten()))
+        return interleave((is_plain, pa.array(counts)), (~is_plain, encode(texts.filter(~is_plain)).value_lengths()))
+
+    return count
+
+
+def _byte_alphabet() -> str:
+    """For each byte, the character that a byte-level vocabulary writes for it."""
+    alphabet = sorted(ByteLevel.alphabet())
+    stand_ins = (character for character in alphabet if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+
+
 def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
     groups = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
     return pa.array([encoding.ids for group in groups for encoding in group], pa.list_(pa.uint32()))

@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardsieve.llm import bounded, near_duplicates
+from cardsieve.llm import alignment, bounded, near_duplicates
 from cardsieve.llm.alignment import pairs_within_edits, within_edits
 from cardsieve.llm.near_duplicates import cluster_near_duplicates, drop_near_duplicates
 from cardsieve.llm.order_minhash import Similarity
 from cardsieve.llm.pieces import words
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, mixed_texts, prose
 
 
 def hashed(text: str | None) -> np.ndarray:
@@ -59,6 +59,30 @@ def test_aligning_many_pairs_at_once_gives_the_same(length):
         assert not pairs_within_edits(texts, pairs[chosen], distances[chosen] - 1).any()
 
 
+def test_clear_copies_and_unrelated_texts_need_no_banded_search(monkeypatch):
+    monkeypatch.setattr(alignment, "_slide", lambda *_: pytest.fail("the band was searched"))
+    for text in (prose(0, 600), " ".join([prose(1, 100)] * 6)):
+        assert within_edits(hashed(text), hashed(edited(text, 40, 0)), 120)
+        assert not within_edits(hashed(text), hashed(prose(2, 600)), 120)
+
+
+@pytest.mark.parametrize("symbols", [2, 6, 1_000])
+def test_alignment_of_edited_and_reordered_sequences_is_exact_at_the_limit(symbols):
+    for seed in range(60):
+        these = hashed(prose(seed, 50)) % symbols
+        those = np.roll(hashed(edited(prose(seed, 50), 1 + seed % 15, seed)), seed % 3 * 4) % symbols
+        distance = edit_distance(these.tolist(), those.tolist())
+        assert within_edits(these, those, distance) and not within_edits(these, those, distance - 1)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, picks=3)])
+def test_texts_sketched_together_get_the_sketches_that_they_get_alone(similarity):
+    texts = [*(prose(0, length) for length in range(9)), *(text or "" for text in mixed_texts()), "last", ""]
+    cut = words(pa.array(texts))
+    together = similarity.sketch_all(cut.hashes(), cut.bounds)
+    assert together.tolist() == [similarity.sketch(hashed(text)).tolist() for text in texts]
+
+
 def test_sketches_agree_as_often_as_theory_says():
     many, text = Similarity(sketches=4_000), np.random.default_rng(1).integers(0, 2**63, 1_204).astype(np.uint64)
 
@@ -110,7 +134,9 @@ def test_further_pivots_leave_fewer_loose_copies_to_the_tiles_and_change_no_clus
 
     left_over, tiles = [], near_duplicates._tiles
     monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
-    docs = documents(spark, [edited(prose(0, 300), 22, seed) for seed in range(400)])
+    # The first pivots join all the close copies, but miss many of the loose ones.
+    close = [edited(prose(0, 300), 22, seed) for seed in range(400)]
+    docs = documents(spark, close + [edited(prose(0, 300), 50, seed) for seed in range(400, 500)])
     by_tiles = by_id(cluster_near_duplicates(docs))
     monkeypatch.setattr(near_duplicates, "TILE_COMPARISONS", 1)
     assert by_id(cluster_near_duplicates(docs)) == by_tiles

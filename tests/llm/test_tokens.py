@@ -47,6 +47,28 @@ def test_encoding_by_segment_is_the_same_in_any_slicing(tokenizer_file, library_
     assert encoded == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("added", [[], ["the", "ri."], ["the", "mel"]])
+def test_counting_gives_the_library_s_lengths_in_any_slicing(tokenizer_file, added):
+    texts = [*(text or "" for text in mixed_texts()), "a\n word\nÉté!!' it's ü?'s 字。 [x] y_ z\n", ""]
+    library = Tokenizer.from_file(tokenizer_file)
+    library.add_tokens(added)
+    count = tokenizer.counter(library)
+    lengths = [length for part in slices(pa.array(texts), 2_000) for length in count(part).tolist()]
+    assert lengths == [len(library.encode(text, add_special_tokens=False)) for text in texts]
+
+
+def test_plain_words_are_counted_without_being_split_again(tokenizer_file, library_ids, monkeypatch):
+    def recording(library, texts):
+        split.extend(texts := list(texts))
+        return encode(library, texts)
+
+    split, encode, text = [], tokenizer._encode, f"{prose(0)} 12"
+    monkeypatch.setattr(tokenizer, "_encode", recording)
+    count = tokenizer.counter(Tokenizer.from_file(tokenizer_file))
+    assert count(pa.array([text])).tolist() == [len(library_ids(text))]
+    assert sorted(split) == [" 12", "."]
+
+
 def test_token_files_hold_the_library_s_ids_in_order_of_doc_id(spark, tmp_path, tokenizer_file, library_ids):
     texts = mixed_texts()
     docs = documents(spark, texts[::-1], range(len(texts) - 1, -1, -1))
