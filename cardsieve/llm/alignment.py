@@ -6,21 +6,28 @@ from collections.abc import Sequence
 import numpy as np
 
 _MAX_CELLS = 1 << 19
+_MAX_BIN_BITS = 13
 _MIXER = np.uint32(0x9E3779B1)
 _BITS = 64
 _ONE, _TOP = np.uint64(1), np.uint64(_BITS - 1)
 
+# From this limit on and up to this length, the whole table in bits costs less than a search of the band.
+_WIDE_LIMIT, _SHORT_LENGTH = 24, 8_192
+
 
 def pairs_within_edits(texts: Sequence[np.ndarray], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """`within_edits` for each row of `pairs`, which holds two places in `texts`.
 
-    Pairs of like length are aligned side by side where there are enough of them to fill the vector operations.
+    Pairs that share too few symbols are ruled out together. The others of like length are aligned side by side where
+    there are enough of them to fill the vector operations.
     """
     lengths = np.array([len(text) for text in texts])
     pairs = np.take_along_axis(pairs, np.argsort(lengths[pairs], axis=1), axis=1)
     within, classes = np.zeros(len(pairs), bool), np.frexp(lengths[pairs[:, 1]])[1]
     for size in np.unique(classes):
         chosen = np.flatnonzero(classes == size)
+        matched = _most_matched(texts, pairs[chosen], min(int(size) + 2, _MAX_BIN_BITS))
+        chosen = chosen[lengths[pairs[chosen, 1]] - matched <= limits[chosen]]
         if size and len(chosen) > 2 ** int(size) // 16:
             within[chosen] = _banded_distances(texts, pairs[chosen], limits[chosen]) <= limits[chosen]
         else:
@@ -34,6 +41,7 @@ def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
     This is Ukkonen's banded alignment. After each further edit it knows how far along `these` each diagonal gets,
     and it follows only the band of diagonals from which the end is still within reach. That search is spared where
     an alignment that is quick to find already keeps to the limit, or where too few symbols are shared for any to.
+    Short sequences with a wide band have their distance computed outright.
     """
     goal, shorter = len(those) - len(these), min(len(these), len(those))
     if abs(goal) > limit:
@@ -44,6 +52,8 @@ def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
         return True
     if max(len(these), len(those)) - _shared_symbols(these, those) > limit:
         return False
+    if limit >= _WIDE_LIMIT and max(len(these), len(those)) <= _SHORT_LENGTH:
+        return _distance(these, those) <= limit
     centre = limit + 1
     reach = np.full(2 * centre + 1, -2 * centre)
     reach[centre] = -1
@@ -58,6 +68,21 @@ def within_edits(these: np.ndarray, those: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _distance(these: np.ndarray, those: np.ndarray) -> int:
+    """The edit distance by Myers' bit-parallel algorithm, with a whole column of the table in each integer."""
+    rows_of = defaultdict(int)
+    for row, symbol in enumerate(these.tolist()):
+        rows_of[symbol] |= 1 << row
+    all_rows = (1 << len(these)) - 1
+    rising, falling = all_rows, 0
+    for symbol in those.tolist():
+        equal = rows_of[symbol] | falling
+        level = (((equal & rising) + rising) ^ rising) | equal
+        gains, losses = (falling | ~(level | rising)) << 1 | 1, (rising & level) << 1
+        rising, falling = (losses | ~(level | gains)) & all_rows, gains & level & all_rows
+    return len(those) + rising.bit_count() - falling.bit_count()
+
+
 def _anchored_edits(these: np.ndarray, those: np.ndarray, limit: int) -> int:
     """The edits of an alignment through triples that both sequences have. The distance is never more than that.
 
@@ -97,6 +122,15 @@ def _shared_symbols(these: np.ndarray, those: np.ndarray) -> int:
     return np.count_nonzero(earlier_copies < those.searchsorted(these, "right") - those.searchsorted(these))
 
 
+def _most_matched(texts: Sequence[np.ndarray], pairs: np.ndarray, bits: int) -> np.ndarray:
+    """For each pair, no less than its `_shared_symbols`: those with the same lowest `bits` are taken for equal."""
+    used, ends = np.unique(pairs, return_inverse=True)
+    bins = 1 << bits
+    tallies = np.array([np.bincount(texts[one].astype(np.int64) & bins - 1, minlength=bins) for one in used], np.int32)
+    groups = np.array_split(ends.reshape(-1, 2), 1 + len(pairs) * bins // (_MAX_CELLS // 8))
+    return np.concatenate([np.minimum(*tallies[group.T]).sum(axis=1, dtype=np.int32) for group in groups])
+
+
 def _slide(
     these: np.ndarray, those: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:

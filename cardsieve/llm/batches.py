@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -72,6 +72,21 @@ def annotate(
     return rows.withColumn(holder, computed).withColumns({name: F.col(holder)[name] for name in fields.names})
 
 
+def once_per_worker(spark: SparkSession, start: Callable[[], Annotator]) -> Callable[[], Annotator]:
+    """A `start` for `annotate` whose result serves the following tasks of the same Python worker too.
+
+    It lies in the worker's own copy of a broadcast, which Spark drops when that worker turns to other work.
+    """
+    kept = spark.sparkContext.broadcast([])
+
+    def started() -> Annotator:
+        if not kept.value:
+            kept.value.append(start())
+        return kept.value[0]
+
+    return started
+
+
 def _release_memory() -> None:
     """Give back what Arrow and the C library have freed. The worker lives on for other tasks, and would keep it."""
     pa.default_memory_pool().release_unused()

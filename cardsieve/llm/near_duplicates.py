@@ -4,7 +4,8 @@ Every step below keeps the components exactly, and none lists the pairs within a
 
 1. Exact copies become one node.
 2. Each sketch is a bucket. Nodes that agree in t sketches share one outside either's t - 1 fullest buckets, so
-   each node leaves those. That empties the buckets which come from a common line or passage.
+   each node leaves those. That empties the buckets which come from a common line or passage. Of small buckets with
+   the very same nodes, t are enough.
 3. Each node is aligned with a pivot in each of its buckets. That joins a large group of near copies with work in
    proportion to its size. If it leaves many outside, they try further pivots for as long as that helps.
 4. Where a bucket still spans several components, its nodes meet in tiles of a bounded size. A tile compares those of
@@ -15,9 +16,9 @@ around one long passage, its comparisons grow with the square of their number; t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import batched, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.alignment import pairs_within_edits
-from cardsieve.llm.batches import annotate, text
+from cardsieve.llm.batches import Annotator, annotate, once_per_worker, text
 from cardsieve.llm.bounded import broadcast_if_small
 from cardsieve.llm.order_minhash import Similarity
-from cardsieve.llm.pieces import packed_ids, words
+from cardsieve.llm.pieces import MIXER, PieceMemo, flat_words, packed_ids, strings, word_hashes
 from cardsieve.operators.graph import connected_components
-from cardsieve.operators.skew import hot_keys, lookup
+from cardsieve.operators.skew import hot_keys, lookup, shuffle_width
 from cardsieve.scratch import materialize
 
 DEFAULT_SIMILARITY = Similarity()
@@ -44,6 +45,15 @@ _USUAL_WORDS = 1_000
 # Up to this many comparisons for each entry of a bucket, tiles cost less than another round of pivots.
 TILE_COMPARISONS = 1_000
 
+# Buckets are dealt to lots of at most about this many entries, in which the shared ones are found by sorting.
+LOT_ENTRIES = 250_000
+_ENTRY = np.dtype([("node", "<i8"), ("bucket", "<i8")])
+
+# A bucket of up to this many nodes is seen whole in its lot.
+SMALL_BUCKET = 8
+
+_LINKS_PER_BATCH = 10_000
+
 
 def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """For each row, its `doc_id` and `cluster_id`, the least id in its cluster.
@@ -81,15 +91,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id` and `digest`, whether it `has_copies`, and the id and digest of its cluster's first row."""
-    rows = docs.select("doc_id", _digest().alias("digest"), "text")
-    rows = annotate(rows, text(), "sketch array<long>", lambda: partial(_sketch, similarity)).drop("text")
+    rows = _sketched(docs.select("doc_id", _digest().alias("digest"), "text"), similarity, "buckets binary")
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     totals = F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     texts = materialize(rows.groupBy("digest").agg(*totals), "texts")
-    sketches = rows.select("node", "sketch").join(texts, "node", "left_semi")
+    sketches = rows.select("node", "buckets").join(texts, "node", "left_semi")
 
-    entries = materialize(_bucket_entries(sketches, similarity), "buckets")
+    shared = materialize(_shared_buckets(sketches, texts.count() * similarity.sketches), "shared-buckets")
+    entries = materialize(_bucket_entries(shared, similarity), "buckets")
     suspects = materialize(texts.join(entries, "node", "left_semi").drop("copies"), "suspects")
     components = _components(entries, _read_words(docs, suspects, similarity), similarity)
 
@@ -106,12 +116,68 @@ def _clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _bucket_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (`node`, `bucket`) pairs in which candidates meet: a node's shared buckets but for the fullest few."""
-    entries = sketches.select("node", F.explode("sketch").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().filter(F.col("count") > 1), "shared-buckets")
+def _shared_buckets(sketches: DataFrame, n_entries: int) -> DataFrame:
+    """Each `bucket` of several `nodes`: in one row that `is_whole` if it is small, and else in any number of rows.
+
+    Most entries are alone in their bucket, so they travel packed and never become rows. A batch sends a bucket's lot
+    only as many entries as show that it is not small. Any others are dealt by node to lots with negative numbers, so
+    that a full bucket never comes together in one task.
+    """
+    n_lots, small = max(4 * shuffle_width(sketches), math.ceil(n_entries / LOT_ENTRIES)), SMALL_BUCKET
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            buckets = np.frombuffer(b"".join(strings(batch["buckets"])), np.int64)
+            nodes = batch["node"].to_numpy().repeat(len(buckets) // len(batch))
+            order = buckets.argsort()
+            ranked, lots = buckets[order], _lot_of(buckets, n_lots)
+            surplus = order[small + 1 :][ranked[small + 1 :] == ranked[: -small - 1]]
+            lots[surplus] = ~_lot_of(nodes[surplus], n_lots)
+            order = lots.argsort(kind="stable")
+            lots, entries = lots[order], np.column_stack([nodes, buckets]).take(order, axis=0)
+            starts = _run_bounds(lots)[:-1]
+            packed = [part.tobytes() for part in np.split(entries, starts[1:])]
+            yield pa.record_batch({"lot": lots[starts].astype(np.int64), "entries": packed})
+
+    def gather(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
+        entries, is_home = np.frombuffer(b"".join(strings(lot["entries"])), _ENTRY), key[0].as_py() >= 0
+        if is_home:
+            order = entries["bucket"].argsort()
+            is_repeat = np.diff(entries["bucket"][order]) == 0
+            entries = entries[order[np.append(is_repeat, False) | np.append(False, is_repeat)]]
+        entries = entries[np.lexsort([entries["node"], entries["bucket"]])]
+        bounds = _run_bounds(entries["bucket"])
+        nodes, is_whole = pa.ListArray.from_arrays(bounds, entries["node"]), (np.diff(bounds) <= small) & is_home
+        return pa.table({"bucket": entries["bucket"][bounds[:-1]], "nodes": nodes, "is_whole": is_whole})
+
+    dealt = sketches.mapInArrow(deal, "lot long, entries binary")
+    return dealt.groupBy("lot").applyInArrow(gather, "bucket long, nodes array<long>, is_whole boolean")
+
+
+def _lot_of(values: np.ndarray, n_lots: int) -> np.ndarray:
+    """A number below `n_lots` for each value, in the narrowest signed type, which sorts fastest."""
+    hashed = (values.view(np.uint64) * MIXER >> np.uint64(32)).astype(np.uint32)
+    return (hashed % n_lots).astype(np.min_scalar_type(-n_lots))
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def _bucket_entries(shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (`node`, `bucket`) pairs in which candidates meet: a node's shared buckets but for the fullest few.
+
+    Of buckets with the very same nodes, `min_agreeing` already make all their pairs candidates, so no more are kept.
+    """
+    enough = F.slice(F.sort_array(F.collect_list("bucket")), 1, similarity.min_agreeing).alias("buckets")
+    small = shared.filter("is_whole").groupBy("nodes").agg(enough).select("nodes", F.explode("buckets").alias("bucket"))
+    kept = small.union(shared.filter("NOT is_whole").select("nodes", "bucket"))
+    entries = materialize(kept.select(F.explode("nodes").alias("node"), "bucket"), "entries")
     # Adaptive execution splits the partitions of this join that a full bucket makes too large.
-    sized = entries.join(shared, "bucket")
+    sized = entries.join(materialize(entries.groupBy("bucket").count(), "bucket-sizes"), "bucket")
     by_size = sized.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("buckets"))
     needed = F.greatest(F.size("buckets") - (similarity.min_agreeing - 1), F.lit(0))
     return by_size.select("node", F.explode(F.slice("buckets.bucket", 1, needed)).alias("bucket"))
@@ -121,16 +187,11 @@ def _read_words(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     """The `sketch` and the hashed `words` of each `node` that is in some bucket."""
     rows = docs.select("doc_id", "text")
     found = _matching(rows, suspects, "inner").select("node", "text").dropDuplicates(["node"])
-    schema = "sketch array<long>, n_words long, words binary"
-    return materialize(annotate(found, text(), schema, lambda: partial(_sketch, similarity)).drop("text"), "words")
+    return materialize(_sketched(found, similarity, "sketch array<long>, n_words long, words binary"), "words")
 
 
 def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that is in some bucket."""
-
-    def tile_links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, similarity, is_one_block=key[0] == key[1])
-
     # At first a node's buckets mostly have the same pivot, which saves alignments. Later each draws its own.
     members, work = entries.withColumn("component", F.col("node")), math.inf
     pairs = _with_pivots(members, members, F.col("node"))
@@ -142,7 +203,7 @@ def _components(entries: DataFrame, nodes: DataFrame, similarity: Similarity) ->
             break
         pairs = _with_pivots(mixed.filter("is_outsider"), mixed, F.xxhash64("node", "bucket", F.lit(turn)))
 
-    links = _tiles(mixed, nodes).groupBy("low_block", "high_block").applyInArrow(tile_links, _LINKS)
+    links = _links_in_tiles(_tiles(mixed, nodes), similarity)
     return _merged(members, links).select("node", "component").distinct()
 
 
@@ -212,21 +273,49 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     return candidates.mapInArrow(keep_aligned, _LINKS)
 
 
-def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
-    cut = words(texts)
-    hashed = cut.hashes()
-    sketches = similarity.sketch_all(hashed, cut.bounds).ravel()
-    return {
-        "sketch": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.sketches, sketches),
-        "n_words": np.diff(cut.bounds),
-        "words": packed_ids(hashed, cut.bounds),
-    }
+def _sketched(rows: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
+    """`rows` with those columns of `_sketcher` that `schema` names, in place of their `text`."""
+    start = once_per_worker(rows.sparkSession, partial(_sketcher, similarity))
+    return annotate(rows, text(), schema, start).drop("text")
+
+
+def _sketcher(similarity: Similarity) -> Annotator:
+    """Each text's `sketch`, the same as bytes in `buckets`, its `n_words` and its hashed `words`."""
+    hash_of = PieceMemo(word_hashes)
+
+    def sketch(texts: pa.Array) -> dict:
+        flat, bounds = flat_words(texts)
+        hashed = hash_of(flat)
+        sketches = similarity.sketch_all(hashed, bounds).ravel()
+        return {
+            "sketch": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.sketches, sketches),
+            "buckets": sketches.view(f"V{8 * similarity.sketches}").tolist(),
+            "n_words": np.diff(bounds),
+            "words": packed_ids(hashed, bounds),
+        }
+
+    return sketch
+
+
+def _links_in_tiles(copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links `a`, `b` of all tiles. Most tiles are tiny, so a task reads its own as one sorted stream."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(strings, batch.columns), strict=True))
+        tiles = groupby(rows, key=lambda row: row[:2])
+        for links in batched((link for _, tile in tiles for link in _tile_links(tile, similarity)), _LINKS_PER_BATCH):
+            yield pa.record_batch(list(np.array(links, np.int64).T), names=["a", "b"])
+
+    blocks = "low_block", "high_block"
+    copies = copies.select(*blocks, "words", "sketch", "component", "block", "n_words")
+    return copies.repartition(*blocks).sortWithinPartitions(*blocks).mapInArrow(link, _LINKS)
 
 
-def _tile_links(tile: pa.Table, similarity: Similarity, *, is_one_block: bool) -> pa.Table:
-    """Links `a`, `b` that join the components which have near duplicates in the tile's two blocks."""
-    components, blocks, lengths = (tile[name].to_numpy() for name in ("component", "block", "n_words"))
-    sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+def _tile_links(tile: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Links that join the components which have near duplicates in the tile's two blocks."""
+    low_blocks, high_blocks, words, *numbers = zip(*tile, strict=True)
+    sketches, components, blocks, lengths = map(np.array, numbers)
+    is_one_block = low_blocks[0] == high_blocks[0]
     limits = similarity.max_edits(np.maximum(lengths[:, None], lengths))
     is_candidate = (
         (components[:, None] < components)
@@ -235,14 +324,15 @@ def _tile_links(tile: pa.Table, similarity: Similarity, *, is_one_block: bool) -
     )
     these, those = np.nonzero(is_candidate)
     is_candidate[these, those] = (sketches[these] == sketches[those]).sum(axis=1) >= similarity.min_agreeing
-    pairs, texts = np.argwhere(is_candidate), [np.frombuffer(value.as_buffer(), np.uint32) for value in tile["words"]]
+    if not is_candidate.any():
+        return
+    pairs, texts = np.argwhere(is_candidate), [np.frombuffer(packed, np.uint32) for packed in words]
 
-    links, merged = [], components.copy()
+    merged = components.copy()
     for a, b in pairs[pairs_within_edits(texts, pairs, limits[is_candidate])]:
         if merged[a] != merged[b]:
             merged[merged == merged[b]] = merged[a]
-            links.append((components[a], components[b]))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+            yield components[a], components[b]
 
 
 def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

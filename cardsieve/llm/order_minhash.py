@@ -11,6 +11,7 @@ from cardsieve.llm.batches import bounds_of
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX_CELLS = 1 << 19
+_BUFFER_CELLS = 128
 _LAST_RANK = np.uint32(0xFFFFFFFF)
 
 
@@ -49,12 +50,15 @@ class Similarity:
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         places = np.empty((len(bounds) - 1, self.picks, self.sketches), np.int64)
         functions = np.arange(self.sketches)
-        for picked, (start, stop) in zip(places, pairwise(bounds.tolist()), strict=True):
-            rows = max(1, _MAX_CELLS // (stop - start))
-            for first in range(0, self.sketches, rows):
-                ranks = self._multipliers[first : first + rows] * short[start:stop]
-                for least in picked[:, first : first + rows]:
-                    ranks[functions[: len(ranks)], ranks.argmin(axis=1, out=least)] = _LAST_RANK
+        with np.errstate():
+            # With its usual buffer, NumPy copies both factors before it multiplies. The block's end restores that.
+            np.setbufsize(_BUFFER_CELLS)
+            for picked, (start, stop) in zip(places, pairwise(bounds.tolist()), strict=True):
+                rows = max(1, _MAX_CELLS // (stop - start))
+                for first in range(0, self.sketches, rows):
+                    ranks = self._multipliers[first : first + rows] * short[start:stop]
+                    for least in picked[:, first : first + rows]:
+                        ranks[functions[: len(ranks)], ranks.argmin(axis=1, out=least)] = _LAST_RANK
 
         # A text with fewer shingles than picks has spare ones, which sort last and are passed over.
         is_spare = np.arange(self.picks)[:, None] >= np.diff(bounds)[:, None, None]

@@ -10,11 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cardsieve.llm.batches import bounds_of
+from cardsieve.llm.batches import Memo, bounds_of
 
 # The characters beyond ASCII that regular expressions count as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
+_KEY_BYTES = 16
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
+_LONG_MEMO_BYTES = 2 << 20
+
+# So many pieces at a time keep their keys in the processor's cache.
+_BLOCK = 8_192
+
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Pieces(NamedTuple):
     """Text `i` consists of the pieces ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -33,8 +42,7 @@ class Pieces(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """For each piece, a 64-bit hash that ignores case and is the same in every slice."""
-        lowered = pc.utf8_lower(self.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(lowered))[self.codes]
+        return word_hashes(self.distinct).to_numpy()[self.codes]
 
     def expand(self, lists: pa.ListArray) -> pa.ListArray:
         """For each text, the lists of its pieces laid end to end; `lists` has one for each distinct piece."""
@@ -42,11 +50,68 @@ class Pieces(NamedTuple):
         return pa.ListArray.from_arrays(taken.offsets.take(self.bounds), taken.values)
 
 
+class PieceMemo:
+    """A function from pieces to unsigned whole numbers that remembers recent answers, in bounded memory.
+
+    A short piece is its own key in a table of `2**bits` slots, so known pieces need not be made distinct first.
+    Keys are compared in full, and a piece that has lost its slot to another is computed again.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], bits: int = 20):
+        self._compute, self._compute_long = compute, Memo(compute, _LONG_MEMO_BYTES)
+        self._shift = np.uint64(64 - bits)
+        # A slot has the two halves of a key, one more than the piece's length (0 while unused), and the answer.
+        self._slots = np.zeros((1 << bits, 4), np.uint64)
+
+    def __call__(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(pieces)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), strides=1)
+        answers, is_new = np.empty(len(pieces), np.uint64), np.empty(len(pieces), bool)
+        for first in range(0, len(pieces), _BLOCK):
+            block = slice(first, first + _BLOCK)
+            places, head, tail, size = self._keys(windows[starts[block]], lengths[block])
+            heads, tails, sizes, answers[block] = self._slots.take(places, axis=0).T
+            is_new[block] = (heads ^ head | tails ^ tail | sizes ^ size) != 0
+
+        is_long = lengths > _KEY_BYTES
+        _fill(answers, pieces, np.flatnonzero(is_long), self._compute_long)
+        short = _fill(answers, pieces, np.flatnonzero(is_new & ~is_long), self._compute)
+        places, *key = self._keys(windows[starts[short]], lengths[short])
+        # Slots are written whole, as several pieces may claim the same one.
+        self._slots.view("V32").put(places, np.column_stack([*key, answers[short]]).view("V32"))
+        return answers
+
+    def _keys(self, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the piece that each window begins with, its slot and the three numbers that identify it there."""
+        head, tail = (windows.view(np.uint64).reshape(-1, 2) & _KEY_MASKS.take(lengths, axis=0, mode="clip")).T
+        size = (lengths + 1).astype(np.uint64)
+        mixed = head + (tail + size) * MIXER
+        places = (mixed ^ mixed >> np.uint64(32)) * MIXER >> self._shift
+        return places.view(np.int64), head, tail, size
+
+
 def words(texts: pa.Array) -> Pieces:
     """The runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
-    split = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(split.values).to_numpy() > 0
-    return _pieces(split.values.filter(is_word), bounds_of(is_word)[split.offsets.to_numpy()])
+    return _pieces(*flat_words(texts))
+
+
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All `words` in the order of the texts, and the bounds of the texts among those."""
+    data, offsets = utf8_bytes(texts)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = is_space[1:] != is_space[:-1]
+    is_edge[offsets] = True
+    firsts, lasts = np.flatnonzero(is_edge[:-1] & ~is_space), np.flatnonzero(is_edge[1:] & ~is_space)
+    joined = data.tobytes().translate(None, b" \t\n\v\f\r")
+    return _cut(joined, bounds_of(lasts - firsts + 1).astype(np.int32)), firsts.searchsorted(offsets)
+
+
+def word_hashes(values: pa.Array) -> pa.Array:
+    """For each value, a 64-bit hash that ignores case."""
+    lowered = strings(pc.utf8_lower(values).cast(pa.binary()))
+    return pa.array(np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, lowered)), ">u8").astype(np.uint64))
 
 
 def segments(texts: pa.Array) -> Pieces:
@@ -55,11 +120,12 @@ def segments(texts: pa.Array) -> Pieces:
     These are a space or line feed after anything but white space, and a full stop or comma after a to z. The
     segments of a text can therefore be tokenised apart.
     """
-    texts = texts.cast(pa.string())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    data, offsets = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    return _pieces(*flat_segments(texts))
+
 
+def flat_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All `segments` in the order of the texts, and the bounds of the texts among those."""
+    data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
@@ -69,8 +135,7 @@ def segments(texts: pa.Array) -> Pieces:
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    flat = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return _pieces(flat, np.searchsorted(cuts, offsets))
+    return _cut(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def pre_tokens(texts: pa.Array, split: Callable[[str], list[str]]) -> Pieces:
@@ -107,6 +172,14 @@ def strings(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts laid end to end, and the bounds of the texts among those."""
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two arrays of small whole numbers from 0, in order of first appearance."""
     combined = first.astype(np.int64) * (int(second.max(initial=0)) + 1) + second
@@ -119,6 +192,22 @@ def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def _fill(
+    answers: np.ndarray, pieces: pa.Array, chosen: np.ndarray, compute: Callable[[pa.Array], pa.Array]
+) -> np.ndarray:
+    """Compute the answers at the `chosen` places, once for each distinct piece. Gives one place of each such piece."""
+    if not len(chosen):
+        return chosen
+    numbered = pieces.take(chosen).dictionary_encode()
+    codes, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.int64)
+    answers[chosen], examples[codes] = compute(numbered.dictionary).to_numpy()[codes], chosen
+    return examples
+
+
+def _cut(data: np.ndarray | bytes, cuts: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def _pieces(flat: pa.Array, bounds: np.ndarray) -> Pieces:
     numbered = flat.dictionary_encode()
     return Pieces(numbered.dictionary, numbered.indices.to_numpy(), bounds)

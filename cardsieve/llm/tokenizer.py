@@ -1,6 +1,5 @@
 """Tokenizer files of the `tokenizers` library: shipping them to tasks, and encoding slices of texts with them."""
 
-import codecs
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -14,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cardsieve.llm.batches import Memo, annotate, bounds_of, text
-from cardsieve.llm.pieces import flags, interleave, segments, strings
+from cardsieve.llm.batches import Memo, annotate, bounds_of, once_per_worker, text
+from cardsieve.llm.merges import merge_counter, only_merges
+from cardsieve.llm.pieces import PieceMemo, flags, flat_segments, interleave, segments, strings
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 # Each of these parts, unless it is empty, is one match of the split pattern of byte-level BPE.
 _PLAIN_WORD = r"^(?P<line_feed>\n?)(?P<letters> ?\pL+)(?P<marks>[[:punct:]]*)$"
+_BARE_WORD = r"^ ?\pL+$"
+
+# Merging side by side takes time with the square of a word's length, so longer ones are left to the library.
+_MAX_PLAIN_BYTES = 48
+
+_COUNTED_SLICE_BYTES = 4 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -96,11 +102,11 @@ def counter(tokenizer: Tokenizer) -> Callable[[pa.Array], np.ndarray]:
     """A function that gives the number of ids that an `encoder` has for each text, without listing them."""
     if not splits_at_segments(tokenizer):
         return lambda texts: np.diff(_encode(tokenizer, strings(texts)).offsets)
-    count_of = Memo(_segment_counter(tokenizer))
+    count_of = PieceMemo(_segment_counter(tokenizer), bits=20)
 
     def count(texts: pa.Array) -> np.ndarray:
-        cut = segments(texts)
-        return cut.sums(count_of(cut.distinct).to_numpy()[cut.codes])
+        flat, bounds = flat_segments(texts)
+        return np.diff(bounds_of(count_of(flat).view(np.int64))[bounds])
 
     return count
 
@@ -113,42 +119,39 @@ def with_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         count = counter(load(shipped))
         return lambda texts: {"n_tokens": count(texts) + 1}
 
-    return annotate(docs, text(), "n_tokens long", start)
+    return annotate(docs, text(), "n_tokens long", once_per_worker(docs.sparkSession, start), _COUNTED_SLICE_BYTES)
 
 
 def _segment_counter(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     """The lengths of what a `segment_encoder` gives.
 
-    Most of the library's time for a word goes into splitting it and tracking its offsets. The pre-tokens of a plain
-    word are evident, so unless it holds an added token they go straight to the tokenizer's model.
+    Most of the library's time for a word goes into splitting it and listing its tokens. The pre-tokens of a plain
+    word are evident, so unless it holds an added token they are merged side by side and only counted.
     """
-    encode, tokenize, alphabet = segment_encoder(tokenizer), tokenizer.model.tokenize, _byte_alphabet()
+    encode = segment_encoder(tokenizer)
+    if not only_merges(tokenizer):
+        return lambda texts: encode(texts).value_lengths()
+    count_whole = merge_counter(tokenizer)
     added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
 
-    def count_whole(pre_tokens: pa.Array) -> np.ndarray:
-        numbered = pre_tokens.dictionary_encode()
-        joined = "\t".join([*strings(numbered.dictionary), ""]).encode()
-        spelled = codecs.charmap_decode(joined, "strict", alphabet)[0].split(alphabet[ord("\t")])[:-1]
-        return np.fromiter(map(len, map(tokenize, spelled)), np.int32, len(spelled))[numbered.indices.to_numpy()]
-
     def count(texts: pa.Array) -> pa.Array:
-        parts = pc.extract_regex(texts, _PLAIN_WORD)
-        is_plain = flags(parts.is_valid())
+        is_plain = pc.binary_length(texts).to_numpy() <= _MAX_PLAIN_BYTES
         if added:
-            is_plain = is_plain & ~flags(pc.match_substring_regex(texts, added))
-        counts = sum(map(count_whole, parts.filter(is_plain).flatten()))
-        return interleave((is_plain, pa.array(counts)), (~is_plain, encode(texts.filter(~is_plain)).value_lengths()))
+            is_plain &= ~flags(pc.match_substring_regex(texts, added))
+        is_bare = is_plain & flags(pc.match_substring_regex(texts, _BARE_WORD))
+        has_parts = is_plain & ~is_bare
+        parts = pc.extract_regex(texts.filter(has_parts), _PLAIN_WORD)
+        is_plain[has_parts] = flags(parts.is_valid())
+
+        parts = parts.drop_null().flatten()
+        owners = np.concatenate([np.flatnonzero(is_bare), *[np.flatnonzero(is_plain & has_parts)] * len(parts)])
+        counts = np.bincount(owners, count_whole(pa.concat_arrays([texts.filter(is_bare), *parts])), len(texts))
+        counts[~is_plain] = encode(texts.filter(~is_plain)).value_lengths().to_numpy()
+        return pa.array(counts.astype(np.int64))
 
     return count
 
 
-def _byte_alphabet() -> str:
-    """For each byte, the character that a byte-level vocabulary writes for it."""
-    alphabet = sorted(ByteLevel.alphabet())
-    stand_ins = (character for character in alphabet if ord(character) > 255)
-    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
-
-
 def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
     groups = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
     return pa.array([encoding.ids for group in groups for encoding in group], pa.list_(pa.uint32()))

@@ -61,11 +61,36 @@ def test_aligning_many_pairs_at_once_gives_the_same(length):
 
 def test_clear_copies_and_unrelated_texts_need_no_banded_search(monkeypatch):
     monkeypatch.setattr(alignment, "_slide", lambda *_: pytest.fail("the band was searched"))
+    monkeypatch.setattr(alignment, "_distance", lambda *_: pytest.fail("the table was filled"))
     for text in (prose(0, 600), " ".join([prose(1, 100)] * 6)):
         assert within_edits(hashed(text), hashed(edited(text, 40, 0)), 120)
         assert not within_edits(hashed(text), hashed(prose(2, 600)), 120)
 
 
+@pytest.mark.parametrize("short_length", [0, 1_000])
+def test_wide_bands_are_exact_at_the_limit_whether_searched_or_filled(monkeypatch, short_length):
+    monkeypatch.setattr(alignment, "_SHORT_LENGTH", short_length)
+    for seed, symbols in enumerate([3, 8, 1_000] * 8):
+        these, those = hashed(prose(seed)) % symbols, np.roll(hashed(edited(prose(seed), 45, seed)), seed) % symbols
+        distance = edit_distance(these.tolist(), those.tolist())
+        assert within_edits(these, those, distance) and not within_edits(these, those, distance - 1)
+
+
+def test_texts_that_share_only_a_passage_are_ruled_out_together(monkeypatch):
+    for name in ("within_edits", "_banded_distances"):
+        monkeypatch.setattr(alignment, name, lambda *_: pytest.fail("a pair was aligned"))
+    texts = [hashed(f"{prose(0, 100)} {prose(seed, 200)}") for seed in range(1, 20)]
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    assert not pairs_within_edits(texts, pairs, np.full(len(pairs), 60)).any()
+
+
+def test_words_end_at_ascii_white_space_and_at_the_end_of_their_text():
+    texts = [text or "" for text in mixed_texts()]
+    cut = words(pa.array(["skipped", *texts])[1:])
+    found = pa.ListArray.from_arrays(cut.bounds, cut.distinct.take(cut.codes).cast(pa.binary()))
+    assert found.to_pylist() == [text.encode().split() for text in texts]
+
+
 @pytest.mark.parametrize("symbols", [2, 6, 1_000])
 def test_alignment_of_edited_and_reordered_sequences_is_exact_at_the_limit(symbols):
     for seed in range(60):
@@ -112,6 +137,29 @@ def test_copies_with_evenly_spread_edits_are_joined(spark):
     assert [row.cluster_id for row in by_id(cluster_near_duplicates(documents(spark, texts)))] == [*range(30)] * 2
 
 
+def test_two_near_copies_meet_in_one_bucket_only(spark, monkeypatch):
+    def counting_components(entries, nodes, similarity):
+        counts.extend(row["count"] for row in entries.groupBy("node").count().collect())
+        return components(entries, nodes, similarity)
+
+    counts, components = [], near_duplicates._components
+    monkeypatch.setattr(near_duplicates, "_components", counting_components)
+    texts = [prose(0, 300), edited(prose(0, 300), 3, 0), prose(1, 300)]
+    assert [row.cluster_id for row in by_id(cluster_near_duplicates(documents(spark, texts)))] == [0, 0, 2]
+    assert counts == [1, 1]
+
+
+def test_a_full_bucket_is_found_in_parts_that_leave_no_node_out(spark):
+    # Each node has a bucket of its own, one in common with all, and one for each eight and each nine nodes.
+    sketches = [(node, np.array([node, -1, 1_000 + node // 8, 2_000 + node // 9]).tobytes()) for node in range(720)]
+    rows = near_duplicates._shared_buckets(spark.createDataFrame(sketches, "node long, buckets binary").coalesce(3), 0)
+    rows = rows.collect()
+    expected = [(node, bucket) for node in range(720) for bucket in (-1, 1_000 + node // 8, 2_000 + node // 9)]
+    assert sorted((node, row.bucket) for row in rows for node in row.nodes) == expected
+    assert sorted(row.bucket for row in rows if row.is_whole) == list(range(1_000, 1_090))
+    assert max(len(row.nodes) for row in rows) < 50
+
+
 def test_clusters_equal_brute_force_when_buckets_are_crowded(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)

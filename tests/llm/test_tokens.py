@@ -1,5 +1,7 @@
 """Token files, token counts and BPE, each against the public library that defines the tokens."""
 
+import os
+import uuid
 from itertools import accumulate
 
 import numpy as np
@@ -8,9 +10,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardsieve.llm import bpe, token_files, tokenizer
-from cardsieve.llm.batches import Memo, slices
+from cardsieve.llm.batches import Memo, annotate, once_per_worker, slices
+from cardsieve.llm.merges import merge_counter
+from cardsieve.llm.pieces import PieceMemo
 from cardsieve.llm.queries import RANKS
 from cardsieve.llm.token_counts import count_tokens
 from cardsieve.llm.token_files import map_file, read_token_files, write_token_files
@@ -40,6 +46,51 @@ def test_memo_computes_only_what_it_does_not_remember(max_bytes, computed):
     assert asked == computed
 
 
+@pytest.mark.parametrize("bits", [1, 20])
+def test_piece_memo_never_takes_one_piece_for_another(bits):
+    pieces = ["", "\0", "\0" * 16, "a", "a\0", "é" * 8, *("a" * length + end for length in (8, 15, 16) for end in "ab")]
+    asked = []
+
+    def places(some):
+        asked.extend(some.to_pylist())
+        return pa.array(map(pieces.index, some.to_pylist()))
+
+    memo = PieceMemo(places, bits)
+    for some in (pieces[:5] * 2, [], pieces, pieces[::-1] * 2):
+        assert memo(pa.array(["skipped", *some])[1:]).tolist() == list(map(pieces.index, some))
+    assert (len(asked) == len(pieces)) == (bits == 20)
+
+
+def test_a_worker_starts_one_annotator_for_all_its_tasks(spark):
+    def start():
+        name = uuid.uuid4().hex
+        return lambda texts: {"worker": [os.getpid()] * len(texts), "annotator": [name] * len(texts)}
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    ids, schema = spark.range(tasks, numPartitions=tasks), "worker long, annotator string"
+    rows = annotate(ids, F.col("id").cast("string"), schema, once_per_worker(spark, start)).collect()
+    assert len({row.annotator for row in rows}) == len({row.worker for row in rows}) < tasks
+
+
+def test_merging_side_by_side_gives_the_library_s_counts(tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    alphabets = ("a", "ab", "the rn", "éß字e", "-=.", "\0\n7")
+    pieces = [noise(seed, alphabets[seed % 6], seed % 23) for seed in range(9_000)]
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    expected = [len(library.encode(piece, add_special_tokens=False)) for piece in pieces]
+    assert merge_counter(library)(pa.array(pieces)).tolist() == expected
+
+
+@pytest.mark.parametrize("ignore_merges", [False, True])
+@pytest.mark.parametrize("merges", [[], [("ab", "a"), ("b", "c"), ("a", "b"), ("a", "bc")]])
+def test_counting_follows_the_merges_and_options_of_any_model(merges, ignore_merges):
+    spellings = [*sorted(ByteLevel.alphabet()), "aba", "abc", "ab", "bc", "cab"]
+    library = Tokenizer(BPE({token: at for at, token in enumerate(spellings)}, merges, ignore_merges=ignore_merges))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    texts = ["cab", "abab", *(noise(seed, "aabbc \n", 30) for seed in range(100))]
+    assert tokenizer.counter(library)(pa.array(texts)).tolist() == [len(library.encode(text)) for text in texts]
+
+
 def test_encoding_by_segment_is_the_same_in_any_slicing(tokenizer_file, library_ids):
     texts = [text or "" for text in mixed_texts()]
     encode = tokenizer.encoder(Tokenizer.from_file(tokenizer_file))
